@@ -1,0 +1,95 @@
+"""Feeding each robot's messages to a detector in `ts` order, although they arrive out of order.
+
+A message waits in the robot's state until nothing with an earlier `ts` can still arrive on time.
+The state therefore holds at most the allowed lateness worth of messages, and it is dropped once the
+robot's session has ended.
+"""
+
+from bisect import bisect_left
+from collections.abc import Iterator
+from functools import partial
+from operator import itemgetter
+from typing import ClassVar, Protocol
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import ArrayType, StructType
+
+from aislewatch.functions.robots import has_robot_and_time
+from aislewatch.operators.sessions import SESSION_GAP_MS
+from aislewatch.schemas import LONG, STRING, record
+from aislewatch.streaming.runner import StreamRunner
+
+ALLOWED_LATENESS_MS = 30_000
+
+_HEADER = record(ts=LONG, msg_id=LONG, run_id=STRING)
+_SOURCE_OF_FINDING = record(record(robot_id=STRING), _HEADER)
+
+
+class Tracker(Protocol):
+    """What a detector knows about one session of one robot. `Tracker(*memory)` restores it."""
+
+    INPUTS: ClassVar[StructType]
+    MEMORY: ClassVar[StructType]
+    FINDING: ClassVar[StructType]
+
+    def observe(self, ts: int, *inputs) -> Iterator[tuple]:
+        """Take in the next message and yield what it reveals."""
+
+    def memory(self) -> tuple:
+        """The values to keep for the next batch."""
+
+
+def track_robots(telemetry: DataFrame, tracker: type[Tracker], runner: StreamRunner) -> DataFrame:
+    """Each finding beside its `robot_id`, `ts`, `msg_id` and the session's last known `run_id`."""
+    message = record(_HEADER, tracker.INPUTS)
+    state = record(waiting=ArrayType(message), last_ts=LONG, run_id=STRING, memory=tracker.MEMORY)
+    findings = record(_SOURCE_OF_FINDING, tracker.FINDING)
+    advance = partial(_advance, tracker, ALLOWED_LATENESS_MS + runner.arrival_slack_ms)
+    messages = telemetry.select("robot_id", "received_ts", *message.fieldNames())
+    return (
+        runner.on_time(messages, has_robot_and_time(), ALLOWED_LATENESS_MS)
+        .groupBy("robot_id")
+        .applyInPandasWithState(advance, findings, state, "append", GroupStateTimeout.EventTimeTimeout)
+    )
+
+
+def _advance(
+    tracker_type: type[Tracker],
+    wait_ms: int,
+    key: tuple,
+    batches: Iterator[pd.DataFrame],
+    state: GroupState,
+) -> Iterator[pd.DataFrame]:
+    stored, last_ts, run_id, memory = state.get if state.exists else ((), None, None, ())
+    waiting, tracker = list(stored), tracker_type(*memory)
+
+    # The robot's own arrivals tell the time sooner than the watermark, which is a batch behind.
+    complete_before = state.getCurrentWatermarkMs()
+    if not state.hasTimedOut:
+        columns = _HEADER.fieldNames() + tracker_type.INPUTS.fieldNames()
+        for batch in batches:
+            waiting += zip(*[batch[name].tolist() for name in columns])
+            complete_before = max(complete_before, int(batch["received_ts"].max()) - wait_ms)
+    waiting.sort(key=itemgetter(0, 1))
+    n_ready = bisect_left(waiting, complete_before, key=itemgetter(0))
+
+    findings = []
+    for ts, msg_id, stated_run, *inputs in waiting[:n_ready]:
+        if last_ts is not None and ts - last_ts > SESSION_GAP_MS:
+            tracker, run_id = tracker_type(), None
+        last_ts, run_id = ts, run_id if stated_run is None else stated_run
+        for finding in tracker.observe(ts, *inputs):
+            findings.append((*key, ts, msg_id, run_id, *finding))
+
+    waiting = waiting[n_ready:]
+    wake_up_after = waiting[0][0] if waiting else last_ts + SESSION_GAP_MS
+    if wake_up_after < complete_before:
+        state.remove()
+    else:
+        state.update((waiting, last_ts, run_id, tracker.memory()))
+        state.setTimeoutTimestamp(max(wake_up_after, 1))
+    if findings:
+        columns = _SOURCE_OF_FINDING.fieldNames() + tracker_type.FINDING.fieldNames()
+        yield pd.DataFrame(findings, columns=columns)

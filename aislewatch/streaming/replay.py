@@ -1,0 +1,91 @@
+"""Playing a stored message log through a streaming job, as if it were arriving now."""
+
+import math
+from collections.abc import Callable, Sequence
+
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from aislewatch.primitives.staging import scratch_folder
+from aislewatch.session import overridden
+from aislewatch.sources.storage import Storage
+from aislewatch.sources.tables import stream_parquet
+from aislewatch.sources.topics import FolderTopics
+from aislewatch.streaming.runner import StreamRunner, await_all
+
+# Bounds a job's state and what one task gets of a hot key in a single batch.
+ROWS_PER_PART = 5_000_000
+
+_WHOLE_PART_BYTES = 2**62
+
+StartQueries = Callable[[StreamRunner], Sequence[StreamingQuery]]
+
+
+def catch_up(spark: SparkSession, start: StartQueries) -> None:
+    """Run queries once over all that their sources hold. For jobs that don't depend on order."""
+    await_all(start(StreamRunner(scratch_folder(spark, "checkpoints"), continuous=False)))
+
+
+class Replay:
+    """A log with a `received_ts`, cut into parts of about equal size that follow each other in time.
+
+    File streams order their input by modification time, which says nothing about a table written in
+    one go. So the parts are handed over one by one, and the job is resumed for each: it reads the
+    part as one batch and stops.
+    """
+
+    def __init__(self, log: DataFrame, min_parts: int = 2):
+        self._log = log
+        self._spark = log.sparkSession
+        self._min_parts = min_parts
+        self._folder = scratch_folder(self._spark, "replay")
+        self._inbox = f"{self._folder}/inbox"
+        self.runner = StreamRunner(f"{self._folder}/checkpoints", continuous=False)
+        Storage(self._spark).make_folder(self._inbox)
+
+    def stream(self) -> DataFrame:
+        """The log's rows as a stream."""
+        return stream_parquet(
+            self._spark, self._inbox, self._log.schema, max_batch_bytes=_WHOLE_PART_BYTES
+        )
+
+    def topics(self) -> FolderTopics:
+        """A log of raw messages as topics to subscribe to."""
+        return FolderTopics(self._inbox, _WHOLE_PART_BYTES)
+
+    def play(self, start: StartQueries) -> None:
+        """Run the queries that `start` starts over the whole log, and flush them at its end."""
+        storage = Storage(self._spark)
+        staged = f"{self._folder}/parts"
+        self._numbered_by_part().write.partitionBy("part").parquet(staged)
+
+        parts = storage.names_in(staged)
+        for part in parts:
+            storage.move(f"{staged}/{part}", f"{self._inbox}/{part.replace('=', '-')}")
+            is_last = part == parts[-1]
+            if is_last:
+                self.runner.end_input(self._spark)
+            with overridden(self._spark, self._settings(is_last)):
+                queries = start(self.runner)
+            await_all(queries)
+
+    def _numbered_by_part(self) -> DataFrame:
+        n_parts = max(self._min_parts, math.ceil(self._log.count() / ROWS_PER_PART))
+        shares = [number / n_parts for number in range(1, n_parts)]
+        cuts = self._log.approxQuantile("received_ts", shares, 0.05 / n_parts) if shares else []
+        if not cuts:
+            return self._log.withColumn("part", F.lit(0))
+        splits = [-math.inf, *sorted(set(cuts)), math.inf]
+        numbered = Bucketizer(splits=splits, inputCol="received_ts", outputCol="part")
+        padded = F.format_string("%09d", F.col("part").cast("int"))
+        return numbered.transform(self._log).withColumn("part", padded)
+
+    def _settings(self, is_last: bool) -> dict[str, str]:
+        return {
+            # Streams get no adaptive coalescing, and every partition commits its state each batch.
+            "spark.sql.shuffle.partitions": str(self._spark.sparkContext.defaultParallelism),
+            # Results that became final are emitted with the next part; only the last has none.
+            "spark.sql.streaming.noDataMicroBatches.enabled": str(is_last),
+        }
