@@ -37,6 +37,16 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def with_fixed(rows: DataFrame, **values: Column) -> DataFrame:
+    """Add costly columns so that each is computed once per row.
+
+    Spark copies an ordinary column's expression into the filters and lambdas that use it. It can't
+    do that with the output of a generator.
+    """
+    named = [value.alias(name) for name, value in values.items()]
+    return rows.select("*", F.inline(F.array(F.struct(*named))))
+
+
 def overall_max(rows: DataFrame, value: ColumnOrName) -> Column:
     """The largest value in `rows` as a scalar subquery, which a filter can push down to a scan."""
     return rows.select(F.max(value)).scalar()

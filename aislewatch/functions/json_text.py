@@ -40,16 +40,9 @@ def parse_json(text: ColumnOrName, schema: T.DataType) -> Column:
     return let(_read_enveloped(cleaned, record(body=schema, flawed=STRING)), unwrap)
 
 
-def json_kind(value: Column) -> Column:
-    """What a variant holds: integer, fraction, string, null or other. Null if there is none."""
-    return let(
-        F.schema_of_variant(value),
-        lambda name: F.when(name == "BIGINT", "integer")
-        .when((name == "DOUBLE") | name.startswith("DECIMAL"), "fraction")
-        .when(name == "STRING", "string")
-        .when(name == "VOID", "null")
-        .when(name.isNotNull(), "other"),
-    )
+def is_json_string(value: Column) -> Column:
+    """Whether a variant holds a string."""
+    return F.to_json(value).startswith('"')
 
 
 def json_safe(schema: T.StructType) -> list[Column]:

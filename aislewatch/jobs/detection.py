@@ -17,7 +17,14 @@ from aislewatch.operators.messages import decode, encode, encode_alerts
 from aislewatch.operators.site import Site
 from aislewatch.sources.config_files import limits_in_force, read_config_files
 from aislewatch.sources.topics import Topics
-from aislewatch.streaming.detectors import deadlock_stream, livelock_stream, prealert_stream
+from aislewatch.streaming.detectors import (
+    DEADLOCK_FIELDS,
+    LIVELOCK_FIELDS,
+    PREALERT_FIELDS,
+    deadlock_stream,
+    livelock_stream,
+    prealert_stream,
+)
 from aislewatch.streaming.runner import StreamRunner, fan_out
 from aislewatch.vocabulary import AlertType, Topic
 
@@ -58,17 +65,17 @@ class DetectionJob:
         intervals: Intervals = Intervals(),
     ) -> list[StreamingQuery]:
         """Start one query per detector, so that a slow detector never holds up another."""
-        telemetry = decode(source.subscribe(spark, Topic.TELEMETRY), Topic.TELEMETRY)
+        read = partial(decode, source.subscribe(spark, Topic.TELEMETRY), Topic.TELEMETRY)
         health = fan_out(
-            self.forest.score(telemetry),
+            self.forest.score(read()),
             partial(self._publish_fleet_state, output),
             partial(self._publish_health_alerts, output),
         )
         writers = {"health": health}
         for alert_type, alerts in (
-            (AlertType.DEADLOCK, deadlock_stream(telemetry, runner)),
-            (AlertType.LIVELOCK, livelock_stream(telemetry, runner, self.site)),
-            (AlertType.PREALERT, prealert_stream(telemetry, runner, self.limits)),
+            (AlertType.DEADLOCK, deadlock_stream(read(DEADLOCK_FIELDS), runner)),
+            (AlertType.LIVELOCK, livelock_stream(read(LIVELOCK_FIELDS), runner, self.site)),
+            (AlertType.PREALERT, prealert_stream(read(PREALERT_FIELDS), runner, self.limits)),
         ):
             publish = partial(_publish_alerts, output, alert_type)
             writers[alert_type.name.lower()] = alerts.writeStream.foreachBatch(publish)

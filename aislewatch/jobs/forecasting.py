@@ -16,6 +16,7 @@ from aislewatch.sources.versioned import VersionedTable
 from aislewatch.streaming.runner import StreamRunner
 
 ALLOWED_LATENESS_MS = 30_000
+LOOP_COLUMNS = ("received_ts", "ts", "run_id", "robot_id", *CHANNEL_NAMES)
 
 
 def run_failure_forecast(
@@ -54,7 +55,7 @@ def start_forecast_loop(
     A streaming aggregation condenses the messages into bucket totals and releases them tick by
     tick. The totals of the last lookback are kept beside the checkpoint for the ticks to come.
     """
-    readings = telemetry.select("received_ts", "ts", "run_id", "robot_id", *CHANNEL_NAMES)
+    readings = telemetry.select(*LOOP_COLUMNS)
     on_time = runner.on_time(
         readings, has_robot_and_time(), ALLOWED_LATENESS_MS, event_ms=forecast.next_tick()
     )

@@ -74,13 +74,14 @@ def answer_questions(
     first = attempt(asks, Step.WRITE_SQL, F.array(*opening), 1)
     second = attempt(first.where(~worked), Step.FIX_SQL, F.array(*opening, *follow_up), 2)
     final = first.where(worked).unionByName(second)
-    answered = _with_answer(final.where(worked), model)
-    return answered.unionByName(second.where(~worked), allowMissingColumns=True).select(
+    results = final.where(worked).select("ask_id", "question", "statement", "n_rows", "rows")
+    answers = _worded(results.dropDuplicates(["question", "statement"]), model)
+    return final.join(answers, ["question", "statement"], "left").select(
         "ask_id", "question", "statement", "attempts", "status", "n_rows", "rows", "answer", "error"
     )
 
 
-def _with_answer(results: DataFrame, model: LanguageModel) -> DataFrame:
+def _worded(results: DataFrame, model: LanguageModel) -> DataFrame:
     """Have the model word each result; where it doesn't, list the rows plainly."""
     shown = F.slice(F.from_json("rows", "array<string>"), 1, ROWS_TO_WORD)
     listing = F.array_join(shown, "\n")
@@ -93,7 +94,8 @@ def _with_answer(results: DataFrame, model: LanguageModel) -> DataFrame:
         F.format_string("The history gives (%s):\n%s", extent, listing)
     )
     worded = _ask(model, results.withColumn("messages", messages), Step.WORD_ANSWER)
-    return worded.withColumn("answer", F.coalesce(F.trim("reply"), plain))
+    answer = F.coalesce(F.trim("reply"), plain)
+    return worded.select("question", "statement", answer.alias("answer"))
 
 
 def _ask(model: LanguageModel, requests: DataFrame, step: Step) -> DataFrame:

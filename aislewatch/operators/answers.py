@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, VariantType
 
-from aislewatch.functions.columns import is_true, let
-from aislewatch.functions.json_text import json_kind, parse_json
+from aislewatch.functions.columns import is_true, let, with_fixed
+from aislewatch.functions.json_text import parse_json
 from aislewatch.functions.sql_text import (
     Verdict,
     forbidden_word,
@@ -13,6 +13,7 @@ from aislewatch.functions.sql_text import (
     is_fenced,
     statement_in,
 )
+from aislewatch.primitives.staging import spread_over_cores
 from aislewatch.schemas import STRING
 
 NUMBER_TOLERANCE = 0.5
@@ -47,12 +48,10 @@ def with_answer_match(log: DataFrame) -> DataFrame:
     expected, returned = F.col("expected"), F.col("returned")
     matched = F.filter(expected, lambda row: F.exists(returned, lambda other: _holds(other, row)))
     complete = is_true(F.col("n_matched") == F.col("n_expected"))
-    results = F.struct(
-        _comparable_rows("expected_rows", digits_as_text=False).alias("expected"),
-        _comparable_rows("returned_rows", digits_as_text=True).alias("returned"),
-    )
     return (
-        log.select("*", F.inline(F.array(results)))
+        spread_over_cores(log)
+        .transform(with_fixed, expected=_comparable_rows("expected_rows", digits_as_text=False))
+        .transform(with_fixed, returned=_comparable_rows("returned_rows", digits_as_text=True))
         .withColumns({"n_expected": F.array_size(expected), "n_matched": F.array_size(matched)})
         .withColumn("correct", F.col("error_text").isNull() & complete)
         .drop("expected", "returned")
@@ -78,15 +77,15 @@ def _comparable_rows(text: str, *, digits_as_text: bool) -> Column:
 
     def split_value(value: Column) -> Column:
         def by_kind(kind: Column) -> Column:
-            is_number = kind.isin("integer", "fraction")
+            is_number = kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
             as_text = F.when(~is_number, F.to_json(value))
             if digits_as_text:
                 quoted = F.concat(F.lit('"'), F.to_json(value), F.lit('"'))
-                as_text = as_text.when(kind == "integer", quoted)
+                as_text = as_text.when(kind == "BIGINT", quoted)
             number = F.when(is_number, value.cast("double"))
             return F.struct(number.alias("number"), as_text.alias("text"))
 
-        return let(json_kind(value), by_kind)
+        return let(F.schema_of_variant(value), by_kind)
 
     def split_row(row: Column) -> Column:
         return let(

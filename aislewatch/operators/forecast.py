@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from aislewatch.channels import CHANNELS
 from aislewatch.functions.columns import any_of, switch
-from aislewatch.functions.numeric import ceil_to, floor_to, seconds_between
+from aislewatch.functions.numeric import TOLERANCE, ceil_to, floor_to, seconds_between
 from aislewatch.functions.robots import has_robot_and_time
 from aislewatch.operators import trends
 from aislewatch.operators.trends import SERIES
@@ -29,7 +29,7 @@ def forecast_failures(
         recent = recent.where(F.col("run_id") == run_id)
     points = trends.resample(recent.withColumn("run_id", F.lit(run_id).cast("string")), lookback_ms)
     points = points.withColumn("predicted_at_ts", F.lit(now_ts).cast("long"))
-    return _crossings(trends.fit_lines(points, SERIES, time="bucket_ts", origin="predicted_at_ts"))
+    return _crossings(trends.moments(points, SERIES, time="bucket_ts", origin="predicted_at_ts"))
 
 
 def next_tick() -> Column:
@@ -46,23 +46,26 @@ def tick_totals(telemetry: DataFrame, tick: Column) -> DataFrame:
 def rolling_forecasts(totals: DataFrame, due: DataFrame) -> DataFrame:
     """The forecast of each run at each `tick` listed in `due`, from the `tick_totals` up to then.
 
-    Each series is resampled once. Its points then join every tick whose lookback holds the readings
-    they rest on, and are fitted without another shuffle.
+    Each series is resampled once. A point serves every tick whose lookback holds the readings it
+    rests on. Points that serve the same ticks are summed up together, and each tick merges those
+    sums, all without another shuffle.
     """
     rests_on = F.when(F.col("point_ts") == F.col("bucket_ts"), F.col("bucket_ts"))
     expiry = floor_to(rests_on.otherwise(F.col("previous_ts")) + LOOKBACK_MS, TICK_MS)
-    first_tick, last_tick = F.col("first_tick"), F.least("last_tick", expiry)
-    points = (
+    served_ticks = F.sequence("first_tick", "last_tick", F.lit(TICK_MS))
+    sums = (
         trends.fill_gaps(_buckets_as_seen_by_ticks(totals), LOOKBACK_MS)
-        .where(first_tick <= last_tick)
-        .withColumn("predicted_at_ts", F.explode(F.sequence(first_tick, last_tick, F.lit(TICK_MS))))
+        .withColumn("last_tick", F.least("last_tick", expiry))
+        .where(F.col("first_tick") <= F.col("last_tick"))
+        .transform(trends.moments, [*SERIES, "last_tick"], time="point_ts", origin="first_tick")
+        .withColumn("predicted_at_ts", F.explode(served_ticks))
+        .transform(trends.merge_moments, SERIES, origin="first_tick", to="predicted_at_ts")
     )
-    lines = trends.fit_lines(points, SERIES, time="point_ts", origin="predicted_at_ts")
     schedule = due.select(F.col("run_id").alias("due_run"), "tick").distinct()
     is_due = F.col("run_id").eqNullSafe(F.col("due_run")) & (
         F.col("predicted_at_ts") == F.col("tick")
     )
-    return _crossings(lines).join(schedule, is_due, "left_semi")
+    return _crossings(sums).join(schedule, is_due, "left_semi")
 
 
 def backtest_forecasts(telemetry: DataFrame) -> DataFrame:
@@ -136,13 +139,15 @@ def _buckets_as_seen_by_ticks(totals: DataFrame) -> DataFrame:
     )
 
 
-def _crossings(lines: DataFrame) -> DataFrame:
+def _crossings(sums: DataFrame) -> DataFrame:
     """The predictions of those lines that head for the critical level fast and soon enough."""
     critical = switch("channel", {channel.name: channel.critical_level for channel in CHANNELS})
     min_slope = switch("channel", {channel.name: channel.min_slope_per_min for channel in CHANNELS})
     toward_failure = F.signum(min_slope)
     seconds_to_cross = F.try_divide(critical - F.col("intercept"), F.col("slope_per_s"))
-    crossing_ts = F.col("first_ts") + F.floor(seconds_to_cross * 1000)
+    # Residue must not push a crossing that falls exactly on a millisecond into the one before.
+    crossing_ts = F.col("first_ts") + F.floor((seconds_to_cross + TOLERANCE) * 1000)
+    lines = trends.fit_lines(sums, origin="predicted_at_ts")
     return lines.where(
         (F.col("endpoint_slope_per_min") * toward_failure >= F.abs(min_slope))
         & (F.col("slope_per_s") * toward_failure > 0)

@@ -1,12 +1,13 @@
 """The health model: an isolation forest (Liu, Ting and Zhou, 2008).
 
 Random splits cut an odd reading off from the rest sooner than a common one, so a short average path
-through the trees marks an anomaly. Spark draws the samples and grows the trees side by side. Every
-tree is stored as a complete binary tree, which fixes the model's size at a few hundred kilobytes
-and lets a batch of rows descend all trees one level at a time.
+through the trees marks an anomaly. Spark draws the samples and grows the trees side by side. The
+model is the table of all leaves, at most `N_TREES * SAMPLES_PER_TREE` rows however much data it was
+trained on, and travels with the tasks that score.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -25,85 +26,62 @@ from aislewatch.schemas import DOUBLE, INT, STRINGS, record
 from aislewatch.session import small_frame
 
 N_TREES = 100
+SAMPLES_PER_TREE = 256
 MAX_DEPTH = 8
-SAMPLES_PER_TREE = 2**MAX_DEPTH
 FLAGGED_SHARE = 0.02
 
 # A row without one of these features is scored with the stand-in; the channels have none.
 STAND_INS = {"v_lin": 0.0, "min_obstacle_dist": LIDAR_RANGE_M}
 FEATURES = (*CHANNEL_NAMES, *STAND_INS)
 
-_TREE = record(
-    tree=INT,
-    split_feature=ArrayType(INT),
-    split_value=ArrayType(DOUBLE),
-    path_length=ArrayType(DOUBLE),
-)
-MODEL_SCHEMA = record(_TREE, features=STRINGS, cutoff=DOUBLE)
+_LEAF = record(tree=INT, low=ArrayType(DOUBLE), high=ArrayType(DOUBLE), path_length=DOUBLE)
+MODEL_SCHEMA = record(_LEAF, features=STRINGS, cutoff=DOUBLE)
 
-# Rows are scored this many at a time, so that their positions in all trees stay in the CPU cache.
-_CHUNK_ROWS = 256
+_UNBOUNDED = np.full(len(FEATURES), np.inf)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class IsolationForest:
-    """A trained forest; each array has one row per tree.
+    """A trained forest; each array has one entry per leaf, ordered by `tree`.
 
-    Node 1 is the root, and node i leads to 2i or, above its split value, to 2i + 1. `path_length`
-    has one entry per leaf, relative to the path that a typical training row takes.
+    A leaf holds the points whose features lie above `low` and at most at `high`. Its `path_length`
+    is relative to the path that a typical training row takes.
     """
 
-    split_feature: np.ndarray
-    split_value: np.ndarray
+    tree: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
     path_length: np.ndarray
     features: tuple[str, ...] = FEATURES
     cutoff: float = 1.0
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "IsolationForest | None":
-        trees = sorted(table.select(MODEL_SCHEMA.fieldNames()).collect())
-        if not trees:
+        leaves = sorted(table.select(MODEL_SCHEMA.names).collect())
+        if not leaves:
             return None
-        arrays = [np.array([tree[name] for tree in trees]) for name in _TREE.fieldNames()[1:]]
-        return cls(*arrays, tuple(trees[0].features), trees[0].cutoff)
+        *columns, features, cutoffs = zip(*leaves)
+        return cls(*map(np.array, columns), tuple(features[0]), cutoffs[0])
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        trees = enumerate(zip(self.split_feature, self.split_value, self.path_length))
-        rows = [
-            dict(zip(MODEL_SCHEMA.fieldNames(), (number, *arrays, self.features, self.cutoff)))
-            for number, arrays in trees
-        ]
-        return small_frame(spark, rows, MODEL_SCHEMA)
+        leaves = zip(self.tree, self.low, self.high, self.path_length)
+        table = small_frame(spark, [dict(zip(_LEAF.names, leaf)) for leaf in leaves], _LEAF)
+        return _with_settings(table, self.features, self.cutoff)
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add `scored`, the `score` between 0 and 1, and the flag `if_anomaly`. Works on streams."""
+        """Add `scored`, the `score` between 0 and 1 and the flag `if_anomaly`. Works on streams."""
 
         @F.pandas_udf("double")
-        def anomaly_score(features: pd.DataFrame) -> pd.Series:
-            return pd.Series(self.score_points(features.to_numpy(dtype=float)))
+        def anomaly_score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
+            leaves = _LeafFinder(self)
+            for features in batches:
+                yield pd.Series(np.exp2(-leaves.mean_path_length(features.to_numpy(dtype=float))))
 
         score = F.when(is_scorable(), anomaly_score(F.struct(*map(_feature, self.features))))
         flag = is_true(F.col("score") > self.cutoff).cast("int")
         scored = rows.withColumns({"scored": is_scorable(), "score": score})
         return scored.withColumn("if_anomaly", flag)
 
-    def score_points(self, points: np.ndarray) -> np.ndarray:
-        """The anomaly score of each row of a matrix of features."""
-        n_trees, n_leaves = self.path_length.shape
-        tree_start = np.arange(n_trees) * n_leaves
-        mean_path = np.empty(len(points))
-        for start in range(0, len(points), _CHUNK_ROWS):
-            chunk = np.ascontiguousarray(points[start : start + _CHUNK_ROWS])
-            row_start = np.arange(0, chunk.size, chunk.shape[1])[:, np.newaxis]
-            node = np.ones((len(chunk), n_trees), dtype=np.intp)
-            for _ in range(n_leaves.bit_length() - 1):
-                split = node + tree_start
-                value = chunk.take(self.split_feature.take(split) + row_start)
-                node += node + (value > self.split_value.take(split))
-            leaf = node - n_leaves + tree_start
-            mean_path[start : start + _CHUNK_ROWS] = self.path_length.take(leaf).mean(axis=1)
-        return np.exp2(-mean_path)
-
 
 def is_scorable() -> Column:
     return ~any_of(finite(name).isNull() for name in CHANNEL_NAMES)
@@ -123,17 +101,17 @@ def train_forest(rows: DataFrame, key: str, seed: int = DEFAULT_SEED) -> Isolati
     )
     pool_size = pool.count()
     if pool_size < 2:
-        return _undecided_forest()
+        # With nothing to learn from, every row scores one half and none is flagged.
+        return IsolationForest(np.array([0]), -_UNBOUNDED[None], _UNBOUNDED[None], np.array([1.0]))
 
-    def grow(tree_key: tuple, sample: pd.DataFrame) -> pd.DataFrame:
-        generator = np.random.default_rng([seed, *tree_key])
-        arrays = _grow_tree(sample[list(FEATURES)].to_numpy(), generator)
-        return pd.DataFrame([(*tree_key, *arrays)], columns=_TREE.fieldNames())
+    def grow(tree: tuple, sample: pd.DataFrame) -> pd.DataFrame:
+        points, generator = sample[list(FEATURES)].to_numpy(), np.random.default_rng([seed, *tree])
+        typical = _typical_path(len(points))
+        leaves = _split(points, -_UNBOUNDED, _UNBOUNDED, generator)
+        return pd.DataFrame([(*tree, low, high, path / typical) for low, high, path in leaves])
 
-    trees = _deal_to_trees(pool, pool_size, seed).groupBy("tree").applyInPandas(grow, _TREE)
-    forest = IsolationForest.from_table(
-        trees.withColumns({"features": F.lit(list(FEATURES)), "cutoff": F.lit(1.0)})
-    )
+    leaves = _deal_to_trees(pool, pool_size, seed).groupBy("tree").applyInPandas(grow, _LEAF)
+    forest = IsolationForest.from_table(_with_settings(leaves, FEATURES, cutoff=1.0))
     (cutoff,) = forest.score(pool).select(F.percentile("score", 1 - FLAGGED_SHARE)).first()
     return replace(forest, cutoff=cutoff)
 
@@ -142,6 +120,10 @@ def _feature(name: str) -> Column:
     return F.coalesce(finite(name), F.lit(STAND_INS.get(name))).alias(name)
 
 
+def _with_settings(leaves: DataFrame, features: tuple[str, ...], cutoff: float) -> DataFrame:
+    return leaves.withColumns({"features": F.lit(list(features)), "cutoff": F.lit(cutoff)})
+
+
 def _deal_to_trees(pool: DataFrame, pool_size: int, seed: int) -> DataFrame:
     """Deal the pool out like cards, reshuffling it as often as a small pool needs."""
     hand_size = min(SAMPLES_PER_TREE, pool_size)
@@ -154,32 +136,27 @@ def _deal_to_trees(pool: DataFrame, pool_size: int, seed: int) -> DataFrame:
         .withColumn("hand", hand)
         .withColumn("tree", (F.col("deal") * hands_per_deal + F.col("hand")).cast("int"))
         .where((F.col("hand") < hands_per_deal) & (F.col("tree") < N_TREES))
-        .repartition(min(N_TREES, pool.sparkSession.sparkContext.defaultParallelism), "tree")
     )
 
 
-def _grow_tree(sample: np.ndarray, generator: np.random.Generator) -> tuple[np.ndarray, ...]:
-    n_leaves = 2**MAX_DEPTH
-    split_feature = np.zeros(n_leaves, dtype=np.int32)
-    # Below a node that isn't split, every row goes left until it reaches the bottom.
-    split_value = np.full(n_leaves, np.inf)
-    path_length = np.zeros(n_leaves)
-
-    pending = [(1, sample)]
-    while pending:
-        node, points = pending.pop()
-        depth = node.bit_length() - 1
-        low, high = points.min(axis=0, initial=np.inf), points.max(axis=0, initial=-np.inf)
-        varying = np.flatnonzero(low < high)
-        if depth == MAX_DEPTH or not varying.size:
-            leaf = (node << (MAX_DEPTH - depth)) - n_leaves
-            path_length[leaf] = depth + _typical_path(len(points))
-            continue
-        split_feature[node] = feature = generator.choice(varying)
-        split_value[node] = generator.uniform(low[feature], high[feature])
-        above = points[:, feature] > split_value[node]
-        pending += [(2 * node, points[~above]), (2 * node + 1, points[above])]
-    return split_feature, split_value, path_length / _typical_path(len(sample))
+def _split(
+    points: np.ndarray,
+    low: np.ndarray,
+    high: np.ndarray,
+    generator: np.random.Generator,
+    depth: int = 0,
+) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
+    """Cut a box at random until its points are isolated; yield each leaf's box and path length."""
+    varying = np.flatnonzero((points != points[:1]).any(axis=0))
+    if depth == MAX_DEPTH or not varying.size:
+        yield low, high, depth + _typical_path(len(points))
+        return
+    feature = varying[generator.integers(varying.size)]
+    values, is_feature = points[:, feature], np.arange(len(low)) == feature
+    cut = generator.uniform(values.min(), values.max())
+    below, above = points[values <= cut], points[values > cut]
+    yield from _split(below, low, np.where(is_feature, cut, high), generator, depth + 1)
+    yield from _split(above, np.where(is_feature, cut, low), high, generator, depth + 1)
 
 
 def _typical_path(n_points: int) -> float:
@@ -187,6 +164,42 @@ def _typical_path(n_points: int) -> float:
     return 2 * sum(1 / size for size in range(2, n_points + 1))
 
 
-def _undecided_forest() -> IsolationForest:
-    """With nothing to learn from, every row scores one half and none is flagged."""
-    return IsolationForest(np.zeros((1, 1), dtype=np.int32), np.zeros((1, 1)), np.ones((1, 1)))
+class _LeafFinder:
+    """Finds a point's leaf in all trees at once, several times faster than descending each.
+
+    Every leaf has a bit, and no two trees share a word. Per feature, a table holds the set of leaves
+    that admit each range of values. Intersecting a point's sets leaves one bit per tree.
+    """
+
+    _WORD_BITS = 64
+    _ROWS_THAT_FIT_THE_CPU_CACHE = 256
+
+    def __init__(self, forest: IsolationForest):
+        bit = (np.arange(len(forest.tree)) - forest.tree.searchsorted(forest.tree)) % self._WORD_BITS
+        word = np.cumsum(bit == 0) - 1
+        n_words = word[-1] + 1
+        self._n_trees = len(np.unique(forest.tree))
+
+        # A word with no bit left points to the zero at the end of its row.
+        self._path_lengths = np.zeros((n_words, self._WORD_BITS + 1))
+        self._path_lengths[word, bit] = forest.path_length
+        self._row_starts = np.arange(n_words) * (self._WORD_BITS + 1)
+
+        self._tables = []
+        for low, high in zip(forest.low.T, forest.high.T):
+            cuts = np.union1d(low, high)
+            switches = np.zeros((len(cuts) + 1, n_words), dtype=np.uint64)
+            for bound in (low, high):
+                past_bound = cuts.searchsorted(bound) + 1
+                np.bitwise_xor.at(switches, (past_bound, word), 1 << bit.astype(np.uint64))
+            self._tables.append((cuts, np.bitwise_xor.accumulate(switches)))
+
+    def mean_path_length(self, points: np.ndarray) -> np.ndarray:
+        totals = []
+        for chunk in np.array_split(points, len(points) // self._ROWS_THAT_FIT_THE_CPU_CACHE + 1):
+            leaves = ~np.uint64(0)
+            for values, (cuts, admitting) in zip(chunk.T, self._tables):
+                leaves &= admitting[cuts.searchsorted(values)]
+            bit = np.bitwise_count(leaves - 1)
+            totals.append(self._path_lengths.take(self._row_starts + bit).sum(axis=1))
+        return np.concatenate(totals) / self._n_trees

@@ -40,7 +40,8 @@ def channel_trends(telemetry: DataFrame) -> DataFrame:
     figures = ["slope_per_s", "intercept", "endpoint_slope_per_min"]
     series_start = F.min("bucket_ts").over(Window.partitionBy(*SERIES))
     points = resample(telemetry).withColumn("origin_ts", series_start)
-    return fit_lines(points, SERIES, time="bucket_ts", origin="origin_ts").select(
+    sums = moments(points, SERIES, time="bucket_ts", origin="origin_ts")
+    return fit_lines(sums, origin="origin_ts").select(
         *SERIES, "n_points", *[snap_to_zero(name).alias(name) for name in figures]
     )
 
@@ -85,25 +86,53 @@ def fill_gaps(means: DataFrame, max_gap_ms: int) -> DataFrame:
     ).withColumn("value", F.when(point == end, value).otherwise(interpolated))
 
 
-def fit_lines(points: DataFrame, keys: Sequence[str], *, time: str, origin: str) -> DataFrame:
-    """Fit `value` over `time` for each key and `origin` that has at least `MIN_POINTS` points.
+def moments(points: DataFrame, keys: Sequence[str], *, time: str, origin: str) -> DataFrame:
+    """Per key and `origin`, all that a line through the points' `value` over `time` depends on.
 
-    Times are measured from `origin`, an instant near the points, which keeps the sums precise. The
-    `intercept` is the line's value at the first point.
+    Times are seconds from `origin`, an instant near the points, which keeps the sums precise.
     """
     value, seconds = F.col("value"), seconds_between(origin, time)
-    slope = F.regr_slope(value, seconds)
-    rise = F.max_by(value, time) - F.min_by(value, time)
-    minutes = (F.max(time) - F.min(time)) / 60_000
-    return (
-        points.groupBy(*keys, origin)
-        .agg(
-            F.count("*").alias("n_points"),
-            F.min(time).alias("first_ts"),
-            F.max_by(value, time).alias("last_value"),
-            slope.alias("slope_per_s"),
-            (F.avg(value) + slope * (F.min(seconds) - F.avg(seconds))).alias("intercept"),
-            F.try_divide(rise, minutes).alias("endpoint_slope_per_min"),
-        )
-        .where(F.col("n_points") >= MIN_POINTS)
+    return points.groupBy(*keys, origin).agg(
+        F.count("*").alias("n_points"),
+        F.min(time).alias("first_ts"),
+        F.max(time).alias("last_ts"),
+        F.min_by(value, time).alias("first_value"),
+        F.max_by(value, time).alias("last_value"),
+        F.avg(seconds).alias("mean_s"),
+        F.avg(value).alias("mean_value"),
+        F.regr_sxx(value, seconds).alias("sxx"),
+        F.regr_sxy(value, seconds).alias("sxy"),
+    )
+
+
+def merge_moments(parts: DataFrame, keys: Sequence[str], *, origin: str, to: str) -> DataFrame:
+    """The `moments` of all parts with the same keys and new origin `to`, taken together."""
+    size, value = F.col("n_points"), F.col("mean_value")
+    seconds = F.col("mean_s") + seconds_between(to, origin)
+    n, total_s, total_value = F.sum(size), F.sum(size * seconds), F.sum(size * value)
+    return parts.groupBy(*keys, to).agg(
+        n.alias("n_points"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.min_by("first_value", "first_ts").alias("first_value"),
+        F.max_by("last_value", "last_ts").alias("last_value"),
+        (total_s / n).alias("mean_s"),
+        (total_value / n).alias("mean_value"),
+        (F.sum(F.col("sxx") + size * seconds * seconds) - total_s * total_s / n).alias("sxx"),
+        (F.sum(F.col("sxy") + size * seconds * value) - total_s * total_value / n).alias("sxy"),
+    )
+
+
+def fit_lines(sums: DataFrame, *, origin: str) -> DataFrame:
+    """The lines for `moments` of at least `MIN_POINTS`; `intercept` is at the first point."""
+    slope = F.try_divide("sxy", "sxx")
+    first_to_mean_s = F.col("mean_s") - seconds_between(origin, "first_ts")
+    rise = F.col("last_value") - F.col("first_value")
+    minutes = seconds_between("first_ts", "last_ts") / 60
+    return sums.where(F.col("n_points") >= MIN_POINTS).withColumns(
+        {
+            "slope_per_s": slope,
+            "intercept": F.col("mean_value") - slope * first_to_mean_s,
+            "endpoint_slope_per_min": F.try_divide(rise, minutes),
+        }
     )

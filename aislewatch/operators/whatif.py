@@ -81,10 +81,10 @@ def apply_faults(telemetry: DataFrame, requests: DataFrame, experiments: DataFra
     """All telemetry with the requested failures applied in order of request, and `n_applied`."""
     readings = telemetry.withColumns({name: finite(name) for name in SENSORS})
     schedule = _with_readings_before(_schedule(requests, experiments, FAILURE_TYPES), readings)
-    in_order = F.array_sort("covering", lambda a, b: _compare(a.request_id, b.request_id))
-    altered = F.aggregate(in_order, F.struct(*SENSORS), _apply_signature)
+    windows = _windows(schedule, "fault_type", "run_start_ts", "start_time_s", "params", "before")
+    altered = F.aggregate("covering", F.struct(*SENSORS), _apply_signature)
     return (
-        with_covering(readings, materialize(schedule), RUN_AND_ROBOT)
+        with_covering(readings, materialize(windows), RUN_AND_ROBOT)
         .withColumns({"altered": altered, "n_applied": F.size("covering")})
         .withColumns({name: F.col("altered")[name] for name in SENSORS})
         .select(*telemetry.columns, "n_applied")
@@ -164,6 +164,7 @@ def _schedule(requests: DataFrame, experiments: DataFrame, types: Iterable[Fault
 
 
 def _windows(schedule: DataFrame, *details: str) -> DataFrame:
+    """Intervals for `with_covering`, which lists them by their first field: the request."""
     return schedule.select(*RUN_AND_ROBOT, "request_id", "start_ts", "end_ts", *details)
 
 
@@ -183,10 +184,6 @@ def _with_readings_before(schedule: DataFrame, readings: DataFrame) -> DataFrame
     return with_before.unionByName(schedule.where(~is_freeze), allowMissingColumns=True)
 
 
-def _compare(left: Column, right: Column) -> Column:
-    return F.when(left < right, -1).when(left > right, 1).otherwise(0)
-
-
 def _apply_signature(readings: Column, fault: Column) -> Column:
     """The struct of `SENSORS` after one fault. Missing readings stay missing unless frozen."""
     params = fault.params

@@ -1,6 +1,6 @@
 """The four detectors, over the stored telemetry and over its replay as a stream."""
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,6 @@ from aislewatch.sources.tables import read_parquet, read_table, read_tables, str
 from aislewatch.sources.topics import FolderTopics
 from aislewatch.streaming import detectors
 from aislewatch.streaming.replay import Replay, catch_up
-from aislewatch.streaming.runner import parquet_sink
 from aislewatch.vocabulary import AlertType, Topic
 
 
@@ -67,24 +66,28 @@ def health_fanout_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deadlock_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deadlock alerts of the live stream, which waits 20 seconds for late messages."""
-    return _replay_through(detectors.deadlock_stream, spark, data_dir)
+    replay = Replay(_message_log(spark, data_dir, detectors.DEADLOCK_FIELDS))
+    return replay.output_of(detectors.deadlock_stream(replay.stream(), replay.runner))
 
 
 def livelock_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The livelock alerts of the live stream, which waits 30 seconds for late messages."""
-    return _replay_through(detectors.livelock_stream, spark, data_dir, load_site(spark, data_dir))
+    replay = Replay(_message_log(spark, data_dir, detectors.LIVELOCK_FIELDS), "robot_id")
+    site = load_site(spark, data_dir)
+    return replay.output_of(detectors.livelock_stream(replay.stream(), replay.runner, site))
 
 
 def prealert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pre-alerts of the live stream, which waits 30 seconds for late messages."""
-    return _replay_through(detectors.prealert_stream, spark, data_dir)
+    replay = Replay(_message_log(spark, data_dir, detectors.PREALERT_FIELDS), "robot_id")
+    return replay.output_of(detectors.prealert_stream(replay.stream(), replay.runner))
 
 
 def detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the live job publishes for the raw telemetry, less the alerts of the forest alone."""
     job = DetectionJob.load(spark, data_dir, scratch_folder(spark, "model"))
     log = read_table(spark, data_dir, "topic_messages").where(F.col("topic") == Topic.TELEMETRY)
-    replay, output = Replay(log), FolderTopics(scratch_folder(spark, "topics"))
+    replay, output = Replay(log, "msg_key"), FolderTopics(scratch_folder(spark, "topics"))
     replay.play(lambda runner: job.start(spark, replay.topics(), output, runner))
 
     alerts = decode(output.read(spark, Topic.ANOMALIES), Topic.ANOMALIES)
@@ -100,11 +103,5 @@ def detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _replay_through(
-    detector: Callable[..., DataFrame], spark: SparkSession, data_dir: str, *settings: object
-) -> DataFrame:
-    replay = Replay(read_table(spark, data_dir, "telemetry"))
-    alerts = detector(replay.stream(), replay.runner, *settings)
-    folder = scratch_folder(spark, "alerts")
-    replay.play(lambda runner: [runner.start("alerts", parquet_sink(alerts, folder))])
-    return read_parquet(spark, folder, alerts.schema)
+def _message_log(spark: SparkSession, data_dir: str, fields: Sequence[str]) -> DataFrame:
+    return read_table(spark, data_dir, "telemetry").select("msg_id", "received_ts", *fields)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewatch import schemas
-from aislewatch.jobs.forecasting import run_failure_forecast, start_forecast_loop
+from aislewatch.jobs.forecasting import LOOP_COLUMNS, run_failure_forecast, start_forecast_loop
 from aislewatch.operators import forecast, risk, trends
 from aislewatch.primitives.staging import scratch_folder
 from aislewatch.sources.tables import read_parquet, read_table, read_tables
@@ -27,7 +27,7 @@ def failure_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_loop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions that forecasting every 20 seconds builds up as the telemetry comes in."""
-    replay = Replay(read_table(spark, data_dir, "telemetry"))
+    replay = Replay(read_table(spark, data_dir, "telemetry").select(*LOOP_COLUMNS))
     folder = scratch_folder(spark, "predictions")
     replay.play(lambda runner: [start_forecast_loop(replay.stream(), folder, runner)])
     return read_parquet(spark, folder, schemas.TABLES["predictions"])

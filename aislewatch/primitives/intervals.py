@@ -24,7 +24,7 @@ def with_covering(
 ) -> DataFrame:
     """Add `covering`: the intervals of the row's key with `start_ts <= ts <= end_ts`.
 
-    The array is unordered and never null; its structs hold all interval columns but the keys.
+    The array is sorted and never null; its structs hold all interval columns but the keys.
     Nulls match nothing. With `merge`, overlapping intervals that agree in all their other columns
     are fused first, which keeps the arrays short when many pile up.
     """
@@ -38,7 +38,7 @@ def with_covering(
         if merge:
             level = _fuse_overlaps(level, [*keys, "bucket"])
         buckets = level.groupBy(*keys, "bucket").agg(
-            F.collect_list(F.struct(*fields)).alias("nearby")
+            F.sort_array(F.collect_list(F.struct(*fields))).alias("nearby")
         )
         hits = F.filter("nearby", lambda near: F.col("ts").between(near.start_ts, near.end_ts))
         matched = (

@@ -3,51 +3,70 @@
 A grid is laid over the features. Each cell lists the few features that can be nearest to some
 point in it: by the triangle inequality, those at most one cell diagonal farther from the cell's
 centre than the closest one. The lists are found by splitting cells top-down, each part pruning its
-parent's list. A point is then measured against its own cell's list only. Points off the grid share
-one unpruned list, so they too get the exact answer.
+parent's list. A coarse grid covers the whole area, and a fine one the surroundings of the features.
+A point is measured against the list of its finest cell only. Points off the grid share one unpruned
+list, so they too get the exact answer.
 """
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislewatch.functions.columns import let
+from aislewatch.functions.columns import let, with_fixed
 from aislewatch.functions.numeric import TOLERANCE, is_finite
 from aislewatch.primitives.staging import broadcast_if_small, materialize
 
 # The distance from a feature to the point (x, y).
 Metric = Callable[[Column, Column, Column], Column]
 
-# Larger feature sets are indexed in shards, each with a join of its own, so no list outgrows this.
+# Larger feature sets are indexed in shards, each with joins of its own, so no list outgrows this.
 FEATURES_PER_SHARD = 50_000
 
-# Into how many parts each step splits a cell, per axis.
-_SPLITS = (4, 4, 4, 2)
-_CELLS_PER_AXIS = math.prod(_SPLITS)
+# Into how many parts per axis each step splits a cell, down to the coarse and then the fine grid.
+_COARSE_SPLITS = (8, 4)
+_FINE_SPLITS = (4, 4)
 _OFF_GRID = -1
-_MARGIN = 0.02
 
 
 @dataclass(frozen=True)
-class _Axis:
-    start: float
-    length: float
+class _Grid:
+    """A square cut into `size` by `size` cells, which rows address by `column` and `row`."""
+
+    left: float
+    bottom: float
+    side: float
+    size: int = 1
 
     @classmethod
-    def around(cls, low: float | None, high: float | None) -> "_Axis":
-        low, high = low or 0.0, high or 0.0
-        margin = max((high - low) * _MARGIN, 1.0)
-        return cls(low - margin, high - low + 2 * margin)
+    def around(cls, left: float, bottom: float, right: float, top: float) -> "_Grid":
+        side = 1.1 * max(right - left, top - bottom, 1.0)
+        return cls((left + right - side) / 2, (bottom + top - side) / 2, side)
+
+    @property
+    def step(self) -> float:
+        return self.side / self.size
+
+    @property
+    def diagonal(self) -> float:
+        return math.hypot(self.step, self.step)
+
+    def centre(self) -> dict[str, Column]:
+        return {
+            "x": (F.col("column") + 0.5) * self.step + self.left,
+            "y": (F.col("row") + 0.5) * self.step + self.bottom,
+        }
 
-    def centre(self, index: Column, n_cells: int) -> Column:
-        return (index + 0.5) * (self.length / n_cells) + self.start
+    def cell_id(self, column: Column, row: Column) -> Column:
+        """A number that no other cell has, in this grid or a coarser one."""
+        return (column + self.size) * self.size + row
 
-    def index(self, position: Column) -> Column:
-        index = F.floor((position - self.start) * (_CELLS_PER_AXIS / self.length))
-        return F.when(index.between(0, _CELLS_PER_AXIS - 1), index)
+    def cell_at(self, x: Column, y: Column) -> Column:
+        column, row = F.floor((x - self.left) / self.step), F.floor((y - self.bottom) / self.step)
+        inside = column.between(0, self.size - 1) & row.between(0, self.size - 1)
+        return F.when(inside, self.cell_id(column, row)).otherwise(_OFF_GRID)
 
 
 class NearestIndex:
@@ -63,12 +82,14 @@ class NearestIndex:
             axis: F.col(axis) + (F.col(f"d{axis}") if f"d{axis}" in features.columns else 0)
             for axis in "xy"
         }
-        n_features, x_low, y_low, x_high, y_high = features.select(
+        n_features, *bounds = features.select(
             F.count("*"),
             *[F.min(F.least(axis, end)) for axis, end in ends.items()],
             *[F.max(F.greatest(axis, end)) for axis, end in ends.items()],
         ).first()
-        self._x, self._y = _Axis.around(x_low, x_high), _Axis.around(y_low, y_high)
+        self._area = _Grid.around(*[bound or 0.0 for bound in bounds])
+        self._coarse = replace(self._area, size=math.prod(_COARSE_SPLITS))
+        self._fine = replace(self._area, size=math.prod(_COARSE_SPLITS + _FINE_SPLITS))
 
         n_shards = max(1, math.ceil(n_features / FEATURES_PER_SHARD))
         shard = F.pmod(F.xxhash64("id"), F.lit(n_shards))
@@ -81,12 +102,17 @@ class NearestIndex:
         """
         x, y = F.col("x"), F.col("y")
         located = is_finite(x) & is_finite(y) & (True if wanted is None else wanted)
-        cell = F.coalesce(self._x.index(x) * _CELLS_PER_AXIS + self._y.index(y), F.lit(_OFF_GRID))
 
-        lists = [f"candidates_{number}" for number in range(len(self._shards))]
-        joined = points.withColumn("cell", F.when(located, cell))
-        for name, cells in zip(lists, self._shards):
-            joined = joined.join(cells.withColumnRenamed("candidates", name), "cell", "left")
+        def look_up(rows: DataFrame, cells: DataFrame, cell: Column, name: str) -> DataFrame:
+            return rows.withColumn("cell", cell).join(cells.toDF("cell", name), "cell", "left")
+
+        joined, lists = points, []
+        for number, cells in enumerate(self._shards):
+            fine, coarse = f"fine_{number}", f"coarse_{number}"
+            joined = look_up(joined, cells, F.when(located, self._fine.cell_at(x, y)), fine)
+            unlisted = located & F.isnull(fine)
+            joined = look_up(joined, cells, F.when(unlisted, self._coarse.cell_at(x, y)), coarse)
+            lists.append(F.coalesce(fine, coarse))
 
         def measure(feature: Column) -> Column:
             return F.struct(
@@ -95,45 +121,52 @@ class NearestIndex:
                 self._metric(feature, x, y).alias("distance"),
             )
 
-        measured = F.transform(F.concat(*lists), measure)
-        return joined.select(
-            *points.columns, F.array_min(_close_to_nearest(measured, TOLERANCE)).alias("nearest")
-        )
+        ties = _close_to_nearest(F.transform(F.concat(*lists), measure), TOLERANCE)
+        return joined.select(*points.columns, F.when(located, F.array_min(ties)).alias("nearest"))
 
     def _index(self, features: DataFrame) -> DataFrame:
-        root = features.select(F.collect_list(F.struct("*")).alias("candidates"))
-        cells = root.select("candidates", F.lit(0).alias("column"), F.lit(0).alias("row"))
-        cells = _split(cells, _SPLITS[0]).repartition(_SPLITS[0] ** 2)
-        n_cells = _SPLITS[0]
-        for parts in _SPLITS[1:]:
-            cells = _split(self._prune(cells, n_cells), parts)
-            n_cells *= parts
-        on_grid = self._prune(cells, n_cells).select(
-            (F.col("column") * _CELLS_PER_AXIS + F.col("row")).alias("cell"), "candidates"
+        """The `cell` and `candidates` of both grids and of the space around them."""
+        root = features.select(
+            F.collect_list(F.struct("*")).alias("candidates"),
+            F.lit(0).alias("column"),
+            F.lit(0).alias("row"),
+        )
+        cells, grid = root, self._area
+        for parts in _COARSE_SPLITS:
+            cells, grid = self._refine(cells, grid, parts)
+        cells = coarse = cells.repartition(features.sparkSession.sparkContext.defaultParallelism)
+        for parts in _FINE_SPLITS:
+            near_features = cells.where(F.col("clearance") <= grid.diagonal)
+            cells, grid = self._refine(near_features, grid, parts)
+
+        position = F.col("column").cast("long"), F.col("row")
+        index = materialize(
+            cells.select(self._fine.cell_id(*position).alias("cell"), "candidates")
+            .union(coarse.select(self._coarse.cell_id(*position), "candidates"))
+            .union(root.select(F.lit(_OFF_GRID), "candidates"))
         )
-        index = materialize(on_grid.unionByName(root.withColumn("cell", F.lit(_OFF_GRID))))
         (n_entries,) = index.select(F.sum(F.size("candidates"))).first()
         return broadcast_if_small(index, n_entries)
 
-    def _prune(self, cells: DataFrame, n_cells: int) -> DataFrame:
-        x, y = self._x.centre(F.col("column"), n_cells), self._y.centre(F.col("row"), n_cells)
-        diagonal = math.hypot(self._x.length, self._y.length) / n_cells
+    def _refine(self, cells: DataFrame, grid: _Grid, parts: int) -> tuple[DataFrame, _Grid]:
+        """Split the cells. Each part gets its `candidates` and its centre's `clearance`."""
+        finer = replace(grid, size=grid.size * parts)
+        for axis in ("column", "row"):
+            first = F.col(axis) * parts
+            cells = cells.withColumn(axis, F.explode(F.sequence(first, first + parts - 1)))
 
         def measure(feature: Column) -> Column:
-            distance = self._metric(feature, F.col("centre_x"), F.col("centre_y"))
+            distance = self._metric(feature, F.col("x"), F.col("y"))
             return F.struct(feature.alias("feature"), distance.alias("distance"))
 
-        kept = _close_to_nearest(F.transform("candidates", measure), diagonal + 2 * TOLERANCE)
-        return cells.select(
-            "*", F.inline(F.array(F.struct(x.alias("centre_x"), y.alias("centre_y"))))
-        ).select(kept.feature.alias("candidates"), "column", "row")
-
-
-def _split(cells: DataFrame, parts: int) -> DataFrame:
-    for axis in ("column", "row"):
-        first = F.col(axis) * parts
-        cells = cells.withColumn(axis, F.explode(F.sequence(first, first + parts - 1)))
-    return cells
+        kept = _close_to_nearest(F.transform("candidates", measure), finer.diagonal + 2 * TOLERANCE)
+        pruned = with_fixed(with_fixed(cells, **finer.centre()), kept=kept).select(
+            "column",
+            "row",
+            F.col("kept.feature").alias("candidates"),
+            F.array_min("kept.distance").alias("clearance"),
+        )
+        return pruned, finer
 
 
 def _close_to_nearest(measured: Column, slack: float) -> Column:

@@ -33,9 +33,11 @@ def spaced(
     others = [name for name in rows.columns if name not in (*keys, time)]
     is_forced = F.lit(False) if forced is None else forced
     packed = F.struct(time, is_forced.alias("is_forced"), *others)
-    blocks = rows.groupBy(*keys, F.floor(F.col(time) / BLOCK_MS).alias(BLOCK)).agg(
-        F.sort_array(F.collect_list(packed)).alias("rows")
-    )
+    placed = rows.withColumn(BLOCK, F.floor(F.col(time) / BLOCK_MS))
+    for name in (*keys, BLOCK):
+        # The join below implies this filter. Stating it lets both uses of `blocks` share a shuffle.
+        placed = placed.where(F.col(name).isNotNull())
+    blocks = placed.groupBy(*keys, BLOCK).agg(F.sort_array(F.collect_list(packed)).alias("rows"))
     layout = F.col("rows")[time], F.col("rows.is_forced"), F.lit(gap_ms)
 
     tables = F.pandas_udf(_entry_tables, "open_until array<long>, ready_after array<long>")

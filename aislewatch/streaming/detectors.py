@@ -22,12 +22,16 @@ from aislewatch.streaming.runner import StreamRunner
 
 DEADLOCK_LATENESS_MS = 20_000
 
+# The telemetry fields that each detector reads.
+_SENDER = ("ts", "robot_id", "run_id")
+DEADLOCK_FIELDS = (*_SENDER, "task_state", "current_edge")
+LIVELOCK_FIELDS = (*DEADLOCK_FIELDS, "goal_node", "x", "y")
+PREALERT_FIELDS = (*_SENDER, *CHANNEL_NAMES)
+
 
 def deadlock_stream(telemetry: DataFrame, runner: StreamRunner) -> DataFrame:
-    """Deadlock alerts. Each window is emitted and forgotten once no message can be on time for it."""
-    messages = telemetry.select(
-        "received_ts", "ts", "robot_id", "run_id", "task_state", "current_edge"
-    )
+    """Each window is emitted and forgotten once no further message can be on time for it."""
+    messages = telemetry.select("received_ts", *DEADLOCK_FIELDS)
     blocked = runner.on_time(messages, congestion.is_blocked(), DEADLOCK_LATENESS_MS)
     return congestion.deadlock_windows(blocked)
 

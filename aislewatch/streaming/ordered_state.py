@@ -1,20 +1,25 @@
 """Feeding each robot's messages to a detector in `ts` order, although they arrive out of order.
 
-A message waits in the robot's state until nothing with an earlier `ts` can still arrive on time.
-The state therefore holds at most the allowed lateness worth of messages, and it is dropped once the
-robot's session has ended.
+A message waits in Spark's state store until nothing with an earlier `ts` can still arrive on time.
+So the state holds the allowed lateness worth of messages, and a few values per robot that are
+dropped when its session ends.
+
+Spark spends milliseconds on every state group it hands to Python, far more than a robot's few new
+messages cost. Robots are therefore hashed into shards, and a group is a shard.
 """
 
-from bisect import bisect_left
-from collections.abc import Iterator
-from functools import partial
+import io
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from itertools import groupby
 from operator import itemgetter
 from typing import ClassVar, Protocol
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import BinaryType, MapType, StructType
 
 from aislewatch.functions.robots import has_robot_and_time
 from aislewatch.operators.sessions import SESSION_GAP_MS
@@ -22,9 +27,9 @@ from aislewatch.schemas import LONG, STRING, record
 from aislewatch.streaming.runner import StreamRunner
 
 ALLOWED_LATENESS_MS = 30_000
+SHARDS_PER_PARTITION = 8
 
-_HEADER = record(ts=LONG, msg_id=LONG, run_id=STRING)
-_SOURCE_OF_FINDING = record(record(robot_id=STRING), _HEADER)
+_HEADER = record(robot_id=STRING, ts=LONG, msg_id=LONG, run_id=STRING)
 
 
 class Tracker(Protocol):
@@ -34,8 +39,8 @@ class Tracker(Protocol):
     MEMORY: ClassVar[StructType]
     FINDING: ClassVar[StructType]
 
-    def observe(self, ts: int, *inputs) -> Iterator[tuple]:
-        """Take in the next message and yield what it reveals."""
+    def observe(self, ts: int, *inputs) -> Iterable[tuple]:
+        """Take in the next message and return what it reveals."""
 
     def memory(self) -> tuple:
         """The values to keep for the next batch."""
@@ -43,53 +48,81 @@ class Tracker(Protocol):
 
 def track_robots(telemetry: DataFrame, tracker: type[Tracker], runner: StreamRunner) -> DataFrame:
     """Each finding beside its `robot_id`, `ts`, `msg_id` and the session's last known `run_id`."""
-    message = record(_HEADER, tracker.INPUTS)
-    state = record(waiting=ArrayType(message), last_ts=LONG, run_id=STRING, memory=tracker.MEMORY)
-    findings = record(_SOURCE_OF_FINDING, tracker.FINDING)
-    advance = partial(_advance, tracker, ALLOWED_LATENESS_MS + runner.arrival_slack_ms)
-    messages = telemetry.select("robot_id", "received_ts", *message.fieldNames())
+    spark = telemetry.sparkSession
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_shards = runner.pinned(spark, "state-shards", SHARDS_PER_PARTITION * n_partitions)
+    session = record(last_ts=LONG, run_id=STRING, memory=tracker.MEMORY)
+    step = _ShardStep(tracker, wait_ms=ALLOWED_LATENESS_MS + runner.arrival_slack_ms)
+    messages = telemetry.select("received_ts", *step.columns)
     return (
         runner.on_time(messages, has_robot_and_time(), ALLOWED_LATENESS_MS)
-        .groupBy("robot_id")
-        .applyInPandasWithState(advance, findings, state, "append", GroupStateTimeout.EventTimeTimeout)
+        .withColumn("shard", F.pmod(F.xxhash64("robot_id"), F.lit(n_shards)))
+        .groupBy("shard")
+        .applyInPandasWithState(
+            step.advance,
+            outputStructType=record(_HEADER, tracker.FINDING),
+            stateStructType=record(waiting=BinaryType(), sessions=MapType(STRING, session)),
+            outputMode="append",
+            timeoutConf=GroupStateTimeout.EventTimeTimeout,
+        )
     )
 
 
-def _advance(
-    tracker_type: type[Tracker],
-    wait_ms: int,
-    key: tuple,
-    batches: Iterator[pd.DataFrame],
-    state: GroupState,
-) -> Iterator[pd.DataFrame]:
-    stored, last_ts, run_id, memory = state.get if state.exists else ((), None, None, ())
-    waiting, tracker = list(stored), tracker_type(*memory)
-
-    # The robot's own arrivals tell the time sooner than the watermark, which is a batch behind.
-    complete_before = state.getCurrentWatermarkMs()
-    if not state.hasTimedOut:
-        columns = _HEADER.fieldNames() + tracker_type.INPUTS.fieldNames()
-        for batch in batches:
-            waiting += zip(*[batch[name].tolist() for name in columns])
-            complete_before = max(complete_before, int(batch["received_ts"].max()) - wait_ms)
-    waiting.sort(key=itemgetter(0, 1))
-    n_ready = bisect_left(waiting, complete_before, key=itemgetter(0))
-
-    findings = []
-    for ts, msg_id, stated_run, *inputs in waiting[:n_ready]:
-        if last_ts is not None and ts - last_ts > SESSION_GAP_MS:
-            tracker, run_id = tracker_type(), None
-        last_ts, run_id = ts, run_id if stated_run is None else stated_run
-        for finding in tracker.observe(ts, *inputs):
-            findings.append((*key, ts, msg_id, run_id, *finding))
-
-    waiting = waiting[n_ready:]
-    wake_up_after = waiting[0][0] if waiting else last_ts + SESSION_GAP_MS
-    if wake_up_after < complete_before:
-        state.remove()
-    else:
-        state.update((waiting, last_ts, run_id, tracker.memory()))
-        state.setTimeoutTimestamp(max(wake_up_after, 1))
-    if findings:
-        columns = _SOURCE_OF_FINDING.fieldNames() + tracker_type.FINDING.fieldNames()
-        yield pd.DataFrame(findings, columns=columns)
+@dataclass(frozen=True)
+class _ShardStep:
+    tracker_type: type[Tracker]
+    wait_ms: int
+
+    @property
+    def columns(self) -> list[str]:
+        return _HEADER.fieldNames() + self.tracker_type.INPUTS.fieldNames()
+
+    def advance(
+        self, shard: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        stored, sessions = state.get if state.exists else (None, {})
+        frames = [pd.read_feather(io.BytesIO(stored))] if stored else []
+
+        # The new arrivals tell the time sooner than the watermark, which is a batch behind.
+        complete_before = state.getCurrentWatermarkMs()
+        for batch in () if state.hasTimedOut else batches:
+            frames.append(batch[self.columns])
+            complete_before = max(complete_before, int(batch.received_ts.max()) - self.wait_ms)
+        messages = pd.concat(frames or [pd.DataFrame(columns=self.columns)], ignore_index=True)
+        is_ready = messages.ts < complete_before
+        findings = list(self._observe(messages[is_ready], sessions))
+
+        self._save(state, messages[~is_ready], sessions, complete_before)
+        if findings:
+            names = _HEADER.fieldNames() + self.tracker_type.FINDING.fieldNames()
+            yield pd.DataFrame(findings, columns=names)
+
+    def _observe(self, messages: pd.DataFrame, sessions: dict[str, tuple]) -> Iterator[tuple]:
+        """Pass the messages through their robots' trackers, updating `sessions`."""
+        ordered = messages.sort_values(["robot_id", "ts", "msg_id"])
+        for robot_id, rows in groupby(ordered.itertuples(index=False, name=None), itemgetter(0)):
+            last_ts, run_id, memory = sessions.get(robot_id, (None, None, ()))
+            tracker = self.tracker_type(*memory)
+            for _, ts, msg_id, stated_run, *inputs in rows:
+                if last_ts is not None and ts - last_ts > SESSION_GAP_MS:
+                    tracker, run_id = self.tracker_type(), None
+                last_ts, run_id = ts, run_id if stated_run is None else stated_run
+                for finding in tracker.observe(ts, *inputs):
+                    yield robot_id, ts, msg_id, run_id, *finding
+            sessions[robot_id] = (last_ts, run_id, tracker.memory())
+
+    @staticmethod
+    def _save(state: GroupState, waiting: pd.DataFrame, sessions: dict, now: int) -> None:
+        """Keep what is still needed, and ask to be called when the first of it falls due."""
+        ends = {robot_id: last_ts + SESSION_GAP_MS for robot_id, (last_ts, *_) in sessions.items()}
+        ongoing = {robot_id: sessions[robot_id] for robot_id, end in ends.items() if end >= now}
+        due = [ends[robot_id] for robot_id in ongoing]
+        packed = io.BytesIO()
+        if not waiting.empty:
+            waiting.reset_index(drop=True).to_feather(packed)
+            due.append(int(waiting.ts.min()))
+        if due:
+            state.update((packed.getvalue(), ongoing))
+            state.setTimeoutTimestamp(max(min(due), 1))
+        else:
+            state.remove()

@@ -11,12 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from aislewatch.primitives.staging import scratch_folder
 from aislewatch.session import overridden
 from aislewatch.sources.storage import Storage
-from aislewatch.sources.tables import stream_parquet
+from aislewatch.sources.tables import read_parquet, stream_parquet
 from aislewatch.sources.topics import FolderTopics
-from aislewatch.streaming.runner import StreamRunner, await_all
+from aislewatch.streaming.runner import StreamRunner, await_all, parquet_sink
 
-# Bounds a job's state and what one task gets of a hot key in a single batch.
-ROWS_PER_PART = 5_000_000
+# A part grows with the cluster, but only until the busiest key alone would fill a task's memory.
+PART_ROWS_PER_CORE = 1_000_000
+PART_ROWS_PER_KEY = 4_000_000
 
 _WHOLE_PART_BYTES = 2**62
 
@@ -29,15 +30,21 @@ def catch_up(spark: SparkSession, start: StartQueries) -> None:
 
 
 class Replay:
-    """A log with a `received_ts`, cut into parts of about equal size that follow each other in time.
+    """A log with a `received_ts`, cut into consecutive parts of about equal size.
 
     File streams order their input by modification time, which says nothing about a table written in
     one go. So the parts are handed over one by one, and the job is resumed for each: it reads the
     part as one batch and stops.
+
+    Args:
+        log: The rows to play. They are copied once, so select only the columns that the job reads.
+        state_key: The column whose rows the job must take one after the other, if there is one.
+        min_parts: Into how many parts even a small log is cut.
     """
 
-    def __init__(self, log: DataFrame, min_parts: int = 2):
+    def __init__(self, log: DataFrame, state_key: str | None = None, min_parts: int = 2):
         self._log = log
+        self._state_key = state_key
         self._spark = log.sparkSession
         self._min_parts = min_parts
         self._folder = scratch_folder(self._spark, "replay")
@@ -71,8 +78,22 @@ class Replay:
                 queries = start(self.runner)
             await_all(queries)
 
+    def output_of(self, results: DataFrame) -> DataFrame:
+        """Play the log through `results`, a transformation of `stream()`, and return its rows."""
+        table = f"{self._folder}/output"
+        self.play(lambda runner: [runner.start("output", parquet_sink(results, table))])
+        return read_parquet(self._spark, table, results.schema)
+
+    def _parts_needed(self) -> int:
+        n_cores = self._spark.sparkContext.defaultParallelism
+        needed = [self._min_parts, self._log.count() / (n_cores * PART_ROWS_PER_CORE)]
+        if self._state_key:
+            (busiest,) = self._log.groupBy(self._state_key).count().select(F.max("count")).first()
+            needed.append((busiest or 0) / PART_ROWS_PER_KEY)
+        return math.ceil(max(needed))
+
     def _numbered_by_part(self) -> DataFrame:
-        n_parts = max(self._min_parts, math.ceil(self._log.count() / ROWS_PER_PART))
+        n_parts = self._parts_needed()
         shares = [number / n_parts for number in range(1, n_parts)]
         cuts = self._log.approxQuantile("received_ts", shares, 0.05 / n_parts) if shares else []
         if not cuts:
