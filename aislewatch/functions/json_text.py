@@ -40,11 +40,6 @@ def parse_json(text: ColumnOrName, schema: T.DataType) -> Column:
     return let(_read_enveloped(cleaned, record(body=schema, flawed=STRING)), unwrap)
 
 
-def is_json_string(value: Column) -> Column:
-    """Whether a variant holds a string."""
-    return F.to_json(value).startswith('"')
-
-
 def json_safe(schema: T.StructType) -> list[Column]:
     """The columns of `schema`, with the numbers that JSON can't express turned into null."""
     return [

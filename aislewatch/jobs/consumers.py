@@ -49,7 +49,8 @@ def start_validation(messages: DataFrame, output_dir: str, runner: StreamRunner)
     is_valid = F.col("verdict") == VALID
 
     def write_clean(batch: DataFrame, batch_id: int) -> None:
-        append_batch(decode(batch.where(is_valid), Topic.TELEMETRY), f"{output_dir}/clean", batch_id)
+        decoded = decode(batch.where(is_valid), Topic.TELEMETRY)
+        append_batch(decoded, f"{output_dir}/clean", batch_id)
 
     def write_quarantine(batch: DataFrame, batch_id: int) -> None:
         append_batch(batch.where(~is_valid), f"{output_dir}/quarantine", batch_id)

@@ -90,8 +90,10 @@ class DetectionJob:
         _publish_alerts(output, AlertType.HEALTH, alerts, batch_id)
 
 
-def _publish_alerts(output: Topics, alert_type: AlertType, alerts: DataFrame, batch_id: int) -> None:
-    """An alert goes out under the `msg_id` of the message that raised it; a deadlock has its own."""
+def _publish_alerts(
+    output: Topics, alert_type: AlertType, alerts: DataFrame, batch_id: int
+) -> None:
+    """An alert keeps the `msg_id` of the message that raised it; a deadlock has its own."""
     if alert_type == AlertType.DEADLOCK:
         own_id, no_robot = F.xxhash64("window_start", "current_edge"), F.lit(None).cast("string")
         alerts = alerts.withColumns({"msg_id": own_id, "robot_id": no_robot})

@@ -41,7 +41,8 @@ def run_failure_forecast(
         now_ts = newest.ts if now_ts is None else now_ts
         run_id = newest.run_id if run_id is None else run_id
 
-    forecasts = materialize(forecast.forecast_failures(telemetry, now_ts, run_id, lookback_s * 1000))
+    lookback_ms = lookback_s * 1000
+    forecasts = materialize(forecast.forecast_failures(telemetry, now_ts, run_id, lookback_ms))
     if not forecasts.isEmpty():
         forecasts.write.parquet(predictions_dir, mode="append")
     return forecasts

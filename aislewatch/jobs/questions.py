@@ -12,10 +12,15 @@ from aislewatch.channels import CHANNEL_NAMES
 from aislewatch.functions.sql_text import statement_in
 from aislewatch.jobs.guarded_sql import MAX_RESULT_ROWS, OK, SqlConsole
 from aislewatch.jobs.language_models import LanguageModel, Step
+from aislewatch.operators.answers import answer_accuracy
 from aislewatch.primitives.staging import materialize
 from aislewatch.sources.history import HISTORY_TABLES
+from aislewatch.sources.tables import table_path
 from aislewatch.vocabulary import AlertType, FaultType, TaskState
 
+# Questions with the statements that truly answer them.
+EXAM = schemas.record(question=schemas.STRING, statement=schemas.STRING)
+
 # An answer is worded from this many result rows; the whole result is delivered beside it.
 ROWS_TO_WORD = 30
 
@@ -40,7 +45,7 @@ def sql_instructions() -> str:
     return "\n".join(
         [
             "Write one Spark SQL query that answers a question about a warehouse robot fleet.",
-            "Reply with nothing but the query. It must start with SELECT or WITH and change no data.",
+            "Reply with the query alone. It must start with SELECT or WITH and change no data.",
             "Tables:",
             *tables,
             "Coded values:",
@@ -55,15 +60,16 @@ def sql_instructions() -> str:
 def answer_questions(
     asks: DataFrame, model: LanguageModel, console: SqlConsole, output_dir: str
 ) -> DataFrame:
-    """One row for each `ask_id` and `question`: its last `statement`, the outcome and the `answer`.
+    """One row per `ask_id` and `question`: its last `statement`, the outcome and the `answer`.
 
     The results of the statements are also delivered under the new folder `output_dir`.
     """
 
-    def attempt(requests: DataFrame, step: Step, messages: Column, number: int) -> DataFrame:
-        replies = _ask(model, requests.select("ask_id", "question", messages.alias("messages")), step)
-        statements = replies.select("ask_id", "question", statement_in(F.col("reply")).alias("statement"))
-        outcomes = console.run_all(materialize(statements), f"{output_dir}/{step}")
+    def attempt(number: int, step: Step, pending: DataFrame, turns: list[Column]) -> DataFrame:
+        replies = _ask(model, step, pending, turns)
+        statement = statement_in(F.col("reply")).alias("statement")
+        statements = materialize(replies.select("ask_id", "question", statement))
+        outcomes = console.run_all(statements, f"{output_dir}/{step}")
         return outcomes.withColumn("attempts", F.lit(number))
 
     opening = [_turn("system", sql_instructions()), _turn("user", F.col("question"))]
@@ -71,35 +77,62 @@ def answer_questions(
     follow_up = [_turn("assistant", F.col("statement")), _turn("user", complaint)]
     worked = F.col("status") == OK
 
-    first = attempt(asks, Step.WRITE_SQL, F.array(*opening), 1)
-    second = attempt(first.where(~worked), Step.FIX_SQL, F.array(*opening, *follow_up), 2)
+    first = attempt(1, Step.WRITE_SQL, asks.select("ask_id", "question"), opening)
+    second = attempt(2, Step.FIX_SQL, first.where(~worked), opening + follow_up)
     final = first.where(worked).unionByName(second)
-    results = final.where(worked).select("ask_id", "question", "statement", "n_rows", "rows")
-    answers = _worded(results.dropDuplicates(["question", "statement"]), model)
-    return final.join(answers, ["question", "statement"], "left").select(
-        "ask_id", "question", "statement", "attempts", "status", "n_rows", "rows", "answer", "error"
+    same_result = ["question", "statement"]
+    first_asks = final.where(worked).groupBy(same_result).agg(F.min("ask_id").alias("ask_id"))
+    answers = _worded(final.join(first_asks, "ask_id", "left_semi"), model)
+    return final.join(answers.select(*same_result, "answer"), same_result, "left").select(
+        "ask_id", *same_result, "attempts", "status", "n_rows", "rows", "answer", "error"
+    )
+
+
+def examine_model(
+    exam: DataFrame, model: LanguageModel, history_dir: str, output_dir: str, evaluation_id: str
+) -> DataFrame:
+    """Ask the `EXAM` questions, append the asks to the question log, and return the accuracy."""
+    spark = exam.sparkSession
+    console = SqlConsole(spark, history_dir)
+    asks = exam.distinct().withColumn("ask_id", F.xxhash64(F.lit(evaluation_id), *EXAM.names))
+    truths = console.run_all(asks, f"{output_dir}/truth").select(
+        "ask_id", F.col("rows").alias("expected_rows"), F.col("error").alias("truth_error")
+    )
+    logged = {
+        "eval_id": F.lit(evaluation_id),
+        "asked_at": F.current_timestamp(),
+        "reply": F.col("statement"),
+        "error_text": F.coalesce("truth_error", "error"),
+        "returned_rows": F.col("rows"),
+    }
+    entries = materialize(
+        answer_questions(asks, model, console, output_dir)
+        .join(truths, "ask_id")
+        .withColumns(logged)
+        .select(schemas.TABLES["question_log"].names)
     )
+    entries.write.parquet(table_path(spark, history_dir, "question_log"), mode="append")
+    return answer_accuracy(entries)
 
 
 def _worded(results: DataFrame, model: LanguageModel) -> DataFrame:
-    """Have the model word each result; where it doesn't, list the rows plainly."""
+    """Have the model word each result as an `answer`; where it doesn't, list the rows plainly."""
     shown = F.slice(F.from_json("rows", "array<string>"), 1, ROWS_TO_WORD)
     listing = F.array_join(shown, "\n")
     extent = F.format_string("%d of %d rows", F.size(shown), "n_rows")
     briefing = F.format_string(
         "Question: %s\nQuery: %s\nResult (%s):\n%s", "question", "statement", extent, listing
     )
-    messages = F.array(_turn("system", WORDING_INSTRUCTIONS), _turn("user", briefing))
+    turns = [_turn("system", WORDING_INSTRUCTIONS), _turn("user", briefing)]
     plain = F.when(F.col("n_rows") == 0, "Nothing in the history matches.").otherwise(
         F.format_string("The history gives (%s):\n%s", extent, listing)
     )
-    worded = _ask(model, results.withColumn("messages", messages), Step.WORD_ANSWER)
-    answer = F.coalesce(F.trim("reply"), plain)
-    return worded.select("question", "statement", answer.alias("answer"))
+    replies = _ask(model, Step.WORD_ANSWER, results, turns)
+    return replies.withColumn("answer", F.coalesce(F.trim("reply"), plain))
 
 
-def _ask(model: LanguageModel, requests: DataFrame, step: Step) -> DataFrame:
-    return model(requests.withColumn("step", F.lit(step)))
+def _ask(model: LanguageModel, step: Step, asks: DataFrame, turns: list[Column]) -> DataFrame:
+    return model(asks.withColumns({"step": F.lit(step), "messages": F.array(*turns)}))
 
 
 def _turn(role: str, content: Column | str) -> Column:

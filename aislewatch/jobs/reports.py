@@ -1,4 +1,4 @@
-"""The two evaluation reports. Each stage writes its detail table and contributes summary figures."""
+"""The two evaluation reports. Each stage writes its detail table and adds to the summary."""
 
 from collections.abc import Callable, Mapping
 
@@ -9,7 +9,6 @@ from aislewatch.operators import evaluation
 from aislewatch.operators.answers import with_answer_match
 from aislewatch.operators.forecast import backtest_forecasts
 from aislewatch.operators.missions import RUN_AND_ROBOT
-from aislewatch.operators.prealert import prealerts
 from aislewatch.primitives.staging import materialize
 from aislewatch.session import concurrently
 from aislewatch.sources.reports import Report, Summary, summary_rows
@@ -27,7 +26,7 @@ def run_effectiveness_report(
     )
 
     def detectors() -> Summary:
-        units = materialize(evaluation.replayed_detection(telemetry, prealerts(telemetry), faults))
+        units = materialize(evaluation.replayed_detection(telemetry, faults))
         detection = _file_stage(
             report,
             "detection_robots",
@@ -88,11 +87,12 @@ def run_efficiency_report(
 
     def throughput() -> Summary:
         load_tests = experiments.where(F.col("run_kind") == RunKind.LOAD)
+        missed_target = F.when(F.col("overloaded"), F.col("target_msgs_s"))
         figures = _file_stage(
             report,
             "throughput_sweep",
             materialize(evaluation.throughput_by_run(telemetry, load_tests)),
-            F.min(F.when(F.col("overloaded"), F.col("target_msgs_s"))).alias("breaking_point_msgs_s"),
+            F.min(missed_target).alias("breaking_point_msgs_s"),
             F.max("achieved_msgs_s").alias("max_achieved_msgs_s"),
         )
         return {"throughput": figures}
@@ -120,7 +120,7 @@ def run_efficiency_report(
         return {"scalability": figures}
 
     def dispatch() -> Summary:
-        trials = evaluation.dispatch_latency(prealerts(telemetry), telemetry, experiments)
+        trials = evaluation.dispatch_latency(telemetry, experiments)
         figures = _file_stage(report, "dispatch_latency", materialize(trials), *latency_figures)
         return {"dispatch": figures}
 

@@ -11,10 +11,12 @@ from aislewatch.functions.columns import is_true
 from aislewatch.functions.numeric import seconds_between
 from aislewatch.functions.robots import is_real_robot
 from aislewatch.operators.ground_truth import with_fault_types
-from aislewatch.operators.health import is_unhealthy
+from aislewatch.operators.health import health_alerts, is_unhealthy
 from aislewatch.operators.missions import RUN_AND_ROBOT, fleet_members
+from aislewatch.operators.prealert import prealerts
 from aislewatch.primitives.asof import least_from
 from aislewatch.primitives.staging import materialize
+from aislewatch.session import union_all
 from aislewatch.vocabulary import AlertType, RunKind
 
 # How long after a fault's end an alert still counts, and after a pre-alert a dispatch.
@@ -79,8 +81,8 @@ def scores_by_load(experiments: DataFrame, anomalies: DataFrame, faults: DataFra
     )
 
 
-def replayed_detection(telemetry: DataFrame, prealerts: DataFrame, faults: DataFrame) -> DataFrame:
-    """The units in `telemetry`, flagged by the default hard limits and by the given pre-alerts.
+def replayed_detection(telemetry: DataFrame, faults: DataFrame) -> DataFrame:
+    """The units in `telemetry`, flagged by running both health detectors over it.
 
     `latency_s` runs from a unit's first fault to its first pre-alert from then on.
     """
@@ -92,7 +94,7 @@ def replayed_detection(telemetry: DataFrame, prealerts: DataFrame, faults: DataF
     )
     delay = seconds_between("onset_ts", "ts")
     return (
-        units.join(prealerts.select(*RUN_AND_ROBOT, "ts"), RUN_AND_ROBOT, "left")
+        units.join(prealerts(telemetry).select(*RUN_AND_ROBOT, "ts"), RUN_AND_ROBOT, "left")
         .groupBy(*RUN_AND_ROBOT, is_true("has_fault").alias("has_fault"), "detected")
         .agg(
             (F.count("ts") > 0).alias("warned"),
@@ -101,6 +103,35 @@ def replayed_detection(telemetry: DataFrame, prealerts: DataFrame, faults: DataF
     )
 
 
+def reaction_to_faults(telemetry: DataFrame, windows: DataFrame) -> DataFrame:
+    """Run both health detectors, and time each one's first alert within every fault window.
+
+    Adds `health_latency_s` and `prealert_latency_s`, null where the detector missed the fault.
+    """
+    raised = union_all(
+        [
+            health_alerts(telemetry).withColumn("health_ts", F.col("ts")),
+            prealerts(telemetry).withColumn("prealert_ts", F.col("ts")),
+        ]
+    )
+    alerts = materialize(raised.select(*RUN_AND_ROBOT, "ts", "health_ts", "prealert_ts"))
+    answered = least_from(
+        materialize(windows),
+        alerts,
+        RUN_AND_ROBOT,
+        probe_time="start_ts",
+        fact_time="ts",
+        values=["health_ts", "prealert_ts"],
+    )
+
+    def latency(detector: str) -> Column:
+        first = F.col(f"{detector}_ts")
+        seconds = F.when(first <= F.col("end_ts"), seconds_between("start_ts", first))
+        return seconds.alias(f"{detector}_latency_s")
+
+    return answered.select(*windows.columns, latency("health"), latency("prealert"))
+
+
 def forest_vs_thresholds(scored: DataFrame, faults: DataFrame) -> DataFrame:
     """Per fault type, the scored messages that limits and forest flag; null for fault-free ones."""
     group = F.when(F.col("in_fault"), F.col("fault_types")).otherwise(F.array(F.lit(None)))
@@ -133,7 +164,7 @@ def onset_alert_latency(faults: DataFrame, anomalies: DataFrame) -> DataFrame:
         RUN_AND_ROBOT,
         probe_time="start_ts",
         fact_time="ts",
-        value="arrival",
+        values=["arrival"],
     )
     in_time = F.col("arrival.received_ts") - ALERT_GRACE_MS <= F.col("end_ts")
     arrival = F.when(in_time, F.col("arrival"))
@@ -144,13 +175,11 @@ def onset_alert_latency(faults: DataFrame, anomalies: DataFrame) -> DataFrame:
     )
 
 
-def dispatch_latency(
-    prealerts: DataFrame, telemetry: DataFrame, experiments: DataFrame
-) -> DataFrame:
+def dispatch_latency(telemetry: DataFrame, experiments: DataFrame) -> DataFrame:
     """For each pre-alert of a real robot, the time until its goal was the run's repair node."""
     repair_nodes = experiments.select("run_id", F.col("repair_node").alias("goal_node")).dropna()
     trials = materialize(
-        prealerts.where(is_real_robot())
+        prealerts(telemetry.where(is_real_robot()))
         .join(repair_nodes, "run_id", "left_semi")
         .select("msg_id", "channel", *RUN_AND_ROBOT, "ts")
     )
@@ -161,7 +190,7 @@ def dispatch_latency(
         RUN_AND_ROBOT,
         probe_time="ts",
         fact_time="ts",
-        value="dispatch_ts",
+        values=["dispatch_ts"],
     )
     dispatch_ts = F.col("dispatch_ts")
     dispatch_ts = F.when(dispatch_ts - F.col("ts") <= DISPATCH_DEADLINE_MS, dispatch_ts)

@@ -15,7 +15,7 @@ STALE_AFTER_MS = 15_000
 
 
 def latest_per_robot(states: DataFrame, actions: DataFrame, clock: str) -> DataFrame:
-    """Each reporting robot's newest row by `clock`, marked if it is `decommissioned` in that run."""
+    """Each reporting robot's newest row by `clock`, marked if `decommissioned` in that run."""
     removed = (
         actions.where(F.col("command") == Command.DECOMMISSION)
         .select(*RUN_AND_ROBOT, F.lit(True).alias("decommissioned"))

@@ -94,7 +94,7 @@ def backtest_forecasts(telemetry: DataFrame) -> DataFrame:
         SERIES,
         probe_time=F.col("predicted_at_ts") + 1,
         fact_time="critical_ts",
-        value="critical_ts",
+        values=["critical_ts"],
     )
     actual = seconds_between("predicted_at_ts", "critical_ts")
     return outcomes.select(

@@ -167,15 +167,16 @@ def _typical_path(n_points: int) -> float:
 class _LeafFinder:
     """Finds a point's leaf in all trees at once, several times faster than descending each.
 
-    Every leaf has a bit, and no two trees share a word. Per feature, a table holds the set of leaves
-    that admit each range of values. Intersecting a point's sets leaves one bit per tree.
+    Every leaf has a bit, and no two trees share a word. Per feature, a table holds the set of
+    leaves that admit each range of values. Intersecting a point's sets leaves one bit per tree.
     """
 
     _WORD_BITS = 64
     _ROWS_THAT_FIT_THE_CPU_CACHE = 256
 
     def __init__(self, forest: IsolationForest):
-        bit = (np.arange(len(forest.tree)) - forest.tree.searchsorted(forest.tree)) % self._WORD_BITS
+        number_in_tree = np.arange(len(forest.tree)) - forest.tree.searchsorted(forest.tree)
+        bit = number_in_tree % self._WORD_BITS
         word = np.cumsum(bit == 0) - 1
         n_words = word[-1] + 1
         self._n_trees = len(np.unique(forest.tree))

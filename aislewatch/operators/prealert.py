@@ -109,7 +109,8 @@ def _decisive_messages(sliced: DataFrame) -> DataFrame:
     for channel in CHANNEL_NAMES:
         number = F.count(channel).over(up_to_here(ordered))
         from_end = F.count(channel).over(entire(ordered)) - number + 1
-        at_edge.append(F.col(channel).isNotNull() & (F.least(number, from_end + 1) <= MIN_CROSSINGS))
+        is_outer = (number <= MIN_CROSSINGS) | (from_end < MIN_CROSSINGS)
+        at_edge.append(F.col(channel).isNotNull() & is_outer)
     return sliced.withColumns(
         {
             "previous_ts": F.lag("ts").over(ordered),

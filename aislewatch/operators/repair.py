@@ -58,6 +58,16 @@ def repair_decisions(anomalies: DataFrame, actions: DataFrame, experiments: Data
     )
 
 
+def return_commands(actions: DataFrame, experiments: DataFrame) -> DataFrame:
+    """A real robot that is returned to service has lost its mission, so it joins the reserve."""
+    bays = experiments.select("run_id", F.col("reserve_node").alias("target_node")).dropna()
+    return (
+        actions.where((F.col("command") == Command.RETURN_TO_SERVICE) & is_real_robot())
+        .join(bays, "run_id")
+        .select("action_id", "action_ts", *RUN_AND_ROBOT, "target_node")
+    )
+
+
 def _first_alert_per_spell(anomalies: DataFrame, releases: DataFrame) -> DataFrame:
     """A robot's releases cut its run into spells, and only the first alert of each one counts."""
     decision = F.when(takes_route(Route.FREEZE), Route.FREEZE).otherwise(Route.REPAIR)
@@ -72,7 +82,7 @@ def _first_alert_per_spell(anomalies: DataFrame, releases: DataFrame) -> DataFra
         RUN_AND_ROBOT,
         probe_time="received_ts",
         fact_time="action_ts",
-        value="action_ts",
+        values=["action_ts"],
     )
     return (
         in_spells.groupBy(*RUN_AND_ROBOT, "action_ts")

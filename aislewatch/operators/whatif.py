@@ -179,7 +179,7 @@ def _with_readings_before(schedule: DataFrame, readings: DataFrame) -> DataFrame
         RUN_AND_ROBOT,
         probe_time=F.col("start_ts") - 1,
         fact_time="ts",
-        value="before",
+        values=["before"],
     )
     return with_before.unionByName(schedule.where(~is_freeze), allowMissingColumns=True)
 

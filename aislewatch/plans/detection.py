@@ -91,7 +91,10 @@ def detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     replay.play(lambda runner: job.start(spark, replay.topics(), output, runner))
 
     alerts = decode(output.read(spark, Topic.ANOMALIES), Topic.ANOMALIES)
-    channels = {AlertType.HEALTH: F.col("threshold_reasons"), AlertType.PREALERT: F.array("channel")}
+    channels = {
+        AlertType.HEALTH: F.col("threshold_reasons"),
+        AlertType.PREALERT: F.array("channel"),
+    }
     return alerts.where(~F.array_size("threshold_reasons").eqNullSafe(0)).select(
         "type",
         F.when(F.col("type") != AlertType.DEADLOCK, F.col("msg_id")).alias("msg_id"),

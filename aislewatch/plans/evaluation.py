@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aislewatch.jobs.reports import run_effectiveness_report, run_efficiency_report
 from aislewatch.operators import evaluation
-from aislewatch.operators.prealert import prealerts
 from aislewatch.primitives.staging import scratch_folder
 from aislewatch.sources.tables import read_tables
 
@@ -33,7 +32,7 @@ def onset_alert_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 def dispatch_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How soon after each pre-alert a real robot was heading for repair."""
     telemetry, experiments = read_tables(spark, data_dir, "telemetry", "experiments")
-    return evaluation.dispatch_latency(prealerts(telemetry), telemetry, experiments)
+    return evaluation.dispatch_latency(telemetry, experiments)
 
 
 def throughput_by_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from aislewatch.jobs.consumers import start_alert_routing
 from aislewatch.jobs.fleet_store import FleetStateStore
 from aislewatch.jobs.rebuilds import decide_repairs
 from aislewatch.jobs.site_setup import load_site
-from aislewatch.operators import alerts, fleet, missions, motion
+from aislewatch.operators import alerts, fleet, missions, motion, repair
 from aislewatch.primitives.staging import scratch_folder
 from aislewatch.session import union_all
 from aislewatch.sources.tables import read_parquet, read_table, read_tables, stream_table
@@ -78,3 +78,8 @@ def alert_routing(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_control_loop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The freeze and repair commands that the alerts call for, with the reserves that step in."""
     return decide_repairs(spark, data_dir, scratch_folder(spark, "commands"))
+
+
+def return_commands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each robot that an operator returns to service is sent."""
+    return repair.return_commands(*read_tables(spark, data_dir, "operator_actions", "experiments"))

@@ -2,7 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislewatch.operators import whatif
+from aislewatch.channels import CHANNEL_NAMES
+from aislewatch.operators import evaluation, whatif
+from aislewatch.operators.missions import RUN_AND_ROBOT
+from aislewatch.primitives.staging import materialize
 from aislewatch.sources.tables import read_tables
 
 
@@ -28,5 +31,12 @@ def fault_truth_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return whatif.truth_windows(*_inputs(spark, data_dir))
 
 
+def whatif_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether and how soon hard limits and pre-alerts would catch each requested failure."""
+    inputs = _inputs(spark, data_dir)
+    altered = whatif.apply_faults(*inputs).select("msg_id", "ts", *RUN_AND_ROBOT, *CHANNEL_NAMES)
+    return evaluation.reaction_to_faults(materialize(altered), whatif.truth_windows(*inputs))
+
+
 def _inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "telemetry", "fault_requests", "experiments")

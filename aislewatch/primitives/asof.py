@@ -20,10 +20,11 @@ def greatest_until(
     *,
     probe_time: ColumnOrName,
     fact_time: ColumnOrName,
-    value: str,
+    values: Sequence[str],
 ) -> DataFrame:
-    """Give each probe the greatest `value` among its key's facts at or before the probe's time."""
-    return _merge(probes, facts, keys, as_column(probe_time), as_column(fact_time), value, F.max)
+    """Give each probe the greatest of each value among its key's facts at or before its time."""
+    times = as_column(probe_time), as_column(fact_time)
+    return _merge(probes, facts, keys, *times, values, F.max)
 
 
 def least_from(
@@ -33,10 +34,11 @@ def least_from(
     *,
     probe_time: ColumnOrName,
     fact_time: ColumnOrName,
-    value: str,
+    values: Sequence[str],
 ) -> DataFrame:
-    """Give each probe the least `value` among its key's facts at or after the probe's time."""
-    return _merge(probes, facts, keys, -as_column(probe_time), -as_column(fact_time), value, F.min)
+    """Give each probe the least of each value among its key's facts at or after its time."""
+    reversed_times = -as_column(probe_time), -as_column(fact_time)
+    return _merge(probes, facts, keys, *reversed_times, values, F.min)
 
 
 def _merge(
@@ -45,15 +47,15 @@ def _merge(
     keys: Sequence[str],
     probe_time: Column,
     fact_time: Column,
-    value: str,
+    values: Sequence[str],
     combine: Callable[[ColumnOrName], Column],
 ) -> DataFrame:
     timed_facts = facts.where(fact_time.isNotNull()).select(
-        *keys, value, fact_time.alias("asof_time"), F.lit(False).alias("is_probe")
+        *keys, *values, fact_time.alias("asof_time"), F.lit(False).alias("is_probe")
     )
     merged = probes.withColumns({"asof_time": probe_time, "is_probe": F.lit(True)}).unionByName(
         timed_facts, allowMissingColumns=True
     )
     timeline = Timeline(keys, "asof_time", ties=["is_probe"])
-    answered = timeline.running(merged, **{value: (combine, value)})
-    return answered.where("is_probe").select(*probes.columns, value)
+    answered = timeline.running(merged, **{value: (combine, value) for value in values})
+    return answered.where("is_probe").select(*probes.columns, *values)

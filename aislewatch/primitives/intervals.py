@@ -47,7 +47,7 @@ def with_covering(
             .withColumn("covering", F.concat("covering", F.coalesce(hits, F.array())))
             .select(*rows.columns, "covering")
         )
-    return matched
+    return matched.withColumn("covering", F.sort_array("covering")) if len(sizes) > 1 else matched
 
 
 def _bucket(time: str, width: Column) -> Column:

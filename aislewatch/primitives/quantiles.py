@@ -58,7 +58,9 @@ def exact_quantiles(
     )
 
 
-def _narrow(values: DataFrame, targets: DataFrame, n_targets: int, keys: Sequence[str]) -> DataFrame:
+def _narrow(
+    values: DataFrame, targets: DataFrame, n_targets: int, keys: Sequence[str]
+) -> DataFrame:
     """Split the bin of each target and keep the part that holds its rank."""
     value, low, high = F.col("value"), F.col("low"), F.col("high")
     finer_bin = F.when(F.col("size") <= MAX_SORTED_VALUES, value).otherwise(

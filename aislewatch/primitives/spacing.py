@@ -30,6 +30,8 @@ def spaced(
     Keys and times must be non-null, and a key may have only one row per millisecond. A `forced`
     row is taken however soon it comes, and the next gap is measured from it.
     """
+    if not 0 < gap_ms <= BLOCK_MS:
+        raise ValueError(f"the gap must be between 1 and {BLOCK_MS} ms")
     others = [name for name in rows.columns if name not in (*keys, time)]
     is_forced = F.lit(False) if forced is None else forced
     packed = F.struct(time, is_forced.alias("is_forced"), *others)

@@ -112,7 +112,7 @@ def graph_nodes(files: DataFrame) -> DataFrame:
 
 
 def graph_edges(files: DataFrame) -> DataFrame:
-    """The edges of every map file, with the coordinates of their ends and whether they're usable."""
+    """The edges of every map file, with the coordinates of their ends and a `usable` flag."""
     edges = _list_entries(files, ConfigKind.GRAPH, "edges", _EDGE).withColumnsRenamed(
         {"id": "edge_id", "from": "from_node", "to": "to_node", "length": "length_m"}
     )

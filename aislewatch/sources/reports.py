@@ -1,4 +1,4 @@
-"""A folder of evaluation reports: CSV tables per evaluation, and one JSON index of all summaries."""
+"""A folder of reports: CSV tables per evaluation, and one JSON index of all summaries."""
 
 import json
 import math

@@ -97,7 +97,7 @@ def stream_parquet(
     partitioned: bool = False,
     max_batch_bytes: int | None = None,
 ) -> DataFrame:
-    """The Parquet files at or below `path`, in batches sized to the cluster unless told otherwise."""
+    """The Parquet files at or below `path`, by default in batches sized to the cluster."""
     if max_batch_bytes is None:
         max_batch_bytes = STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     if Storage(spark).is_file(path):
@@ -119,7 +119,7 @@ def append_batch(rows: DataFrame, table_dir: str, batch_id: int, writer: str = "
 
 
 def write_once(rows: DataFrame, folder: str) -> bool:
-    """Write a micro-batch's rows to `folder` unless an earlier attempt has. Says if this one did."""
+    """Write a micro-batch to `folder` unless an earlier attempt has; say whether this one did."""
     written = Storage(rows.sparkSession).create_once(folder, rows.write.parquet)
     if not written:
         # Stateful operators only commit their state once the batch has been read to its end.

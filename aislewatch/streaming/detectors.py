@@ -120,4 +120,4 @@ class EpisodeTracker:
                 self._alerted.discard(name)
 
     def memory(self) -> tuple:
-        return tuple((list(times), name in self._alerted) for name, times in self._crossings.items())
+        return tuple((list(self._crossings[name]), name in self._alerted) for name in CHANNEL_NAMES)

@@ -1,19 +1,17 @@
 """Playing a stored message log through a streaming job, as if it were arriving now."""
 
 import math
-from collections.abc import Callable, Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from aislewatch.primitives.staging import scratch_folder
 from aislewatch.session import overridden
 from aislewatch.sources.storage import Storage
 from aislewatch.sources.tables import read_parquet, stream_parquet
 from aislewatch.sources.topics import FolderTopics
-from aislewatch.streaming.runner import StreamRunner, await_all, parquet_sink
+from aislewatch.streaming.runner import StartQueries, StreamRunner, await_all, parquet_sink
 
 # A part grows with the cluster, but only until the busiest key alone would fill a task's memory.
 PART_ROWS_PER_CORE = 1_000_000
@@ -21,8 +19,6 @@ PART_ROWS_PER_KEY = 4_000_000
 
 _WHOLE_PART_BYTES = 2**62
 
-StartQueries = Callable[[StreamRunner], Sequence[StreamingQuery]]
-
 
 def catch_up(spark: SparkSession, start: StartQueries) -> None:
     """Run queries once over all that their sources hold. For jobs that don't depend on order."""
