@@ -10,15 +10,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aislewatch.functions.columns import ColumnOrName, any_of, as_column, is_true, let
+from aislewatch.functions.columns import ColumnOrName, as_column, is_true, let
 from aislewatch.functions.numeric import finite
 from aislewatch.schemas import BOOLEAN, DOUBLE, STRING, record
 
 _READ_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "flawed"}
 _WRITE_OPTIONS = {"ignoreNullFields": "true", "timeZone": "UTC"}
 
-# Words that Spark takes for numbers even when they stand in quotes.
-_NON_FINITE_WORDS = ("NaN", "INF", "Infinity")
+# The strings that Spark takes for numbers although they stand in quotes.
+_QUOTED_NUMBER = '"[+-]?(?:NaN|INF|Infinity)"'
 
 
 def is_json(text: ColumnOrName) -> Column:
@@ -31,13 +31,16 @@ def parse_json(text: ColumnOrName, schema: T.DataType) -> Column:
 
     Unknown fields are ignored. A field of the wrong type is null and leaves the others alone.
     """
-    cleaned = _without_quoted_numbers(as_column(text), schema)
+    text, fields = as_column(text), record(body=schema, flawed=STRING)
+    # Only text with a wrong type, a non-finite number or bad syntax needs the careful reading.
+    quick = _read_enveloped(text, fields, allowNonNumericNumbers="false")
+    careful = _read_enveloped(_without_quoted_numbers(text, schema), fields)
 
-    def unwrap(envelope: Column) -> Column:
-        # A flaw is either a wrong type or bad syntax; only then is a second look needed.
-        return F.when(envelope.complete & (envelope.flawed.isNull() | is_json(text)), envelope.body)
+    def choose(envelope: Column) -> Column:
+        is_flawless = envelope.complete & envelope.flawed.isNull()
+        return F.when(is_flawless, envelope.body).when(is_json(text), careful.body)
 
-    return let(_read_enveloped(cleaned, record(body=schema, flawed=STRING)), unwrap)
+    return let(quick, choose)
 
 
 def json_safe(schema: T.StructType) -> list[Column]:
@@ -53,9 +56,9 @@ def to_json_object(schema: T.StructType) -> Column:
     return F.to_json(F.struct(*json_safe(schema)), _WRITE_OPTIONS)
 
 
-def _read_enveloped(text: Column, fields: T.StructType) -> Column:
+def _read_enveloped(text: Column, fields: T.StructType, **options: str) -> Column:
     envelope = F.concat(F.lit('{"body":'), text, F.lit(',"complete":true}'))
-    return F.from_json(envelope, record(fields, complete=BOOLEAN), _READ_OPTIONS)
+    return F.from_json(envelope, record(fields, complete=BOOLEAN), _READ_OPTIONS | options)
 
 
 def _without_quoted_numbers(text: Column, schema: T.DataType) -> Column:
@@ -63,9 +66,7 @@ def _without_quoted_numbers(text: Column, schema: T.DataType) -> Column:
     names = "|".join(_double_fields(schema))
     if not names:
         return text
-    quoted = rf'("(?:{names})"\s*:\s*)"[+-]?(?:{"|".join(_NON_FINITE_WORDS)})"'
-    suspect = any_of(text.contains(f'{word}"') for word in _NON_FINITE_WORDS)
-    return F.when(suspect, F.regexp_replace(text, quoted, "$1null")).otherwise(text)
+    return F.regexp_replace(text, rf'("(?:{names})"\s*:\s*){_QUOTED_NUMBER}', "$1null")
 
 
 def _double_fields(schema: T.DataType) -> Iterator[str]:

@@ -93,11 +93,11 @@ class DetectionJob:
 def _publish_alerts(
     output: Topics, alert_type: AlertType, alerts: DataFrame, batch_id: int
 ) -> None:
-    """An alert keeps the `msg_id` of the message that raised it; a deadlock has its own."""
+    """Alerts name the message they were `raised_by`. Their own id is a hash of their fields."""
+    fields = as_type(alerts, alert_type).withColumnRenamed("msg_id", "raised_by")
     if alert_type == AlertType.DEADLOCK:
-        own_id, no_robot = F.xxhash64("window_start", "current_edge"), F.lit(None).cast("string")
-        alerts = alerts.withColumns({"msg_id": own_id, "robot_id": no_robot})
-    messages = encode_alerts(_stamped(as_type(alerts, alert_type)))
+        fields = fields.withColumn("robot_id", F.lit(None).cast("string"))
+    messages = encode_alerts(_stamped(fields.withColumn("msg_id", F.xxhash64(*fields.columns))))
     output.publish(messages, Topic.ANOMALIES, alert_type.name.lower(), batch_id)
 
 

@@ -34,8 +34,8 @@ def run_failure_forecast(
     """
     telemetry = read_table(spark, history_dir, "telemetry", missing_ok=True)
     if now_ts is None or run_id is None:
-        timed = telemetry.where(F.col("ts").isNotNull())
-        newest = timed.orderBy(F.desc("ts"), "msg_id").select("ts", "run_id").first()
+        last_instant = telemetry.where(F.col("ts") == overall_max(telemetry, "ts"))
+        newest = last_instant.orderBy("msg_id").select("ts", "run_id").first()
         if newest is None:
             return small_frame(spark, [], schemas.TABLES["predictions"])
         now_ts = newest.ts if now_ts is None else now_ts

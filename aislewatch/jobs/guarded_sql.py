@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from aislewatch.functions.json_text import json_safe
 from aislewatch.functions.sql_text import Verdict, guard_verdict
-from aislewatch.primitives.staging import broadcast_if_small
+from aislewatch.primitives.staging import LOOKUP_ROW_BYTES, broadcast_if_small
 from aislewatch.schemas import LONG, STRING, STRINGS, record
 from aislewatch.session import concurrently, small_frame
 from aislewatch.sources.history import HISTORY_TABLES, SPARK_ERRORS, open_history
@@ -53,13 +53,14 @@ class SqlConsole:
         allowed = screened.where(is_allowed).select("statement").distinct()
 
         small_frame(spark, [], OUTCOME).write.json(output_dir)
-        n_result_rows = 0
+        n_bytes = 0
         for chunk in batched(allowed.toLocalIterator(), STATEMENTS_PER_FILE):
             outcomes = concurrently(spark, [partial(self._run, text) for (text,) in chunk])
             small_frame(spark, outcomes, OUTCOME).coalesce(1).write.json(output_dir, mode="append")
-            n_result_rows += sum(outcome.get("n_rows", 0) + 1 for outcome in outcomes)
+            n_bytes += len(str(outcomes))
 
-        delivered = broadcast_if_small(spark.read.schema(OUTCOME).json(output_dir), n_result_rows)
+        delivered = spark.read.schema(OUTCOME).json(output_dir)
+        delivered = broadcast_if_small(delivered, n_bytes // LOOKUP_ROW_BYTES)
         refusal = F.concat(F.lit("refused by the read-only guard: "), "verdict")
         return (
             screened.join(delivered, "statement", "left")

@@ -15,7 +15,7 @@ from aislewatch.operators.health import health_alerts, is_unhealthy
 from aislewatch.operators.missions import RUN_AND_ROBOT, fleet_members
 from aislewatch.operators.prealert import prealerts
 from aislewatch.primitives.asof import least_from
-from aislewatch.primitives.staging import materialize
+from aislewatch.primitives.staging import as_lookup, materialize
 from aislewatch.session import union_all
 from aislewatch.vocabulary import AlertType, RunKind
 
@@ -183,7 +183,11 @@ def dispatch_latency(telemetry: DataFrame, experiments: DataFrame) -> DataFrame:
         .join(repair_nodes, "run_id", "left_semi")
         .select("msg_id", "channel", *RUN_AND_ROBOT, "ts")
     )
-    heading_for_repair = telemetry.join(repair_nodes, ["run_id", "goal_node"], "left_semi")
+    # Many runs share few repair nodes, so those alone rule out most messages before any shuffle.
+    any_repair_node = as_lookup(repair_nodes.select("goal_node").distinct())
+    heading_for_repair = telemetry.join(any_repair_node, "goal_node", "left_semi").join(
+        repair_nodes, ["run_id", "goal_node"], "left_semi"
+    )
     answered = least_from(
         trials,
         heading_for_repair.withColumn("dispatch_ts", F.col("ts")),

@@ -11,6 +11,7 @@ from aislewatch.operators import trends
 from aislewatch.operators.trends import SERIES
 from aislewatch.primitives.asof import least_from
 from aislewatch.primitives.staging import materialize
+from aislewatch.primitives.timeline import SLICE, Timeline
 
 LOOKBACK_MS = 300_000
 HORIZON_S = 1800
@@ -19,6 +20,8 @@ TICK_MS = 20_000
 # The method's name in the predictions table.
 MODEL_NAME = "regressione lineare (OLS)"
 
+_TICKS = Timeline(["run_id", "robot_id"], "tick", slice_width=trends.SERIES_SLICE_MS)
+
 
 def forecast_failures(
     telemetry: DataFrame, now_ts: int, run_id: str | None, lookback_ms: int = LOOKBACK_MS
@@ -27,9 +30,12 @@ def forecast_failures(
     recent = telemetry.where(F.col("ts").between(now_ts - lookback_ms, now_ts))
     if run_id is not None:
         recent = recent.where(F.col("run_id") == run_id)
-    points = trends.resample(recent.withColumn("run_id", F.lit(run_id).cast("string")), lookback_ms)
-    points = points.withColumn("predicted_at_ts", F.lit(now_ts).cast("long"))
-    return _crossings(trends.moments(points, SERIES, time="bucket_ts", origin="predicted_at_ts"))
+    return _crossings(
+        recent.withColumn("run_id", F.lit(run_id).cast("string"))
+        .transform(trends.series_points, lookback_ms)
+        .withColumn("predicted_at_ts", F.lit(now_ts).cast("long"))
+        .transform(trends.moments, SERIES, origin="predicted_at_ts")
+    )
 
 
 def next_tick() -> Column:
@@ -46,21 +52,25 @@ def tick_totals(telemetry: DataFrame, tick: Column) -> DataFrame:
 def rolling_forecasts(totals: DataFrame, due: DataFrame) -> DataFrame:
     """The forecast of each run at each `tick` listed in `due`, from the `tick_totals` up to then.
 
-    Each series is resampled once. A point serves every tick whose lookback holds the readings it
-    rests on. Points that serve the same ticks are summed up together, and each tick merges those
-    sums, all without another shuffle.
+    Each hour of a series is resampled once, together with the lookback before it. A point serves
+    every tick whose lookback holds the readings it rests on. Points that serve the same ticks are
+    summed up together, and each tick merges those sums, all without another shuffle.
     """
+    sliced = _TICKS.overlap(_TICKS.cut(totals), _TICKS.in_last(LOOKBACK_MS), step=1)
+    buckets = _buckets_as_seen_by_ticks(sliced.repartition(*_TICKS.keys, SLICE))
     rests_on = F.when(F.col("point_ts") == F.col("bucket_ts"), F.col("bucket_ts"))
     expiry = floor_to(rests_on.otherwise(F.col("previous_ts")) + LOOKBACK_MS, TICK_MS)
+    last_tick_of_slice = F.col(SLICE) + (_TICKS.slice_width - TICK_MS)
     served_ticks = F.sequence("first_tick", "last_tick", F.lit(TICK_MS))
-    sums = (
-        trends.fill_gaps(_buckets_as_seen_by_ticks(totals), LOOKBACK_MS)
-        .withColumn("last_tick", F.least("last_tick", expiry))
+    parts = (
+        trends.fill_gaps(buckets, LOOKBACK_MS)
+        .withColumn("first_tick", F.greatest("first_tick", SLICE))
+        .withColumn("last_tick", F.least("last_tick", expiry, last_tick_of_slice))
         .where(F.col("first_tick") <= F.col("last_tick"))
-        .transform(trends.moments, [*SERIES, "last_tick"], time="point_ts", origin="first_tick")
+        .transform(trends.moments, [*SERIES, SLICE, "last_tick"], origin="first_tick")
         .withColumn("predicted_at_ts", F.explode(served_ticks))
-        .transform(trends.merge_moments, SERIES, origin="first_tick", to="predicted_at_ts")
     )
+    sums = trends.merge_moments(parts, [*SERIES, SLICE], origin="first_tick", to="predicted_at_ts")
     schedule = due.select(F.col("run_id").alias("due_run"), "tick").distinct()
     is_due = F.col("run_id").eqNullSafe(F.col("due_run")) & (
         F.col("predicted_at_ts") == F.col("tick")
@@ -113,8 +123,8 @@ def _buckets_as_seen_by_ticks(totals: DataFrame) -> DataFrame:
     bucket = F.col("bucket_ts")
     mean = F.col("total") / F.col("n_readings")
     means = (
-        trends.by_channel(totals.repartition("run_id", "robot_id"))
-        .groupBy(*SERIES, "bucket_ts")
+        trends.by_channel(totals)
+        .groupBy(*SERIES, SLICE, "bucket_ts")
         .agg(
             (F.sum("total") / F.sum("n_readings")).alias("value"),
             F.max(F.when(F.col("tick") == bucket, mean)).alias("opening_value"),
@@ -134,7 +144,7 @@ def _buckets_as_seen_by_ticks(totals: DataFrame) -> DataFrame:
     )
     return (
         trends.with_previous_bucket(means)
-        .select(*SERIES, "bucket_ts", "previous_ts", "previous_value", F.inline(views))
+        .select(*SERIES, SLICE, "bucket_ts", "previous_ts", "previous_value", F.inline(views))
         .where(F.col("value").isNotNull())
     )
 

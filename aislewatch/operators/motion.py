@@ -69,7 +69,7 @@ def audit_task_states(telemetry: DataFrame, site: Site) -> DataFrame:
 def _with_recent_activity(messages: DataFrame) -> DataFrame:
     """Add `recently_active`: within `BLOCKED_AFTER_MS` the robot has moved or got a new goal."""
     timeline = ROBOT_TIMELINE
-    in_last_seconds = timeline.offset >= timeline.slice_width - BLOCKED_AFTER_MS
+    in_last_seconds = timeline.in_last(BLOCKED_AFTER_MS)
     moves = F.greatest(F.abs(finite("v_lin")), F.abs(finite("v_ang"))) > MIN_SPEED
     rows = timeline.overlap(timeline.cut(messages.withColumn("moves", moves)), in_last_seconds, 1)
 

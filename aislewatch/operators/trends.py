@@ -1,7 +1,7 @@
 """Health readings as regular series, and the straight lines through them.
 
 Readings are averaged per bucket before anything is shuffled. From then on a series has one row per
-five seconds, whatever its robot's message rate.
+five seconds, whatever its robot's message rate, and is worked on in slices of an hour.
 """
 
 from collections.abc import Sequence
@@ -12,25 +12,20 @@ from pyspark.sql import functions as F
 from aislewatch.channels import CHANNEL_NAMES, stack_channels
 from aislewatch.functions.numeric import finite, floor_to, seconds_between, snap_to_zero
 from aislewatch.functions.robots import has_robot_and_time
+from aislewatch.primitives.timeline import SLICE, Timeline
 
 BUCKET_MS = 5_000
 MAX_FILLED_GAP_MS = 300_000
 MIN_POINTS = 12
+SERIES_SLICE_MS = 3_600_000
 
 SERIES = ["run_id", "robot_id", "channel"]
 
 
-def resample(telemetry: DataFrame, max_gap_ms: int = MAX_FILLED_GAP_MS) -> DataFrame:
-    """Each series' mean per bucket, with gaps of up to `max_gap_ms` filled by interpolation."""
-    buckets = (
-        telemetry.where(has_robot_and_time())
-        .groupBy("run_id", "robot_id", bucket_start())
-        .agg(*reading_totals())
-    )
-    means = by_channel(buckets).withColumn("value", F.col("total") / F.col("n_readings"))
-    points = fill_gaps(with_previous_bucket(means), max_gap_ms)
+def resample(telemetry: DataFrame) -> DataFrame:
+    """Each series' mean per bucket, with short gaps filled by interpolation."""
     n_readings = F.when(F.col("point_ts") == F.col("bucket_ts"), F.col("n_readings")).otherwise(0)
-    return points.select(
+    return series_points(telemetry).select(
         *SERIES, F.col("point_ts").alias("bucket_ts"), "value", n_readings.alias("n_readings")
     )
 
@@ -38,12 +33,27 @@ def resample(telemetry: DataFrame, max_gap_ms: int = MAX_FILLED_GAP_MS) -> DataF
 def channel_trends(telemetry: DataFrame) -> DataFrame:
     """The least-squares line and the end-to-end slope of every series that is long enough."""
     figures = ["slope_per_s", "intercept", "endpoint_slope_per_min"]
-    series_start = F.min("bucket_ts").over(Window.partitionBy(*SERIES))
-    points = resample(telemetry).withColumn("origin_ts", series_start)
-    sums = moments(points, SERIES, time="bucket_ts", origin="origin_ts")
-    return fit_lines(sums, origin="origin_ts").select(
-        *SERIES, "n_points", *[snap_to_zero(name).alias(name) for name in figures]
+    return (
+        moments(series_points(telemetry), SERIES, origin=SLICE)
+        .withColumn("series_start", F.min("first_ts").over(Window.partitionBy(*SERIES)))
+        .transform(merge_moments, SERIES, origin=SLICE, to="series_start")
+        .transform(fit_lines, origin="series_start")
+        .select(*SERIES, "n_points", *[snap_to_zero(name).alias(name) for name in figures])
+    )
+
+
+def series_points(telemetry: DataFrame, max_gap_ms: int = MAX_FILLED_GAP_MS) -> DataFrame:
+    """A `point_ts` and `value` for each bucket that has readings or lies in a short gap."""
+    timeline = Timeline(SERIES, "bucket_ts", slice_width=max(SERIES_SLICE_MS, max_gap_ms))
+    means = timeline.cut(
+        telemetry.where(has_robot_and_time())
+        .groupBy("run_id", "robot_id", bucket_start())
+        .agg(*reading_totals())
+        .transform(by_channel)
+        .withColumn("value", F.col("total") / F.col("n_readings"))
     )
+    overlapping = timeline.overlap(means, timeline.in_last(max_gap_ms), step=1)
+    return fill_gaps(timeline.own_rows(with_previous_bucket(overlapping)), max_gap_ms)
 
 
 def bucket_start() -> Column:
@@ -67,7 +77,8 @@ def by_channel(totals: DataFrame) -> DataFrame:
 
 
 def with_previous_bucket(means: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy(*SERIES).orderBy("bucket_ts")
+    """Add the `previous_ts` and `previous_value` of the bucket before, within the same slice."""
+    in_order = Window.partitionBy(*SERIES, SLICE).orderBy("bucket_ts")
     return means.select(
         "*",
         F.lag("bucket_ts").over(in_order).alias("previous_ts"),
@@ -86,12 +97,13 @@ def fill_gaps(means: DataFrame, max_gap_ms: int) -> DataFrame:
     ).withColumn("value", F.when(point == end, value).otherwise(interpolated))
 
 
-def moments(points: DataFrame, keys: Sequence[str], *, time: str, origin: str) -> DataFrame:
-    """Per key and `origin`, all that a line through the points' `value` over `time` depends on.
+def moments(points: DataFrame, keys: Sequence[str], *, origin: str) -> DataFrame:
+    """Per key and `origin`, all that a line through the points depends on.
 
     Times are seconds from `origin`, an instant near the points, which keeps the sums precise.
     """
-    value, seconds = F.col("value"), seconds_between(origin, time)
+    time, value = F.col("point_ts"), F.col("value")
+    seconds = seconds_between(origin, time)
     return points.groupBy(*keys, origin).agg(
         F.count("*").alias("n_points"),
         F.min(time).alias("first_ts"),

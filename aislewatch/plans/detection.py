@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewatch import schemas
-from aislewatch.functions.columns import switch
+from aislewatch.functions.columns import switch, with_fixed
+from aislewatch.functions.json_text import parse_json
 from aislewatch.jobs.consumers import start_health_fanout
 from aislewatch.jobs.detection import DetectionJob
 from aislewatch.jobs.rebuilds import backfill_anomalies
 from aislewatch.jobs.site_setup import load_site
 from aislewatch.operators import congestion, health, livelock, prealert
-from aislewatch.operators.messages import decode
 from aislewatch.primitives.staging import scratch_folder
 from aislewatch.sources.tables import read_parquet, read_table, read_tables, stream_table
 from aislewatch.sources.topics import FolderTopics
@@ -90,14 +90,15 @@ def detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     replay, output = Replay(log, "msg_key"), FolderTopics(scratch_folder(spark, "topics"))
     replay.play(lambda runner: job.start(spark, replay.topics(), output, runner))
 
-    alerts = decode(output.read(spark, Topic.ANOMALIES), Topic.ANOMALIES)
+    published = parse_json("payload", schemas.record(schemas.ALERT, raised_by=schemas.LONG))
+    alerts = with_fixed(output.read(spark, Topic.ANOMALIES), alert=published).select("alert.*")
     channels = {
         AlertType.HEALTH: F.col("threshold_reasons"),
         AlertType.PREALERT: F.array("channel"),
     }
     return alerts.where(~F.array_size("threshold_reasons").eqNullSafe(0)).select(
         "type",
-        F.when(F.col("type") != AlertType.DEADLOCK, F.col("msg_id")).alias("msg_id"),
+        F.col("raised_by").alias("msg_id"),
         "robot_id",
         F.coalesce("ts", F.unix_millis(F.to_timestamp("window_end"))).alias("alert_ts"),
         switch("type", channels).alias("channels"),

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Lookup tables are a few short columns wide, so this many rows stay within some tens of megabytes.
+# Lookups have a few short columns, so a broadcast stays within about a hundred megabytes.
+LOOKUP_ROW_BYTES = 200
 MAX_BROADCAST_ROWS = 500_000
 
 

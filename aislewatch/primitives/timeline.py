@@ -58,6 +58,10 @@ class Timeline:
         """A row's time counted from the start of the slice it was put in."""
         return F.col(self.time) - F.col(SLICE)
 
+    def in_last(self, duration: int) -> Column:
+        """Whether a row lies at most `duration` before the end of its slice."""
+        return self.offset >= self.slice_width - duration
+
     def cut(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(SLICE, floor_to(self.time, self.slice_width))
 

@@ -80,7 +80,8 @@ class Storage:
         location = self._hadoop.Path(path)
         system = location.getFileSystem(self._settings)
         # Local checksum files would make a document unreadable once someone edits it by hand.
-        return system.getRawFileSystem() if system.getScheme() == "file" else system, location
+        is_local = system.getUri().getScheme() == "file"
+        return system.getRawFileSystem() if is_local else system, location
 
 
 def _hidden_sibling(path: str) -> str:
