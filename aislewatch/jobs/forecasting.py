@@ -74,6 +74,7 @@ def start_forecast_loop(
             return kept.unionByName(released)
 
         lookback.update(released.sparkSession, batch_id, slide)
+        # A batch's own session has adaptive execution switched off; the stream's parent doesn't.
         known = lookback.read(telemetry.sparkSession)
         due = known.where("is_due")
         if not due.isEmpty():

@@ -30,8 +30,8 @@ _REFLECTION_FUNCTIONS = ("java_method", "reflect", "try_reflect")
 class SqlConsole:
     """Runs statements in a session of its own, where the history tables are the only views.
 
-    The guard looks at a statement's words. Behind it, the session refuses to read files by path and
-    to call into the JVM.
+    The guard looks at a statement's words. Behind it, the console refuses to read files by path, to
+    call into the JVM and to pipe rows through a script.
     """
 
     def __init__(self, spark: SparkSession, history_dir: str):
@@ -74,8 +74,9 @@ class SqlConsole:
             named = [name for name in HISTORY_TABLES if name in statement.lower()]
             open_history(self._session, self._history_dir, named)
             result = self._session.sql(statement).limit(MAX_RESULT_ROWS)
+            self._refuse_scripts(statement)
             rows = [text for (text,) in _as_json(result).collect()]
-        except SPARK_ERRORS as error:
+        except (*SPARK_ERRORS, PermissionError) as error:
             return {"statement": statement, "status": FAILED, "error": _summary(error)}
         return {
             "statement": statement,
@@ -85,6 +86,13 @@ class SqlConsole:
             "rows": f"[{','.join(rows)}]",
         }
 
+    def _refuse_scripts(self, statement: str) -> None:
+        """`SELECT TRANSFORM (...) USING 'command'` would run a shell command on the executors."""
+        if "using" in statement.lower():
+            (plan,) = self._session.sql(f"EXPLAIN EXTENDED {statement}").first()
+            if "ScriptTransformation" in plan:
+                raise PermissionError("statements may not run scripts")
+
 
 def _as_json(result: DataFrame) -> DataFrame:
     """Each row as a JSON object. Columns go by position, as their names may repeat or hold dots."""

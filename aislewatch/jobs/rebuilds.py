@@ -6,7 +6,7 @@ from aislewatch.channels import DEFAULT_LIMITS, Limits
 from aislewatch.jobs.site_setup import load_site
 from aislewatch.operators.alerts import detect_all
 from aislewatch.operators.repair import repair_decisions
-from aislewatch.sources.tables import read_table, read_tables, replace_partitions
+from aislewatch.sources.tables import read_table, read_tables, replace_table
 
 
 def backfill_anomalies(
@@ -19,7 +19,7 @@ def backfill_anomalies(
     """Run all four detectors over the stored telemetry, late rows included; partitioned by type."""
     telemetry = read_table(spark, history_dir, "telemetry")
     alerts = detect_all(telemetry, load_site(spark, config_dir), limits)
-    return replace_partitions(alerts, output_dir, "type")
+    return replace_table(alerts, output_dir, "type")
 
 
 def decide_repairs(spark: SparkSession, history_dir: str, commands_dir: str) -> DataFrame:
@@ -27,4 +27,4 @@ def decide_repairs(spark: SparkSession, history_dir: str, commands_dir: str) ->
     anomalies, experiments = read_tables(spark, history_dir, "anomalies", "experiments")
     actions = read_table(spark, history_dir, "operator_actions", missing_ok=True)
     decisions = repair_decisions(anomalies, actions, experiments)
-    return replace_partitions(decisions, commands_dir, "decision")
+    return replace_table(decisions, commands_dir, "decision")

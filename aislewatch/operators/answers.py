@@ -13,7 +13,6 @@ from aislewatch.functions.sql_text import (
     is_fenced,
     statement_in,
 )
-from aislewatch.primitives.staging import spread_over_cores
 from aislewatch.schemas import STRING
 
 NUMBER_TOLERANCE = 0.5
@@ -48,8 +47,9 @@ def with_answer_match(log: DataFrame) -> DataFrame:
     expected, returned = F.col("expected"), F.col("returned")
     matched = F.filter(expected, lambda row: F.exists(returned, lambda other: _holds(other, row)))
     complete = is_true(F.col("n_matched") == F.col("n_expected"))
+    # Comparing costs far more than shuffling, and a log packs many asks into few file splits.
     return (
-        spread_over_cores(log)
+        log.repartition("ask_id")
         .transform(with_fixed, expected=_comparable_rows("expected_rows", digits_as_text=False))
         .transform(with_fixed, returned=_comparable_rows("returned_rows", digits_as_text=True))
         .withColumns({"n_expected": F.array_size(expected), "n_matched": F.array_size(matched)})

@@ -46,9 +46,3 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     """Materialize the small side of a join and choose the join strategy by its real size."""
     lookup = materialize(rows)
     return broadcast_if_small(lookup, lookup.count())
-
-
-def spread_over_cores(scanned: DataFrame) -> DataFrame:
-    """Prepare a scan for heavy per-row work: shuffle it only if it would leave most cores idle."""
-    n_cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned.repartition(n_cores) if 2 * scanned.rdd.getNumPartitions() < n_cores else scanned

@@ -7,8 +7,10 @@ lack as null, and passes over the zero-byte files that interrupted writes leave
 import logging
 import posixpath
 from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aislewatch import schemas
@@ -127,11 +129,20 @@ def write_once(rows: DataFrame, folder: str) -> bool:
     return written
 
 
-def replace_partitions(rows: DataFrame, path: str, column: str) -> DataFrame:
-    """Replace those partitions of a table for which there are rows, and return the table.
+def replace_table(rows: DataFrame, path: str, column: str) -> DataFrame:
+    """Make the rows the content of a table partitioned by `column`, and return that table.
 
-    Nothing else at `path` is touched, and a run that fails leaves the table as it was.
+    It is replaced partition by partition, so a run that fails while computing leaves it as it was,
+    and a mistyped `path` never costs the data that lies there.
     """
-    writer = rows.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy=column)
-    return read_parquet(rows.sparkSession, path, rows.schema, partitioned=True)
+    seen = Observation()
+    writer = rows.observe(seen, F.collect_set(column).alias("values")).write
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", column)
+
+    spark = rows.sparkSession
+    for name in Storage(spark).names_in(path):
+        key, is_partition, value = name.partition("=")
+        if is_partition and key == column and unquote(value) not in seen.get["values"]:
+            no_rows = small_frame(spark, [], rows.drop(column).schema)
+            no_rows.write.parquet(f"{path}/{name}", "overwrite")
+    return read_parquet(spark, path, rows.schema, partitioned=True)

@@ -1,4 +1,4 @@
-"""A table that a stream rewrites batch by batch."""
+"""A table that is rewritten as a whole, again and again, while others read it."""
 
 from collections import deque
 from collections.abc import Callable
@@ -17,10 +17,11 @@ _PREFIX = "version-"
 
 
 class VersionedTable:
-    """Each micro-batch writes the table anew as `<folder>/version-<batch id>`.
+    """Each update writes the table anew as `<folder>/version-<number>`.
 
-    A version appears whole or not at all, so a replayed batch finds its work done. The table
-    clears away outdated versions, but only those that this instance wrote.
+    A version appears whole or not at all, so a micro-batch that uses its id as the number finds its
+    work done when it is replayed. Outdated versions are cleared away, but only those that this
+    instance wrote.
     """
 
     def __init__(self, folder: str, schema: StructType):
@@ -37,11 +38,11 @@ class VersionedTable:
         return read_parquet(spark, f"{self._folder}/{versions[-1]}", self._schema)
 
     def update(
-        self, spark: SparkSession, batch_id: int, change: Callable[[DataFrame], DataFrame]
+        self, spark: SparkSession, number: int, change: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Store `change(current rows)` as the version of this batch, unless it exists."""
+        """Store `change(current rows)` as this version, unless it exists. Numbers must rise."""
         storage = Storage(spark)
-        version = f"{self._folder}/{_PREFIX}{batch_id:010d}"
+        version = f"{self._folder}/{_PREFIX}{number:020d}"
         changed = change(self.read(spark)).select(self._schema.fieldNames())
         if storage.create_once(version, changed.write.parquet):
             self._written.append(version)

@@ -64,9 +64,9 @@ class Replay:
         staged = f"{self._folder}/parts"
         self._numbered_by_part().write.partitionBy("part").parquet(staged)
 
-        parts = storage.names_in(staged)
+        parts = sorted(int(name.removeprefix("part=")) for name in storage.names_in(staged))
         for part in parts:
-            storage.move(f"{staged}/{part}", f"{self._inbox}/{part.replace('=', '-')}")
+            storage.move(f"{staged}/part={part}", f"{self._inbox}/{part}")
             is_last = part == parts[-1]
             if is_last:
                 self.runner.end_input(self._spark)
@@ -96,8 +96,7 @@ class Replay:
             return self._log.withColumn("part", F.lit(0))
         splits = [-math.inf, *sorted(set(cuts)), math.inf]
         numbered = Bucketizer(splits=splits, inputCol="received_ts", outputCol="part")
-        padded = F.format_string("%09d", F.col("part").cast("int"))
-        return numbered.transform(self._log).withColumn("part", padded)
+        return numbered.transform(self._log).withColumn("part", F.col("part").cast("int"))
 
     def _settings(self, is_last: bool) -> dict[str, str]:
         return {

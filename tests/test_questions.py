@@ -115,6 +115,8 @@ def test_the_console_caps_refuses_and_carries_on(spark, history_dir, tmp_path):
         "SELECT (": ("failed", None, None),
         f"SELECT * FROM parquet.`{history_dir}/telemetry`": ("failed", None, None),
         "SELECT java_method('java.lang.System', 'getProperty', 'user.dir')": ("failed", None, None),
+        "SELECT (SELECT TRANSFORM (1) USING 'cat' AS line)": ("failed", None, None),
+        "SELECT ts FROM telemetry JOIN telemetry b USING (ts) LIMIT 7": ("ok", ["ts"], 7),
         "DELETE FROM telemetry": ("rejected", None, None),
     }
     statements = small_frame(spark, [{"statement": text} for text in cases] * 2, EXAM)
