@@ -14,7 +14,7 @@ from aislewatch.operators.ground_truth import with_fault_types
 from aislewatch.operators.health import health_alerts, is_unhealthy
 from aislewatch.operators.missions import RUN_AND_ROBOT, fleet_members
 from aislewatch.operators.prealert import prealerts
-from aislewatch.primitives.asof import least_from
+from aislewatch.primitives.asof import look_ahead
 from aislewatch.primitives.staging import as_lookup, materialize
 from aislewatch.session import union_all
 from aislewatch.vocabulary import AlertType, RunKind
@@ -108,20 +108,16 @@ def reaction_to_faults(telemetry: DataFrame, windows: DataFrame) -> DataFrame:
 
     Adds `health_latency_s` and `prealert_latency_s`, null where the detector missed the fault.
     """
-    raised = union_all(
-        [
-            health_alerts(telemetry).withColumn("health_ts", F.col("ts")),
-            prealerts(telemetry).withColumn("prealert_ts", F.col("ts")),
-        ]
-    )
-    alerts = materialize(raised.select(*RUN_AND_ROBOT, "ts", "health_ts", "prealert_ts"))
-    answered = least_from(
+    raised = union_all([health_alerts(telemetry), prealerts(telemetry)])
+    is_health = F.col("type").eqNullSafe(AlertType.HEALTH)
+    answered = look_ahead(
         materialize(windows),
-        alerts,
+        materialize(raised.select(*RUN_AND_ROBOT, "ts", "type")),
         RUN_AND_ROBOT,
         probe_time="start_ts",
         fact_time="ts",
-        values=["health_ts", "prealert_ts"],
+        health_ts=(F.min, F.when(is_health, F.col("ts"))),
+        prealert_ts=(F.min, F.when(~is_health, F.col("ts"))),
     )
 
     def latency(detector: str) -> Column:
@@ -157,14 +153,13 @@ def onset_alert_latency(faults: DataFrame, anomalies: DataFrame) -> DataFrame:
         .distinct()
         .join(runs, F.col("run_id").eqNullSafe(F.col("alerted_run")), "left_semi")
     )
-    alerts = anomalies.where(F.col("type") == AlertType.HEALTH)
-    answered = least_from(
+    answered = look_ahead(
         trials,
-        alerts.withColumn("arrival", F.struct("received_ts", "msg_id")),
+        anomalies.where(F.col("type") == AlertType.HEALTH),
         RUN_AND_ROBOT,
         probe_time="start_ts",
         fact_time="ts",
-        values=["arrival"],
+        arrival=(F.min, F.struct("received_ts", "msg_id")),
     )
     in_time = F.col("arrival.received_ts") - ALERT_GRACE_MS <= F.col("end_ts")
     arrival = F.when(in_time, F.col("arrival"))
@@ -188,16 +183,16 @@ def dispatch_latency(telemetry: DataFrame, experiments: DataFrame) -> DataFrame:
     heading_for_repair = telemetry.join(any_repair_node, "goal_node", "left_semi").join(
         repair_nodes, ["run_id", "goal_node"], "left_semi"
     )
-    answered = least_from(
+    answered = look_ahead(
         trials,
-        heading_for_repair.withColumn("dispatch_ts", F.col("ts")),
+        heading_for_repair,
         RUN_AND_ROBOT,
         probe_time="ts",
         fact_time="ts",
-        values=["dispatch_ts"],
+        heading_ts=(F.min, "ts"),
     )
-    dispatch_ts = F.col("dispatch_ts")
-    dispatch_ts = F.when(dispatch_ts - F.col("ts") <= DISPATCH_DEADLINE_MS, dispatch_ts)
+    heading_ts = F.col("heading_ts")
+    dispatch_ts = F.when(heading_ts - F.col("ts") <= DISPATCH_DEADLINE_MS, heading_ts)
     return answered.select(
         "msg_id",
         "channel",

@@ -9,7 +9,7 @@ from aislewatch.functions.numeric import TOLERANCE, ceil_to, floor_to, seconds_b
 from aislewatch.functions.robots import has_robot_and_time
 from aislewatch.operators import trends
 from aislewatch.operators.trends import SERIES
-from aislewatch.primitives.asof import least_from
+from aislewatch.primitives.asof import look_ahead
 from aislewatch.primitives.staging import materialize
 from aislewatch.primitives.timeline import SLICE, Timeline
 
@@ -96,15 +96,15 @@ def backtest_forecasts(telemetry: DataFrame) -> DataFrame:
         .withColumn("channel", F.explode(critical_channels))
         .where(F.col("channel").isNotNull())
         .groupBy(*SERIES, tick)
-        .agg(F.min("ts").alias("critical_ts"))
+        .agg(F.min("ts").alias("ts"))
     )
-    outcomes = least_from(
+    outcomes = look_ahead(
         forecasts,
         failures,
         SERIES,
         probe_time=F.col("predicted_at_ts") + 1,
-        fact_time="critical_ts",
-        values=["critical_ts"],
+        fact_time="ts",
+        critical_ts=(F.min, "ts"),
     )
     actual = seconds_between("predicted_at_ts", "critical_ts")
     return outcomes.select(

@@ -12,7 +12,7 @@ from aislewatch.functions.columns import switch
 from aislewatch.functions.robots import is_real_robot
 from aislewatch.operators.alerts import Route, takes_route
 from aislewatch.operators.missions import RUN_AND_ROBOT, first_tasks, robots_without_task
-from aislewatch.primitives.asof import greatest_until
+from aislewatch.primitives.asof import look_back
 from aislewatch.primitives.staging import materialize
 from aislewatch.vocabulary import Command
 
@@ -76,16 +76,16 @@ def _first_alert_per_spell(anomalies: DataFrame, releases: DataFrame) -> DataFra
         .where(F.col("run_id").isNotNull() & is_real_robot())
         .select(*RUN_AND_ROBOT, "received_ts", "msg_id", decision.alias("decision"))
     )
-    in_spells = greatest_until(
+    in_spells = look_back(
         alerts,
         releases,
         RUN_AND_ROBOT,
         probe_time="received_ts",
         fact_time="action_ts",
-        values=["action_ts"],
+        spell_start=(F.max, "action_ts"),
     )
     return (
-        in_spells.groupBy(*RUN_AND_ROBOT, "action_ts")
+        in_spells.groupBy(*RUN_AND_ROBOT, "spell_start")
         .agg(F.min(F.struct("received_ts", "msg_id", "decision")).alias("first"))
         .select(*RUN_AND_ROBOT, "first.*")
     )

@@ -11,7 +11,7 @@ from aislewatch.channels import CHANNEL_NAMES, CHANNELS
 from aislewatch.functions.draws import DEFAULT_SEED, Draws
 from aislewatch.functions.numeric import MAX_EPOCH_MS, clamp, finite, is_finite, round_half_up
 from aislewatch.operators.missions import RUN_AND_ROBOT, fleet_members
-from aislewatch.primitives.asof import greatest_until
+from aislewatch.primitives.asof import look_ahead, look_back
 from aislewatch.primitives.intervals import with_covering
 from aislewatch.primitives.ranking import with_row_number
 from aislewatch.primitives.staging import materialize
@@ -80,14 +80,12 @@ def resolve_requests(
 def apply_faults(telemetry: DataFrame, requests: DataFrame, experiments: DataFrame) -> DataFrame:
     """All telemetry with the requested failures applied in order of request, and `n_applied`."""
     readings = telemetry.withColumns({name: finite(name) for name in SENSORS})
-    schedule = _with_readings_before(_schedule(requests, experiments, FAILURE_TYPES), readings)
-    windows = _windows(schedule, "fault_type", "run_start_ts", "start_time_s", "params", "before")
-    altered = F.aggregate("covering", F.struct(*SENSORS), _apply_signature)
+    schedule = _with_frozen_values(_schedule(requests, experiments, FAILURE_TYPES), readings)
+    details = ("fault_type", "sensor", "run_start_ts", "start_time_s", "params", "frozen_value")
     return (
-        with_covering(readings, materialize(windows), RUN_AND_ROBOT)
-        .withColumns({"altered": altered, "n_applied": F.size("covering")})
-        .withColumns({name: F.col("altered")[name] for name in SENSORS})
-        .select(*telemetry.columns, "n_applied")
+        with_covering(readings, _windows(schedule, *details), RUN_AND_ROBOT)
+        .withColumns({name: _after_faults(name) for name in SENSORS})
+        .select(*telemetry.columns, F.size("covering").alias("n_applied"))
     )
 
 
@@ -101,33 +99,59 @@ def apply_sensor_noise(
     """The channel's readings under noise requests, with `n_requests` and the `noisy_value`."""
     deviation = {known.name: known.noise_deviation for known in CHANNELS}[channel]
     schedule = _schedule(requests, experiments, [FaultType.SENSOR_NOISE])
-    windows = _windows(schedule.where(F.col("params.channel") == channel))
-
-    def add_noise(value: Column, request: Column) -> Column:
-        return value + Draws(seed, "msg_id", request.request_id).normal("noise", 0.0, deviation)
-
-    return (
-        with_covering(telemetry.where(is_finite(channel)), windows, RUN_AND_ROBOT)
-        .where(F.size("covering") > 0)
-        .select(
-            "msg_id",
-            F.size("covering").alias("n_requests"),
-            channel,
-            F.aggregate("covering", F.col(channel), add_noise).alias("noisy_value"),
-        )
+    windows = _windows(schedule.where(F.col("sensor") == channel))
+    readings = telemetry.where(is_finite(channel)).select("msg_id", *RUN_AND_ROBOT, "ts", channel)
+    counted = look_back(
+        materialize(_inside_any(readings, windows)),
+        _edges(windows),
+        RUN_AND_ROBOT,
+        probe_time="ts",
+        fact_time="edge_ts",
+        depth=(F.sum, "step"),
+    )
+    # The independent Gaussians of overlapping requests add up to a single wider one.
+    noise = Draws(seed, "msg_id").normal(channel, 0.0, deviation * F.sqrt("depth"))
+    return counted.select(
+        "msg_id",
+        F.col("depth").cast("int").alias("n_requests"),
+        channel,
+        (F.col(channel) + noise).alias("noisy_value"),
     )
 
 
 def truth_windows(telemetry: DataFrame, requests: DataFrame, experiments: DataFrame) -> DataFrame:
-    """When each requested failure really touched telemetry: the ground truth for scoring."""
+    """When each requested failure really touched telemetry: the ground truth for scoring.
+
+    A window is measured by running totals at its two edges, so its rows are never listed.
+    """
     windows = _windows(_schedule(requests, experiments, FAILURE_TYPES), "fault_type")
+    moments = materialize(_inside_any(telemetry, windows).groupBy(*RUN_AND_ROBOT, "ts").count())
+    behind = look_back(
+        _edges(windows),
+        moments,
+        RUN_AND_ROBOT,
+        probe_time=F.col("edge_ts") - 1,
+        fact_time="ts",
+        n_before=(F.sum, "count"),
+        last_ts=(F.max, "ts"),
+    )
+    ahead = look_ahead(
+        windows,
+        moments,
+        RUN_AND_ROBOT,
+        probe_time="start_ts",
+        fact_time="ts",
+        next_ts=(F.min, "ts"),
+    )
     return (
-        with_covering(telemetry, windows, RUN_AND_ROBOT)
-        .select(*RUN_AND_ROBOT, "ts", F.inline("covering"))
+        behind.unionByName(ahead, allowMissingColumns=True)
         .groupBy("request_id", *RUN_AND_ROBOT, "fault_type")
         .agg(
-            F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count("*").alias("n_rows")
+            F.min("next_ts").alias("start_ts"),
+            F.max("last_ts").alias("end_ts"),
+            F.sum(-F.col("step") * F.col("n_before")).alias("n_rows"),
         )
+        .where(F.col("n_rows") > 0)
     )
 
 
@@ -141,7 +165,7 @@ def _with_default_times(requests: DataFrame) -> DataFrame:
 
 
 def _schedule(requests: DataFrame, experiments: DataFrame, types: Iterable[FaultType]) -> DataFrame:
-    """The requests of these types with full `params` and the first and last millisecond covered."""
+    """The requests of these types with their `params`, `sensor` and first and last millisecond."""
     stated = F.col("params") if "params" in requests.columns else F.lit(None)
     stated = stated.cast(schemas.FAULT_PARAMS)
     params = [F.coalesce(stated[k], F.lit(value)).alias(k) for k, value in DEFAULT_PARAMS.items()]
@@ -160,58 +184,75 @@ def _schedule(requests: DataFrame, experiments: DataFrame, types: Iterable[Fault
         .join(experiments.select("run_id", F.col("start_ts").alias("run_start_ts")), "run_id")
         .withColumns({"start_ts": run_start + first, "end_ts": run_start + last})
         .withColumn("params", F.struct(*params))
+        .withColumn("sensor", _affected_sensor())
     )
 
 
 def _windows(schedule: DataFrame, *details: str) -> DataFrame:
     """Intervals for `with_covering`, which lists them by their first field: the request."""
-    return schedule.select(*RUN_AND_ROBOT, "request_id", "start_ts", "end_ts", *details)
+    non_empty = schedule.where(F.col("start_ts") <= F.col("end_ts"))
+    columns = [*RUN_AND_ROBOT, "request_id", "start_ts", "end_ts", *details]
+    return materialize(non_empty.select(columns))
+
+
+def _edges(windows: DataFrame) -> DataFrame:
+    """Two rows per window: a `step` of 1 at its first instant, and of -1 after its last."""
+    edge_ts = F.when(F.col("step") == 1, F.col("start_ts")).otherwise(F.col("end_ts") + 1)
+    return windows.withColumn("step", F.explode(F.lit([1, -1]))).withColumn("edge_ts", edge_ts)
+
+
+def _inside_any(rows: DataFrame, windows: DataFrame) -> DataFrame:
+    spans = windows.select(*RUN_AND_ROBOT, "start_ts", "end_ts")
+    covered = with_covering(rows, spans, RUN_AND_ROBOT, merge=True)
+    return covered.where(F.size("covering") > 0).drop("covering")
+
+
+def _affected_sensor() -> Column:
+    sensors = {
+        FaultType.HEAT_RAMP: "motor_temp",
+        FaultType.CURRENT_SPIKE: "motor_current",
+        FaultType.FAST_DRAIN: "battery_pct",
+        FaultType.FROZEN_SENSOR: F.col("params.frozen_channel"),
+    }
+    return switch("fault_type", sensors).otherwise(F.col("params.channel"))
 
 
-def _with_readings_before(schedule: DataFrame, readings: DataFrame) -> DataFrame:
-    """Give the frozen-sensor faults `before`, their robot's last message before they start."""
+def _with_frozen_values(schedule: DataFrame, readings: DataFrame) -> DataFrame:
+    """Give the frozen-sensor faults the `frozen_value` from the last message before they start."""
     is_freeze = F.col("fault_type") == FaultType.FROZEN_SENSOR
     freezes = schedule.where(is_freeze)
-    messages = readings.join(freezes.select(*RUN_AND_ROBOT).distinct(), RUN_AND_ROBOT, "left_semi")
-    with_before = greatest_until(
+    with_last_message = look_back(
         freezes,
-        messages.withColumn("before", F.struct("ts", "msg_id", *SENSORS)),
+        readings.join(freezes.select(*RUN_AND_ROBOT).distinct(), RUN_AND_ROBOT, "left_semi"),
         RUN_AND_ROBOT,
         probe_time=F.col("start_ts") - 1,
         fact_time="ts",
-        values=["before"],
+        last=(F.max, F.struct("ts", "msg_id", *SENSORS)),
     )
-    return with_before.unionByName(schedule.where(~is_freeze), allowMissingColumns=True)
+    value = switch("sensor", {name: F.col("last")[name] for name in SENSORS})
+    frozen = with_last_message.withColumn("frozen_value", value)
+    return frozen.unionByName(schedule.where(~is_freeze), allowMissingColumns=True)
+
 
+def _after_faults(sensor: str) -> Column:
+    faults = F.filter("covering", lambda fault: fault.sensor == sensor)
+    return F.aggregate(faults, F.col(sensor), _apply_signature)
 
-def _apply_signature(readings: Column, fault: Column) -> Column:
-    """The struct of `SENSORS` after one fault. Missing readings stay missing unless frozen."""
+
+def _apply_signature(reading: Column, fault: Column) -> Column:
+    """The reading after one fault. A missing reading stays missing unless it is frozen."""
     params = fault.params
     elapsed_s = (F.col("ts") - fault.run_start_ts) / 1000 - fault.start_time_s
-    temp, current, battery = (readings[name] for name in CHANNEL_NAMES)
+    heated = reading + params.ramp_rate_c_per_s * elapsed_s
     risen = F.least(F.lit(1.0), F.try_divide(elapsed_s, params.rise_time_s))
     extra_drain_per_min = NOMINAL_DRAIN_PCT_PER_MIN * (params.drain_rate_multiplier - 1)
     in_burst = F.try_mod(elapsed_s, params.burst_interval_s) < params.burst_duration_s
-    own_signatures = {
-        "motor_temp": (
-            FaultType.HEAT_RAMP,
-            F.least(temp + params.ramp_rate_c_per_s * elapsed_s, params.plateau_temp_c),
-        ),
-        "motor_current": (FaultType.CURRENT_SPIKE, current + (params.peak_a - current) * risen),
-        "battery_pct": (
-            FaultType.FAST_DRAIN,
-            F.greatest(battery - extra_drain_per_min * elapsed_s / 60, F.lit(0.0)),
-        ),
+    signatures = {
+        FaultType.HEAT_RAMP: F.least(heated, params.plateau_temp_c),
+        FaultType.CURRENT_SPIKE: reading + (params.peak_a - reading) * risen,
+        FaultType.FAST_DRAIN: F.greatest(reading - extra_drain_per_min * elapsed_s / 60, F.lit(0)),
+        FaultType.BURSTS: reading + F.when(in_burst, params.burst_delta).otherwise(0),
     }
-
-    def altered(name: str) -> Column:
-        kind, reading = fault.fault_type, readings[name]
-        freezes = (kind == FaultType.FROZEN_SENSOR) & (params.frozen_channel == name)
-        bursts = (kind == FaultType.BURSTS) & (params.channel == name) & in_burst
-        value = F.when(freezes, fault.before[name]).when(bursts, reading + params.burst_delta)
-        if name in own_signatures:
-            own_type, signature = own_signatures[name]
-            value = value.when((kind == own_type) & reading.isNotNull(), signature)
-        return value.otherwise(reading).alias(name)
-
-    return F.struct(*map(altered, SENSORS))
+    return F.when(fault.fault_type == FaultType.FROZEN_SENSOR, fault.frozen_value).when(
+        reading.isNotNull(), switch(fault.fault_type, signatures)
+    )

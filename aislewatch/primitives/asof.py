@@ -1,61 +1,54 @@
 """As-of joins. Both sides are merged on one timeline, so no probe is ever paired with each fact.
 
+Each keyword names a result column and gives the aggregate over facts that fills it, such as
+`last_seen=(F.max, "ts")`. It is null for a probe that no fact reaches.
+
 Null keys match each other; filter them out beforehand where they shouldn't. Both inputs are read
 twice, so materialize one that is costly to compute.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewatch.functions.columns import ColumnOrName, as_column
-from aislewatch.primitives.timeline import Timeline
+from aislewatch.primitives.timeline import RunningAggregate, Timeline
 
 
-def greatest_until(
+def look_back(
     probes: DataFrame,
     facts: DataFrame,
     keys: Sequence[str],
     *,
     probe_time: ColumnOrName,
     fact_time: ColumnOrName,
-    values: Sequence[str],
+    **aggregates: RunningAggregate,
 ) -> DataFrame:
-    """Give each probe the greatest of each value among its key's facts at or before its time."""
-    times = as_column(probe_time), as_column(fact_time)
-    return _merge(probes, facts, keys, *times, values, F.max)
+    """For each probe, aggregate its key's facts at or before the probe's time."""
+    timed_facts = facts.where(as_column(fact_time).isNotNull()).select(
+        *keys,
+        as_column(fact_time).alias("asof_time"),
+        F.lit(False).alias("is_probe"),
+        *[as_column(value).alias(name) for name, (_, value) in aggregates.items()],
+    )
+    timed_probes = probes.withColumns({"asof_time": as_column(probe_time), "is_probe": F.lit(True)})
+    answered = Timeline(keys, "asof_time", ties=["is_probe"]).running(
+        timed_probes.unionByName(timed_facts, allowMissingColumns=True),
+        **{name: (combine, name) for name, (combine, _) in aggregates.items()},
+    )
+    return answered.where("is_probe").select(*probes.columns, *aggregates)
 
 
-def least_from(
+def look_ahead(
     probes: DataFrame,
     facts: DataFrame,
     keys: Sequence[str],
     *,
     probe_time: ColumnOrName,
     fact_time: ColumnOrName,
-    values: Sequence[str],
+    **aggregates: RunningAggregate,
 ) -> DataFrame:
-    """Give each probe the least of each value among its key's facts at or after its time."""
-    reversed_times = -as_column(probe_time), -as_column(fact_time)
-    return _merge(probes, facts, keys, *reversed_times, values, F.min)
-
-
-def _merge(
-    probes: DataFrame,
-    facts: DataFrame,
-    keys: Sequence[str],
-    probe_time: Column,
-    fact_time: Column,
-    values: Sequence[str],
-    combine: Callable[[ColumnOrName], Column],
-) -> DataFrame:
-    timed_facts = facts.where(fact_time.isNotNull()).select(
-        *keys, *values, fact_time.alias("asof_time"), F.lit(False).alias("is_probe")
-    )
-    merged = probes.withColumns({"asof_time": probe_time, "is_probe": F.lit(True)}).unionByName(
-        timed_facts, allowMissingColumns=True
-    )
-    timeline = Timeline(keys, "asof_time", ties=["is_probe"])
-    answered = timeline.running(merged, **{value: (combine, value) for value in values})
-    return answered.where("is_probe").select(*probes.columns, *values)
+    """For each probe, aggregate its key's facts at or after the probe's time."""
+    probe_time, fact_time = -as_column(probe_time), -as_column(fact_time)
+    return look_back(probes, facts, keys, probe_time=probe_time, fact_time=fact_time, **aggregates)

@@ -14,6 +14,7 @@ from aislewatch.primitives.staging import broadcast_if_small
 from aislewatch.primitives.timeline import before_here, up_to_here
 
 MAX_BUCKETS = 64
+CROWDED_BUCKET = 16
 
 # From one minute up to a width at which a few dozen buckets span the range of a long.
 BUCKET_WIDTHS_MS = tuple(60_000 * MAX_BUCKETS**level for level in range(8))
@@ -30,10 +31,19 @@ def with_covering(
     """
     fields = [name for name in intervals.columns if name not in keys]
     spread = _spread_over_buckets(intervals.dropna(subset=list(keys)))
-    sizes = dict(spread.groupBy("width").count().collect()) or {BUCKET_WIDTHS_MS[0]: 0}
+    levels = (
+        spread.groupBy("width", *keys, "bucket")
+        .count()
+        .groupBy("width")
+        .agg(F.sum("count"), F.max("count"))
+        .collect()
+    ) or [(BUCKET_WIDTHS_MS[0], 0, 0)]
 
     matched = rows.withColumn("covering", F.array())
-    for width, size in sorted(sizes.items()):
+    if not merge and any(most > CROWDED_BUCKET for _, _, most in levels):
+        # The rows of one bucket are stored side by side, so one task would get all their work.
+        matched = matched.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    for width, size, _ in sorted(levels):
         level = spread.where(F.col("width") == width).drop("width")
         if merge:
             level = _fuse_overlaps(level, [*keys, "bucket"])
@@ -47,7 +57,7 @@ def with_covering(
             .withColumn("covering", F.concat("covering", F.coalesce(hits, F.array())))
             .select(*rows.columns, "covering")
         )
-    return matched.withColumn("covering", F.sort_array("covering")) if len(sizes) > 1 else matched
+    return matched.withColumn("covering", F.sort_array("covering")) if len(levels) > 1 else matched
 
 
 def _bucket(time: str, width: Column) -> Column:

@@ -5,6 +5,7 @@ import math
 from collections.abc import Iterable, Mapping
 from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from enum import Enum
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -59,7 +60,7 @@ def _in_order(rows: Iterable[Mapping]) -> list[dict]:
 def _plain(value: object) -> object:
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(UTC).replace(tzinfo=None)
-    return value
+    return value.value if isinstance(value, Enum) else value
 
 
 def _same(got: object, wanted: object) -> bool:

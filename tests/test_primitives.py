@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from aislewatch.functions.geometry import distance_to_point, distance_to_segment
 from aislewatch.primitives import nearest, quantiles, shortest_paths, staging
-from aislewatch.primitives.asof import greatest_until, least_from
+from aislewatch.primitives.asof import look_ahead, look_back
 from aislewatch.primitives.intervals import with_covering
 from aislewatch.primitives.ranking import with_row_number
 from aislewatch.primitives.spacing import BLOCK, BLOCK_MS, spaced
@@ -63,8 +63,10 @@ def test_a_single_key_is_spread_over_many_tasks(spark):
     assert max(last for _, _, last in tasks) == 40_000
 
 
-@pytest.mark.parametrize("join, sign, pick", [(greatest_until, 1, max), (least_from, -1, min)])
-def test_asof_joins_include_the_probes_own_instant(spark, join, sign, pick):
+@pytest.mark.parametrize(
+    "join, sign, pick, aggregate", [(look_back, 1, max, F.max), (look_ahead, -1, min, F.min)]
+)
+def test_asof_joins_include_the_probes_own_instant(spark, join, sign, pick, aggregate):
     probes, facts = random_events(2, 150), random_events(3, 300)
     expected = []
     for probe in probes:
@@ -74,11 +76,11 @@ def test_asof_joins_include_the_probes_own_instant(spark, join, sign, pick):
     untimed = {"key": "hot", "ts": None}
     result = join(
         small_frame(spark, probes, EVENT),
-        small_frame(spark, [*facts, untimed], EVENT).withColumn("found", F.col("ts")),
+        small_frame(spark, [*facts, untimed], EVENT),
         ["key"],
         probe_time="ts",
         fact_time="ts",
-        values=["found"],
+        found=(aggregate, "ts"),
     )
     assert_same_rows(result, expected)
 

@@ -3,23 +3,35 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from aislewatch import schemas
 from aislewatch.operators import whatif
 from aislewatch.plans import whatif as queries
 from aislewatch.plans.sql import plain_sql
+from aislewatch.primitives.intervals import CROWDED_BUCKET
 from aislewatch.session import small_frame
 from aislewatch.vocabulary import FaultType
 from tests import brute_force
 from tests.builders import T0, numbered, reading, stored_rows, unruly_telemetry
 from tests.comparison import assert_same_rows, rows_of, sql_rows
 
+TABLES = ("telemetry", "fault_requests", "experiments")
 RUN = {"run_id": "run", "start_ts": T0}
 
 
 def stored_inputs(data_dir: str) -> list[list[dict]]:
-    return [stored_rows(data_dir, name) for name in ("telemetry", "fault_requests", "experiments")]
+    return [stored_rows(data_dir, name) for name in TABLES]
+
+
+def noise_requests_per_row(*inputs: list[dict]) -> Counter:
+    return Counter(
+        row["msg_id"]
+        for request, _, covered in brute_force.elapsed_in_requests(*inputs)
+        for row, _ in covered
+        if request["fault_type"] == "rumore_sensore" and brute_force.is_finite(row["motor_current"])
+    )
 
 
 def test_stored_requests_are_applied_as_by_hand(spark, data_dir):
@@ -27,7 +39,9 @@ def test_stored_requests_are_applied_as_by_hand(spark, data_dir):
     assert_same_rows(queries.apply_faults(spark, data_dir), expected)
 
 
-def test_piled_up_requests_are_applied_in_order(table):
+@pytest.fixture(scope="module")
+def pile_up() -> list[list[dict]]:
+    """Telemetry, many overlapping requests for two of its robots, and their run."""
     rng = random.Random(1)
     requests = [
         {
@@ -38,17 +52,34 @@ def test_piled_up_requests_are_applied_in_order(table):
             "start_time_s": rng.choice([None, 0.0005, rng.randrange(8_000) / 4]),
             "duration_s": rng.choice([None, 0.0, -5.0, 300.0, 9e4, math.inf, math.nan]),
         }
-        for request_id in rng.sample(range(1_000), 200)
+        for request_id in rng.sample(range(1_000), 700)
     ]
-    rows = unruly_telemetry(seed=6, n_robots=2)
-    expected = brute_force.apply_faults(rows, requests, [RUN])
-    assert max(row["n_applied"] for row in expected) > 5
-    altered = whatif.apply_faults(
-        table("telemetry", rows), table("fault_requests", requests), table("experiments", [RUN])
-    )
+    return [unruly_telemetry(seed=6, n_robots=2), requests, [RUN]]
+
+
+def test_piled_up_requests_are_applied_in_order(table, pile_up):
+    expected = brute_force.apply_faults(*pile_up)
+    assert max(row["n_applied"] for row in expected) > CROWDED_BUCKET
+    altered = whatif.apply_faults(*map(table, TABLES, pile_up))
     assert_same_rows(altered.select(list(expected[0])), expected)
 
 
+def test_piled_up_requests_each_get_their_own_truth_window(table, pile_up):
+    expected = []
+    for request, _, covered in brute_force.elapsed_in_requests(*pile_up):
+        times = [row["ts"] for row, _ in covered]
+        if times and request["fault_type"] in whatif.FAILURE_TYPES:
+            names = ("request_id", "run_id", "robot_id", "fault_type")
+            extent = {"start_ts": min(times), "end_ts": max(times), "n_rows": len(times)}
+            expected.append({name: request[name] for name in names} | extent)
+    assert_same_rows(whatif.truth_windows(*map(table, TABLES, pile_up)), expected)
+
+
+def test_piled_up_noise_requests_are_all_counted(table, pile_up):
+    noisy = whatif.apply_sensor_noise(*map(table, TABLES, pile_up)).collect()
+    assert {row.msg_id: row.n_requests for row in noisy} == noise_requests_per_row(*pile_up)
+
+
 def test_a_request_may_bring_its_own_parameters(spark, table):
     request = {"run_id": "run", "robot_id": "R1", "start_time_s": 5.0}
     own = {
@@ -67,12 +98,7 @@ def test_a_request_may_bring_its_own_parameters(spark, table):
 
 
 def test_noise_is_gaussian_on_exactly_the_covered_rows(spark, data_dir):
-    covering = Counter(
-        row["msg_id"]
-        for request, _, covered in brute_force.elapsed_in_requests(*stored_inputs(data_dir))
-        for row, _ in covered
-        if request["fault_type"] == "rumore_sensore" and brute_force.is_finite(row["motor_current"])
-    )
+    covering = noise_requests_per_row(*stored_inputs(data_dir))
     noisy = queries.apply_sensor_noise(spark, data_dir).collect()
     assert {row.msg_id: row.n_requests for row in noisy} == covering
     scaled = [(r.noisy_current - r.motor_current) / (0.35 * r.n_requests**0.5) for r in noisy]
