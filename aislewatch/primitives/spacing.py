@@ -63,6 +63,16 @@ def spaced(
     )
 
 
+def walk(times: np.ndarray, forced: np.ndarray, gap: int, position: int) -> list[int]:
+    """The positions that the walk takes among ascending `times`, starting with `position`."""
+    successors = _successors(times, forced, gap).tolist()
+    taken = []
+    while position < len(successors):
+        taken.append(position)
+        position = successors[position]
+    return taken
+
+
 def _successors(times: np.ndarray, forced: np.ndarray, gap: int) -> np.ndarray:
     """For each row, the position of the one taken after it; `len(times)` if there is none."""
     stops = np.append(np.flatnonzero(forced), len(times))
@@ -99,16 +109,7 @@ def _chain_blocks(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[
         yield batch[[*keys, BLOCK]].assign(entry=entries)
 
 
-def _walk_block(times: np.ndarray, forced: np.ndarray, gap: int, position: int) -> list[int]:
-    successors = _successors(times, forced, gap).tolist()
-    taken = []
-    while position < len(successors):
-        taken.append(position)
-        position = successors[position]
-    return taken
-
-
 def _walk_blocks(
     times: pd.Series, forced: pd.Series, gap: pd.Series, entry: pd.Series
 ) -> pd.Series:
-    return pd.Series(map(_walk_block, times, forced, gap, entry))
+    return pd.Series(map(walk, times, forced, gap, entry))

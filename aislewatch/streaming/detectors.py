@@ -4,18 +4,20 @@ Each raises the same alerts as its batch form would over the messages that arriv
 the stream is batched or interrupted.
 """
 
-import math
-from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql.types import MapType
 
 from aislewatch.channels import CHANNEL_NAMES, DEFAULT_LIMITS, Limits
+from aislewatch.functions.numeric import MAX_EPOCH_MS
 from aislewatch.operators import congestion, livelock, prealert
 from aislewatch.operators.livelock import CHECK_INTERVAL_MS, MIN_PROGRESS_M, MIN_STALL_MS
 from aislewatch.operators.prealert import MIN_CROSSINGS, WINDOW_MS
 from aislewatch.operators.site import Site
+from aislewatch.primitives.spacing import walk
 from aislewatch.schemas import BOOLEAN, DOUBLE, LONG, LONGS, STRING, record
 from aislewatch.streaming.ordered_state import track_robots
 from aislewatch.streaming.runner import StreamRunner
@@ -62,62 +64,66 @@ class StallTracker:
     n_checks: int = 0
     alerted: bool = False
     goal: str | None = None
-    baseline_ts: int = 0
+    baseline_ts: int = -MAX_EPOCH_MS
     baseline_dist: float = 0.0
 
-    def observe(self, ts: int, goal: str | None, dist: float, is_moving: bool) -> Iterator[tuple]:
-        """`dist` is NaN for a message without a distance to its goal."""
-        if math.isnan(dist):
-            return
-        if goal == self.goal:
-            if ts - self.baseline_ts < CHECK_INTERVAL_MS:
-                return
-            if is_moving and self.baseline_dist - dist < MIN_PROGRESS_M:
-                yield from self._extend_stall(ts, dist)
-            else:
-                self.n_checks, self.alerted = 0, False
-        self.goal, self.baseline_ts, self.baseline_dist = goal, ts, dist
+    def observe(
+        self, ts: np.ndarray, goals: np.ndarray, dists: np.ndarray, is_moving: np.ndarray
+    ) -> Iterator[tuple]:
+        """A distance is NaN for a message that has none."""
+        measured = np.flatnonzero(~np.isnan(dists))
+        for at in measured[self._baselines(ts[measured], goals[measured])]:
+            now, dist = ts.item(at), dists.item(at)
+            if goals[at] == self.goal and self._confirms_stall(now, dist, is_moving[at]):
+                yield at, self.stall_start_ts, self.min_dist, self.max_dist, self.n_checks
+            self.goal, self.baseline_ts, self.baseline_dist = goals[at], now, dist
 
     def memory(self) -> tuple:
         return tuple(vars(self).values())
 
-    def _extend_stall(self, ts: int, dist: float) -> Iterator[tuple]:
+    def _baselines(self, ts: np.ndarray, goals: np.ndarray) -> list[int]:
+        """The positions of the messages that become the baseline, one after the other."""
+        has_new_goal = goals != np.append(self.goal, goals)[:-1]
+        times, forced = np.append(self.baseline_ts, ts), np.append(True, has_new_goal)
+        return [position - 1 for position in walk(times, forced, CHECK_INTERVAL_MS, 0)[1:]]
+
+    def _confirms_stall(self, ts: int, dist: float, is_moving: bool) -> bool:
+        """Record a check, and tell whether it is the one that raises the alert."""
+        if not (is_moving and self.baseline_dist - dist < MIN_PROGRESS_M):
+            self.n_checks, self.alerted = 0, False
+            return False
         if self.n_checks == 0:
             self.stall_start_ts, self.min_dist, self.max_dist = self.baseline_ts, dist, dist
         self.min_dist, self.max_dist = min(self.min_dist, dist), max(self.max_dist, dist)
         self.n_checks += 1
-        if not self.alerted and ts - self.stall_start_ts >= MIN_STALL_MS:
-            self.alerted = True
-            yield self.stall_start_ts, self.min_dist, self.max_dist, self.n_checks
+        had_alerted, self.alerted = self.alerted, ts - self.stall_start_ts >= MIN_STALL_MS
+        return self.alerted and not had_alerted
 
 
 class EpisodeTracker:
-    """Per channel, the times of its last few crossings and whether this episode has alerted."""
+    """Per channel, the last few crossings of the open episode and whether it has alerted."""
 
     INPUTS = record(**dict.fromkeys(CHANNEL_NAMES, DOUBLE))
     FINDING = record(channel=STRING, current_value=DOUBLE)
-    MEMORY = record(**dict.fromkeys(CHANNEL_NAMES, record(crossings=LONGS, alerted=BOOLEAN)))
-
-    def __init__(self, *memory: tuple):
-        stored = dict(zip(CHANNEL_NAMES, memory))
-        self._alerted = {name for name, (_, alerted) in stored.items() if alerted}
-        self._crossings = {name: deque(maxlen=MIN_CROSSINGS) for name in CHANNEL_NAMES}
-        for name, (crossings, _) in stored.items():
-            self._crossings[name].extend(crossings)
-
-    def observe(self, ts: int, *readings: float) -> Iterator[tuple]:
-        """`readings` has one value per channel: the reading if it is a crossing, else NaN."""
-        window_start = ts - WINDOW_MS
-        for (name, crossings), reading in zip(self._crossings.items(), readings):
-            if not math.isnan(reading):
-                crossings.append(ts)
-                is_frequent = len(crossings) == crossings.maxlen and crossings[0] >= window_start
-                if is_frequent and name not in self._alerted:
-                    self._alerted.add(name)
-                    yield name, reading
-            elif crossings and crossings[-1] < window_start:
-                crossings.clear()
-                self._alerted.discard(name)
+    MEMORY = record(episodes=MapType(STRING, record(crossings=LONGS, alerted=BOOLEAN)))
+
+    def __init__(self, episodes: Mapping[str, tuple] | None = None):
+        self._episodes = dict(episodes or {})
+
+    def observe(self, ts: np.ndarray, *channels: np.ndarray) -> Iterator[tuple]:
+        """Each channel holds its reading where that is a crossing, and NaN elsewhere."""
+        for name, readings in zip(CHANNEL_NAMES, channels):
+            recent, alerted = self._episodes.pop(name, ([], False))
+            for at in np.flatnonzero(~np.isnan(readings)).tolist():
+                if at and recent and ts.item(at - 1) - recent[-1] > WINDOW_MS:
+                    alerted = False
+                recent = [*recent, ts.item(at)][-MIN_CROSSINGS:]
+                is_frequent = len(recent) == MIN_CROSSINGS and recent[-1] - recent[0] <= WINDOW_MS
+                if is_frequent and not alerted:
+                    alerted = True
+                    yield at, name, readings[at]
+            if recent and ts[-1] - recent[-1] <= WINDOW_MS:
+                self._episodes[name] = (recent, alerted)
 
     def memory(self) -> tuple:
-        return tuple((list(self._crossings[name]), name in self._alerted) for name in CHANNEL_NAMES)
+        return (self._episodes,)

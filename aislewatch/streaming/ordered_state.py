@@ -9,12 +9,12 @@ messages cost. Robots are therefore hashed into shards, and a group is a shard.
 """
 
 import io
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
 from typing import ClassVar, Protocol
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,8 +39,8 @@ class Tracker(Protocol):
     MEMORY: ClassVar[StructType]
     FINDING: ClassVar[StructType]
 
-    def observe(self, ts: int, *inputs) -> Iterable[tuple]:
-        """Take in the next message and return what it reveals."""
+    def observe(self, ts: np.ndarray, *inputs: np.ndarray) -> Iterable[tuple]:
+        """Take in the session's next messages; give each finding behind its message's position."""
 
     def memory(self) -> tuple:
         """The values to keep for the next batch."""
@@ -99,17 +99,15 @@ class _ShardStep:
 
     def _observe(self, messages: pd.DataFrame, sessions: dict[str, tuple]) -> Iterator[tuple]:
         """Pass the messages through their robots' trackers, updating `sessions`."""
-        ordered = messages.sort_values(["robot_id", "ts", "msg_id"])
-        for robot_id, rows in groupby(ordered.itertuples(index=False, name=None), itemgetter(0)):
-            last_ts, run_id, memory = sessions.get(robot_id, (None, None, ()))
-            tracker = self.tracker_type(*memory)
-            for _, ts, msg_id, stated_run, *inputs in rows:
-                if last_ts is not None and ts - last_ts > SESSION_GAP_MS:
-                    tracker, run_id = self.tracker_type(), None
-                last_ts, run_id = ts, run_id if stated_run is None else stated_run
-                for finding in tracker.observe(ts, *inputs):
-                    yield robot_id, ts, msg_id, run_id, *finding
-            sessions[robot_id] = (last_ts, run_id, tracker.memory())
+        for robot_ids, ts, msg_ids, stated_runs, *inputs in _by_session(messages):
+            robot_id = robot_ids[0]
+            last_ts, run_id, memory = sessions.get(robot_id, (-math.inf, None, ()))
+            if ts[0] - last_ts > SESSION_GAP_MS:
+                run_id, memory = None, ()
+            tracker, run_ids = self.tracker_type(*memory), _carry_forward(run_id, stated_runs)
+            for at, *finding in tracker.observe(ts, *inputs):
+                yield robot_id, ts[at], msg_ids[at], run_ids[at], *finding
+            sessions[robot_id] = (ts.item(-1), run_ids[-1], tracker.memory())
 
     @staticmethod
     def _save(state: GroupState, waiting: pd.DataFrame, sessions: dict, now: int) -> None:
@@ -126,3 +124,19 @@ class _ShardStep:
             state.setTimeoutTimestamp(max(min(due), 1))
         else:
             state.remove()
+
+
+def _by_session(messages: pd.DataFrame) -> Iterator[list[np.ndarray]]:
+    """The columns of each robot's messages in order, cut wherever a new session begins."""
+    robot_no, ts = messages.robot_id.factorize()[0], messages.ts.to_numpy()
+    order = np.lexsort((messages.msg_id, ts, robot_no))
+    cuts = (np.diff(robot_no[order]) != 0) | (np.diff(ts[order]) > SESSION_GAP_MS)
+    columns = [column.to_numpy() for _, column in messages.items()]
+    for positions in np.split(order, np.flatnonzero(cuts) + 1) if len(order) else ():
+        yield [column[positions] for column in columns]
+
+
+def _carry_forward(before: str | None, values: np.ndarray) -> np.ndarray:
+    """The values with each missing one replaced by the last known."""
+    latest = np.maximum.accumulate(pd.notna(values) * np.arange(1, len(values) + 1))
+    return np.concatenate([np.array([before], dtype=object), values])[latest]

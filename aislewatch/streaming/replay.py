@@ -17,6 +17,7 @@ from aislewatch.streaming.runner import StartQueries, StreamRunner, await_all, p
 PART_ROWS_PER_CORE = 1_000_000
 PART_ROWS_PER_KEY = 4_000_000
 
+_MIN_FILE_ROWS = 10_000
 _WHOLE_PART_BYTES = 2**62
 
 
@@ -62,9 +63,7 @@ class Replay:
         """Run the queries that `start` starts over the whole log, and flush them at its end."""
         storage = Storage(self._spark)
         staged = f"{self._folder}/parts"
-        self._numbered_by_part().write.partitionBy("part").parquet(staged)
-
-        parts = sorted(int(name.removeprefix("part=")) for name in storage.names_in(staged))
+        parts = self._stage(staged)
         for part in parts:
             storage.move(f"{staged}/part={part}", f"{self._inbox}/{part}")
             is_last = part == parts[-1]
@@ -80,16 +79,23 @@ class Replay:
         self.play(lambda runner: [runner.start("output", parquet_sink(results, table))])
         return read_parquet(self._spark, table, results.schema)
 
-    def _parts_needed(self) -> int:
-        n_cores = self._spark.sparkContext.defaultParallelism
-        needed = [self._min_parts, self._log.count() / (n_cores * PART_ROWS_PER_CORE)]
-        if self._state_key:
+    def _stage(self, folder: str) -> list[int]:
+        """Write each part to a subfolder, as files small enough to keep every core busy."""
+        n_rows = self._log.count()
+        rows_per_core = n_rows / self._spark.sparkContext.defaultParallelism
+        needed = [self._min_parts, rows_per_core / PART_ROWS_PER_CORE]
+        if self._state_key and n_rows > self._min_parts * PART_ROWS_PER_KEY:
             (busiest,) = self._log.groupBy(self._state_key).count().select(F.max("count")).first()
-            needed.append((busiest or 0) / PART_ROWS_PER_KEY)
-        return math.ceil(max(needed))
+            needed.append(busiest / PART_ROWS_PER_KEY)
+        n_parts = math.ceil(max(needed))
+
+        writer = self._numbered_by_part(n_parts).write.partitionBy("part")
+        file_rows = max(math.ceil(rows_per_core / n_parts), _MIN_FILE_ROWS)
+        writer.option("maxRecordsPerFile", file_rows).parquet(folder)
+        names = Storage(self._spark).names_in(folder)
+        return sorted(int(name.removeprefix("part=")) for name in names)
 
-    def _numbered_by_part(self) -> DataFrame:
-        n_parts = self._parts_needed()
+    def _numbered_by_part(self, n_parts: int) -> DataFrame:
         shares = [number / n_parts for number in range(1, n_parts)]
         cuts = self._log.approxQuantile("received_ts", shares, 0.05 / n_parts) if shares else []
         if not cuts:

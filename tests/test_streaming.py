@@ -76,6 +76,14 @@ def test_livelock_stream_equals_the_sequential_walk_on_rocksdb(spark, table, cor
         assert_same_rows(replay.output_of(alerts), expected)
 
 
+def test_a_replay_is_cut_finer_when_one_robot_dominates(table, monkeypatch):
+    monkeypatch.setattr("aislewatch.streaming.replay.PART_ROWS_PER_KEY", 25)
+    starts = []
+    replay = Replay(table("telemetry", numbered(map(reading, range(100)))), "robot_id")
+    replay.play(lambda runner: starts.append(runner) or [])
+    assert len(starts) == 4
+
+
 def test_forecast_loop_equals_the_backtest(spark, table, tmp_path):
     replay = Replay(table("telemetry", ROWS), min_parts=4)
     replay.play(lambda runner: [start_forecast_loop(replay.stream(), str(tmp_path), runner)])
