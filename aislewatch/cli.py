@@ -99,6 +99,12 @@ _STREAM = (
         type=int,
         default=StreamRunner.arrival_slack_ms,
     ),
+    _option(
+        "--lateness-ms",
+        "how long stateful results wait for late messages",
+        type=int,
+        default=StreamRunner.lateness_ms,
+    ),
 )
 _CHAT = (
     _required("--endpoint", f"chat-completions URL; its key is read from ${API_KEY_VARIABLE}"),
@@ -300,7 +306,8 @@ def _chat_model(args: Namespace) -> ChatModel:
 
 
 def _run_stream(spark: SparkSession, args: Namespace, start: StartQueries) -> None:
-    runner = StreamRunner(args.checkpoints, args.until == "stopped", args.arrival_slack_ms)
+    continuous = args.until == "stopped"
+    runner = StreamRunner(args.checkpoints, continuous, args.arrival_slack_ms, args.lateness_ms)
     await_all(start(runner))
     if args.until == "end":
         runner.end_input(spark)

@@ -15,6 +15,7 @@ from aislewatch.operators.forest import IsolationForest
 from aislewatch.operators.health import fleet_state, health_alerts
 from aislewatch.operators.messages import decode, encode, encode_alerts
 from aislewatch.operators.site import Site
+from aislewatch.session import concurrently
 from aislewatch.sources.config_files import limits_in_force, read_config_files
 from aislewatch.sources.topics import Topics
 from aislewatch.streaming.detectors import (
@@ -50,11 +51,12 @@ class DetectionJob:
     @classmethod
     def load(cls, spark: SparkSession, config_dir: str, model_dir: str) -> "DetectionJob":
         """Read the configuration, and train the health model if none is stored yet."""
-        return cls(
-            site=load_site(spark, config_dir),
-            limits=limits_in_force(read_config_files(spark, config_dir)),
-            forest=load_or_train_forest(spark, config_dir, model_dir),
-        )
+        loaders = [
+            lambda: load_site(spark, config_dir).prepared(),
+            lambda: limits_in_force(read_config_files(spark, config_dir)),
+            lambda: load_or_train_forest(spark, config_dir, model_dir),
+        ]
+        return cls(*concurrently(spark, loaders))
 
     def start(
         self,

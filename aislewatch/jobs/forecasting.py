@@ -15,7 +15,6 @@ from aislewatch.sources.tables import append_batch, read_table
 from aislewatch.sources.versioned import VersionedTable
 from aislewatch.streaming.runner import StreamRunner
 
-ALLOWED_LATENESS_MS = 30_000
 LOOP_COLUMNS = ("received_ts", "ts", "run_id", "robot_id", *CHANNEL_NAMES)
 
 
@@ -57,9 +56,7 @@ def start_forecast_loop(
     tick. The totals of the last lookback are kept beside the checkpoint for the ticks to come.
     """
     readings = telemetry.select(*LOOP_COLUMNS)
-    on_time = runner.on_time(
-        readings, has_robot_and_time(), ALLOWED_LATENESS_MS, event_ms=forecast.next_tick()
-    )
+    on_time = runner.on_time(readings, has_robot_and_time(), event_ms=forecast.next_tick())
     totals = (
         forecast.tick_totals(on_time, F.col("event_time"))
         .withColumns({"tick": F.unix_millis("event_time"), "is_due": F.lit(True)})

@@ -1,7 +1,5 @@
 """Training the health model and keeping it in a model folder."""
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewatch.functions.draws import DEFAULT_SEED
@@ -17,8 +15,7 @@ N_TRAINING_SAMPLES = 5_000
 
 def store_forest(spark: SparkSession, forest: IsolationForest, model_dir: str) -> None:
     """Add the forest to the folder as its newest version. Earlier ones stay, to fall back on."""
-    models = VersionedTable(model_dir, MODEL_SCHEMA)
-    models.update(spark, time.time_ns(), lambda _: forest.to_table(spark).coalesce(1))
+    VersionedTable(model_dir, MODEL_SCHEMA).replace(forest.to_table(spark).coalesce(1))
 
 
 def load_forest(spark: SparkSession, model_dir: str) -> IsolationForest | None:

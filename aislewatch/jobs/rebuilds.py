@@ -1,4 +1,7 @@
-"""Batch jobs that derive a table from the whole history. Running one again gives the same table."""
+"""Batch jobs that derive a table from the whole history.
+
+Each run replaces its table with a new version, so running one again never adds a row twice.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,7 +9,8 @@ from aislewatch.channels import DEFAULT_LIMITS, Limits
 from aislewatch.jobs.site_setup import load_site
 from aislewatch.operators.alerts import detect_all
 from aislewatch.operators.repair import repair_decisions
-from aislewatch.sources.tables import read_table, read_tables, replace_table
+from aislewatch.sources.tables import read_table, read_tables
+from aislewatch.sources.versioned import VersionedTable
 
 
 def backfill_anomalies(
@@ -19,12 +23,12 @@ def backfill_anomalies(
     """Run all four detectors over the stored telemetry, late rows included; partitioned by type."""
     telemetry = read_table(spark, history_dir, "telemetry")
     alerts = detect_all(telemetry, load_site(spark, config_dir), limits)
-    return replace_table(alerts, output_dir, "type")
+    return VersionedTable(output_dir, alerts.schema, ["type"]).replace(alerts)
 
 
 def decide_repairs(spark: SparkSession, history_dir: str, commands_dir: str) -> DataFrame:
-    """Write the freeze and repair commands that the stored alerts call for, by `decision`."""
+    """Write the freeze and repair commands that the stored alerts call for."""
     anomalies, experiments = read_tables(spark, history_dir, "anomalies", "experiments")
     actions = read_table(spark, history_dir, "operator_actions", missing_ok=True)
     decisions = repair_decisions(anomalies, actions, experiments)
-    return replace_table(decisions, commands_dir, "decision")
+    return VersionedTable(commands_dir, decisions.schema).replace(decisions)

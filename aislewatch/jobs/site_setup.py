@@ -36,7 +36,7 @@ def load_site(spark: SparkSession, config_dir: str) -> Site:
     # A robot names its lane by id, so an id may stand for only one edge.
     first_entries = edges.groupBy("edge_id").min("list_pos").toDF("edge_id", "list_pos")
     edges = edges.join(first_entries, ["edge_id", "list_pos"])
-    return Site(nodes, edges.select(schemas.TABLES["graph_edges"].fieldNames()))
+    return Site(nodes, edges.select(schemas.TABLES["graph_edges"].names))
 
 
 def export_documents(files: DataFrame, kind: ConfigKind, output_dir: str) -> dict[str, DataFrame]:

@@ -43,4 +43,4 @@ def fleet_state(
     """Every message as operators see it: without commanded speeds, with `health_anomaly`."""
     flag = is_true(is_unhealthy(limits, with_model=with_model))
     flagged = telemetry.withColumn("health_anomaly", flag)
-    return flagged.select("msg_id", *schemas.FLEET_STATE.fieldNames())
+    return flagged.select("msg_id", *schemas.FLEET_STATE.names)

@@ -1,7 +1,5 @@
 """The site map: where robots are on it, and how far they have to go."""
 
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,12 +17,13 @@ class Site:
     """Nodes, and edges that can be travelled both ways.
 
     The lookups derived from the map are built on first use and then shared by all plans that use
-    this instance. The `with_...` methods only join, so they also work on streams.
+    this instance. `with_dist_to_goal` only joins, so it also works on streams.
     """
 
     def __init__(self, nodes: DataFrame, edges: DataFrame):
         self.nodes = nodes
         self.edges = edges
+        self._lookups = None
 
     @property
     def located_nodes(self) -> DataFrame:
@@ -64,13 +63,24 @@ class Site:
         )
         return NearestIndex(features, distance_to_segment)
 
+    def prepared(self) -> "Site":
+        """This site, with the lookups of `with_dist_to_goal` built if they weren't yet."""
+        if self._lookups is None:
+            lane = F.struct("from_node", "to_node", "length_m", "segment")
+            lanes = self.lanes.select(F.col("edge_id").alias("current_edge"), lane.alias("lane"))
+            self._lookups = concurrently(
+                self.nodes.sparkSession,
+                [lambda: as_lookup(lanes), lambda: as_lookup(self.distances()), self.node_index],
+            )
+        return self
+
     def with_dist_to_goal(self, telemetry: DataFrame) -> DataFrame:
         """Add `dist_to_goal`, the way left along the lanes; null if it can't be told.
 
         A robot on a known lane leaves it by whichever end is better. Any other robot counts as
         standing on its nearest node.
         """
-        lanes, routes, node_index = self._goal_lookups
+        lanes, routes, node_index = self.prepared()._lookups
         lane = F.col("lane")
         needs_node = lane.isNull() & F.col("goal_node").isNotNull()
         placed = node_index.with_nearest(telemetry.join(lanes, "current_edge", "left"), needs_node)
@@ -88,15 +98,6 @@ class Site:
         distance = F.when(_has_position(), snap_to_zero(shortest))
         return placed.select(*telemetry.columns, distance.alias("dist_to_goal"))
 
-    @cached_property
-    def _goal_lookups(self) -> list:
-        lanes = self.lanes.select(
-            F.col("edge_id").alias("current_edge"),
-            F.struct("from_node", "to_node", "length_m", "segment").alias("lane"),
-        )
-        builders = [lambda: as_lookup(lanes), lambda: as_lookup(self.distances()), self.node_index]
-        return concurrently(self.nodes.sparkSession, builders)
-
     def _edges_with_segments(self) -> DataFrame:
         """The edges whose ends are both known, each with the straight `segment` between them."""
         positions = self.nodes.select("node_id", "x", "y")

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aislewatch.primitives.staging import broadcast_if_small
+from aislewatch.primitives.staging import broadcast_if_small, materialize
 from aislewatch.primitives.timeline import before_here, up_to_here
 
 MAX_BUCKETS = 64
@@ -31,29 +31,25 @@ def with_covering(
     """
     fields = [name for name in intervals.columns if name not in keys]
     spread = _spread_over_buckets(intervals.dropna(subset=list(keys)))
-    levels = (
-        spread.groupBy("width", *keys, "bucket")
-        .count()
-        .groupBy("width")
-        .agg(F.sum("count"), F.max("count"))
-        .collect()
-    ) or [(BUCKET_WIDTHS_MS[0], 0, 0)]
+    bucket_keys = ["width", *keys, "bucket"]
+    buckets = materialize(
+        (_fuse_overlaps(spread, bucket_keys) if merge else spread)
+        .groupBy(bucket_keys)
+        .agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("nearby"))
+    )
+    listed = F.size("nearby")
+    levels = buckets.groupBy("width").agg(F.sum(listed), F.max(listed)).collect()
 
     matched = rows.withColumn("covering", F.array())
-    if not merge and any(most > CROWDED_BUCKET for _, _, most in levels):
+    if any(longest_list > CROWDED_BUCKET for _, _, longest_list in levels):
         # The rows of one bucket are stored side by side, so one task would get all their work.
         matched = matched.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-    for width, size, _ in sorted(levels):
-        level = spread.where(F.col("width") == width).drop("width")
-        if merge:
-            level = _fuse_overlaps(level, [*keys, "bucket"])
-        buckets = level.groupBy(*keys, "bucket").agg(
-            F.sort_array(F.collect_list(F.struct(*fields))).alias("nearby")
-        )
+    for width, size, _ in sorted(levels) or [(BUCKET_WIDTHS_MS[0], 0, 0)]:
+        level = buckets.where(F.col("width") == width).drop("width")
         hits = F.filter("nearby", lambda near: F.col("ts").between(near.start_ts, near.end_ts))
         matched = (
             matched.withColumn("bucket", _bucket("ts", F.lit(width)))
-            .join(broadcast_if_small(buckets, size), [*keys, "bucket"], "left")
+            .join(broadcast_if_small(level, size), [*keys, "bucket"], "left")
             .withColumn("covering", F.concat("covering", F.coalesce(hits, F.array())))
             .select(*rows.columns, "covering")
         )

@@ -19,7 +19,10 @@ _SUMMARY_ROW = record(stage=STRING, metric=STRING, value=DOUBLE)
 
 
 class Report:
-    """One evaluation's report. Filing the same evaluation again replaces its tables and entry."""
+    """One evaluation's report, in `<folder>/<evaluation id>/<start time>`.
+
+    Filing the same evaluation again points its entry in the index to the new tables.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, evaluation_id: str, kind: str):
         if evaluation_id in ("", ".", "..") or "/" in evaluation_id:
@@ -28,11 +31,12 @@ class Report:
         self._folder = folder
         self._evaluation_id = evaluation_id
         self._kind = kind
+        self._tables = f"{evaluation_id}/{datetime.now(UTC):%Y-%m-%d_%H%M%S_%f}"
 
     def write_table(self, name: str, rows: DataFrame) -> None:
-        """Write `<folder>/<evaluation id>/<name>` as CSV files with headers."""
-        path = f"{self._folder}/{self._evaluation_id}/{name}"
-        rows.select(json_safe(rows.schema)).write.csv(path, "overwrite", header=True, escape='"')
+        """Write a folder of CSV files with headers."""
+        path = f"{self._folder}/{self._tables}/{name}"
+        rows.select(json_safe(rows.schema)).write.csv(path, header=True, escape='"')
 
     def file_summary(self, summary: Summary) -> DataFrame:
         """Enter the summary in the index, and return it with one row per stage and metric."""
@@ -40,6 +44,7 @@ class Report:
             "evaluation_id": self._evaluation_id,
             "kind": self._kind,
             "timestamp": datetime.now(UTC).isoformat(timespec="microseconds"),
+            "tables": self._tables,
             "summary": {stage: _defined(figures) for stage, figures in summary.items()},
         }
         entries = {old["evaluation_id"]: old for old in read_index(self._spark, self._folder)}

@@ -6,11 +6,10 @@ lack as null, and passes over the zero-byte files that interrupted writes leave
 
 import logging
 import posixpath
+from collections.abc import Sequence
 from typing import NamedTuple
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from aislewatch import schemas
@@ -65,7 +64,7 @@ def read_parquet(
     if missing_ok and not Storage(spark).exists(path):
         return small_frame(spark, [], schema)
     reader = spark.read.schema(schema).option("recursiveFileLookup", not partitioned)
-    return reader.parquet(path).select(schema.fieldNames()) if partitioned else reader.parquet(path)
+    return reader.parquet(path).select(schema.names) if partitioned else reader.parquet(path)
 
 
 def scan_table(spark: SparkSession, folder: str, name: str) -> TableScan:
@@ -111,7 +110,7 @@ def stream_parquet(
         .option("recursiveFileLookup", not partitioned)
         .option("maxBytesPerTrigger", max_batch_bytes)
         .parquet(path)
-        .select(schema.fieldNames())
+        .select(schema.names)
     )
 
 
@@ -120,29 +119,11 @@ def append_batch(rows: DataFrame, table_dir: str, batch_id: int, writer: str = "
     write_once(rows, f"{table_dir}/{writer}-{batch_id:010d}")
 
 
-def write_once(rows: DataFrame, folder: str) -> bool:
-    """Write a micro-batch to `folder` unless an earlier attempt has; say whether this one did."""
-    written = Storage(rows.sparkSession).create_once(folder, rows.write.parquet)
+def write_once(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> bool:
+    """Write the rows to `folder` unless an earlier attempt has; say whether this one did."""
+    writer = rows.write.partitionBy(*partition_by)
+    written = Storage(rows.sparkSession).create_once(folder, writer.parquet)
     if not written:
-        # Stateful operators only commit their state once the batch has been read to its end.
+        # Stateful operators only commit their state once a micro-batch has been read to its end.
         rows.write.format("noop").mode("append").save()
     return written
-
-
-def replace_table(rows: DataFrame, path: str, column: str) -> DataFrame:
-    """Make the rows the content of a table partitioned by `column`, and return that table.
-
-    It is replaced partition by partition, so a run that fails while computing leaves it as it was,
-    and a mistyped `path` never costs the data that lies there.
-    """
-    seen = Observation()
-    writer = rows.observe(seen, F.collect_set(column).alias("values")).write
-    writer.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", column)
-
-    spark = rows.sparkSession
-    for name in Storage(spark).names_in(path):
-        key, is_partition, value = name.partition("=")
-        if is_partition and key == column and unquote(value) not in seen.get["values"]:
-            no_rows = small_frame(spark, [], rows.drop(column).schema)
-            no_rows.write.parquet(f"{path}/{name}", "overwrite")
-    return read_parquet(spark, path, rows.schema, partitioned=True)

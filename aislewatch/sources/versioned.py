@@ -1,14 +1,14 @@
 """A table that is rewritten as a whole, again and again, while others read it."""
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from aislewatch.session import small_frame
 from aislewatch.sources.storage import Storage
-from aislewatch.sources.tables import read_parquet
+from aislewatch.sources.tables import read_parquet, write_once
 
 # Older versions stay for a while, since a reader may still be scanning them.
 KEPT_VERSIONS = 10
@@ -17,34 +17,50 @@ _PREFIX = "version-"
 
 
 class VersionedTable:
-    """Each update writes the table anew as `<folder>/version-<number>`.
+    """Each change writes the table anew as `<folder>/version-<number>`; the highest is current.
 
-    A version appears whole or not at all, so a micro-batch that uses its id as the number finds its
-    work done when it is replayed. Outdated versions are cleared away, but only those that this
+    A version appears whole or not at all, so readers never see half a change and a failed run
+    leaves the table as it was. Outdated versions are cleared away, but only those that this
     instance wrote.
     """
 
-    def __init__(self, folder: str, schema: StructType):
+    def __init__(self, folder: str, schema: StructType, partition_by: Sequence[str] = ()):
         self._folder = folder
         self._schema = schema
+        self._partition_by = partition_by
         self._written = deque()
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The newest version; no rows before the first."""
-        names = Storage(spark).names_in(self._folder)
-        versions = [name for name in names if name.startswith(_PREFIX)]
-        if not versions:
+        """The current version; no rows before the first."""
+        number = self._current_number(spark)
+        if number < 0:
             return small_frame(spark, [], self._schema)
-        return read_parquet(spark, f"{self._folder}/{versions[-1]}", self._schema)
+        partitioned = bool(self._partition_by)
+        return read_parquet(spark, self._path(number), self._schema, partitioned=partitioned)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make the rows the next version, and return them as stored."""
+        spark = rows.sparkSession
+        self.update(spark, self._current_number(spark) + 1, lambda _: rows)
+        return self.read(spark)
 
     def update(
         self, spark: SparkSession, number: int, change: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Store `change(current rows)` as this version, unless it exists. Numbers must rise."""
-        storage = Storage(spark)
-        version = f"{self._folder}/{_PREFIX}{number:020d}"
-        changed = change(self.read(spark)).select(self._schema.fieldNames())
-        if storage.create_once(version, changed.write.parquet):
-            self._written.append(version)
+        """Store `change(current rows)` as this version, unless it exists.
+
+        A micro-batch that passes its id as the number thus finds its work done when it is replayed.
+        """
+        changed = change(self.read(spark)).select(self._schema.names)
+        if write_once(changed, self._path(number), self._partition_by):
+            self._written.append(self._path(number))
         if len(self._written) > KEPT_VERSIONS:
-            storage.remove(self._written.popleft())
+            Storage(spark).remove(self._written.popleft())
+
+    def _path(self, number: int) -> str:
+        return f"{self._folder}/{_PREFIX}{number:010d}"
+
+    def _current_number(self, spark: SparkSession) -> int:
+        names = Storage(spark).names_in(self._folder)
+        numbers = [int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX)]
+        return max(numbers, default=-1)

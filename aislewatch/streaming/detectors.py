@@ -5,7 +5,7 @@ the stream is batched or interrupted.
 """
 
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -22,7 +22,7 @@ from aislewatch.schemas import BOOLEAN, DOUBLE, LONG, LONGS, STRING, record
 from aislewatch.streaming.ordered_state import track_robots
 from aislewatch.streaming.runner import StreamRunner
 
-DEADLOCK_LATENESS_MS = 20_000
+MAX_DEADLOCK_LATENESS_MS = 20_000
 
 # The telemetry fields that each detector reads.
 _SENDER = ("ts", "robot_id", "run_id")
@@ -34,8 +34,8 @@ PREALERT_FIELDS = (*_SENDER, *CHANNEL_NAMES)
 def deadlock_stream(telemetry: DataFrame, runner: StreamRunner) -> DataFrame:
     """Each window is emitted and forgotten once no further message can be on time for it."""
     messages = telemetry.select("received_ts", *DEADLOCK_FIELDS)
-    blocked = runner.on_time(messages, congestion.is_blocked(), DEADLOCK_LATENESS_MS)
-    return congestion.deadlock_windows(blocked)
+    hurried = replace(runner, lateness_ms=min(runner.lateness_ms, MAX_DEADLOCK_LATENESS_MS))
+    return congestion.deadlock_windows(hurried.on_time(messages, congestion.is_blocked()))
 
 
 def livelock_stream(telemetry: DataFrame, runner: StreamRunner, site: Site) -> DataFrame:

@@ -26,7 +26,6 @@ from aislewatch.operators.sessions import SESSION_GAP_MS
 from aislewatch.schemas import LONG, STRING, record
 from aislewatch.streaming.runner import StreamRunner
 
-ALLOWED_LATENESS_MS = 30_000
 SHARDS_PER_PARTITION = 8
 
 _HEADER = record(robot_id=STRING, ts=LONG, msg_id=LONG, run_id=STRING)
@@ -52,10 +51,10 @@ def track_robots(telemetry: DataFrame, tracker: type[Tracker], runner: StreamRun
     n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     n_shards = runner.pinned(spark, "state-shards", SHARDS_PER_PARTITION * n_partitions)
     session = record(last_ts=LONG, run_id=STRING, memory=tracker.MEMORY)
-    step = _ShardStep(tracker, wait_ms=ALLOWED_LATENESS_MS + runner.arrival_slack_ms)
+    step = _ShardStep(tracker, runner.wait_ms)
     messages = telemetry.select("received_ts", *step.columns)
     return (
-        runner.on_time(messages, has_robot_and_time(), ALLOWED_LATENESS_MS)
+        runner.on_time(messages, has_robot_and_time())
         .withColumn("shard", F.pmod(F.xxhash64("robot_id"), F.lit(n_shards)))
         .groupBy("shard")
         .applyInPandasWithState(
@@ -75,7 +74,7 @@ class _ShardStep:
 
     @property
     def columns(self) -> list[str]:
-        return _HEADER.fieldNames() + self.tracker_type.INPUTS.fieldNames()
+        return _HEADER.names + self.tracker_type.INPUTS.names
 
     def advance(
         self, shard: tuple, batches: Iterator[pd.DataFrame], state: GroupState
@@ -94,7 +93,7 @@ class _ShardStep:
 
         self._save(state, messages[~is_ready], sessions, complete_before)
         if findings:
-            names = _HEADER.fieldNames() + self.tracker_type.FINDING.fieldNames()
+            names = _HEADER.names + self.tracker_type.FINDING.names
             yield pd.DataFrame(findings, columns=names)
 
     def _observe(self, messages: pd.DataFrame, sessions: dict[str, tuple]) -> Iterator[tuple]:

@@ -111,12 +111,15 @@ def test_forecasts_become_visible_to_sql(site, capsys):
 
 
 def test_rebuilding_twice_leaves_the_same_tables(spark, site):
+    def current(name: str) -> list:
+        return spark.read.parquet(str(max((site / name).glob("version-*")))).collect()
+
     for _ in range(2):
         run(site, "backfill", history="history", config="config", output="rebuilt")
         run(site, "decide-repairs", history="history", output="commands")
-    rebuilt = Counter(row.type for row in spark.read.parquet(str(site / "rebuilt")).collect())
-    assert rebuilt == {"salute": 3, "previsione": 1, "livelock": 1, "deadlock": 1}
-    assert [row.robot_id for row in spark.read.parquet(str(site / "commands")).collect()] == ["R1"]
+        rebuilt = Counter(row.type for row in current("rebuilt"))
+        assert rebuilt == {"salute": 3, "previsione": 1, "livelock": 1, "deadlock": 1}
+        assert [row.robot_id for row in current("commands")] == ["R1"]
 
 
 def test_limits_and_models_are_renewed_from_the_history(spark, site):
@@ -135,7 +138,11 @@ def test_both_reports_are_filed_with_their_tables(spark, site):
     assert effectiveness["summary"]["detection"]["f1"] == 1
     assert efficiency["summary"]["throughput"]["max_achieved_msgs_s"] is None
 
-    tables = {file.parent.name: file for file in (site / "reports").glob("*/*/*.csv")}
+    tables = {
+        file.parent.name: file
+        for entry in (effectiveness, efficiency)
+        for file in (site / "reports" / entry["tables"]).glob("*/*.csv")
+    }
     assert len(tables) == 9
     summary = csv.DictReader(tables["detection_summary"].read_text().splitlines())
     assert {"metric": "tn", "value": "4.0"} in summary

@@ -10,7 +10,8 @@ from aislewatch.operators.overviews import arrivals_per_hour
 from aislewatch.sources import config_files
 from aislewatch.sources.history import describe_history
 from aislewatch.sources.reports import Report, read_index
-from aislewatch.sources.tables import replace_table, scan_table
+from aislewatch.sources.tables import scan_table
+from aislewatch.sources.versioned import VersionedTable
 from tests.builders import at, numbered, reading, write_rows
 from tests.comparison import rows_of
 
@@ -44,16 +45,17 @@ def test_a_table_without_usable_files_has_no_rows(spark, tmp_path):
     assert scan_table(spark, str(tmp_path), "anomalies").rows.isEmpty()
 
 
-def test_replacing_a_table_empties_vanished_partitions_and_spares_other_files(table, tmp_path):
+def test_a_replaced_table_holds_only_the_new_rows_and_nothing_is_destroyed(table, tmp_path):
     def replace_with(*types: str) -> list[str]:
         rows = table("anomalies", [{"type": name} for name in types])
-        return sorted(row.type for row in replace_table(rows, str(tmp_path), "type").collect())
+        stored = VersionedTable(str(tmp_path), rows.schema, ["type"]).replace(rows)
+        return sorted(row.type for row in stored.collect())
 
-    (tmp_path / "_notes.txt").write_text("keep me")
     assert replace_with("a/b", "c", "c") == ["a/b", "c", "c"]
+    first_files = set(tmp_path.rglob("type=*/*.parquet"))
     assert replace_with("a/b", "d") == ["a/b", "d"]
     assert replace_with() == []
-    assert (tmp_path / "_notes.txt").exists()
+    assert first_files and all(file.exists() for file in first_files)
 
 
 def test_one_broken_table_does_not_stop_the_others(spark, tmp_path):

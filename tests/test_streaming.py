@@ -1,6 +1,7 @@
 """Streams give their batch form's results however they are cut, stopped or retried."""
 
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -117,6 +118,15 @@ def test_alerts_come_out_and_state_is_freed_as_time_passes(spark, live, tmp_path
     assert alerts_and_state_after({"received_ts": at(140)}) == (1, 0)
 
 
+def test_a_shorter_lateness_warns_sooner_and_drops_more(spark, live, tmp_path):
+    runner, output = replace(live.runner, lateness_ms=2_000), str(tmp_path / "alerts")
+    alerts = detectors.prealert_stream(live.stream, runner)
+    late = reading(0, motor_current=2.2, received_ts=at(2.001))
+    live.send(late, *[reading(second, motor_current=2.2) for second in (1, 2, 3, 7)])
+    await_all([runner.start("alerts", parquet_sink(alerts, output))])
+    assert [row.ts for row in read_parquet(spark, output, alerts.schema).collect()] == [at(3)]
+
+
 def test_a_stateful_batch_that_is_retried_after_its_write_repeats_nothing(spark, live, tmp_path):
     alerts, output = detectors.prealert_stream(live.stream, live.runner), str(tmp_path / "alerts")
     failures = [RuntimeError("lost before the commit")]
