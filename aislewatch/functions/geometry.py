@@ -13,10 +13,23 @@ def fraction_along(segment: Column, x: Column, y: Column) -> Column:
     return clamp(F.coalesce(F.try_divide(along, squared_length), F.lit(0.0)), 0.0, 1.0)
 
 
+def with_bearing(segment: Column) -> Column:
+    """Add what `distance_to_segment` would otherwise work out anew for every point."""
+    angle = F.atan2(segment.dy, segment.dx)
+    return (
+        segment.withField("cos", F.cos(angle))
+        .withField("sin", F.sin(angle))
+        .withField("half_length", F.hypot(segment.dx, segment.dy) / 2)
+    )
+
+
 def distance_to_point(point: Column, x: Column, y: Column) -> Column:
     return F.hypot(x - point.x, y - point.y)
 
 
 def distance_to_segment(segment: Column, x: Column, y: Column) -> Column:
-    fraction = fraction_along(segment, x, y)
-    return F.hypot(x - (segment.x + fraction * segment.dx), y - (segment.y + fraction * segment.dy))
+    """The distance from (x, y) to a segment `with_bearing`, ends included."""
+    along = (x - segment.x) * segment.cos + (y - segment.y) * segment.sin
+    across = (x - segment.x) * segment.sin - (y - segment.y) * segment.cos
+    beyond_ends = F.abs(along - segment.half_length) - segment.half_length
+    return F.hypot(across, F.greatest(beyond_ends, F.lit(0.0)))

@@ -4,7 +4,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislewatch.functions.columns import is_true
-from aislewatch.functions.geometry import distance_to_point, distance_to_segment, fraction_along
+from aislewatch.functions.geometry import (
+    distance_to_point,
+    distance_to_segment,
+    fraction_along,
+    with_bearing,
+)
 from aislewatch.functions.numeric import is_finite, snap_to_zero
 from aislewatch.primitives.nearest import NearestIndex
 from aislewatch.primitives.shortest_paths import shortest_distances
@@ -58,7 +63,7 @@ class Site:
 
     def edge_index(self) -> NearestIndex:
         edges = Site(self.located_nodes, self.edges)._edges_with_segments()
-        features = edges.select(
+        features = edges.withColumn("segment", with_bearing(F.col("segment"))).select(
             F.col("edge_id").alias("id"), F.col("list_pos").alias("priority"), "segment.*"
         )
         return NearestIndex(features, distance_to_segment)

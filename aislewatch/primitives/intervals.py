@@ -37,6 +37,7 @@ def with_covering(
         .groupBy(bucket_keys)
         .agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("nearby"))
     )
+    # One row for each of the `BUCKET_WIDTHS_MS` in use; as a rule that is only the first.
     listed = F.size("nearby")
     levels = buckets.groupBy("width").agg(F.sum(listed), F.max(listed)).collect()
 

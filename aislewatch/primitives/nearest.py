@@ -72,8 +72,8 @@ class _Grid:
 class NearestIndex:
     """An index over points or segments.
 
-    `features` has the columns `id`, `priority`, `x` and `y`, and for segments `dx` and `dy`. Among
-    features that are equally near, the smallest priority wins, then the smallest id.
+    `features` has the columns `id`, `priority`, `x` and `y`, for segments `dx` and `dy`, and any
+    others that the metric reads. Of equally near features the smallest priority wins, then id.
     """
 
     def __init__(self, features: DataFrame, metric: Metric):

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from aislewatch.functions.geometry import distance_to_point, distance_to_segment
+from aislewatch.functions.geometry import distance_to_point, distance_to_segment, with_bearing
 from aislewatch.primitives import nearest, quantiles, shortest_paths, staging
 from aislewatch.primitives.asof import look_ahead, look_back
 from aislewatch.primitives.intervals import with_covering
@@ -198,8 +198,9 @@ def test_nearest_equals_trying_every_feature(spark, monkeypatch, as_segments, pe
     schema = record(id=STRING, priority=INT, x=DOUBLE, y=DOUBLE, dx=DOUBLE, dy=DOUBLE)
     columns = zip(map(str, range(len(starts))), priorities, *starts.T, *extents.T)
     features = small_frame(spark, [dict(zip(schema.names, row)) for row in columns], schema)
+    segments = features.select(F.inline(F.array(with_bearing(F.struct(schema.names)))))
     index = (
-        nearest.NearestIndex(features, distance_to_segment)
+        nearest.NearestIndex(segments, distance_to_segment)
         if as_segments
         else nearest.NearestIndex(features.drop("dx", "dy"), distance_to_point)
     )
