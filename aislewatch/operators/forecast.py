@@ -1,6 +1,6 @@
 """Failure forecasts: when will a channel's recent trend reach its critical level?"""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislewatch.channels import CHANNELS
@@ -26,7 +26,7 @@ _TICKS = Timeline(["run_id", "robot_id"], "tick", slice_width=trends.SERIES_SLIC
 def forecast_failures(
     telemetry: DataFrame, now_ts: int, run_id: str | None, lookback_ms: int = LOOKBACK_MS
 ) -> DataFrame:
-    """The forecasts as of `now_ts` for the robots of one run, or of all rows without a `run_id`."""
+    """The forecasts as of `now_ts` for the robots of one run, or for all if `run_id` is None."""
     recent = telemetry.where(F.col("ts").between(now_ts - lookback_ms, now_ts))
     if run_id is not None:
         recent = recent.where(F.col("run_id") == run_id)
@@ -142,8 +142,13 @@ def _buckets_as_seen_by_ticks(totals: DataFrame) -> DataFrame:
         view("opening_value", bucket, bucket),
         view("value", ceil_to(bucket + 1, TICK_MS), F.lit(None)),
     )
+    # Load tests leave many series too short for any fit; they needn't be copied to every tick.
+    series = Window.partitionBy(*SERIES, SLICE)
+    most_points = (F.max(bucket).over(series) - F.min(bucket).over(series)) / trends.BUCKET_MS + 1
     return (
         trends.with_previous_bucket(means)
+        .withColumn("most_points", most_points)
+        .where(F.col("most_points") >= trends.MIN_POINTS)
         .select(*SERIES, SLICE, "bucket_ts", "previous_ts", "previous_value", F.inline(views))
         .where(F.col("value").isNotNull())
     )

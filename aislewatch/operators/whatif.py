@@ -15,7 +15,7 @@ from aislewatch.operators.missions import RUN_AND_ROBOT, fleet_members
 from aislewatch.primitives.asof import look_ahead, look_back
 from aislewatch.primitives.intervals import with_covering
 from aislewatch.primitives.ranking import with_row_number
-from aislewatch.primitives.staging import materialize
+from aislewatch.primitives.staging import as_lookup, materialize
 from aislewatch.vocabulary import FaultType
 
 DEFAULT_DURATION_S = 60.0
@@ -222,9 +222,10 @@ def _with_frozen_values(schedule: DataFrame, readings: DataFrame) -> DataFrame:
     """Give the frozen-sensor faults the `frozen_value` from the last message before they start."""
     is_freeze = F.col("fault_type") == FaultType.FROZEN_SENSOR
     freezes = schedule.where(is_freeze)
+    affected = as_lookup(freezes.select(*RUN_AND_ROBOT).distinct())
     with_last_message = look_back(
         freezes,
-        readings.join(freezes.select(*RUN_AND_ROBOT).distinct(), RUN_AND_ROBOT, "left_semi"),
+        readings.join(affected, RUN_AND_ROBOT, "left_semi"),
         RUN_AND_ROBOT,
         probe_time=F.col("start_ts") - 1,
         fact_time="ts",

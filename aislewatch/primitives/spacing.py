@@ -25,7 +25,7 @@ _EARLIEST, _LATEST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 def spaced(
     rows: DataFrame, keys: Sequence[str], time: str, gap_ms: int, forced: Column | None = None
 ) -> DataFrame:
-    """The rows that the greedy walk over each key takes, partitioned by key and `BLOCK`.
+    """The rows that the greedy walk over each key takes, each with its `BLOCK`.
 
     Keys and times must be non-null, and a key may have only one row per millisecond. A `forced`
     row is taken however soon it comes, and the next gap is measured from it.
