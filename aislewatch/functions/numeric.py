@@ -19,6 +19,11 @@ def is_finite(value: ColumnOrName) -> Column:
     return F.abs(value) < math.inf
 
 
+def is_time(epoch_ms: ColumnOrName) -> Column:
+    """False for the extreme longs that stand for "no time" and would overflow any difference."""
+    return as_column(epoch_ms).between(-(2**61), 2**61)
+
+
 def finite(value: ColumnOrName) -> Column:
     """The value, with NaN and the infinities read as missing."""
     return F.when(is_finite(value), as_column(value))
@@ -49,7 +54,7 @@ def ceil_to(value: ColumnOrName, step: int) -> Column:
 
 
 def seconds_between(start_ms: ColumnOrName, end_ms: ColumnOrName) -> Column:
-    return (as_column(end_ms) - as_column(start_ms)) / 1000
+    return F.try_subtract(end_ms, start_ms) / 1000
 
 
 def instant(epoch_ms: ColumnOrName) -> Column:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from aislewatch.functions.numeric import is_time
+
 # Ids of physical robots; load tests use any other form.
 REAL_ROBOT_ID = r"\AR[0-9]+\z"
 
@@ -18,4 +20,4 @@ def has_robot_id() -> Column:
 
 def has_robot_and_time() -> Column:
     """Whether the row can be placed on a robot's timeline."""
-    return F.col("robot_id").isNotNull() & F.col("ts").isNotNull()
+    return F.col("robot_id").isNotNull() & is_time("ts")

@@ -78,4 +78,4 @@ def fleet_counts(telemetry: DataFrame) -> DataFrame:
 
 
 def _is_recent(rows: DataFrame, clock: str) -> Column:
-    return F.col(clock) >= overall_max(rows, F.col(clock) - STALE_AFTER_MS)
+    return F.col(clock) >= overall_max(rows, F.try_subtract(clock, F.lit(STALE_AFTER_MS)))

@@ -154,7 +154,8 @@ def _split(
         return
     feature = varying[generator.integers(varying.size)]
     values, is_feature = points[:, feature], np.arange(len(low)) == feature
-    cut = generator.uniform(values.min(), values.max())
+    # Halving keeps the width of even the widest range finite.
+    cut = 2 * generator.uniform(values.min() / 2, values.max() / 2)
     below, above = points[values <= cut], points[values > cut]
     yield from _split(below, low, np.where(is_feature, cut, high), generator, depth + 1)
     yield from _split(above, np.where(is_feature, cut, low), high, generator, depth + 1)

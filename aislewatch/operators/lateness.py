@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aislewatch.functions.numeric import is_time
 from aislewatch.primitives.timeline import Timeline
 
 # The whole fleet shares one arrival order, so its slices are much shorter than a robot's.
@@ -12,7 +13,7 @@ _ROBOT_ARRIVALS = Timeline(keys=["robot_id"], time="received_ts", ties=["msg_id"
 
 def late_message_audit(telemetry: DataFrame) -> DataFrame:
     """Per robot, how its messages lag behind the newest `ts` that had arrived before them."""
-    messages = telemetry.where(F.col("ts").isNotNull())
+    messages = telemetry.where(is_time("ts"))
 
     def lags(arrivals: Timeline, name: str) -> DataFrame:
         seen = arrivals.running(messages, newest_ts=(F.max, "ts"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from aislewatch.channels import DEFAULT_LIMITS
 from aislewatch.functions.columns import is_true
-from aislewatch.functions.numeric import finite, floor_to, instant, is_finite
+from aislewatch.functions.numeric import finite, floor_to, instant, is_finite, is_time
 from aislewatch.operators.risk import HIGH_RISK_BELOW_S
 from aislewatch.primitives.ranking import top_rows
 from aislewatch.vocabulary import AlertType, FaultType
@@ -46,7 +46,7 @@ def approx_distinct_robots(telemetry: DataFrame) -> DataFrame:
     # Ids are hashed first because the sketch would overlook an empty string.
     robot = F.when(F.col("robot_id").isNotNull(), F.xxhash64("robot_id"))
     hourly = (
-        telemetry.where(F.col("ts").isNotNull())
+        telemetry.where(is_time("ts"))
         .groupBy(floor_to("ts", HOUR_MS).alias("hour_ts"))
         .agg(F.count("*").alias("n_msgs"), F.hll_sketch_agg(robot, SKETCH_BITS).alias("robots"))
     )

@@ -84,6 +84,13 @@ def test_an_episode_ends_only_with_a_quiet_message_or_a_long_gap(table):
     ]
 
 
+def test_a_placeholder_time_does_not_bring_detection_down(table):
+    spikes = [reading(step, motor_current=2.2) for step in range(3)]
+    placeholders = [reading(0, motor_current=2.2, ts=ts) for ts in (-(2**63), 2**63 - 1)]
+    alerts = prealerts(table("telemetry", numbered(spikes + placeholders)))
+    assert [alert.ts for alert in alerts.collect()] == [at(2)]
+
+
 def test_soft_limits_follow_the_hard_ones(table):
     telemetry = table("telemetry", numbered(reading(step, motor_temp=42.0) for step in range(3)))
     assert prealerts(telemetry).isEmpty()
