@@ -26,7 +26,7 @@ MIN_STALL_MS = 60_000
 def livelocks(telemetry: DataFrame, site: Site) -> DataFrame:
     """One alert per stall, raised by its first check after `MIN_STALL_MS`."""
     messages = with_progress(telemetry.where(has_robot_and_time()), site)
-    return describe_livelocks(_confirmed_stalls(_checks(_in_context(messages))))
+    return describe_livelocks(_confirmed_stalls(_progress_checks(_in_context(messages))))
 
 
 def with_progress(telemetry: DataFrame, site: Site) -> DataFrame:
@@ -91,7 +91,7 @@ def _in_context(messages: DataFrame) -> DataFrame:
     ).where(has_distance)
 
 
-def _checks(messages: DataFrame) -> DataFrame:
+def _progress_checks(messages: DataFrame) -> DataFrame:
     """The checks with their baselines: at most one per robot and `CHECK_INTERVAL_MS`."""
     # Within a millisecond only the first message can be a check, and only the last new goal lasts.
     details = F.struct("msg_id", "session", "run_id", "dist_to_goal", "is_moving", "has_new_goal")

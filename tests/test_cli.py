@@ -149,6 +149,20 @@ def test_both_reports_are_filed_with_their_tables(spark, site):
     assert tables["scalability"].read_text().startswith("num_robots,n_runs,")
 
 
+def test_questions_are_put_to_the_named_endpoint(site, monkeypatch, capsys):
+    # A made-up model that meets every request with the same statement.
+    statement = "SELECT count(DISTINCT robot_id) FROM telemetry"
+    monkeypatch.setattr("aislewatch.cli.ChatEndpoint", lambda *settings: lambda messages: statement)
+    chat = "--endpoint=https://models.example/chat", "--model-name=tiny"
+    run(site, "ask", "How many robots?", *chat, history="history", output="asked")
+    assert "|ok " in capsys.readouterr().out
+
+    (site / "exam.json").write_text('{"question": "How many robots?", "statement": "SELECT 5"}')
+    paths = {"history": "history", "output": "examined", "exam": "exam.json"}
+    run(site, "examine", *chat, "--evaluation-id=trial", **paths)
+    assert "|1.0 " in capsys.readouterr().out
+
+
 def test_a_named_query_can_be_saved(spark, small_data_dir, tmp_path):
     run(tmp_path, "query", "telemetry_overview", f"--data={small_data_dir}", output="overview")
     assert spark.read.parquet(str(tmp_path / "overview")).first().n_msgs > 0
