@@ -65,6 +65,22 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ordered[run_heads(ordered)]
 
 
+def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct values in order, a position of each, and each value's place among them."""
+    order = np.argsort(values)
+    heads = run_heads(values[order])
+    kinds = np.empty(len(values), np.int64)
+    kinds[order] = np.cumsum(heads) - 1
+    return values[order[heads]], order[heads], kinds
+
+
+def repeated(values: np.ndarray) -> np.ndarray:
+    """The positions of the values that occur more than once."""
+    order = np.argsort(values)
+    heads = run_heads(values[order])
+    return order[~(heads & np.roll(heads, -1))]
+
+
 def covered(starts: np.ndarray, ends: np.ndarray, n: int) -> np.ndarray:
     """Which of `n` positions lie in at least one of the half-open intervals."""
     steps = np.bincount(starts, minlength=n + 1) - np.bincount(ends, minlength=n + 1)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from aislewatch.llm.arrays import bounds_of, ranges, sums
 from aislewatch.llm.batches import MEGABYTE, annotate
-from aislewatch.llm.tokens import ID_TYPE, SEGMENT_END, SegmentEncoder, Segments, broadcast_encoder
+from aislewatch.llm.tokens import SegmentEncoder, Segments, broadcast_encoder
 
 EDITS = "array<struct<start: long, n_deleted: long, inserted: string>>"
 LEAF_SEGMENTS = 16
@@ -84,21 +84,28 @@ class TokenTree:
     def n_tokens(self) -> int:
         return self.tokens[1]
 
-    def replace(
-        self, text: str, start: int, end: int, inserted: str, encoder: SegmentEncoder
-    ) -> int:
-        """Follow the replacement of `text[start:end]`; return how many characters were encoded.
+    def around(self, start: int, end: int) -> tuple[range, slice]:
+        """The leaves that an edit of the characters from `start` to `end` touches, and their text.
 
-        Whether a segment ends somewhere depends on the characters on both sides. So the region
-        takes in the leaves of one more character each way, and its own ends stay segment ends.
+        Whether a segment ends somewhere depends on the characters on both sides. So this takes in
+        one more character each way, and the ends of the region stay segment ends.
         """
         first, region_start = self._leaf_at(start - 1)
         last, last_start = self._leaf_at(end)
-        region = text[region_start:start] + inserted + text[end : last_start + self.chars[last]]
-        segments = SEGMENT_END.split(region)
-        tokens = [len(ids) // ID_TYPE.itemsize for ids in encoder.encode(segments)]
-        self._set_leaves(first, last, list(map(len, segments)), tokens)
-        return len(region)
+        return range(first, last + 1), slice(region_start, last_start + self.chars[last])
+
+    def replace(self, leaves: range, chars: list[int], tokens: list[int]) -> None:
+        """Spread segments over those leaves. If they overflow, regrow the tree from leaf sums."""
+        if len(chars) <= 2 * LEAF_SEGMENTS * len(leaves):
+            _update_sums(self.chars, leaves.start, _in_leaves(chars, len(leaves)))
+            _update_sums(self.tokens, leaves.start, _in_leaves(tokens, len(leaves)))
+            return
+        n_leaves = math.ceil(len(chars) / LEAF_SEGMENTS)
+        left = [n for n in range(len(self.chars) // 2, leaves.start) if self.chars[n]]
+        right = [n for n in range(leaves.stop, len(self.chars)) if self.chars[n]]
+        for heap, values in ((self.chars, chars), (self.tokens, tokens)):
+            before, after = [heap[n] for n in left], [heap[n] for n in right]
+            heap[:] = _heap_of_sums(before + _in_leaves(values, n_leaves) + after)
 
     def _leaf_at(self, position: int) -> tuple[int, int]:
         """The leaf with the character nearest to `position`, and where that leaf starts."""
@@ -111,20 +118,6 @@ class TokenTree:
                 node += 1
         return node, start
 
-    def _set_leaves(self, first: int, last: int, chars: list[int], tokens: list[int]) -> None:
-        """Spread segments over those leaves. If they overflow, regrow the tree from leaf sums."""
-        n_leaves = last - first + 1
-        if len(chars) <= 2 * LEAF_SEGMENTS * n_leaves:
-            _update_sums(self.chars, first, _in_leaves(chars, n_leaves))
-            _update_sums(self.tokens, first, _in_leaves(tokens, n_leaves))
-            return
-        n_leaves = math.ceil(len(chars) / LEAF_SEGMENTS)
-        left = [n for n in range(len(self.chars) // 2, first) if self.chars[n]]
-        right = [n for n in range(last + 1, len(self.chars)) if self.chars[n]]
-        for heap, values in ((self.chars, chars), (self.tokens, tokens)):
-            before, after = [heap[n] for n in left], [heap[n] for n in right]
-            heap[:] = _heap_of_sums(before + _in_leaves(values, n_leaves) + after)
-
 
 def _in_leaves(values: list[int], n_leaves: int) -> list[int]:
     step = math.ceil(len(values) / n_leaves)
@@ -174,16 +167,22 @@ def _edit_and_count(chunk: pa.RecordBatch, encoder: SegmentEncoder) -> dict:
 
     before = [tree.n_tokens for tree in trees]
     n_reencoded = [0] * len(texts)
-    for row, edits in enumerate(chunk["edits"].to_pylist()):
-        for edit in edits or ():
-            if edit is None or edit["start"] is None:
-                continue
+    for edits in _one_edit_per_text(chunk["edits"].to_pylist()):
+        touched, regions = [], []
+        for row, edit in edits.items():
             text, inserted = texts[row] or "", edit["inserted"] or ""
             start = min(max(edit["start"], 0), len(text))
             end = min(start + max(edit["n_deleted"] or 0, 0), len(text))
+            leaves, region = trees[row].around(start, end)
+            touched.append(leaves)
+            regions.append(text[region.start : start] + inserted + text[end : region.stop])
+            n_reencoded[row] += len(regions[-1])
             if inserted or end > start:
-                n_reencoded[row] += trees[row].replace(text, start, end, inserted, encoder)
                 texts[row] = text[:start] + inserted + text[end:]
+        segments = Segments(pa.array(regions), encoder)
+        chars, tokens = pc.utf8_length(segments.texts).to_pylist(), segments.n_tokens.tolist()
+        for row, leaves, a, b in zip(edits, touched, segments.bounds, segments.bounds[1:]):
+            trees[row].replace(leaves, chars[a:b], tokens[a:b])
     return {
         "text": texts,
         "n_tokens_before": before,
@@ -191,3 +190,14 @@ def _edit_and_count(chunk: pa.RecordBatch, encoder: SegmentEncoder) -> dict:
         "n_reencoded_chars": n_reencoded,
         "token_tree": [tree.dump(checksum(text)) for tree, text in zip(trees, texts)],
     }
+
+
+def _one_edit_per_text(edits_by_row: list[list[dict] | None]) -> list[dict[int, dict]]:
+    """The first edit of every row, then the second, and so on; each lot is encoded at once."""
+    lots: list[dict[int, dict]] = []
+    for row, edits in enumerate(edits_by_row):
+        usable = [edit for edit in edits or () if edit and edit["start"] is not None]
+        lots += [{} for _ in range(len(lots), len(usable))]
+        for lot, edit in zip(lots, usable):
+            lot[row] = edit
+    return lots

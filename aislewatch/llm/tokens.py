@@ -1,11 +1,11 @@
 """Tokenizing by segments, so that a worker runs the tokenizer only once for each distinct word.
 
-A segment is a word with the white space before it. Tokenizers with a regular-expression
-pre-tokenizer never merge across the end of one, so a text's ids are those of its segments.
+A segment ends where a word meets white space, and where a letter meets sentence punctuation.
+Tokenizers with a regular-expression pre-tokenizer never merge across such a place, so a text's ids
+are those of its segments.
 """
 
 import os
-import re
 import zlib
 from pathlib import Path
 
@@ -15,25 +15,18 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from aislewatch.llm.arrays import bounds_of, ranges
-from aislewatch.llm.batches import MEGABYTE
-from aislewatch.llm.words import BY_WHITESPACE, flatten, pieces
+from aislewatch.llm.arrays import bounds_of, factorize, ranges, scale_down
+from aislewatch.llm.words import flatten, hash_slices, pieces
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 ID_TYPE = np.dtype("<u4")
 
-SEGMENT_END = re.compile(r"(?<=\S)(?=[ \t-\r])")
-
-CACHE_BYTES = 96 * MEGABYTE
-CACHE_ENTRY_BYTES = 140
+# A worker's cache takes at most 96 MB: 16 bytes a slot and 4 bytes an id.
+CACHE_SLOTS = 2**22
+CACHE_IDS = 2**23
 SEGMENTS_PER_CALL = 512
 
-# White space other than the six ASCII characters, in UTF-8. U+3000 is the last there is.
-_OTHER_SPACES = [
-    chr(code).encode() for code in range(0x1C, 0x3001) if chr(code).isspace() and code != 0x20
-]
-_OTHER_SPACE = re.compile(b"|".join(map(re.escape, _OTHER_SPACES)))
-_PROBE = "It's  a test,\n\n of 12 wörds in the\tmiddle.\r\nThe end "
+_PROBE = "It's  a test,\n\n of 12 wörds in the\tmiddle.\r\nThe end!? "
 
 
 def default_tokenizer_path() -> str:
@@ -43,45 +36,67 @@ def default_tokenizer_path() -> str:
 def broadcast_encoder(spark: SparkSession, tokenizer_path: str | None) -> Broadcast:
     """A `SegmentEncoder` for a `tokenizers` file. Each worker keeps its own from task to task."""
     definition = Path(tokenizer_path or default_tokenizer_path()).read_text(encoding="utf-8")
-    trial = SegmentEncoder(definition)
-    if b"".join(trial.encode(SEGMENT_END.split(_PROBE))) != trial.encode([_PROBE])[0]:
+    tokenizer = _load_tokenizer(definition)
+    probe = _PROBE.join(["", *map(str, tokenizer.get_added_tokens_decoder().values()), ""])
+    data, bounds = flatten(pa.array([probe]))
+    by_segment, _ = _tokenize(tokenizer, pieces(data, segment_cuts(data, bounds)))
+    if by_segment.tolist() != tokenizer.encode(probe, add_special_tokens=False).ids:
         raise ValueError("this tokenizer merges across the ends of words")
     return spark.sparkContext.broadcast(SegmentEncoder(definition))
 
 
+def segment_cuts(data: bytes, text_bounds: np.ndarray) -> np.ndarray:
+    """Where the segments of texts that are laid end to end start, and where the last one ends."""
+
+    def is_one_of(wanted: bytes) -> np.ndarray:
+        return np.frombuffer(data.translate(bytes(byte in wanted for byte in range(256))), bool)
+
+    ends_word = is_one_of(bytes(range(0x21, 0x100))).copy()
+    # Every non-ASCII white space has one of these as its last byte but one. No cut follows it.
+    ends_word[1:] &= ~is_one_of(b"\xc2\x80\x81\x9a")[:-1]
+    is_cut = np.empty(len(data) + 1, bool)
+    is_cut[1:-1] = ends_word[:-1] & is_one_of(b" \t\n\v\f\r")[1:]
+    is_letter = is_one_of(bytes(byte for byte in range(0x80) if chr(byte).isalpha()))
+    is_cut[1:-1] |= is_letter[:-1] & is_one_of(b".,;:!?#$%&*")[1:]
+    is_cut[text_bounds] = True
+    return np.flatnonzero(is_cut)
+
+
 class SegmentEncoder:
-    """A tokenizer with a cache of bounded size. It adds no special tokens."""
+    """A tokenizer behind a direct-mapped cache of segment hashes. It adds no special tokens."""
 
     def __init__(self, definition: str):
         self.checksum = zlib.crc32(definition.encode())
         self._definition = definition
         self._tokenizer = None
-        self._cache: dict[str, bytes] = {}
-        self._cache_bytes = 0
-
-    def encode(self, segments: list[str]) -> list[bytes]:
-        """The ids of each segment, as the bytes of `ID_TYPE`."""
-        if self._cache_bytes > CACHE_BYTES:
-            self._cache, self._cache_bytes = {}, 0
-        encoded = list(map(self._cache.get, segments))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(missing), SEGMENTS_PER_CALL):
-            places = missing[start : start + SEGMENTS_PER_CALL]
-            for place, ids in zip(places, self._tokenize([segments[place] for place in places])):
-                encoded[place] = self._cache[segments[place]] = ids
-                self._cache_bytes += CACHE_ENTRY_BYTES + len(segments[place]) + len(ids)
-        return encoded
-
-    def _tokenize(self, segments: list[str]) -> list[bytes]:
+
+    def encode(self, segments: pa.Array, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the segments laid end to end, and how many each has."""
         if self._tokenizer is None:
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        encoding = self._tokenizer.encode(segments, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(segments) + 1))
-        cuts = (bounds * ID_TYPE.itemsize).tolist()
-        return [ids[start:end] for start, end in zip(cuts, cuts[1:])]
+            self._tokenizer = _load_tokenizer(self._definition)
+            self._clear_cache()
+        entries = self._slots[scale_down(hashes, len(self._slots))]
+        is_cached, lengths = entries["hash"] == hashes, entries["length"].astype(np.int64)
+        new_ids, lengths[~is_cached] = _tokenize(self._tokenizer, segments.filter(~is_cached))
+        ids, from_cache = np.empty(lengths.sum(), ID_TYPE), np.repeat(is_cached, lengths)
+        ids[from_cache] = self._ids[ranges(entries["start"][is_cached], lengths[is_cached])]
+        ids[~from_cache] = new_ids
+        self._remember(hashes[~is_cached], new_ids, lengths[~is_cached])
+        return ids, lengths
+
+    def _clear_cache(self) -> None:
+        self._slots = np.zeros(CACHE_SLOTS, [("hash", "u8"), ("start", "i4"), ("length", "i4")])
+        self._ids, self._n_ids = np.empty(CACHE_IDS, ID_TYPE), 0
+
+    def _remember(self, hashes: np.ndarray, ids: np.ndarray, lengths: np.ndarray) -> None:
+        if self._n_ids + len(ids) > len(self._ids):
+            self._clear_cache()
+            return
+        starts = self._n_ids + bounds_of(lengths)[:-1]
+        entries = np.rec.fromarrays([hashes, starts, lengths], self._slots.dtype)
+        self._slots[scale_down(hashes, len(self._slots))] = entries
+        self._ids[self._n_ids : self._n_ids + len(ids)] = ids
+        self._n_ids += len(ids)
 
 
 class Segments:
@@ -89,24 +104,33 @@ class Segments:
 
     def __init__(self, texts: pa.Array, encoder: SegmentEncoder):
         data, byte_bounds = flatten(texts)
-        in_word = np.frombuffer(data.translate(BY_WHITESPACE), bool)
-        is_cut = np.empty(len(data) + 1, bool)
-        np.greater(in_word[:-1], in_word[1:], out=is_cut[1:-1])
-        is_cut[[space.end() for space in _OTHER_SPACE.finditer(data)]] = False
-        is_cut[byte_bounds] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = segment_cuts(data, byte_bounds)
         self.bounds = np.searchsorted(cuts, byte_bounds)
         self.texts = pieces(data, cuts)
-
-        numbered = self.texts.dictionary_encode()
-        encoded = encoder.encode(numbered.dictionary.to_numpy(zero_copy_only=False).tolist())
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
-        kinds = numbered.indices.to_numpy()
-        self.n_tokens = lengths[kinds]
-        self._first_ids = bounds_of(lengths)[kinds]
-        self._distinct_ids = np.frombuffer(b"".join(encoded), ID_TYPE)
+        hashes, examples, self._kinds = factorize(hash_slices(data, cuts[:-1], cuts[1:]))
+        self._ids, self._lengths = encoder.encode(self.texts.take(examples), hashes)
+        self.n_tokens = self._lengths[self._kinds]
 
     def ids(self) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts laid end to end, and their bounds."""
-        ids = self._distinct_ids[ranges(self._first_ids, self.n_tokens)]
+        ids = self._ids[ranges(bounds_of(self._lengths)[self._kinds], self.n_tokens)]
         return ids, bounds_of(self.n_tokens)[self.bounds]
+
+
+def _load_tokenizer(definition: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def _tokenize(tokenizer: Tokenizer, segments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    texts = segments.to_numpy(zero_copy_only=False).tolist()
+    ids, lengths = [], np.zeros(len(texts), np.int64)
+    for start in range(0, len(texts), SEGMENTS_PER_CALL):
+        some = texts[start : start + SEGMENTS_PER_CALL]
+        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        ids += encoding.ids
+        owners = np.array(encoding.word_ids, np.int64)
+        lengths[start : start + len(some)] = np.bincount(owners, minlength=len(some))
+    return np.array(ids, ID_TYPE), lengths
