@@ -26,8 +26,12 @@ from aislewatch.primitives.staging import materialize
 N_BUCKETS = 2**14
 MAX_TARGET_DOCUMENTS = 500_000
 
-# Every bucket starts with this many raw occurrences at a ratio of one, so rare ones say little.
-PRIOR_COUNT = 20.0
+# Each bucket starts with this many occurrences in the target and as many expected from raw text,
+# so that rare buckets say little.
+PRIOR_COUNT = 8.0
+
+# Weights compare passages of equal length, so a longer text counts as its average passage.
+PASSAGE_TOKENS = 128
 
 # By default k is the number of documents that are not over e**10 times likelier as raw text.
 MIN_LOG_WEIGHT = -10.0
@@ -71,7 +75,9 @@ def fit_log_ratios(
     raw, target = counts[:n_buckets] + counts[n_buckets:], counts[n_buckets:]
     if not target.any():
         return np.zeros(n_buckets)
-    return np.log((target * raw.sum() / target.sum() + PRIOR_COUNT) / (raw + PRIOR_COUNT))
+    # The occurrence being weighed is itself in the raw counts, and is left out.
+    expected = np.maximum(raw - 1, 0) * target.sum() / raw.sum()
+    return np.log((target + PRIOR_COUNT) / (expected + PRIOR_COUNT))
 
 
 def weigh(docs: DataFrame, log_ratios: np.ndarray, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -84,7 +90,8 @@ def weigh(docs: DataFrame, log_ratios: np.ndarray, seed: int = DEFAULT_SEED) ->
     def log_weights(chunk: pa.RecordBatch) -> dict:
         words = Words(chunk["text"], WORDS_AND_MARKS, lower=True)
         unigrams, bigrams = _hashed_ngrams(words, len(log_ratios))
-        return {"log_weight": sums(log_ratios[unigrams] + log_ratios[bigrams], words.bounds, float)}
+        totals = sums(log_ratios[unigrams] + log_ratios[bigrams], words.bounds, float)
+        return {"log_weight": totals / np.maximum(words.counts / PASSAGE_TOKENS, 1)}
 
     gumbel = -F.log(-F.log(Draws(seed, "doc_id", F.round("log_weight")).uniform("gumbel")))
     weighed = annotate(docs, "log_weight double", log_weights)
