@@ -12,6 +12,7 @@ Turns are rows of `conv_id`, `turn`, `role` and `text`; other columns are ignore
 - Turn numbers are cut into parts of `part_turns`, so no task gathers an endless conversation.
 """
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -56,10 +57,11 @@ def format_chats(
     def defused(name: str) -> Column:
         return F.replace(name, F.lit(template.marker), F.lit(template.defused_marker))
 
+    head = F.concat(F.lit(template.opening), defused("role"), F.lit(template.after_role))
     turn = F.struct(
         "turn",
         "digest",
-        F.concat(F.lit(template.opening), defused("role"), F.lit(template.after_role)).alias("head"),
+        head.alias("head"),
         F.concat(defused("text"), F.lit(template.closing)).alias("body"),
         F.col("role").isin(*template.trained_roles).alias("is_trained"),
     )
@@ -122,7 +124,12 @@ def _prefix_hashes(turns: DataFrame) -> DataFrame:
     return rolled.select("conv_id", "n_turns", "is_whole", *_HASHES)
 
 
-def _running(turns: DataFrame, names, aggregate, combine) -> DataFrame:
+def _running(
+    turns: DataFrame,
+    names: Sequence[str],
+    aggregate: Callable[[str], Column],
+    combine: Callable[[Column, Column], Column],
+) -> DataFrame:
     """Replace each named column by its running aggregate, and add the final one as `all_<name>`.
 
     Parts run separately and are joined up through one summary row each.

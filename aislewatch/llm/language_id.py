@@ -2,8 +2,8 @@
 
 The kernel is the blended spectrum presence kernel (Ionescu, Popescu and Cahill, 2014): the number
 of distinct n-grams of one to four bytes that two lower-cased texts share, normalised by their own
-numbers. The Nyström method describes a text by its kernel values with a few landmark texts, and one
-ridge regression per language tells that language from the rest.
+numbers. The Nyström method describes a text by its kernel values with a few landmark texts, and
+one ridge regression per language tells that language from the rest.
 """
 
 import math
@@ -64,7 +64,7 @@ class Spectra:
         self.norms = np.sqrt(np.maximum(np.bincount(self.owners, minlength=len(texts)), 1))
 
     def presence(self, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """A normalised matrix of texts by the n-grams they have of `vocabulary`, and their places."""
+        """A normalised matrix of texts by their n-grams in `vocabulary`, and where those are."""
         numbered = pa.array(self.ngrams).dictionary_encode()
         seen = numbered.dictionary.to_numpy()
         places = np.minimum(np.searchsorted(vocabulary, seen), len(vocabulary) - 1)
@@ -141,9 +141,8 @@ def fit_language_model(
     examples = labelled.withColumn("label", F.array_position(F.lit(languages), F.col("lang")) - 1)
     sample = examples.where(F.pmod("draw", size) < math.ceil(max_examples / len(languages)))
     gram, correlations = _normal_equations(sample, landmarks, len(languages))
-    among_landmarks = np.vstack(
-        [landmarks.kernel(c["text"]) for c in chunks([pa.record_batch({"text": texts})], CHUNK_BYTES)]
-    )
+    in_chunks = chunks([pa.record_batch({"text": texts})], CHUNK_BYTES)
+    among_landmarks = np.vstack([landmarks.kernel(chunk["text"]) for chunk in in_chunks])
     coefficients = np.linalg.lstsq(gram + RIDGE * among_landmarks, correlations, rcond=1e-12)[0]
     places = np.arange(len(landmarks.vocabulary))
     blocks = np.array_split(places, math.ceil(len(places) / 2**15))

@@ -105,7 +105,7 @@ class Estimate:
 
     @classmethod
     def from_bins(cls, moments: np.ndarray, ridge: np.ndarray) -> "Estimate":
-        """From the moments of bins by rising distance. The last bin of the support counts in part."""
+        """From the moments of bins by rising distance. The support's last bin counts in part."""
         sizes = moments[:, 0]
         room = math.ceil(SUPPORT * sizes.sum()) - (np.cumsum(sizes) - sizes)
         totals = np.clip(room / sizes, 0, 1) @ moments

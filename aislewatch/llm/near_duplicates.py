@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislewatch.llm.batches import MEGABYTE, annotate, unused_name
@@ -53,7 +53,7 @@ class Similarity:
             raise ValueError("needs at least one word a shingle and from 10 to 99 percent")
 
     def banding(self) -> tuple[int, int]:
-        """The number of bands and the samples in each: the longest bands that miss rarely enough."""
+        """The number of bands and the samples in each: the longest that miss rarely enough."""
         for n_rows in range(16, 0, -1):
             band_differs = math.log1p(-((self.min_percent / 100) ** n_rows))
             n_bands = math.ceil(math.log(BAND_MISS_PROBABILITY) / band_differs)
@@ -75,8 +75,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     `text_key` and `component_text_key` are hashes that tell apart texts with one `doc_id`.
 
     A null or wordless text is linked with nothing, and a long one is read whole. A row without
-    `doc_id` takes no part: its component is null and it is kept. Rows that share a `doc_id` are each
-    grouped by their own text.
+    `doc_id` takes no part: its component is null and it is kept. Rows that share a `doc_id` are
+    each grouped by their own text.
     """
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     rows = materialize(_sketch(texts, similarity))
@@ -136,7 +136,8 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def sketch(chunk: pa.RecordBatch) -> dict:
         sets = ShingleSets(chunk["text"], similarity.shingle_words)
         samples = sets.minhashes(N_SAMPLES)
-        of_samples = odd_sketches(samples.ravel(), np.full(len(chunk), N_SAMPLES), SAMPLE_SKETCH_BITS)
+        n_each = np.full(len(chunk), N_SAMPLES)
+        of_samples = odd_sketches(samples.ravel(), n_each, SAMPLE_SKETCH_BITS)
         of_set = odd_sketches(sets.hashes, sets.sizes, SET_SKETCH_BITS)
         return {
             "n_shingles": sets.sizes,
@@ -171,7 +172,8 @@ def _link(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
             break
         in_open = labelled.join(broadcast_if_small(buckets, n_buckets), "bucket")
         candidates = _candidates(in_open.join(sketches, "node"), allowance, similarity)
-        closest = materialize(_closest(candidates.join(refuted, ["a", "b"], "left_anti"), allowance))
+        untested = candidates.join(refuted, ["a", "b"], "left_anti")
+        closest = materialize(_closest(untested, allowance))
         n_pairs, n_put_off = closest.agg(F.count("*"), F.count_if("is_put_off")).first()
         if n_pairs:
             pairs = broadcast_if_small(closest.where(~F.col("is_put_off")), n_pairs)
@@ -197,11 +199,12 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
 
 
 def _with_components(nodes: DataFrame, labels: DataFrame) -> DataFrame:
-    return nodes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    labelled = nodes.join(labels, "node", "left")
+    return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
 def _open_buckets(members: DataFrame) -> DataFrame:
-    """The buckets with several components. Members outside the `main`, largest one are outsiders."""
+    """The buckets with several components. Outsiders are not in the `main`, largest one."""
     shares = members.groupBy("bucket", "component").count()
     size = F.sum("count")
     return (
@@ -243,7 +246,8 @@ def _candidates(members: DataFrame, n_anchors: int, similarity: Similarity) -> D
     within_reach = (100 + percent) * n_unshared <= (100 - percent) * (x.n_shingles + y.n_shingles)
     return (
         anchors.join(others, ["bucket", "slice"])
-        .where((x.component != y.component) & (distance <= similarity.max_odd_bits()) & within_reach)
+        .where(x.component != y.component)
+        .where((distance <= similarity.max_odd_bits()) & within_reach)
         .groupBy(F.least(x.node, y.node).alias("a"), F.greatest(x.node, y.node).alias("b"))
         .agg(
             F.min(distance).alias("distance"),

@@ -87,7 +87,7 @@ def train_ngram_model(docs: DataFrame, order: int = 2) -> NgramModel:
 def score_documents(
     docs: DataFrame, model: NgramModel, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
-    """One row of `SCORES` for each row of `docs`, whatever its `doc_id`; other columns are left out.
+    """One row of `SCORES` for each row of `docs`, whatever its `doc_id`, and no other columns.
 
     `score` is the log10 probability of the whole text. `base_score` is that under the exact,
     additively smoothed unigram model, for comparison, and `n_known` counts the tokens it has seen.
@@ -209,23 +209,23 @@ def _score_by_messages(texts: DataFrame, model: NgramModel) -> DataFrame:
         asked = questions.unpack(bucket)
         counts = Counts([row | {"bucket": 0} for row in block.to_pylist()], n_buckets=1)
         levels = counts.filter.levels(asked["key"])
-        keys, senders = asked["key"][levels > 0], asked["sheaf"][levels > 0]
-        return answers.pack(senders, key=keys, level=levels[levels > 0], count=counts.of_words(keys))
+        keys, senders, levels = (c[levels > 0] for c in (asked["key"], asked["sheaf"], levels))
+        return answers.pack(senders, key=keys, level=levels, count=counts.of_words(keys))
 
     def score(bucket: pa.Table, sheaf: pa.Table) -> pa.Table:
         told = answers.unpack(bucket)
         order = np.argsort(told["key"])
         known, levels, counts = told["key"][order], told["level"][order], told["count"][order]
+
+        def levels_of(keys: np.ndarray, ceilings: np.ndarray | int) -> np.ndarray:
+            return np.minimum(_look_up(keys, known, levels), ceilings)
+
         scores = [
-            _score(
-                chunk,
-                shape,
-                lambda keys, ceilings: np.minimum(_look_up(keys, known, levels), ceilings),
-                lambda keys: _look_up(keys, known, counts),
-            )
+            _score(chunk, shape, levels_of, lambda keys: _look_up(keys, known, counts))
             for chunk in chunks(sheaf.to_batches())
         ]
-        return pa.Table.from_batches([pa.RecordBatch.from_pydict(s, schema) for s in scores], schema)
+        batches = [pa.RecordBatch.from_pydict(columns, schema) for columns in scores]
+        return pa.Table.from_batches(batches, schema)
 
     sheaf_of_text = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_sheaves))
     sheaves = texts.withColumn("bucket", sheaf_of_text).groupBy("bucket")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewatch.llm.arrays import covered, mix, ranges, run_heads, scale_down, sums
+from aislewatch.llm.arrays import covered, mix, ranges, repeated, run_heads, scale_down, sums
 from aislewatch.llm.batches import MEGABYTE, annotate, arrow_schema, chunks, text_bytes, unused_name
 from aislewatch.llm.packets import PACKETS, Packets, buckets_for
 from aislewatch.llm.words import SPANS, Words, rolling_hashes
@@ -88,8 +88,8 @@ def _repeated_runs(texts: DataFrame, width: int, n_buckets: int) -> DataFrame:
         return pa.table(_runs_by_text(repeats.unpack(bucket)), schema=schema)
 
     hashed = texts.mapInArrow(hash_windows, PACKETS)
-    repeated = windows.by_bucket(hashed).applyInArrow(find_repeats, PACKETS)
-    return repeats.by_bucket(repeated).applyInArrow(merge_into_runs, _RUNS)
+    found = windows.by_bucket(hashed).applyInArrow(find_repeats, PACKETS)
+    return repeats.by_bucket(found).applyInArrow(merge_into_runs, _RUNS)
 
 
 def _window_packets(chunk: pa.RecordBatch, width: int, windows: Packets) -> pa.Table:
@@ -126,9 +126,7 @@ def _later_occurrences(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The records whose hash is counted more than once, by hash and document; and which of them
     are not in the first document with that hash."""
-    order = np.argsort(hashes)
-    heads = run_heads(hashes[order])
-    shared = order[~(heads & np.roll(heads, -1))]
+    shared = repeated(hashes)
     shared = shared[np.lexsort([key[shared] for key in (*tie_breaks, doc_ids, hashes)])]
     heads, owners = run_heads(hashes[shared]), doc_ids[shared]
     return shared, owners > owners[heads][np.cumsum(heads) - 1]
@@ -159,8 +157,8 @@ def _cut(chunk: pa.RecordBatch, width: int) -> dict:
     hashes = rolling_hashes(words.hashes(), width)
     wanted = np.sort(hashes[listed] + mix(words.text_of(listed)))
     keys = hashes[firsts] + mix(rows)
-    repeated = firsts[wanted.take(np.searchsorted(wanted, keys), mode="clip") == keys]
-    removed = covered(repeated, repeated + width, len(words))
+    starts = firsts[wanted.take(np.searchsorted(wanted, keys), mode="clip") == keys]
+    removed = covered(starts, starts + width, len(words))
     return {
         "n_words": words.counts,
         "n_removed": sums(removed, words.bounds),

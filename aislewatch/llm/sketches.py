@@ -45,7 +45,7 @@ class ShingleSets:
         return np.column_stack([sums(half, self.bounds, np.uint64) for half in halves])
 
     def minhashes(self, n_samples: int) -> np.ndarray:
-        """Per text, its minimum under each of `n_samples` permutations, hashed with their number."""
+        """Per text, its minimum under each of `n_samples` permutations, hashed with its seed."""
         seeds = mix(np.arange(n_samples))
         multipliers, addends = (seeds >> 32).astype(np.uint32) | 1, seeds.astype(np.uint32)
         short = self.hashes.astype(np.uint32)

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from aislewatch.llm.arrays import mix, run_heads, sums
+from aislewatch.llm.arrays import mix, repeated, sums
 from aislewatch.llm.batches import annotate
 from aislewatch.llm.words import Words, hash_slices, rolling_hashes
 
@@ -20,7 +20,14 @@ COUNTED_CHARACTERS = {
     "n_capitals": string.ascii_uppercase,
     "n_digits": string.digits,
 }
-STATISTICS = ["n_words", "word_chars", *COUNTED_CHARACTERS, "n_lines", "n_dup_lines", "n_repeat_words"]
+STATISTICS = [
+    "n_words",
+    "word_chars",
+    *COUNTED_CHARACTERS,
+    "n_lines",
+    "n_dup_lines",
+    "n_repeat_words",
+]
 
 
 def with_text_statistics(docs: DataFrame) -> DataFrame:
@@ -49,7 +56,8 @@ def _measure(chunk: pa.RecordBatch) -> dict:
 
 def _count_bytes(words: Words, wanted: str) -> np.ndarray:
     is_wanted = words.data.translate(bytes(chr(byte) in wanted for byte in range(256)))
-    return np.diff(np.searchsorted(np.flatnonzero(np.frombuffer(is_wanted, bool)), words.byte_bounds))
+    positions = np.flatnonzero(np.frombuffer(is_wanted, bool))
+    return np.diff(np.searchsorted(positions, words.byte_bounds))
 
 
 def _count_lines(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -68,9 +76,6 @@ def _count_lines(words: Words) -> tuple[np.ndarray, np.ndarray]:
 def _count_repeat_words(words: Words) -> np.ndarray:
     texts, firsts = words.windows(REPEAT_WORDS)
     keys = rolling_hashes(words.hashes(), REPEAT_WORDS)[firsts] + mix(texts)
-    order = np.argsort(keys)
-    heads = run_heads(keys[order])
-    repeated = firsts[order[~(heads & np.roll(heads, -1))]]
     in_repeat = np.zeros(len(words), bool)
-    in_repeat[repeated[:, None] + np.arange(REPEAT_WORDS)] = True
+    in_repeat[firsts[repeated(keys), None] + np.arange(REPEAT_WORDS)] = True
     return sums(in_repeat, words.bounds)
