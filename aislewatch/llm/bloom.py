@@ -10,6 +10,7 @@ from collections.abc import Iterator, Mapping
 import numpy as np
 
 from aislewatch.llm.arrays import GOLDEN, bounds_of, mix, scale_down
+from aislewatch.llm.shipping import Shippable
 
 BITS_PER_ENTRY = 12
 MAX_LEVEL = 63
@@ -41,7 +42,7 @@ def build_block(keys: np.ndarray, counts: np.ndarray) -> bytes:
     return cells.tobytes()
 
 
-class LogFrequencyFilter:
+class LogFrequencyFilter(Shippable):
     """Blocks side by side. A key belongs to block `scale_down(key, n_blocks)`."""
 
     def __init__(self, blocks: Mapping[int, bytes], n_blocks: int):

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from aislewatch.llm.arrays import as_lists, bounds_of, covered, distinct, owners_of, ranges, sums
 from aislewatch.llm.batches import MEGABYTE, annotate, text_bytes, unused_name
 from aislewatch.llm.fm_index import FmIndex
+from aislewatch.llm.shipping import Shippable
 from aislewatch.llm.words import ALPHANUMERIC, SPANS, Words
 from aislewatch.primitives.staging import materialize
 
@@ -67,7 +68,7 @@ def find_contamination(
     )
 
 
-class Phrases:
+class Phrases(Shippable):
     """The phrases of some items: `words[start:start + length]`, as places in `vocabulary`."""
 
     def __init__(self, items: pa.Table, phrase_words: int):

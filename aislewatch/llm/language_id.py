@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from aislewatch.llm.arrays import distinct, owners_of, run_heads
 from aislewatch.llm.batches import annotate, chunks
+from aislewatch.llm.shipping import Shippable
 from aislewatch.llm.words import at_every_byte, flatten
 
 UNDETERMINED = "und"
@@ -77,7 +78,7 @@ class Spectra:
         return matrix[1:].T, places[is_known]
 
 
-class Landmarks:
+class Landmarks(Shippable):
     """Which landmark has which n-gram of their joint `vocabulary`, one bit each."""
 
     def __init__(self, texts: pa.Array):
@@ -102,7 +103,7 @@ class Landmarks:
 
 
 @dataclass(frozen=True)
-class LanguageModel:
+class LanguageModel(Shippable):
     """`weights` is the landmarks' presence matrix times their coefficients for each language.
 
     Multiplying these out beforehand gives the same scores without forming the kernel values.

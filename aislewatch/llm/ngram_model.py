@@ -21,6 +21,7 @@ from aislewatch.llm.arrays import bounds_of, distinct, mix, ranges, scale_down,
 from aislewatch.llm.batches import MEGABYTE, arrow_schema, chunks, text_bytes
 from aislewatch.llm.bloom import MAX_LEVEL, LogFrequencyFilter, build_block, typical_count
 from aislewatch.llm.packets import PACKETS, Packets, buckets_for
+from aislewatch.llm.shipping import Shippable
 from aislewatch.llm.words import Words
 from aislewatch.primitives.staging import materialize
 
@@ -130,7 +131,7 @@ class Ngrams:
         self.usable = [np.flatnonzero(places >= max(n_context, 1)) for n_context in range(order)]
 
 
-class Counts:
+class Counts(Shippable):
     """Some or all blocks of a model, in memory."""
 
     def __init__(self, blocks: list[dict], n_buckets: int):

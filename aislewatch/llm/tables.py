@@ -1,10 +1,16 @@
 """The tables of a corpus folder, read with their declared schemas."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from aislewatch.sources.storage import Storage
 from aislewatch.sources.tables import read_parquet, table_path
 
+# The usual size of a Parquet row group, which is the least that a task can read.
+ROW_GROUP_BYTES = 128 * 2**20
+
 COLUMNS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "labels": "doc_id long, quality int, toxic int",
@@ -28,6 +34,7 @@ def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spread(docs: DataFrame) -> DataFrame:
     """Deal a table that is one small file over the cores, since Spark would give it to one task."""
-    n_cores = docs.sparkSession.sparkContext.defaultParallelism
-    is_one_task = len(docs.inputFiles()) == 1 and docs.rdd.getNumPartitions() < n_cores
-    return docs.repartition(n_cores, "doc_id") if is_one_task else docs
+    spark, files = docs.sparkSession, docs.inputFiles()
+    if len(files) == 1 and Storage(spark).size_of(unquote(files[0])) <= ROW_GROUP_BYTES:
+        return docs.repartition(spark.sparkContext.defaultParallelism)
+    return docs

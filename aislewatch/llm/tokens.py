@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from aislewatch.llm.arrays import bounds_of, factorize, ranges, scale_down
+from aislewatch.llm.shipping import Shippable
 from aislewatch.llm.words import flatten, hash_slices, pieces
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
@@ -62,7 +63,7 @@ def segment_cuts(data: bytes, text_bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_cut)
 
 
-class SegmentEncoder:
+class SegmentEncoder(Shippable):
     """A tokenizer behind a direct-mapped cache of segment hashes. It adds no special tokens."""
 
     def __init__(self, definition: str):
