@@ -39,6 +39,17 @@ class Storage:
         if self.exists(target) or not system.rename(location, self._hadoop.Path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def move_files(self, source: str, target: str) -> None:
+        """Move the visible files below `source` to the same places below `target`."""
+        self.make_folder(target)
+        for name in self.names_in(source):
+            move = self.move if self.is_file(f"{source}/{name}") else self.move_files
+            move(f"{source}/{name}", f"{target}/{name}")
+
+    def size_of(self, path: str) -> int:
+        system, location = self._resolve(path)
+        return system.getContentSummary(location).getLength()
+
     def remove(self, path: str) -> None:
         system, location = self._resolve(path)
         system.delete(location, True)
