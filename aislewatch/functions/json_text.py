@@ -1,7 +1,9 @@
 """Strict reading and writing of JSON text.
 
 `from_json` stops at the end of the first value and overlooks whatever follows. The text is
-therefore read inside an envelope whose last field is only reached if the text was one whole value.
+therefore read inside an envelope whose last field is only reached if the text fits there. As a
+field's value, a text could still go on with `,"key":value`, so it must fit inside an array too.
+Only a single value does both.
 """
 
 from collections.abc import Iterator
@@ -23,7 +25,8 @@ _QUOTED_NUMBER = '"[+-]?(?:NaN|INF|Infinity)"'
 
 def is_json(text: ColumnOrName) -> Column:
     """Whether the text is one complete JSON value. Bare NaN and Infinity count as numbers."""
-    return is_true(_read_enveloped(as_column(text), record()).complete)
+    text = as_column(text)
+    return is_true(_read_enveloped(text, record()).complete & _adds_no_fields(text))
 
 
 def parse_json(text: ColumnOrName, schema: T.DataType) -> Column:
@@ -37,7 +40,7 @@ def parse_json(text: ColumnOrName, schema: T.DataType) -> Column:
     careful = _read_enveloped(_without_quoted_numbers(text, schema), fields)
 
     def choose(envelope: Column) -> Column:
-        is_flawless = envelope.complete & envelope.flawed.isNull()
+        is_flawless = envelope.complete & envelope.flawed.isNull() & _adds_no_fields(text)
         return F.when(is_flawless, envelope.body).when(is_json(text), careful.body)
 
     return let(quick, choose)
@@ -61,6 +64,14 @@ def _read_enveloped(text: Column, fields: T.StructType, **options: str) -> Colum
     return F.from_json(envelope, record(fields, complete=BOOLEAN), _READ_OPTIONS | options)
 
 
+def _adds_no_fields(text: Column) -> Column:
+    """Whether a text that fits in the envelope ends with its first value."""
+    # Most messages have their only closing brace at the very end, which spares reading them again.
+    is_flat_object = text.startswith("{") & (F.instr(text, "}") == F.length(text))
+    in_array = F.concat(F.lit("["), text, F.lit("]"))
+    return is_flat_object | _read_enveloped(in_array, record()).complete
+
+
 def _without_quoted_numbers(text: Column, schema: T.DataType) -> Column:
     """Null out strings such as "NaN" in number fields: they are text, not readings."""
     names = "|".join(_double_fields(schema))

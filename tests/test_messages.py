@@ -1,5 +1,6 @@
 import json
 import math
+import random
 from collections import defaultdict
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aislewatch import schemas
+from aislewatch.functions.json_text import is_json, parse_json
 from aislewatch.operators import messages
 from aislewatch.plans import messages as queries
 from aislewatch.sources import topics
@@ -27,6 +29,12 @@ NOT_OBJECTS = [
     '{"ts": 1}{"ts": 2}',
     '{"ts": 1}}',
     '{"ts": 1,}',
+    '{"ts":1,"robot_id":"R1"},"x":2',
+    '{"ts":1},"x":{}',
+    '{"ts":1},"complete":true} junk',
+    '{"ts":1}],"complete":true} junk',
+    '1,"a":2',
+    json.dumps({**HEALTHY, "ts": T0}) + ',"z":0',
     "{'ts': 1}",
     '{"ts": 1, "debug": {"a": tru}}',
 ]
@@ -188,3 +196,29 @@ def test_messages_survive_the_trip_through_kafka_records(table):
     )
     assert stored.first().headers == [("msg_id", b"9")]
     assert topics.from_kafka_records(stored).collect() == [(2**17 + 3, T0, "anomalies", "Rø", "{}")]
+
+
+def test_damaged_payloads_are_json_exactly_when_python_says_so(table):
+    rng, payloads = random.Random(8), set()
+    seeds = ['{"ts":1,"a":{"b":[1,"}"]}}', '{"ts": 1}', '[1,{"a":null}]', '"text"', "-1.5e3"]
+    insertions = [*'{}[],:" \\1', ',"k":2', ',"complete":true}', ',"body":{}', "],", "true"]
+    while len(payloads) < 4_000:
+        text = rng.choice(seeds)
+        for _ in range(rng.randrange(4)):
+            place = rng.choice([len(text), rng.randint(0, len(text))])
+            text = text[:place] + rng.choice(["", *insertions]) + text[place + rng.randrange(2) :]
+        payloads.add(text)
+
+    def by_python(text: str) -> tuple[bool, bool]:
+        try:
+            return True, isinstance(json.loads(text), dict)
+        except ValueError:
+            return False, False
+
+    is_object = parse_json("payload", schemas.TELEMETRY).isNotNull()
+    verdicts = on_topic(table, payloads).select("payload", is_json("payload"), is_object).collect()
+    assert [row for row in verdicts if row[1:] != by_python(row.payload)] == []
+
+
+def test_thinning_shows_no_value_that_has_text_after_it(table):
+    assert messages.thin_messages(on_topic(table, ['1,"a":2'])).isEmpty()
