@@ -30,6 +30,9 @@ SAMPLES_PER_TREE = 256
 MAX_DEPTH = 8
 FLAGGED_SHARE = 0.02
 
+# The cutoff's rank among the training rows is off by at most one in this many.
+CUTOFF_ACCURACY = 100_000
+
 # A row without one of these features is scored with the stand-in; the channels have none.
 STAND_INS = {"v_lin": 0.0, "min_obstacle_dist": LIDAR_RANGE_M}
 FEATURES = (*CHANNEL_NAMES, *STAND_INS)
@@ -90,12 +93,12 @@ def is_scorable() -> Column:
 def train_forest(rows: DataFrame, key: str, seed: int = DEFAULT_SEED) -> IsolationForest:
     """Train on the scorable rows, identified by the unique column `key`.
 
-    One pass draws an even pool that is just large enough to give each tree rows of its own; all
-    later steps work on that pool. The cutoff flags `FLAGGED_SHARE` of it.
+    One pass draws an even pool that is just large enough to give each tree rows of its own. A
+    second scores all the rows, and sets the cutoff so that `FLAGGED_SHARE` of them is flagged.
     """
+    training = rows.where(is_scorable())
     pool = materialize(
-        rows.where(is_scorable())
-        .select(Draws(seed, key).bits("pool").alias("ticket"), *map(_feature, FEATURES))
+        training.select(Draws(seed, key).bits("pool").alias("ticket"), *map(_feature, FEATURES))
         .orderBy("ticket")
         .limit(N_TREES * SAMPLES_PER_TREE)
     )
@@ -112,8 +115,8 @@ def train_forest(rows: DataFrame, key: str, seed: int = DEFAULT_SEED) -> Isolati
 
     leaves = _deal_to_trees(pool, pool_size, seed).groupBy("tree").applyInPandas(grow, _LEAF)
     forest = IsolationForest.from_table(_with_settings(leaves, FEATURES, cutoff=1.0))
-    (cutoff,) = forest.score(pool).select(F.percentile("score", 1 - FLAGGED_SHARE)).first()
-    return replace(forest, cutoff=cutoff)
+    cutoff = F.percentile_approx("score", 1 - FLAGGED_SHARE, CUTOFF_ACCURACY)
+    return replace(forest, cutoff=forest.score(training).select(cutoff).first()[0])
 
 
 def _feature(name: str) -> Column:

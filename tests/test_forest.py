@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 
 from aislewatch.jobs import forest_training
-from aislewatch.operators.forest import FEATURES, MAX_DEPTH, N_TREES, train_forest
+from aislewatch.operators.forest import FEATURES, MAX_DEPTH, N_TREES, SAMPLES_PER_TREE, train_forest
 from aislewatch.operators.nominal import nominal_samples
 from aislewatch.plans import health_model
 from aislewatch.plans.sql import plain_sql
@@ -157,3 +157,9 @@ def test_the_comparison_with_limits_agrees_with_the_scores(spark, data_dir, scor
         for fault_type, ids in groups.items()
     ]
     assert_same_rows(health_model.forest_vs_thresholds(spark, data_dir), expected)
+
+
+def test_the_cutoff_comes_from_all_training_rows_and_not_from_the_trees_sample(spark):
+    rows = nominal_samples(spark.range(2 * N_TREES * SAMPLES_PER_TREE))
+    n_flagged = train_forest(rows, "id").score(rows).where("if_anomaly = 1").count()
+    assert n_flagged == pytest.approx(0.02 * rows.count(), abs=1)
