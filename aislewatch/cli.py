@@ -9,23 +9,35 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aislewatch.functions.draws import DEFAULT_SEED
 from aislewatch.jobs import consumers, forecasting, forest_training, questions, rebuilds, reports
 from aislewatch.jobs.calibration import run_calibration
 from aislewatch.jobs.detection import DetectionJob, Intervals
+from aislewatch.jobs.exam import EXAM, examine_model
+from aislewatch.jobs.fault_injection import inject_faults
 from aislewatch.jobs.fleet_store import FleetStateStore
 from aislewatch.jobs.guarded_sql import SqlConsole
 from aislewatch.jobs.language_models import ChatEndpoint, ChatModel
+from aislewatch.jobs.live_repair import start_repair_loop
 from aislewatch.jobs.persistence import start_persistence
 from aislewatch.operators.calibration import MIN_FALSE_POSITIVES
 from aislewatch.operators.forecast import LOOKBACK_MS
 from aislewatch.operators.messages import decode
 from aislewatch.plans import named_queries
-from aislewatch.schemas import LONG, STRING, record
+from aislewatch.schemas import LONG, STRING, TABLES, record
 from aislewatch.session import build_session, small_frame
 from aislewatch.sources.config_files import limits_in_force, read_config_files
 from aislewatch.sources.history import describe_history
+from aislewatch.sources.tables import read_parquet, read_table
 from aislewatch.sources.topics import Topics, open_topics
-from aislewatch.streaming.runner import DEFAULT_INTERVAL, StartQueries, StreamRunner, await_all
+from aislewatch.streaming.runner import (
+    DEFAULT_INTERVAL,
+    StartQueries,
+    StreamRunner,
+    Until,
+    await_all,
+)
+from aislewatch.streaming.time_order import Source
 from aislewatch.vocabulary import Topic
 
 API_KEY_VARIABLE = "AISLEWATCH_API_KEY"
@@ -86,12 +98,12 @@ _REPORT = (
 _STREAM = (
     _required("--source", "kafka://host:port or a folder of raw messages"),
     _required("--checkpoints", "shared folder for the job's progress; reuse it to resume"),
-    _option("--max-batch", "largest batch: messages on Kafka, bytes in a folder", type=int),
+    _option("--max-batch", "backlog batch size: messages on Kafka, bytes in a folder", type=int),
     _option(
         "--until",
         "run until stopped, until caught up, or to the end of an input that is complete",
-        choices=("stopped", "caught-up", "end"),
-        default="stopped",
+        choices=list(Until),
+        default=Until.STOPPED,
     ),
     _option(
         "--arrival-slack-ms",
@@ -105,6 +117,11 @@ _STREAM = (
         type=int,
         default=StreamRunner.lateness_ms,
     ),
+    _option(
+        "--skip-stragglers",
+        "warn instead of failing if on-time messages show up after their time was closed",
+        action="store_true",
+    ),
 )
 _CHAT = (
     _required("--endpoint", f"chat-completions URL; its key is read from ${API_KEY_VARIABLE}"),
@@ -172,10 +189,16 @@ def _track_fleet(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("forecast-loop", *_STREAM, _OUTPUT)
 def _forecast_loop(spark: SparkSession, args: Namespace) -> None:
     """Forecast failures every 20 seconds as telemetry comes in."""
-    rows = decode(_source(args).subscribe(spark, Topic.TELEMETRY), Topic.TELEMETRY)
-    _run_stream(
-        spark, args, lambda runner: [forecasting.start_forecast_loop(rows, args.output, runner)]
-    )
+    telemetry = _telemetry(spark, args)
+    _run_stream(spark, args, partial(forecasting.start_forecast_loop, telemetry, args.output))
+
+
+@_command("repair-loop", *_STREAM, _HISTORY, _CONFIG, _OUTPUT)
+def _repair_loop(spark: SparkSession, args: Namespace) -> None:
+    """Freeze failing robots or send them to repair as telemetry comes in."""
+    limits = limits_in_force(read_config_files(spark, args.config))
+    locations = _telemetry(spark, args, from_start=False), args.history, args.history, args.output
+    _run_stream(spark, args, partial(start_repair_loop, *locations, limits=limits))
 
 
 @_command(
@@ -235,6 +258,21 @@ def _decide_repairs(spark: SparkSession, args: Namespace) -> DataFrame:
     return rebuilds.decide_repairs(spark, args.history, args.output).groupBy("decision").count()
 
 
+@_command(
+    "inject-faults",
+    _HISTORY,
+    _required("--requests", "Parquet table of fault requests, with or without params"),
+    _required("--output", "a new folder for the what-if history"),
+    _option("--seed", "decides the drawn robots and the noise", type=int, default=DEFAULT_SEED),
+)
+def _inject_faults(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write a what-if history with the requested faults and their ground truth."""
+    requests = read_parquet(spark, args.requests, TABLES["custom_fault_requests"], missing_ok=False)
+    experiments = read_table(spark, args.history, "experiments")
+    accepted = inject_faults(args.history, requests, experiments, args.output, args.seed)
+    return accepted.groupBy("fault_type").count()
+
+
 @_command("effectiveness", *_REPORT)
 def _effectiveness(spark: SparkSession, args: Namespace) -> DataFrame:
     """Score detectors, forecasts and model-written SQL against ground truth."""
@@ -258,7 +296,7 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run read-only SQL over the history and deliver the results as JSON."""
     rows = [{"statement": text.strip()} for text in args.statements]
     statements = small_frame(spark, rows, record(statement=STRING))
-    return SqlConsole(spark, args.history).run_all(statements, args.output)
+    return SqlConsole(spark, args.history, args.output).run_all(statements)
 
 
 @_command("ask", _HISTORY, _OUTPUT, *_CHAT, _option("questions", "in plain language", nargs="+"))
@@ -266,23 +304,22 @@ def _ask(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer questions about the history with the help of a language model."""
     rows = [{"ask_id": number, "question": text} for number, text in enumerate(args.questions)]
     asks = small_frame(spark, rows, record(ask_id=LONG, question=STRING))
-    console = SqlConsole(spark, args.history)
-    return questions.answer_questions(asks, _chat_model(args), console, args.output).drop("rows")
+    console = SqlConsole(spark, args.history, args.output)
+    return questions.answer_questions(asks, _chat_model(args), console).drop("result_rows")
 
 
 @_command(
     "examine",
-    _HISTORY,
-    _OUTPUT,
+    *_REPORT,
     *_CHAT,
-    _required("--exam", "JSON lines, each with a question and the statement that answers it"),
-    _required("--evaluation-id", "name under which to log the asks"),
+    _option("--exam", "JSON lines with question and reference_sql, instead of the built-in ones"),
 )
 def _examine(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Put questions with known answers to a language model, and add them to the question log."""
-    exam = spark.read.schema(questions.EXAM).option("mode", "FAILFAST").json(args.exam)
+    """Score a language model on questions with known answers, and add them to the question log."""
+    exam = spark.read.json(args.exam, EXAM, mode="FAILFAST") if args.exam else None
     model = _chat_model(args)
-    return questions.examine_model(exam, model, args.history, args.output, args.evaluation_id)
+    judged = examine_model(spark, args.history, model, args.reports, args.evaluation_id, exam)
+    return judged.select("question", "verdict", "eval_accuracy")
 
 
 @_command(
@@ -301,14 +338,15 @@ def _source(args: Namespace, from_start: bool = True) -> Topics:
     return open_topics(args.source, args.max_batch, from_start)
 
 
+def _telemetry(spark: SparkSession, args: Namespace, from_start: bool = True) -> Source:
+    subscribe = partial(_source(args, from_start).subscribe, spark, Topic.TELEMETRY)
+    return lambda bounded: decode(subscribe(bounded=bounded), Topic.TELEMETRY)
+
+
 def _chat_model(args: Namespace) -> ChatModel:
     return ChatModel(ChatEndpoint(args.endpoint, args.model_name, os.environ.get(API_KEY_VARIABLE)))
 
 
 def _run_stream(spark: SparkSession, args: Namespace, start: StartQueries) -> None:
-    continuous = args.until == "stopped"
-    runner = StreamRunner(args.checkpoints, continuous, args.arrival_slack_ms, args.lateness_ms)
-    await_all(start(runner))
-    if args.until == "end":
-        runner.end_input(spark)
-        await_all(start(runner))
+    waiting = args.arrival_slack_ms, args.lateness_ms, args.skip_stragglers
+    await_all(start(StreamRunner(args.checkpoints, Until(args.until), *waiting)))

@@ -13,17 +13,18 @@ TOLERANCE = 1e-9
 # About the largest epoch time in milliseconds that a Spark timestamp can hold.
 MAX_EPOCH_MS = 9_000_000_000_000_000
 
+MAX_LONG = 2**63 - 1
+HOUR_MS = 3_600_000
+
+# Rounded times stay a day inside the range of a long, so that adding hours to them can't overflow.
+_ROUNDING_LIMIT = MAX_LONG - 24 * HOUR_MS
+
 
 def is_finite(value: ColumnOrName) -> Column:
     """False for NaN and the infinities, null for null."""
     return F.abs(value) < math.inf
 
 
-def is_time(epoch_ms: ColumnOrName) -> Column:
-    """False for the extreme longs that stand for "no time" and would overflow any difference."""
-    return as_column(epoch_ms).between(-(2**61), 2**61)
-
-
 def finite(value: ColumnOrName) -> Column:
     """The value, with NaN and the infinities read as missing."""
     return F.when(is_finite(value), as_column(value))
@@ -44,13 +45,22 @@ def round_half_up(value: Column) -> Column:
 
 
 def floor_to(value: ColumnOrName, step: int) -> Column:
-    """The largest multiple of `step` that is at most the integer `value`."""
-    return as_column(value) - F.pmod(value, F.lit(step))
+    """The integer `value` rounded down to a multiple of `step`, or to the outermost safe one."""
+    inside = clamp(as_column(value), -_ROUNDING_LIMIT, _ROUNDING_LIMIT)
+    return F.when(F.isnotnull(value), inside - F.pmod(inside, F.lit(step)))
 
 
 def ceil_to(value: ColumnOrName, step: int) -> Column:
-    """The smallest multiple of `step` that is at least the integer `value`."""
-    return floor_to(as_column(value) + (step - 1), step)
+    """The integer `value` rounded up to a multiple of `step`, or to the outermost safe one."""
+    inside = clamp(as_column(value), -_ROUNDING_LIMIT, _ROUNDING_LIMIT)
+    return F.when(F.isnotnull(value), inside + F.pmod(-inside, F.lit(step)))
+
+
+def elapsed(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """`end - start`, stopping at the range of a long: clocks send its extremes for "no time"."""
+    start, end = as_column(start), as_column(end)
+    extreme = F.when(end > start, MAX_LONG).when(end < start, -MAX_LONG)
+    return F.coalesce(F.try_subtract(end, start), extreme)
 
 
 def seconds_between(start_ms: ColumnOrName, end_ms: ColumnOrName) -> Column:

@@ -44,12 +44,14 @@ def is_fenced(reply: Column) -> Column:
 def statement_in(reply: Column) -> Column:
     """The reply's first code block, or else all of it, trimmed and without closing semicolons."""
     block = F.regexp_replace(F.get(_around_fences(reply), 1), r"\A(?i:sql)", "")
-    text = F.when(is_fenced(reply), block).otherwise(F.coalesce(reply, F.lit("")))
-    text = F.regexp_replace(text, rf"\A{_SPACE}+", "")
-    for trailing in (_SPACE, ";", _SPACE):
-        # The look-behind keeps the search linear in long runs of the character.
-        text = F.regexp_replace(text, rf"{trailing}(?<!{trailing}{{2}}){trailing}*+\z", "")
-    return text
+    text = trimmed(F.when(is_fenced(reply), block).otherwise(reply))
+    return _without_trailing(_without_trailing(text, ";"), _SPACE)
+
+
+def trimmed(text: Column) -> Column:
+    """The text without Unicode white space at its ends; null is empty."""
+    unindented = F.regexp_replace(F.coalesce(text, F.lit("")), rf"\A{_SPACE}+", "")
+    return _without_trailing(unindented, _SPACE)
 
 
 def forbidden_word(statement: Column) -> Column:
@@ -68,6 +70,11 @@ def guard_verdict(statement: Column) -> Column:
     )
 
 
+def _without_trailing(text: Column, character: str) -> Column:
+    # The look-behind keeps the search linear in long runs of the character.
+    return F.regexp_replace(text, rf"{character}(?<!{character}{{2}}){character}*+\z", "")
+
+
 def _around_fences(reply: Column) -> Column:
     return F.split(reply, _FENCE, 3)
 

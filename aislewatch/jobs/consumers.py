@@ -1,5 +1,7 @@
 """Small streaming jobs that sort messages into the tables their readers want."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,7 +11,7 @@ from aislewatch.operators.alerts import Route, takes_route
 from aislewatch.operators.health import fleet_state, health_alerts
 from aislewatch.operators.messages import VALID, decode, with_telemetry_verdict
 from aislewatch.sources.tables import append_batch
-from aislewatch.streaming.runner import StreamRunner, fan_out, parquet_sink
+from aislewatch.streaming.runner import StreamRunner
 from aislewatch.vocabulary import Topic
 
 # Robots are stopped on the strength of these outputs, so they are refreshed often.
@@ -21,13 +23,13 @@ def start_health_fanout(
 ) -> StreamingQuery:
     """Append every message to `fleet_state`, and those past a hard limit to `health_alerts`."""
 
-    def write_states(batch: DataFrame, batch_id: int) -> None:
-        append_batch(fleet_state(batch, limits), f"{output_dir}/fleet_state", batch_id)
+    def write_states(batch: DataFrame, label: str) -> None:
+        append_batch(fleet_state(batch, limits), label, f"{output_dir}/fleet_state")
 
-    def write_alerts(batch: DataFrame, batch_id: int) -> None:
-        append_batch(health_alerts(batch, limits), f"{output_dir}/health_alerts", batch_id)
+    def write_alerts(batch: DataFrame, label: str) -> None:
+        append_batch(health_alerts(batch, limits), label, f"{output_dir}/health_alerts")
 
-    return runner.start("health", fan_out(telemetry, write_states, write_alerts), URGENT_INTERVAL)
+    return runner.start("health", telemetry, write_states, write_alerts, interval=URGENT_INTERVAL)
 
 
 def start_alert_routing(
@@ -37,8 +39,9 @@ def start_alert_routing(
     return [
         runner.start(
             route,
-            parquet_sink(alerts.where(takes_route(route)), f"{output_dir}/{route}"),
-            URGENT_INTERVAL,
+            alerts.where(takes_route(route)),
+            partial(append_batch, table_dir=f"{output_dir}/{route}"),
+            interval=URGENT_INTERVAL,
         )
         for route in Route
     ]
@@ -48,12 +51,12 @@ def start_validation(messages: DataFrame, output_dir: str, runner: StreamRunner)
     """Append valid telemetry, decoded, to `clean`, and the rest as it came to `quarantine`."""
     is_valid = F.col("verdict") == VALID
 
-    def write_clean(batch: DataFrame, batch_id: int) -> None:
+    def write_clean(batch: DataFrame, label: str) -> None:
         decoded = decode(batch.where(is_valid), Topic.TELEMETRY)
-        append_batch(decoded, f"{output_dir}/clean", batch_id)
+        append_batch(decoded, label, f"{output_dir}/clean")
 
-    def write_quarantine(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch.where(~is_valid), f"{output_dir}/quarantine", batch_id)
+    def write_quarantine(batch: DataFrame, label: str) -> None:
+        append_batch(batch.where(~is_valid), label, f"{output_dir}/quarantine")
 
     checked = with_telemetry_verdict(messages)
-    return runner.start("validation", fan_out(checked, write_clean, write_quarantine))
+    return runner.start("validation", checked, write_clean, write_quarantine)

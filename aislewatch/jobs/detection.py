@@ -1,13 +1,13 @@
 """The live detection job: raw telemetry in, fleet state and all four kinds of alert out."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aislewatch.channels import Limits
+from aislewatch.channels import CHANNEL_NAMES, Limits
 from aislewatch.jobs.forest_training import load_or_train_forest
 from aislewatch.jobs.site_setup import load_site
 from aislewatch.operators.alerts import as_type
@@ -18,15 +18,9 @@ from aislewatch.operators.site import Site
 from aislewatch.session import concurrently
 from aislewatch.sources.config_files import limits_in_force, read_config_files
 from aislewatch.sources.topics import Topics
-from aislewatch.streaming.detectors import (
-    DEADLOCK_FIELDS,
-    LIVELOCK_FIELDS,
-    PREALERT_FIELDS,
-    deadlock_stream,
-    livelock_stream,
-    prealert_stream,
-)
-from aislewatch.streaming.runner import StreamRunner, fan_out
+from aislewatch.streaming import detectors
+from aislewatch.streaming.runner import StreamRunner, Write
+from aislewatch.streaming.time_order import follow_in_time_order
 from aislewatch.vocabulary import AlertType, Topic
 
 
@@ -52,7 +46,7 @@ class DetectionJob:
     def load(cls, spark: SparkSession, config_dir: str, model_dir: str) -> "DetectionJob":
         """Read the configuration, and train the health model if none is stored yet."""
         loaders = [
-            lambda: load_site(spark, config_dir).prepared(),
+            lambda: load_site(spark, config_dir).frozen(),
             lambda: limits_in_force(read_config_files(spark, config_dir)),
             lambda: load_or_train_forest(spark, config_dir, model_dir),
         ]
@@ -66,41 +60,46 @@ class DetectionJob:
         runner: StreamRunner,
         intervals: Intervals = Intervals(),
     ) -> list[StreamingQuery]:
-        """Start one query per detector, so that a slow detector never holds up another."""
-        read = partial(decode, source.subscribe(spark, Topic.TELEMETRY), Topic.TELEMETRY)
-        health = fan_out(
-            self.forest.score(read()),
+        """Decode and score each message once. Health goes out at once; the rest waits its turn."""
+
+        def scored(bounded: bool) -> DataFrame:
+            raw = source.subscribe(spark, Topic.TELEMETRY, bounded=bounded)
+            return self.forest.score(decode(raw, Topic.TELEMETRY))
+
+        def alerting(alert_type: AlertType) -> Write:
+            return partial(_publish_alerts, output, alert_type)
+
+        followers = [
+            detectors.deadlock_detector(alerting(AlertType.DEADLOCK)),
+            detectors.livelock_detector(alerting(AlertType.LIVELOCK), self.site),
+            detectors.prealert_detector(alerting(AlertType.PREALERT), self.limits),
+        ]
+        return follow_in_time_order(
+            scored,
+            (*detectors.LIVELOCK_COLUMNS, *CHANNEL_NAMES),
+            [replace(each, interval=getattr(intervals, each.name)) for each in followers],
+            runner,
             partial(self._publish_fleet_state, output),
             partial(self._publish_health_alerts, output),
+            interval=intervals.health,
         )
-        writers = {"health": health}
-        for alert_type, alerts in (
-            (AlertType.DEADLOCK, deadlock_stream(read(DEADLOCK_FIELDS), runner)),
-            (AlertType.LIVELOCK, livelock_stream(read(LIVELOCK_FIELDS), runner, self.site)),
-            (AlertType.PREALERT, prealert_stream(read(PREALERT_FIELDS), runner, self.limits)),
-        ):
-            publish = partial(_publish_alerts, output, alert_type)
-            writers[alert_type.name.lower()] = alerts.writeStream.foreachBatch(publish)
-        return [runner.start(name, writers[name], getattr(intervals, name)) for name in writers]
-
-    def _publish_fleet_state(self, output: Topics, scored: DataFrame, batch_id: int) -> None:
+
+    def _publish_fleet_state(self, output: Topics, scored: DataFrame, label: str) -> None:
         states = _stamped(fleet_state(scored, self.limits, with_model=True))
-        output.publish(encode(states, F.col("robot_id")), Topic.FLEET_STATE, "health", batch_id)
+        output.publish(encode(states, F.col("robot_id")), Topic.FLEET_STATE, label)
 
-    def _publish_health_alerts(self, output: Topics, scored: DataFrame, batch_id: int) -> None:
+    def _publish_health_alerts(self, output: Topics, scored: DataFrame, label: str) -> None:
         alerts = health_alerts(scored, self.limits, with_model=True)
-        _publish_alerts(output, AlertType.HEALTH, alerts, batch_id)
+        _publish_alerts(output, AlertType.HEALTH, alerts, label)
 
 
-def _publish_alerts(
-    output: Topics, alert_type: AlertType, alerts: DataFrame, batch_id: int
-) -> None:
+def _publish_alerts(output: Topics, alert_type: AlertType, alerts: DataFrame, label: str) -> None:
     """Alerts name the message they were `raised_by`. Their own id is a hash of their fields."""
     fields = as_type(alerts, alert_type).withColumnRenamed("msg_id", "raised_by")
     if alert_type == AlertType.DEADLOCK:
         fields = fields.withColumn("robot_id", F.lit(None).cast("string"))
     messages = encode_alerts(_stamped(fields.withColumn("msg_id", F.xxhash64(*fields.columns))))
-    output.publish(messages, Topic.ANOMALIES, alert_type.name.lower(), batch_id)
+    output.publish(messages, Topic.ANOMALIES, label)
 
 
 def _stamped(rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from aislewatch.operators.messages import decode
 from aislewatch.sources.tables import read_table
 from aislewatch.sources.topics import Topics
 from aislewatch.sources.versioned import VersionedTable
-from aislewatch.streaming.runner import StreamRunner, fan_out
+from aislewatch.streaming.runner import StreamRunner
 from aislewatch.vocabulary import Topic
 
 REFRESH_INTERVAL = "5 seconds"
@@ -35,10 +35,10 @@ class FleetStateStore:
 
     def start(self, spark: SparkSession, source: Topics, runner: StreamRunner) -> StreamingQuery:
         states = decode(source.subscribe(spark, Topic.FLEET_STATE), Topic.FLEET_STATE)
-        writer = fan_out(states.where(has_robot_id()), self.upsert)
-        return runner.start("fleet-store", writer, REFRESH_INTERVAL)
+        named = states.where(has_robot_id())
+        return runner.start("fleet-store", named, self.upsert, interval=REFRESH_INTERVAL)
 
-    def upsert(self, states: DataFrame, batch_id: int) -> None:
+    def upsert(self, states: DataFrame, label: str) -> None:
         spark = states.sparkSession
         actions = read_table(spark, self._actions_dir, "operator_actions", missing_ok=True)
 
@@ -46,7 +46,12 @@ class FleetStateStore:
             known = stored.drop("decommissioned").unionByName(states)
             return latest_per_robot(known, actions, clock="received_ts")
 
-        self._table.update(spark, batch_id, merged)
+        # The batch is read twice: for its newest arrival time, and for the rows near that.
+        states.persist()
+        try:
+            self._table.update(spark, label, merged)
+        finally:
+            states.unpersist()
 
     def read(self, spark: SparkSession) -> DataFrame:
         return in_commission(self._table.read(spark))

@@ -7,13 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from aislewatch import schemas
 from aislewatch.channels import CHANNEL_NAMES
 from aislewatch.functions.columns import overall_max
-from aislewatch.functions.robots import has_robot_and_time
 from aislewatch.operators import forecast
 from aislewatch.primitives.staging import materialize
 from aislewatch.session import small_frame
-from aislewatch.sources.tables import append_batch, read_table
-from aislewatch.sources.versioned import VersionedTable
+from aislewatch.sources.tables import append_batch, read_recent_telemetry
 from aislewatch.streaming.runner import StreamRunner
+from aislewatch.streaming.time_order import Follower, Source, Span, follow_in_time_order
 
 LOOP_COLUMNS = ("received_ts", "ts", "run_id", "robot_id", *CHANNEL_NAMES)
 
@@ -31,9 +30,9 @@ def run_failure_forecast(
     `now_ts` and `run_id` default to those of the newest stored message. If that has no run, all
     robots are forecast.
     """
-    telemetry = read_table(spark, history_dir, "telemetry", missing_ok=True)
     if now_ts is None or run_id is None:
-        last_instant = telemetry.where(F.col("ts") == overall_max(telemetry, "ts"))
+        latest = read_recent_telemetry(spark, history_dir, span_ms=0)
+        last_instant = latest.where(F.col("ts") == overall_max(latest, "ts"))
         newest = last_instant.orderBy("msg_id").select("ts", "run_id").first()
         if newest is None:
             return small_frame(spark, [], schemas.TABLES["predictions"])
@@ -41,6 +40,7 @@ def run_failure_forecast(
         run_id = newest.run_id if run_id is None else run_id
 
     lookback_ms = lookback_s * 1000
+    telemetry = read_recent_telemetry(spark, history_dir, lookback_ms, now_ts)
     forecasts = materialize(forecast.forecast_failures(telemetry, now_ts, run_id, lookback_ms))
     if not forecasts.isEmpty():
         forecasts.write.parquet(predictions_dir, mode="append")
@@ -48,34 +48,22 @@ def run_failure_forecast(
 
 
 def start_forecast_loop(
-    telemetry: DataFrame, predictions_dir: str, runner: StreamRunner
-) -> StreamingQuery:
+    telemetry: Source, predictions_dir: str, runner: StreamRunner
+) -> list[StreamingQuery]:
     """Forecast every active run at each 20-second tick, once that tick's messages are all in.
 
-    A streaming aggregation condenses the messages into bucket totals and releases them tick by
-    tick. The totals of the last lookback are kept beside the checkpoint for the ticks to come.
+    Each span's messages are condensed into bucket totals, which are stored once and recalled for
+    the length of the lookback. Only the ticks within the span are computed.
     """
-    readings = telemetry.select(*LOOP_COLUMNS)
-    on_time = runner.on_time(readings, has_robot_and_time(), event_ms=forecast.next_tick())
-    totals = (
-        forecast.tick_totals(on_time, F.col("event_time"))
-        .withColumns({"tick": F.unix_millis("event_time"), "is_due": F.lit(True)})
-        .drop("event_time")
-    )
-    lookback = VersionedTable(f"{runner.checkpoint_dir}/forecast-lookback", totals.schema)
 
-    def forecast_released_ticks(released: DataFrame, batch_id: int) -> None:
-        def slide(stored: DataFrame) -> DataFrame:
-            oldest = overall_max(stored, F.col("tick") - forecast.LOOKBACK_MS)
-            kept = stored.where(F.col("tick") >= oldest).withColumn("is_due", F.lit(False))
-            return kept.unionByName(released)
+    def forecast_span(span: Span) -> None:
+        totals = forecast.tick_totals(span.on_time)
+        span.remember("totals", totals.where(F.col("tick") >= span.end - forecast.LOOKBACK_MS))
+        if (earlier := span.recall("totals", totals.schema)) is not None:
+            totals = totals.union(earlier)
+        forecasts = forecast.rolling_forecasts(totals, span.start, span.end)
+        append_batch(forecasts, span.label, predictions_dir)
 
-        lookback.update(released.sparkSession, batch_id, slide)
-        # A batch's own session has adaptive execution switched off; the stream's parent doesn't.
-        known = lookback.read(telemetry.sparkSession)
-        due = known.where("is_due")
-        if not due.isEmpty():
-            append_batch(forecast.rolling_forecasts(known, due), predictions_dir, batch_id)
-
-    writer = totals.writeStream.foreachBatch(forecast_released_ticks)
-    return runner.start("forecast", writer, f"{forecast.TICK_MS} milliseconds")
+    interval = f"{forecast.TICK_MS} milliseconds"
+    follower = Follower("forecast", forecast_span, interval, memory_ms=forecast.LOOKBACK_MS)
+    return follow_in_time_order(telemetry, LOOP_COLUMNS, [follower], runner)

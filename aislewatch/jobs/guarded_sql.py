@@ -3,6 +3,7 @@
 from functools import partial
 from itertools import batched
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,12 +13,13 @@ from aislewatch.primitives.staging import LOOKUP_ROW_BYTES, broadcast_if_small
 from aislewatch.schemas import LONG, STRING, STRINGS, record
 from aislewatch.session import concurrently, small_frame
 from aislewatch.sources.history import HISTORY_TABLES, SPARK_ERRORS, open_history
+from aislewatch.sources.storage import Storage
 
 MAX_RESULT_ROWS = 500
 OK, FAILED, REJECTED = "ok", "failed", "rejected"
 
-# Outcomes are written out after this many statements, which bounds the memory they take.
-STATEMENTS_PER_FILE = 100
+# Statements are planned this many at a time, which bounds the memory they take.
+STATEMENTS_PER_LOT = 200
 
 OUTCOME = record(
     statement=STRING, status=STRING, column_names=STRINGS, n_rows=LONG, rows=STRING, error=STRING
@@ -26,79 +28,106 @@ OUTCOME = record(
 # Built-in functions that call arbitrary JVM methods.
 _REFLECTION_FUNCTIONS = ("java_method", "reflect", "try_reflect")
 
+# The leaves of a plan whose rows come from the statement itself.
+_SELF_CONTAINED = ("OneRowRelation", "LocalRelation", "Range", "CTERelationRef", "UnionLoopRef")
+
 
 class SqlConsole:
-    """Runs statements in a session of its own, where the history tables are the only views.
+    """Runs statements in a session of its own, over the history as it stands when it is opened.
+
+    The guard looks at a statement's words. Behind it, the console looks at the plan, and refuses to
+    read anything but the history tables, to call into the JVM and to pipe rows through a script.
 
-    The guard looks at a statement's words. Behind it, the console refuses to read files by path, to
-    call into the JVM and to pipe rows through a script.
+    Args:
+        output_dir: A new folder. Each statement's outcome is delivered below it as a line of JSON,
+            with `rows` as a JSON array of objects. Executors write the results.
     """
 
-    def __init__(self, spark: SparkSession, history_dir: str):
-        self._history_dir = history_dir
+    def __init__(self, spark: SparkSession, history_dir: str, output_dir: str):
+        if Storage(spark).names_in(output_dir):
+            raise FileExistsError(f"{output_dir} already holds results")
+        self._output_dir = output_dir
+        self._lots = []
         self._session = spark.newSession()
         self._session.conf.set("spark.sql.runSQLOnFiles", "false")
         for name in _REFLECTION_FUNCTIONS:
             self._session.udf.register(name, _refuse)
+        open_history(self._session, history_dir)
 
-    def run_all(self, statements: DataFrame, output_dir: str) -> DataFrame:
+    def run_all(self, statements: DataFrame) -> DataFrame:
         """Add the columns of `OUTCOME` to rows that have a `statement`.
 
-        Each distinct statement that the guard allows runs once. Its outcome, with `rows` as a JSON
-        array of objects, is delivered as a line of JSON in the new folder `output_dir`.
+        A statement that the guard allows runs once, however often this console is given it.
         """
         spark = statements.sparkSession
         screened = statements.withColumn("verdict", guard_verdict(F.col("statement")))
         is_allowed = F.col("verdict") == Verdict.ALLOWED
-        allowed = screened.where(is_allowed).select("statement").distinct()
-
-        small_frame(spark, [], OUTCOME).write.json(output_dir)
-        n_bytes = 0
-        for chunk in batched(allowed.toLocalIterator(), STATEMENTS_PER_FILE):
-            outcomes = concurrently(spark, [partial(self._run, text) for (text,) in chunk])
-            small_frame(spark, outcomes, OUTCOME).coalesce(1).write.json(output_dir, mode="append")
-            n_bytes += len(str(outcomes))
+        new = screened.where(is_allowed).select("statement").distinct()
+        if self._lots:
+            new = new.join(self._delivered(spark), "statement", "left_anti")
+        for lot in batched(new.toLocalIterator(), STATEMENTS_PER_LOT):
+            self._run_lot(spark, [row.statement for row in lot])
 
-        delivered = spark.read.schema(OUTCOME).json(output_dir)
-        delivered = broadcast_if_small(delivered, n_bytes // LOOKUP_ROW_BYTES)
         refusal = F.concat(F.lit("refused by the read-only guard: "), "verdict")
         return (
-            screened.join(delivered, "statement", "left")
+            screened.join(self._delivered(spark), "statement", "left")
             .withColumn("status", F.when(is_allowed, F.col("status")).otherwise(REJECTED))
             .withColumn("error", F.when(is_allowed, F.col("error")).otherwise(refusal))
             .drop("verdict")
         )
 
-    def _run(self, statement: str) -> dict:
+    def _run_lot(self, spark: SparkSession, statements: list[str]) -> None:
+        folder = f"{self._output_dir}/lot-{len(self._lots)}"
+        attempts = [partial(self._deliver, s, f"{folder}/{n}") for n, s in enumerate(statements)]
+        if failures := list(filter(None, concurrently(spark, attempts))):
+            small_frame(spark, failures, OUTCOME).coalesce(1).write.json(f"{folder}/failed")
+        self._lots.append(folder)
+
+    def _delivered(self, spark: SparkSession) -> DataFrame:
+        if not self._lots:
+            return small_frame(spark, [], OUTCOME)
+        outcomes = spark.read.schema(OUTCOME).json(self._lots, recursiveFileLookup=True)
+        n_bytes = Storage(spark).size_of(self._output_dir)
+        return broadcast_if_small(outcomes, n_bytes // LOOKUP_ROW_BYTES)
+
+    def _deliver(self, statement: str, folder: str) -> dict | None:
+        """Have the statement's result written, or else return its failure."""
         try:
-            named = [name for name in HISTORY_TABLES if name in statement.lower()]
-            open_history(self._session, self._history_dir, named)
             result = self._session.sql(statement).limit(MAX_RESULT_ROWS)
-            self._refuse_scripts(statement)
-            rows = [text for (text,) in _as_json(result).collect()]
+            _confine(result._jdf.queryExecution().analyzed())
+            _as_outcome(statement, result).write.json(folder)
         except (*SPARK_ERRORS, PermissionError) as error:
             return {"statement": statement, "status": FAILED, "error": _summary(error)}
-        return {
-            "statement": statement,
-            "status": OK,
-            "column_names": result.columns,
-            "n_rows": len(rows),
-            "rows": f"[{','.join(rows)}]",
-        }
-
-    def _refuse_scripts(self, statement: str) -> None:
-        """`SELECT TRANSFORM (...) USING 'command'` would run a shell command on the executors."""
-        if "using" in statement.lower():
-            (plan,) = self._session.sql(f"EXPLAIN EXTENDED {statement}").first()
-            if "ScriptTransformation" in plan:
-                raise PermissionError("statements may not run scripts")
-
-
-def _as_json(result: DataFrame) -> DataFrame:
-    """Each row as a JSON object. Columns go by position, as their names may repeat or hold dots."""
+        return None
+
+
+def _confine(plan: JavaObject) -> None:
+    """Refuse an analysed plan that runs a script or reads other data than the history's views."""
+    kind = plan.nodeName()
+    if kind == "View" and plan.desc().identifier().unquotedString().lower() in HISTORY_TABLES:
+        return
+    if kind == "ScriptTransformation":
+        raise PermissionError("statements may not run scripts")
+    children = plan.children()
+    if kind == "View" or children.isEmpty() and kind not in _SELF_CONTAINED:
+        raise PermissionError(f"statements may only read {', '.join(HISTORY_TABLES)}")
+    for nested in (children, plan.subqueries()):
+        for position in range(nested.size()):
+            _confine(nested.apply(position))
+
+
+def _as_outcome(statement: str, result: DataFrame) -> DataFrame:
+    """A capped result as one row. Columns go by position, as names may repeat or hold dots."""
     plain = result.toDF(*[f"column_{position}" for position in range(len(result.columns))])
     fields = [value.alias(name) for value, name in zip(json_safe(plain.schema), result.columns)]
-    return plain.select(F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}))
+    objects = F.collect_list(F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}))
+    return plain.coalesce(1).select(
+        F.lit(statement).alias("statement"),
+        F.lit(OK).alias("status"),
+        F.lit(result.columns).alias("column_names"),
+        F.count("*").alias("n_rows"),
+        F.concat(F.lit("["), F.array_join(objects, ","), F.lit("]")).alias("rows"),
+    )
 
 
 def _summary(error: Exception) -> str:

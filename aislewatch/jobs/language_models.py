@@ -76,26 +76,10 @@ class ChatEndpoint:
         return None
 
 
-@dataclass(frozen=True)
-class RecordedModel:
-    """Replies from a question log, to rerun a past evaluation against today's history offline.
+def recorded_model(requests: DataFrame) -> DataFrame:
+    """Plays back the `replies` that each ask brings along, one per attempt, and words no answers.
 
-    An ask first gets its own logged reply. The correction is the newest reply to the same question
-    that worked at the time. The log holds no worded answers.
+    This reruns past dialogs against today's history offline.
     """
-
-    log: DataFrame
-
-    def __call__(self, requests: DataFrame) -> DataFrame:
-        own = self.log.select("ask_id", F.col("reply").alias("own_reply"))
-        proven = (
-            self.log.where(F.col("error_text").isNull())
-            .groupBy("question")
-            .agg(F.max_by("reply", F.struct("asked_at", "ask_id")).alias("proven_reply"))
-        )
-        replies = {Step.WRITE_SQL: F.col("own_reply"), Step.FIX_SQL: F.col("proven_reply")}
-        return (
-            requests.join(own, "ask_id", "left")
-            .join(proven, "question", "left")
-            .select(*requests.columns, switch("step", replies).alias("reply"))
-        )
+    attempts = {Step.WRITE_SQL: F.get("replies", 0), Step.FIX_SQL: F.get("replies", 1)}
+    return requests.withColumn("reply", switch("step", attempts))

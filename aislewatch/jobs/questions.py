@@ -1,134 +1,76 @@
 """Answering questions about the history in plain language.
 
 A language model writes SQL, the console guards and runs it, a statement that fails gets one
-correction, and the model words the result. Every step handles all asks at once.
+correction, and the result is put into words. Every step handles all asks at once.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislewatch import schemas
-from aislewatch.channels import CHANNEL_NAMES
-from aislewatch.functions.sql_text import statement_in
-from aislewatch.jobs.guarded_sql import MAX_RESULT_ROWS, OK, SqlConsole
+from aislewatch.functions.sql_text import statement_in, trimmed
+from aislewatch.functions.wording import result_in_words
+from aislewatch.jobs.guarded_sql import FAILED, MAX_RESULT_ROWS, OK, REJECTED, SqlConsole
 from aislewatch.jobs.language_models import LanguageModel, Step
-from aislewatch.operators.answers import answer_accuracy
+from aislewatch.jobs.prompts import WORDING_INSTRUCTIONS, sql_instructions
 from aislewatch.primitives.staging import materialize
-from aislewatch.sources.history import HISTORY_TABLES
-from aislewatch.sources.tables import table_path
-from aislewatch.vocabulary import AlertType, FaultType, TaskState
-
-# Questions with the statements that truly answer them.
-EXAM = schemas.record(question=schemas.STRING, statement=schemas.STRING)
-
-# An answer is worded from this many result rows; the whole result is delivered beside it.
-ROWS_TO_WORD = 30
-
-WORDING_INSTRUCTIONS = (
-    "You explain query results to the operators of a warehouse robot fleet. Answer their question "
-    "in a few sentences and in its language, using only the rows given. Say so if there are none, "
-    "or if you were shown only some of them."
-)
-
-
-def sql_instructions() -> str:
-    """The system prompt for writing SQL. It is derived from the schemas, so it can't go stale."""
-    tables = [
-        f"- {name}: {schemas.TABLES[name].simpleString().removeprefix('struct')}"
-        for name in HISTORY_TABLES
-    ]
-    coded = {"anomalies.type": AlertType, "fault_type": FaultType, "task_state": TaskState}
-    values = [
-        f"- {column}: " + ", ".join(f"'{word}' ({word.name.lower()})" for word in words)
-        for column, words in coded.items()
-    ]
-    return "\n".join(
-        [
-            "Write one Spark SQL query that answers a question about a warehouse robot fleet.",
-            "Reply with the query alone. It must start with SELECT or WITH and change no data.",
-            "Tables:",
-            *tables,
-            "Coded values:",
-            *values,
-            f"- channel, and the elements of threshold_reasons: {', '.join(CHANNEL_NAMES)}",
-            "ts and columns ending in _ts are epoch milliseconds; those ending in _s are seconds.",
-            f"Results are cut off after {MAX_RESULT_ROWS} rows, so aggregate or order them.",
-        ]
+from aislewatch.session import union_all
+
+NO_QUESTION, NO_REPLY = "no_question", "no_reply"
+
+
+def answer_questions(asks: DataFrame, model: LanguageModel, console: SqlConsole) -> DataFrame:
+    """What `run_model_sql` gives for each `ask_id`, with an `answer` from its whole result.
+
+    The model words the answer. Where it doesn't, a plain sentence stands in.
+    """
+    outcomes = run_model_sql(asks, model, console)
+    same_result = ["question", "statement"]
+    results = outcomes.where(F.col("status") == OK).dropDuplicates(same_result)
+    briefing = F.format_string("Question: %s\nQuery: %s\nResult:\n%s", *same_result, "rows")
+    turns = [_turn("system", WORDING_INSTRUCTIONS), _turn("user", briefing)]
+    plain = result_in_words(F.col("rows"), F.col("column_names"), MAX_RESULT_ROWS)
+    answer = F.coalesce(F.nullif(trimmed(F.col("reply")), F.lit("")), plain).alias("answer")
+    answers = _ask(model, Step.WORD_ANSWER, results, turns).select(*same_result, answer)
+    return outcomes.join(answers, same_result, "left").select(
+        "ask_id",
+        *same_result,
+        "attempts",
+        "status",
+        "column_names",
+        "n_rows",
+        F.col("rows").alias("result_rows"),
+        "answer",
+        "error",
     )
 
 
-def answer_questions(
-    asks: DataFrame, model: LanguageModel, console: SqlConsole, output_dir: str
-) -> DataFrame:
-    """One row per `ask_id` and `question`: its last `statement`, the outcome and the `answer`.
+def run_model_sql(asks: DataFrame, model: LanguageModel, console: SqlConsole) -> DataFrame:
+    """Add to each `question` the model's last `statement`, its outcome and the `attempts` it took.
 
-    The results of the statements are also delivered under the new folder `output_dir`.
+    A statement that is rejected or fails goes back to the model once, with its error. A blank
+    question isn't asked, and a call that brings no reply ends the ask.
     """
 
     def attempt(number: int, step: Step, pending: DataFrame, turns: list[Column]) -> DataFrame:
-        replies = _ask(model, step, pending, turns)
-        statement = statement_in(F.col("reply")).alias("statement")
-        statements = materialize(replies.select("ask_id", "question", statement))
-        outcomes = console.run_all(statements, f"{output_dir}/{step}")
-        return outcomes.withColumn("attempts", F.lit(number))
+        statement = F.when(F.isnotnull("reply"), statement_in(F.col("reply"))).alias("statement")
+        written = materialize(_ask(model, step, pending, turns).select(*asks.columns, statement))
+        outcomes = console.run_all(written.where(F.isnotnull("statement")))
+        silent = _ended(written.where(F.isnull("statement")), NO_REPLY, "the model gave no reply")
+        return union_all([outcomes, silent]).withColumn("attempts", F.lit(number))
 
     opening = [_turn("system", sql_instructions()), _turn("user", F.col("question"))]
     complaint = F.format_string("That failed: %s\nReply with the corrected query.", "error")
     follow_up = [_turn("assistant", F.col("statement")), _turn("user", complaint)]
-    worked = F.col("status") == OK
-
-    first = attempt(1, Step.WRITE_SQL, asks.select("ask_id", "question"), opening)
-    second = attempt(2, Step.FIX_SQL, first.where(~worked), opening + follow_up)
-    final = first.where(worked).unionByName(second)
-    same_result = ["question", "statement"]
-    first_asks = final.where(worked).groupBy(same_result).agg(F.min("ask_id").alias("ask_id"))
-    answers = _worded(final.join(first_asks, "ask_id", "left_semi"), model)
-    return final.join(answers.select(*same_result, "answer"), same_result, "left").select(
-        "ask_id", *same_result, "attempts", "status", "n_rows", "rows", "answer", "error"
-    )
+    is_blank, is_flawed = trimmed(F.col("question")) == "", F.col("status").isin(REJECTED, FAILED)
 
-
-def examine_model(
-    exam: DataFrame, model: LanguageModel, history_dir: str, output_dir: str, evaluation_id: str
-) -> DataFrame:
-    """Ask the `EXAM` questions, append the asks to the question log, and return the accuracy."""
-    spark = exam.sparkSession
-    console = SqlConsole(spark, history_dir)
-    asks = exam.distinct().withColumn("ask_id", F.xxhash64(F.lit(evaluation_id), *EXAM.names))
-    truths = console.run_all(asks, f"{output_dir}/truth").select(
-        "ask_id", F.col("rows").alias("expected_rows"), F.col("error").alias("truth_error")
-    )
-    logged = {
-        "eval_id": F.lit(evaluation_id),
-        "asked_at": F.current_timestamp(),
-        "reply": F.col("statement"),
-        "error_text": F.coalesce("truth_error", "error"),
-        "returned_rows": F.col("rows"),
-    }
-    entries = materialize(
-        answer_questions(asks, model, console, output_dir)
-        .join(truths, "ask_id")
-        .withColumns(logged)
-        .select(schemas.TABLES["question_log"].names)
-    )
-    entries.write.parquet(table_path(spark, history_dir, "question_log"), mode="append")
-    return answer_accuracy(entries)
+    first = attempt(1, Step.WRITE_SQL, asks.where(~is_blank), opening)
+    second = attempt(2, Step.FIX_SQL, first.where(is_flawed), opening + follow_up)
+    blank = _ended(asks.where(is_blank), NO_QUESTION, "the question is blank")
+    return union_all([first.where(~is_flawed), second, blank.withColumn("attempts", F.lit(0))])
 
 
-def _worded(results: DataFrame, model: LanguageModel) -> DataFrame:
-    """Have the model word each result as an `answer`; where it doesn't, list the rows plainly."""
-    shown = F.slice(F.from_json("rows", "array<string>"), 1, ROWS_TO_WORD)
-    listing = F.array_join(shown, "\n")
-    extent = F.format_string("%d of %d rows", F.size(shown), "n_rows")
-    briefing = F.format_string(
-        "Question: %s\nQuery: %s\nResult (%s):\n%s", "question", "statement", extent, listing
-    )
-    turns = [_turn("system", WORDING_INSTRUCTIONS), _turn("user", briefing)]
-    plain = F.when(F.col("n_rows") == 0, "Nothing in the history matches.").otherwise(
-        F.format_string("The history gives (%s):\n%s", extent, listing)
-    )
-    replies = _ask(model, Step.WORD_ANSWER, results, turns)
-    return replies.withColumn("answer", F.coalesce(F.trim("reply"), plain))
+def _ended(asks: DataFrame, status: str, error: str) -> DataFrame:
+    return asks.withColumns({"status": F.lit(status), "error": F.lit(error)})
 
 
 def _ask(model: LanguageModel, step: Step, asks: DataFrame, turns: list[Column]) -> DataFrame:

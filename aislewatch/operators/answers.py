@@ -18,6 +18,7 @@ from aislewatch.schemas import STRING
 NUMBER_TOLERANCE = 0.5
 
 _RESULT = ArrayType(MapType(STRING, VariantType()))
+_LONG = "[0-9]{19,}"
 
 
 def extract_statements(log: DataFrame) -> DataFrame:
@@ -39,21 +40,25 @@ def audit_statements(log: DataFrame) -> DataFrame:
 
 
 def with_answer_match(log: DataFrame) -> DataFrame:
-    """Add `n_expected`, `n_matched` and `correct`, by comparing the two JSON results of each ask.
+    """Add the columns of `with_match_counts`, and whether the ask is `correct`."""
+    complete = is_true(F.col("n_matched") == F.col("n_expected"))
+    return with_match_counts(log).withColumn("correct", F.col("error_text").isNull() & complete)
+
+
+def with_match_counts(results: DataFrame) -> DataFrame:
+    """Add `n_expected` and `n_matched`, by comparing the JSON `expected_rows` and `returned_rows`.
 
     A model may name, order and add columns as it likes. An expected row is matched if one returned
     row holds all its values, numbers within `NUMBER_TOLERANCE`.
     """
     expected, returned = F.col("expected"), F.col("returned")
     matched = F.filter(expected, lambda row: F.exists(returned, lambda other: _holds(other, row)))
-    complete = is_true(F.col("n_matched") == F.col("n_expected"))
-    # Comparing costs far more than shuffling, and a log packs many asks into few file splits.
+    # Comparing costs far more than shuffling, and many results fit into few file splits.
     return (
-        log.repartition("ask_id")
+        results.repartition(results.sparkSession.sparkContext.defaultParallelism)
         .transform(with_fixed, expected=_comparable_rows("expected_rows", digits_as_text=False))
         .transform(with_fixed, returned=_comparable_rows("returned_rows", digits_as_text=True))
         .withColumns({"n_expected": F.array_size(expected), "n_matched": F.array_size(matched)})
-        .withColumn("correct", F.col("error_text").isNull() & complete)
         .drop("expected", "returned")
     )
 
@@ -80,28 +85,39 @@ def _comparable_rows(text: str, *, digits_as_text: bool) -> Column:
             is_number = kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
             as_text = F.when(~is_number, F.to_json(value))
             if digits_as_text:
-                quoted = F.concat(F.lit('"'), F.to_json(value), F.lit('"'))
-                as_text = as_text.when(kind == "BIGINT", quoted)
+                as_text = as_text.when(kind == "BIGINT", _quoted(F.to_json(value)))
             number = F.when(is_number, value.cast("double"))
             return F.struct(number.alias("number"), as_text.alias("text"))
 
         return let(F.schema_of_variant(value), by_kind)
 
-    def split_row(row: Column) -> Column:
+    def split_row(row: Column, as_written: Column) -> Column:
+        # A variant rounds integers beyond 64 bits, so their digits come from the text.
+        long_integers = F.filter(F.map_values(as_written), lambda v: v.rlike(rf"\A-?{_LONG}\z"))
+        digits = F.coalesce(F.transform(long_integers, _quoted), F.array())
         return let(
             F.transform(F.map_values(row), split_value),
             lambda values: F.struct(
                 F.array_compact(values.number).alias("numbers"),
-                F.array_compact(values.text).alias("texts"),
+                F.concat(F.array_compact(values.text), digits).alias("texts"),
             ),
         )
 
+    needs_digits = F.lit(digits_as_text) & F.col(text).rlike(_LONG)
+    as_written = F.when(needs_digits, F.from_json(text, ArrayType(MapType(STRING, STRING))))
     return let(
         parse_json(text, _RESULT),
-        lambda rows: F.when(F.forall(rows, F.isnotnull), F.transform(rows, split_row)),
+        lambda rows: F.when(
+            F.forall(rows, F.isnotnull),
+            F.zip_with(rows, F.coalesce(as_written, F.array()), split_row),
+        ),
     )
 
 
+def _quoted(text: Column) -> Column:
+    return F.concat(F.lit('"'), text, F.lit('"'))
+
+
 def _holds(returned: Column, expected: Column) -> Column:
     def has_number_near(wanted: Column) -> Column:
         return F.exists(returned.numbers, lambda number: F.abs(number - wanted) <= NUMBER_TOLERANCE)

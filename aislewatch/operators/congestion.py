@@ -7,8 +7,8 @@ from aislewatch.functions.numeric import floor_to, instant
 from aislewatch.functions.robots import has_robot_and_time
 from aislewatch.vocabulary import AlertType, TaskState
 
-DEADLOCK_WINDOW = "20 seconds"
-DEADLOCK_SLIDE = "10 seconds"
+DEADLOCK_WINDOW_MS = 20_000
+DEADLOCK_SLIDE_MS = 10_000
 OCCUPANCY_WINDOW_MS = 5_000
 
 
@@ -18,13 +18,10 @@ def is_blocked() -> Column:
 
 def deadlocks(telemetry: DataFrame) -> DataFrame:
     """One alert per lane and sliding window in which two or more robots were blocked."""
-    return deadlock_windows(telemetry.where(is_blocked()).withColumn("event_time", instant("ts")))
-
-
-def deadlock_windows(blocked: DataFrame) -> DataFrame:
-    """The deadlocks among blocked messages that have an `event_time`; also works on a stream."""
+    lengths = [f"{length} milliseconds" for length in (DEADLOCK_WINDOW_MS, DEADLOCK_SLIDE_MS)]
     return (
-        blocked.groupBy(F.window("event_time", DEADLOCK_WINDOW, DEADLOCK_SLIDE), "current_edge")
+        telemetry.where(is_blocked())
+        .groupBy(F.window(instant("ts"), *lengths), "current_edge")
         .agg(F.collect_set("robot_id").alias("robots"), F.min("run_id").alias("run_id"))
         .where(F.size("robots") > 1)
         .select(

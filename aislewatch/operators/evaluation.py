@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewatch.functions.columns import is_true
-from aislewatch.functions.numeric import is_time, seconds_between
+from aislewatch.functions.numeric import seconds_between
 from aislewatch.functions.robots import is_real_robot
 from aislewatch.operators.ground_truth import with_fault_types
 from aislewatch.operators.health import health_alerts, is_unhealthy
@@ -149,7 +149,7 @@ def onset_alert_latency(faults: DataFrame, anomalies: DataFrame) -> DataFrame:
     runs = _runs_in(anomalies).toDF("alerted_run")
     trials = (
         faults.dropna(subset=["robot_id", "end_ts"])
-        .where(is_time("start_ts"))
+        .where(F.col("start_ts").isNotNull())
         .select(*RUN_AND_ROBOT, "fault_type", "start_ts", "end_ts")
         .distinct()
         .join(runs, F.col("run_id").eqNullSafe(F.col("alerted_run")), "left_semi")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from aislewatch.channels import CHANNELS
 from aislewatch.functions.columns import any_of, switch
-from aislewatch.functions.numeric import TOLERANCE, ceil_to, floor_to, seconds_between
+from aislewatch.functions.numeric import MAX_LONG, TOLERANCE, ceil_to, floor_to, seconds_between
 from aislewatch.functions.robots import has_robot_and_time
 from aislewatch.operators import trends
 from aislewatch.operators.trends import SERIES
@@ -43,14 +43,22 @@ def next_tick() -> Column:
     return ceil_to("ts", TICK_MS)
 
 
-def tick_totals(telemetry: DataFrame, tick: Column) -> DataFrame:
-    """Reading totals per run, robot, `tick` and bucket: all that `rolling_forecasts` needs."""
-    cells = telemetry.groupBy("run_id", "robot_id", tick, trends.bucket_start())
+def tick_totals(telemetry: DataFrame) -> DataFrame:
+    """Reading totals per run, robot, `tick` and bucket: all that `rolling_forecasts` needs.
+
+    The totals of one bucket may come in several rows, as long as no millisecond is split.
+    """
+    timed = telemetry.where(has_robot_and_time())
+    cells = timed.groupBy("run_id", "robot_id", next_tick().alias("tick"), trends.bucket_start())
     return cells.agg(*trends.reading_totals())
 
 
-def rolling_forecasts(totals: DataFrame, due: DataFrame) -> DataFrame:
-    """The forecast of each run at each `tick` listed in `due`, from the `tick_totals` up to then.
+def rolling_forecasts(
+    totals: DataFrame, start_ts: int = -MAX_LONG, end_ts: int = MAX_LONG
+) -> DataFrame:
+    """Each run's forecast at each of its ticks from `start_ts` to before `end_ts`.
+
+    A run has the ticks that occur in its `tick_totals`.
 
     Each hour of a series is resampled once, together with the lookback before it. A point serves
     every tick whose lookback holds the readings it rests on. Points that serve the same ticks are
@@ -61,16 +69,18 @@ def rolling_forecasts(totals: DataFrame, due: DataFrame) -> DataFrame:
     rests_on = F.when(F.col("point_ts") == F.col("bucket_ts"), F.col("bucket_ts"))
     expiry = floor_to(rests_on.otherwise(F.col("previous_ts")) + LOOKBACK_MS, TICK_MS)
     last_tick_of_slice = F.col(SLICE) + (_TICKS.slice_width - TICK_MS)
+    first_due, last_due = ceil_to(F.lit(start_ts), TICK_MS), floor_to(F.lit(end_ts - 1), TICK_MS)
     served_ticks = F.sequence("first_tick", "last_tick", F.lit(TICK_MS))
     parts = (
         trends.fill_gaps(buckets, LOOKBACK_MS)
-        .withColumn("first_tick", F.greatest("first_tick", SLICE))
-        .withColumn("last_tick", F.least("last_tick", expiry, last_tick_of_slice))
+        .withColumn("first_tick", F.greatest("first_tick", SLICE, first_due))
+        .withColumn("last_tick", F.least("last_tick", expiry, last_tick_of_slice, last_due))
         .where(F.col("first_tick") <= F.col("last_tick"))
         .transform(trends.moments, [*SERIES, SLICE, "last_tick"], origin="first_tick")
         .withColumn("predicted_at_ts", F.explode(served_ticks))
     )
     sums = trends.merge_moments(parts, [*SERIES, SLICE], origin="first_tick", to="predicted_at_ts")
+    due = totals.where(F.col("tick").between(first_due, last_due))
     schedule = due.select(F.col("run_id").alias("due_run"), "tick").distinct()
     is_due = F.col("run_id").eqNullSafe(F.col("due_run")) & (
         F.col("predicted_at_ts") == F.col("tick")
@@ -86,7 +96,7 @@ def backtest_forecasts(telemetry: DataFrame) -> DataFrame:
     timed = telemetry.where(has_robot_and_time())
     tick = next_tick().alias("tick")
     forecasts = materialize(
-        rolling_forecasts(tick_totals(timed, tick), timed.select("run_id", tick)).select(
+        rolling_forecasts(tick_totals(timed)).select(
             *SERIES, "predicted_at_ts", F.col("lead_time_s").alias("predicted_lead_time_s")
         )
     )

@@ -1,28 +1,37 @@
 """How far messages trail the stream, and so what the detectors' waiting times lose."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewatch.functions.numeric import is_time
+from aislewatch.functions.numeric import elapsed
+from aislewatch.primitives.staging import materialize
 from aislewatch.primitives.timeline import Timeline
 
-# The whole fleet shares one arrival order, so its slices are much shorter than a robot's.
-_FLEET_ARRIVALS = Timeline(keys=[], time="received_ts", ties=["msg_id"], slice_width=2_000)
 _ROBOT_ARRIVALS = Timeline(keys=["robot_id"], time="received_ts", ties=["msg_id"])
 
 
 def late_message_audit(telemetry: DataFrame) -> DataFrame:
     """Per robot, how its messages lag behind the newest `ts` that had arrived before them."""
-    messages = telemetry.where(is_time("ts"))
+    arrival = ["received_ts", "msg_id"]
+    in_order = materialize(
+        telemetry.where(F.col("ts").isNotNull())
+        .select("robot_id", "ts", *arrival)
+        .orderBy(arrival)
+        .withColumn("part", F.spark_partition_id())
+    )
 
-    def lags(arrivals: Timeline, name: str) -> DataFrame:
-        seen = arrivals.running(messages, newest_ts=(F.max, "ts"))
-        return seen.select("robot_id", (F.col("newest_ts") - F.col("ts")).alias(name))
+    def lags(seen: DataFrame, name: str) -> DataFrame:
+        return seen.select("robot_id", elapsed("ts", "newest_ts").alias(name))
 
+    by_robot = _ROBOT_ARRIVALS.running(in_order, newest_ts=(F.max, "ts"))
     lag_ms = F.col("behind_fleet")
     return (
-        lags(_FLEET_ARRIVALS, "behind_fleet")
-        .unionByName(lags(_ROBOT_ARRIVALS, "behind_itself"), allowMissingColumns=True)
+        lags(_with_fleet_newest(in_order), "behind_fleet")
+        .unionByName(lags(by_robot, "behind_itself"), allowMissingColumns=True)
         .groupBy("robot_id")
         .agg(
             F.count(lag_ms).alias("n_rows"),
@@ -32,3 +41,24 @@ def late_message_audit(telemetry: DataFrame) -> DataFrame:
             (F.max(lag_ms) / 1000).alias("max_lag_s"),
         )
     )
+
+
+def _with_fleet_newest(in_order: DataFrame) -> DataFrame:
+    """Add the running `newest_ts` to rows in range partitions of about equal size.
+
+    Each partition starts from the maxima of those before it, one number apiece.
+    """
+    maxima = dict(in_order.groupBy("part").agg(F.max("ts")).collect())
+
+    def run_through(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carried = None
+        for batch in filter(len, batches):
+            ts, part = batch["ts"].to_numpy(), batch["part"][0].as_py()
+            if carried is None:
+                carried = max((most for n, most in maxima.items() if n < part), default=ts[0])
+            newest = np.maximum(np.maximum.accumulate(ts), carried)
+            carried = newest[-1]
+            yield batch.drop_columns("part").append_column("newest_ts", pa.array(newest))
+
+    rows = in_order.select("robot_id", "ts", "part")
+    return rows.mapInArrow(run_through, "robot_id string, ts long, newest_ts long")

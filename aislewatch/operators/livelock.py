@@ -6,136 +6,205 @@ baseline unchecked. An unbroken series of checks without progress is a stall, an
 alert when it has lasted `MIN_STALL_MS`.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislewatch.functions.columns import is_true
-from aislewatch.functions.numeric import instant, seconds_between
+from aislewatch.functions.numeric import elapsed, instant, seconds_between
 from aislewatch.functions.robots import has_robot_and_time
 from aislewatch.operators.sessions import ROBOT_TIMELINE, SESSION_GAP_MS
 from aislewatch.operators.site import Site
-from aislewatch.primitives.spacing import BLOCK, spaced
+from aislewatch.primitives.spacing import BLOCK, in_blocks, spaced
+from aislewatch.primitives.staging import materialize
 from aislewatch.primitives.timeline import SLICE, before_here, up_to_here
+from aislewatch.schemas import DOUBLE, LONG, STRING, record
+from aislewatch.session import union_all
 from aislewatch.vocabulary import TaskState
 
 CHECK_INTERVAL_MS = 10_000
 MIN_PROGRESS_M = 0.5
 MIN_STALL_MS = 60_000
 
-
-def livelocks(telemetry: DataFrame, site: Site) -> DataFrame:
-    """One alert per stall, raised by its first check after `MIN_STALL_MS`."""
-    messages = with_progress(telemetry.where(has_robot_and_time()), site)
-    return describe_livelocks(_confirmed_stalls(_progress_checks(_in_context(messages))))
-
-
-def with_progress(telemetry: DataFrame, site: Site) -> DataFrame:
-    """Add what a check looks at: `dist_to_goal` and `is_moving`."""
-    is_moving = is_true(F.col("task_state") == TaskState.MOVING)
-    return site.with_dist_to_goal(telemetry).withColumn("is_moving", is_moving)
-
-
-def describe_livelocks(stalls: DataFrame) -> DataFrame:
-    """Turn the checks that confirm a stall, begun at `stall_start_ts`, into alerts."""
-    return stalls.select(
-        "msg_id",
-        "robot_id",
-        "run_id",
-        instant("stall_start_ts").alias("window_start"),
-        instant("ts").alias("window_end"),
-        "min_dist",
-        "max_dist",
-        seconds_between("stall_start_ts", "ts").alias("stall_duration_s"),
-        "n_msgs",
+# All that a robot's later messages need to know of its session so far.
+MEMORY = record(
+    robot_id=STRING,
+    last=record(ts=LONG, run_id=STRING),
+    baseline=record(ts=LONG, goal_node=STRING, dist_to_goal=DOUBLE),
+    stall=record(ts=LONG, stall_start_ts=LONG, min_dist=DOUBLE, max_dist=DOUBLE, n_msgs=LONG),
+)
+
+_SENDER = ["robot_id", "ts", "msg_id", "run_id"]
+
+
+def livelocks(telemetry: DataFrame, site: Site, memory: DataFrame | None = None) -> DataFrame:
+    """One alert per stall, raised by its first check after `MIN_STALL_MS`.
+
+    With the `MEMORY` of earlier messages, the result is as if those had come first.
+    """
+    _, baselines = _sessions_and_baselines(telemetry, site, memory)
+    return _alerts(_stalled_checks(baselines, memory))
+
+
+def livelocks_and_memory(
+    telemetry: DataFrame, site: Site, memory: DataFrame | None, now_ts: int
+) -> tuple[DataFrame, DataFrame]:
+    """The `livelocks`, and the `MEMORY` of the robots whose sessions are still open at `now_ts`."""
+    slices, baselines = _sessions_and_baselines(telemetry, site, memory)
+    baselines = materialize(baselines)
+    stalled = _stalled_checks(baselines, memory)
+    kinds = [
+        slices.withColumn("last", F.struct(F.col("last_ts").alias("ts"), "run_id")),
+        baselines,
+        stalled.where("is_latest").withColumn("stall", F.struct(*MEMORY["stall"].dataType.names)),
+    ]
+    names = MEMORY.names[1:]
+    sessions = (
+        union_all(rows.select("robot_id", "session", name) for rows, name in zip(kinds, names))
+        .groupBy("robot_id", "session")
+        .agg(*(F.max(name).alias(name) for name in names))
     )
-
-
-def _in_context(messages: DataFrame) -> DataFrame:
-    """The messages that have a distance, with their session, last known run and `has_new_goal`."""
+    is_open = F.col("last.ts") >= now_ts - SESSION_GAP_MS
+    return _alerts(stalled), sessions.where(is_open).drop("session")
+
+
+def _sessions_and_baselines(
+    telemetry: DataFrame, site: Site, memory: DataFrame | None
+) -> tuple[DataFrame, DataFrame]:
+    """Sessions come from a scan of four columns. Distances are measured and shuffled only once."""
+    messages = telemetry.where(has_robot_and_time())
+    is_moving = is_true(F.col("task_state") == TaskState.MOVING).alias("is_moving")
+    heard = messages.select(_SENDER)
+    measured = site.with_dist_to_goal(messages)
+    measured = measured.select(*_SENDER, "goal_node", "dist_to_goal", is_moving)
+    if memory is not None:
+        heard = union_all([heard, _recalled(memory, "last")])
+        measured = union_all([measured, _recalled(memory, "last"), _recalled(memory, "baseline")])
+    slices = _slices_with_sessions(heard)
+    return slices, _with_previous(_baselines(measured, slices))
+
+
+def _recalled(memory: DataFrame, name: str) -> DataFrame:
+    """One part of the memory as rows of the first session. They have no `msg_id`."""
+    known = memory.where(F.col(name).isNotNull())
+    return known.select("robot_id", F.lit(0).cast("long").alias("session"), f"{name}.*")
+
+
+def _slices_with_sessions(messages: DataFrame) -> DataFrame:
+    """Each minute of a robot, with its `session` and the last known run before and after it."""
     timeline = ROBOT_TIMELINE
-    has_distance = F.col("dist_to_goal").isNotNull()
-    sliced = timeline.cut(messages.withColumn("goal", F.when(has_distance, F.col("goal_node"))))
-
-    def last_known(name: str):
-        return F.max_by(name, F.when(F.col(name).isNotNull(), F.struct("ts", "msg_id"))).alias(name)
-
-    silence = F.col("first_ts") - F.lag("last_ts").over(timeline.across_slices)
-    summaries = (
+    in_order = F.when(F.col("run_id").isNotNull(), F.struct("ts", "msg_id"))
+    silence = elapsed(F.lag("last_ts").over(timeline.across_slices), "first_ts")
+    in_session = timeline.across_slices.partitionBy("robot_id", "session")
+    last_run = F.last("stated_run", ignorenulls=True)
+    return (
         timeline.summarize(
-            sliced,
+            timeline.cut(messages),
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
-            last_known("run_id"),
-            last_known("goal"),
+            F.max_by("run_id", in_order).alias("stated_run"),
         )
         .withColumn("after_gap", silence > SESSION_GAP_MS)
         .withColumn("session", F.count_if("after_gap").over(timeline.across_slices))
-    )
-    earlier_in_session = before_here(timeline.across_slices.partitionBy("robot_id", "session"))
-    seeded = timeline.seed(
-        sliced,
-        summaries,
-        "session",
-        F.last("run_id", ignorenulls=True).over(earlier_in_session).alias("run_id"),
-        F.last("goal", ignorenulls=True).over(earlier_in_session).alias("goal"),
+        .withColumn("earlier_run", last_run.over(before_here(in_session)))
+        .withColumn("run_id", last_run.over(up_to_here(in_session)))
     )
 
-    so_far = up_to_here(timeline.within_slice)
-    previous_goal = F.last("goal", ignorenulls=True).over(before_here(timeline.within_slice))
-    return seeded.withColumns(
-        {
-            "session": F.first("session").over(so_far),
-            "run_id": F.last("run_id", ignorenulls=True).over(so_far),
-            "has_new_goal": ~F.col("goal").eqNullSafe(previous_goal),
-        }
-    ).where(has_distance)
 
+def _baselines(measured: DataFrame, slices: DataFrame) -> DataFrame:
+    """The milliseconds that set a `baseline`, each with its first message that has a distance."""
+    run_so_far = F.col("earlier_run").alias("run_id")
+    seeded = ROBOT_TIMELINE.seed(ROBOT_TIMELINE.cut(measured), slices, "session", run_so_far)
+    ordered = replace(ROBOT_TIMELINE, keys=["robot_id", BLOCK]).within_slice
+    session, goal = F.col("first.session"), F.col("goal_node")
 
-def _progress_checks(messages: DataFrame) -> DataFrame:
-    """The checks with their baselines: at most one per robot and `CHECK_INTERVAL_MS`."""
     # Within a millisecond only the first message can be a check, and only the last new goal lasts.
-    details = F.struct("msg_id", "session", "run_id", "dist_to_goal", "is_moving", "has_new_goal")
-    moments = messages.groupBy("robot_id", SLICE, "ts").agg(
-        F.min_by(details, "msg_id").alias("first"),
-        F.max_by("dist_to_goal", F.when(F.col("has_new_goal"), F.col("msg_id"))).alias("new_dist"),
+    details = F.struct("msg_id", "session", "run_id", goal, "dist_to_goal", "is_moving")
+    moments = (
+        in_blocks(seeded, ["robot_id"], SLICE)
+        .repartition("robot_id", BLOCK)
+        .withColumn("session", F.first("session", ignorenulls=True).over(up_to_here(ordered)))
+        .withColumn("run_id", F.last("run_id", ignorenulls=True).over(up_to_here(ordered)))
+        .where(F.col("dist_to_goal").isNotNull())
+        .withColumn("has_new_goal", goal != F.lag(goal).over(ordered))
+        .groupBy("robot_id", BLOCK, SLICE, "ts")
+        .agg(
+            F.min(details).alias("first"),
+            F.max(F.when(F.col("has_new_goal"), details)).alias("turn"),
+        )
     )
-    sets_goal = F.col("new_dist").isNotNull()
-    baselines = spaced(moments.drop(SLICE), ["robot_id"], "ts", CHECK_INTERVAL_MS, forced=sets_goal)
-
-    # A robot whose goal flickers makes every message a baseline. Those that have no check on either
-    # side are dropped block by block, before the robot's baselines meet in one task.
-    ts = F.col("ts")
-    by_robot = Window.partitionBy("robot_id").orderBy(ts)
-    by_block = by_robot.partitionBy("robot_id", BLOCK)
-    is_crowded = (ts - F.lag(ts).over(by_block) < CHECK_INTERVAL_MS) & (
-        F.lead(ts).over(by_block) - ts < CHECK_INTERVAL_MS
+    last = F.coalesce("turn", "first")
+    phases = [F.struct(session, m.goal_node.alias("goal")) for m in (F.col("first"), last)]
+    taken = spaced(
+        moments.drop(SLICE), ["robot_id"], "ts", CHECK_INTERVAL_MS, F.isnotnull("turn"), phases
     )
+    baseline = F.struct("ts", *(last[name].alias(name) for name in ("goal_node", "dist_to_goal")))
+    return taken.select("robot_id", BLOCK, "ts", "first.*", baseline.alias("baseline"))
+
+
+def _with_previous(baselines: DataFrame) -> DataFrame:
+    """Add the `previous` baseline of the session.
+
+    A robot whose goal flickers makes every message a baseline. Those that can't be checks are
+    dropped block by block, before the robot's baselines meet in one task.
+    """
+    by_session = Window.partitionBy("robot_id", "session").orderBy("ts")
+    by_block = by_session.partitionBy("robot_id", BLOCK, "session")
+    is_too_soon = F.col("ts") - F.col("previous.ts") < CHECK_INTERVAL_MS
     return (
-        baselines.withColumn("is_crowded", is_crowded)
-        .where(~is_true("is_crowded"))
-        .select("robot_id", "ts", "new_dist", "first.*")
-        .withColumn("baseline_ts", F.lag(ts).over(by_robot))
-        .withColumn("baseline_dist", F.lag(F.coalesce("new_dist", "dist_to_goal")).over(by_robot))
-        .where(~F.col("has_new_goal") & (ts - F.col("baseline_ts") >= CHECK_INTERVAL_MS))
+        baselines.withColumn("previous", F.lag("baseline").over(by_block))
+        .withColumn("ends_block", F.lead("ts").over(by_block).isNull())
+        .where(F.col("ends_block") | ~is_true(is_too_soon))
+        .withColumn("previous", F.coalesce("previous", F.lag("baseline").over(by_session)))
     )
 
 
-def _confirmed_stalls(checks: DataFrame) -> DataFrame:
-    progress = F.col("baseline_dist") - F.col("dist_to_goal")
-    is_stalled = F.col("is_moving") & (progress < MIN_PROGRESS_M)
-    by_robot = Window.partitionBy("robot_id").orderBy("ts")
-    by_stall = by_robot.partitionBy("robot_id", "session", "stall")
+def _stalled_checks(baselines: DataFrame, memory: DataFrame | None) -> DataFrame:
+    """The checks without progress, each with the figures of its stall so far."""
+    distance, previous = F.col("dist_to_goal"), F.col("previous")
+    is_due = F.col("ts") - previous.ts >= CHECK_INTERVAL_MS
+    is_stalled = F.col("is_moving") & (previous.dist_to_goal - distance < MIN_PROGRESS_M)
+    checks = baselines.where(is_due & (F.col("goal_node") == previous.goal_node)).select(
+        *_SENDER,
+        "session",
+        is_stalled.alias("is_stalled"),
+        previous.ts.alias("stall_start_ts"),
+        distance.alias("min_dist"),
+        distance.alias("max_dist"),
+        F.lit(1).alias("n_msgs"),
+    )
+    if memory is not None:
+        open_stalls = _recalled(memory, "stall").withColumn("is_stalled", F.lit(True))
+        checks = union_all([checks, open_stalls])
+
+    by_session = Window.partitionBy("robot_id", "session").orderBy("ts")
+    totals = {"stall_start_ts": F.min, "min_dist": F.min, "max_dist": F.max, "n_msgs": F.sum}
+    by_stall = by_session.partitionBy("robot_id", "session", "n_recoveries")
     return (
-        checks.withColumn("stall", F.count_if(~is_stalled).over(by_robot))
-        .where(is_stalled)
+        checks.withColumn("n_recoveries", F.count_if(~F.col("is_stalled")).over(by_session))
+        .withColumn("is_latest", F.lead("ts").over(by_session).isNull())
+        .where("is_stalled")
+        .withColumns({name: total(name).over(by_stall) for name, total in totals.items()})
+    )
+
+
+def _alerts(stalled: DataFrame) -> DataFrame:
+    """A recalled stall that is long enough has alerted already, and takes the first place."""
+    by_stall = Window.partitionBy("robot_id", "session", "n_recoveries").orderBy("ts")
+    return (
+        stalled.where(F.col("ts") - F.col("stall_start_ts") >= MIN_STALL_MS)
+        .withColumn("confirmation", F.row_number().over(by_stall))
+        .where((F.col("confirmation") == 1) & F.col("msg_id").isNotNull())
         .select(
-            "*",
-            F.first("baseline_ts").over(by_stall).alias("stall_start_ts"),
-            F.min("dist_to_goal").over(by_stall).alias("min_dist"),
-            F.max("dist_to_goal").over(by_stall).alias("max_dist"),
-            F.count("*").over(by_stall).alias("n_msgs"),
+            "msg_id",
+            "robot_id",
+            "run_id",
+            instant("stall_start_ts").alias("window_start"),
+            instant("ts").alias("window_end"),
+            "min_dist",
+            "max_dist",
+            seconds_between("stall_start_ts", "ts").alias("stall_duration_s"),
+            "n_msgs",
         )
-        .where(F.col("ts") - F.col("stall_start_ts") >= MIN_STALL_MS)
-        .withColumn("confirmation", F.row_number().over(by_stall))
-        .where(F.col("confirmation") == 1)
     )

@@ -66,11 +66,11 @@ def mission_legs(experiments: DataFrame, site: Site) -> DataFrame:
 
 def mission_route_lengths(experiments: DataFrame, site: Site) -> DataFrame:
     """Each mission's length as the crow flies and along the lanes; the latter null if cut off."""
-    routes = as_lookup(site.distances().withColumnRenamed("distance_m", "route_m"))
+    legs = mission_legs(experiments, site)
+    routes = site.distances(legs.select("from_node")).withColumnRenamed("distance_m", "route_m")
     n_unreachable = F.count_if(F.col("route_m").isNull())
     return (
-        mission_legs(experiments, site)
-        .join(routes, ["from_node", "to_node"], "left")
+        legs.join(as_lookup(routes), ["from_node", "to_node"], "left")
         .groupBy(*RUN_AND_ROBOT)
         .agg(
             F.count("*").alias("n_legs"),

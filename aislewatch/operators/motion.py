@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewatch.functions.columns import is_true, overall_max
-from aislewatch.functions.numeric import finite, seconds_between, snap_to_zero
+from aislewatch.functions.numeric import elapsed, finite, snap_to_zero
 from aislewatch.functions.robots import has_robot_and_time
 from aislewatch.operators.sessions import ROBOT_TIMELINE
 from aislewatch.operators.site import Site
@@ -27,7 +27,7 @@ def extrapolate_poses(telemetry: DataFrame) -> DataFrame:
 
     # A next message beyond the overlap is too far off to matter, and so is the end of the table.
     until = F.coalesce("next_ts", overall_max(telemetry, "ts"))
-    elapsed_s = seconds_between("ts", F.least(until, F.col("ts") + MAX_EXTRAPOLATION_MS))
+    elapsed_s = F.least(elapsed("ts", until), F.lit(MAX_EXTRAPOLATION_MS)) / 1000
     heading, speed = finite("theta"), finite("v_lin")
 
     def advanced(name: str, rate: Column) -> Column:

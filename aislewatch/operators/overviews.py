@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from aislewatch.channels import DEFAULT_LIMITS
 from aislewatch.functions.columns import is_true
-from aislewatch.functions.numeric import finite, floor_to, instant, is_finite, is_time
+from aislewatch.functions.numeric import HOUR_MS, finite, floor_to, instant, is_finite
 from aislewatch.operators.risk import HIGH_RISK_BELOW_S
 from aislewatch.primitives.ranking import top_rows
 from aislewatch.vocabulary import AlertType, FaultType
 
 LOW_BATTERY_ROWS = 50
-HOUR_MS = 3_600_000
 
 # 2^14 registers give a standard error of 0.8% in at most 16 KB per sketch.
 SKETCH_BITS = 14
@@ -46,14 +45,16 @@ def approx_distinct_robots(telemetry: DataFrame) -> DataFrame:
     # Ids are hashed first because the sketch would overlook an empty string.
     robot = F.when(F.col("robot_id").isNotNull(), F.xxhash64("robot_id"))
     hourly = (
-        telemetry.where(is_time("ts"))
+        telemetry.where(F.col("ts").isNotNull())
         .groupBy(floor_to("ts", HOUR_MS).alias("hour_ts"))
         .agg(F.count("*").alias("n_msgs"), F.hll_sketch_agg(robot, SKETCH_BITS).alias("robots"))
     )
     overall = hourly.select(
         F.lit(None), F.coalesce(F.sum("n_msgs"), F.lit(0)), F.hll_union_agg("robots", True)
     )
-    return hourly.union(overall).select(
+    # An hour that no timestamp can name counts only in the overall row.
+    nameable = hourly.where(instant("hour_ts").isNotNull())
+    return nameable.union(overall).select(
         instant("hour_ts").alias("hour_start"),
         "n_msgs",
         F.hll_sketch_estimate("robots").alias("n_robots"),

@@ -7,14 +7,18 @@ window or with the robot's session.
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from aislewatch.channels import CHANNEL_NAMES, CHANNELS, DEFAULT_LIMITS, Limits, stack_channels
 from aislewatch.functions.columns import any_of, switch
+from aislewatch.functions.numeric import elapsed
 from aislewatch.functions.robots import has_robot_and_time
 from aislewatch.operators.sessions import ROBOT_TIMELINE, SESSION_GAP_MS
+from aislewatch.primitives.staging import materialize
 from aislewatch.primitives.timeline import entire, up_to_here
+from aislewatch.schemas import BOOLEAN, DOUBLE, LONG, STRING, record
+from aislewatch.session import union_all
 
 WINDOW_MS = 60_000
 MIN_CROSSINGS = 3
@@ -22,6 +26,13 @@ LEAD_TIME_S = 60.0
 
 COUNT_COLUMNS = {"motor_temp": "n_temp", "motor_current": "n_current", "battery_pct": "n_battery"}
 
+# Stand-ins for a robot's session so far: its last message, and each channel's last few crossings
+# with whether their episode had alerted by then.
+MEMORY = record(
+    record(robot_id=STRING, ts=LONG, msg_id=LONG, run_id=STRING, has_alerted=BOOLEAN),
+    **dict.fromkeys(CHANNEL_NAMES, DOUBLE),
+)
+
 _TIMELINE = replace(ROBOT_TIMELINE, slice_width=WINDOW_MS)
 
 
@@ -38,8 +49,9 @@ def crossing_counts(telemetry: DataFrame, limits: Limits = DEFAULT_LIMITS) -> Da
     rows = _TIMELINE.overlap(_sliced_crossings(telemetry, limits), has_crossing, step=1)
 
     # Two growing frames cost one pass each, whereas Spark recounts a sliding frame for every row.
-    so_far = up_to_here(_TIMELINE.within_slice)
-    expired = _TIMELINE.within_slice.orderBy("ts").rangeBetween(
+    rows = rows.withColumn("offset", _TIMELINE.offset)
+    so_far = up_to_here(_TIMELINE.within_slice.orderBy("offset", "msg_id"))
+    expired = _TIMELINE.within_slice.orderBy("offset").rangeBetween(
         Window.unboundedPreceding, -WINDOW_MS - 1
     )
     counts = {
@@ -49,47 +61,93 @@ def crossing_counts(telemetry: DataFrame, limits: Limits = DEFAULT_LIMITS) -> Da
     return _TIMELINE.own_rows(rows.withColumns(counts)).select("msg_id", "robot_id", "ts", *counts)
 
 
-def prealerts(telemetry: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
-    """One pre-alert per robot, channel and episode."""
-    by_robot = Window.partitionBy("robot_id").orderBy("ts", "msg_id")
-    by_session = by_robot.partitionBy("robot_id", "session")
-    by_channel = by_robot.partitionBy("robot_id", "session", "channel")
-    ts, previous_ts = F.col("ts"), F.col("previous_ts")
+def prealerts(
+    telemetry: DataFrame, limits: Limits = DEFAULT_LIMITS, memory: DataFrame | None = None
+) -> DataFrame:
+    """One pre-alert per robot, channel and episode.
 
+    With the `MEMORY` of earlier messages, the result is as if those had come first.
+    """
+    return _alerts(_in_episodes(_in_sessions(telemetry, limits, memory)), limits)
+
+
+def prealerts_and_memory(
+    telemetry: DataFrame, limits: Limits, memory: DataFrame | None, now_ts: int
+) -> tuple[DataFrame, DataFrame]:
+    """The `prealerts`, and the `MEMORY` of the robots whose sessions are still open at `now_ts`."""
+    by_robot = _in_order("robot_id")
+    messages = materialize(
+        _in_sessions(telemetry, limits, memory)
+        .withColumn("last_ts", F.max("ts").over(entire(by_robot)))
+        .withColumn("is_last", F.lead("ts").over(by_robot).isNull())
+    )
+    ongoing = messages.where(F.col("last_ts") >= now_ts - SESSION_GAP_MS)
+    by_episode = _in_order("robot_id", "session", "channel", "episode")
     crossings = (
-        _decisive_messages(_sliced_crossings(telemetry, limits))
-        .withColumn("previous_ts", F.coalesce(previous_ts, F.lag(ts).over(by_robot)))
-        .withColumn("session", F.count_if(ts - previous_ts > SESSION_GAP_MS).over(by_robot))
+        _in_episodes(ongoing)
+        .withColumn("has_alerted", F.bool_or("is_frequent").over(up_to_here(by_episode)))
+        .withColumn("is_recent", F.lead("ts", MIN_CROSSINGS - 1).over(by_episode).isNull())
+        .where(F.col("is_recent") & (elapsed("ts", "last_ts") <= WINDOW_MS))
+        .withColumns({c: switch("channel", {c: F.col("current_value")}) for c in CHANNEL_NAMES})
+    )
+    last_messages = ongoing.where("is_last").select("robot_id", "ts", "msg_id", "run_id")
+    kept = union_all([crossings.select(MEMORY.names), last_messages])
+    return _alerts(_in_episodes(messages), limits), kept
+
+
+def _in_order(*keys: str) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy("ts", "msg_id")
+
+
+def _in_sessions(telemetry: DataFrame, limits: Limits, memory: DataFrame | None) -> DataFrame:
+    """The decisive messages with their `session`, `previous_ts` and last known run."""
+    messages = _decisive_messages(_sliced_crossings(telemetry, limits))
+    messages = messages.withColumn("has_alerted", F.lit(None).cast("boolean"))
+    messages = messages.select(*MEMORY.names, "previous_ts")
+    by_robot, by_session = _in_order("robot_id"), _in_order("robot_id", "session")
+    after_gap = elapsed("previous_ts", "ts") > SESSION_GAP_MS
+    return (
+        (messages if memory is None else union_all([messages, memory]))
+        .withColumn("previous_ts", F.coalesce("previous_ts", F.lag("ts").over(by_robot)))
+        .withColumn("session", F.count_if(after_gap).over(by_robot))
         .withColumn("run_id", F.last("run_id", ignorenulls=True).over(by_session))
-        .transform(stack_channels, "current_value")
-        .where(F.col("current_value").isNotNull())
     )
-    alerts = (
-        crossings.select(
+
+
+def _in_episodes(messages: DataFrame) -> DataFrame:
+    """One row per crossing, with its `episode` and whether it `is_frequent` enough to alert."""
+    by_channel, ts = _in_order("robot_id", "session", "channel"), F.col("ts")
+    is_frequent = ts - F.lag(ts, MIN_CROSSINGS - 1).over(by_channel) <= WINDOW_MS
+    return (
+        stack_channels(messages, "current_value")
+        .where(F.col("current_value").isNotNull())
+        .select(
             "*",
-            (previous_ts - F.lag(ts).over(by_channel) > WINDOW_MS).alias("opens_episode"),
-            (ts - F.lag(ts, MIN_CROSSINGS - 1).over(by_channel) <= WINDOW_MS).alias("is_frequent"),
+            (F.col("previous_ts") - F.lag(ts).over(by_channel) > WINDOW_MS).alias("opens_episode"),
+            F.coalesce("has_alerted", is_frequent).alias("is_frequent"),
         )
         .withColumn("episode", F.count_if("opens_episode").over(by_channel))
-        .where("is_frequent")
-        .withColumn("alerted_episode", F.lag("episode", default=-1).over(by_channel))
-        .where(F.col("episode") != F.col("alerted_episode"))
     )
-    return describe_prealerts(alerts, limits)
-
-
-def describe_prealerts(raised: DataFrame, limits: Limits) -> DataFrame:
-    """Complete the crossings that raise an alert. The count has always just reached its minimum."""
-    return raised.select(
-        "msg_id",
-        "ts",
-        "robot_id",
-        "run_id",
-        "channel",
-        "current_value",
-        switch("channel", limits).cast("double").alias("critical_threshold"),
-        F.lit(LEAD_TIME_S).alias("lead_time_s"),
-        F.lit(MIN_CROSSINGS).alias("n_crossings"),
+
+
+def _alerts(crossings: DataFrame, limits: Limits) -> DataFrame:
+    """Each episode's first frequent crossing. The count has always just reached its minimum."""
+    by_channel = _in_order("robot_id", "session", "channel")
+    return (
+        crossings.where("is_frequent")
+        .withColumn("alerted_episode", F.lag("episode", default=-1).over(by_channel))
+        .where((F.col("episode") != F.col("alerted_episode")) & F.col("has_alerted").isNull())
+        .select(
+            "msg_id",
+            "ts",
+            "robot_id",
+            "run_id",
+            "channel",
+            "current_value",
+            switch("channel", limits).cast("double").alias("critical_threshold"),
+            F.lit(LEAD_TIME_S).alias("lead_time_s"),
+            F.lit(MIN_CROSSINGS).alias("n_crossings"),
+        )
     )
 
 

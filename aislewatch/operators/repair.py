@@ -4,18 +4,29 @@ import heapq
 from collections.abc import Iterator
 from enum import IntEnum
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewatch.functions.columns import switch
+from aislewatch.functions.numeric import MAX_LONG, floor_to
 from aislewatch.functions.robots import is_real_robot
 from aislewatch.operators.alerts import Route, takes_route
+from aislewatch.operators.fleet import STALE_AFTER_MS
 from aislewatch.operators.missions import RUN_AND_ROBOT, first_tasks, robots_without_task
 from aislewatch.primitives.asof import look_back
 from aislewatch.primitives.staging import materialize
+from aislewatch.schemas import LONG, STRING, STRINGS, record
+from aislewatch.session import union_all
 from aislewatch.vocabulary import Command
 
+DECISION = record(
+    record(msg_id=LONG, event_ts=LONG, run_id=STRING, robot_id=STRING, decision=STRING),
+    record(target_node=STRING, reserve_id=STRING, reserve_goals=STRINGS, reserve_msg_id=LONG),
+)
+
+_ALERT = [*RUN_AND_ROBOT, "event_ts", "msg_id", "decision"]
+
 
 class _Event(IntEnum):
     """What can happen to a run's pool of reserves."""
@@ -24,37 +35,64 @@ class _Event(IntEnum):
     ENTERS_REPAIR = 1
     RETIRES = 2
     IS_NEEDED = 3
+    REPORTS_HEALTHY = 4
+    REPORTS_UNHEALTHY = 5
 
 
 def repair_decisions(anomalies: DataFrame, actions: DataFrame, experiments: DataFrame) -> DataFrame:
-    """One decision for each alert that finds a real robot in service.
+    """What `decide` makes of stored alerts, each at the time it was received."""
+    decision = F.when(takes_route(Route.FREEZE), Route.FREEZE).otherwise(Route.REPAIR)
+    alerts = anomalies.where(takes_route(Route.FREEZE) | takes_route(Route.REPAIR)).withColumns(
+        {"event_ts": F.col("received_ts"), "decision": decision}
+    )
+    decided = decide(alerts, actions, experiments)
+    return decided.withColumnRenamed("event_ts", "received_ts").drop("reserve_msg_id")
+
+
+def decide(
+    alerts: DataFrame,
+    actions: DataFrame,
+    experiments: DataFrame,
+    *,
+    reports: DataFrame | None = None,
+    earlier: DataFrame | None = None,
+) -> DataFrame:
+    """One `DECISION` for each alert that finds a real robot in service.
 
     A broken limit freezes the robot. A pre-alert sends it to the run's repair node, and if it has a
     mission, the first free reserve takes that over. The robot then counts as in repair until an
     operator returns it to service or decommissions it.
+
+    Args:
+        alerts: Each with its run, robot, `event_ts`, `msg_id` and the `decision` it calls for.
+        reports: The robots' messages with `event_ts`, `msg_id` and `is_healthy`. If given, a
+            reserve steps in only if its last message is recent and healthy.
+        earlier: The decisions that were taken before all these alerts.
     """
     releases = actions.where(F.col("command").isin(*Command) & is_real_robot())
+    reserves = robots_without_task(experiments).where(is_real_robot())
+    alerts = alerts.where(F.col("run_id").isNotNull() & is_real_robot())
+    alerts = alerts.select(*_ALERT, F.lit(True).alias("is_new"))
+    if earlier is not None:
+        alerts = alerts.union(earlier.select(*_ALERT, F.lit(False)))
+        sent_out = earlier.select("run_id", F.col("reserve_id").alias("robot_id"))
+        reserves = reserves.join(sent_out, RUN_AND_ROBOT, "left_anti")
+
     is_repair = F.col("decision") == Route.REPAIR
     missions = first_tasks(experiments).withColumn("has_mission", F.lit(True))
     decisions = materialize(
-        _first_alert_per_spell(anomalies, releases)
+        _first_alert_per_spell(alerts, releases)
         .join(experiments.select("run_id", "repair_node"), "run_id")
         .join(missions.drop("list_pos"), RUN_AND_ROBOT, "left")
     )
-    dispatched = _dispatch_reserves(
-        reserves=robots_without_task(experiments).where(is_real_robot()),
-        requests=decisions.where(is_repair & F.col("has_mission")),
-        repairs=decisions,
-        releases=releases,
-    )
-    return decisions.join(dispatched, "msg_id", "left").select(
-        "msg_id",
-        "received_ts",
-        *RUN_AND_ROBOT,
-        "decision",
-        F.when(is_repair, F.col("repair_node")).alias("target_node"),
-        "reserve_id",
-        F.when(F.col("reserve_id").isNotNull(), F.col("goal_sequence")).alias("reserve_goals"),
+    new = decisions.where("is_new")
+    requests = new.where(is_repair & F.col("has_mission"))
+    dispatched = _dispatch_reserves(reserves, requests, decisions, releases, reports)
+    return (
+        new.join(dispatched, "msg_id", "left")
+        .withColumn("target_node", F.when(is_repair, F.col("repair_node")))
+        .withColumn("reserve_goals", F.when(F.isnotnull("reserve_id"), F.col("goal_sequence")))
+        .select(DECISION.names)
     )
 
 
@@ -68,99 +106,138 @@ def return_commands(actions: DataFrame, experiments: DataFrame) -> DataFrame:
     )
 
 
-def _first_alert_per_spell(anomalies: DataFrame, releases: DataFrame) -> DataFrame:
-    """A robot's releases cut its run into spells, and only the first alert of each one counts."""
-    decision = F.when(takes_route(Route.FREEZE), Route.FREEZE).otherwise(Route.REPAIR)
-    alerts = (
-        anomalies.where(takes_route(Route.FREEZE) | takes_route(Route.REPAIR))
-        .where(F.col("run_id").isNotNull() & is_real_robot())
-        .select(*RUN_AND_ROBOT, "received_ts", "msg_id", decision.alias("decision"))
-    )
+def _first_alert_per_spell(alerts: DataFrame, releases: DataFrame) -> DataFrame:
+    """A robot's releases cut its run into spells, and only the first alert of each one counts.
+
+    Of two alerts that one message raises, the pre-alert comes first.
+    """
     in_spells = look_back(
         alerts,
         releases,
         RUN_AND_ROBOT,
-        probe_time="received_ts",
+        probe_time="event_ts",
         fact_time="action_ts",
         spell_start=(F.max, "action_ts"),
     )
+    is_freeze = (F.col("decision") == Route.FREEZE).alias("is_freeze")
     return (
         in_spells.groupBy(*RUN_AND_ROBOT, "spell_start")
-        .agg(F.min(F.struct("received_ts", "msg_id", "decision")).alias("first"))
+        .agg(F.min(F.struct("event_ts", "msg_id", is_freeze, "decision", "is_new")).alias("first"))
         .select(*RUN_AND_ROBOT, "first.*")
     )
 
 
 def _dispatch_reserves(
-    reserves: DataFrame, requests: DataFrame, repairs: DataFrame, releases: DataFrame
+    reserves: DataFrame,
+    requests: DataFrame,
+    repairs: DataFrame,
+    releases: DataFrame,
+    reports: DataFrame | None,
 ) -> DataFrame:
-    """The `reserve_id` for the `msg_id` of each request that finds one.
+    """The `reserve_id` and `reserve_msg_id` for the `msg_id` of each request that finds one.
 
     Who is free depends on every earlier choice, so each run's events are played in order. By now
-    there is at most one per robot and spell, and they stream through the task in batches.
+    there is at most one per robot and spell, besides the reserves' reports from just before a
+    request, and they stream through the task in batches.
     """
 
     def events(rows: DataFrame, event: Column | _Event, *order: Column | str) -> DataFrame:
         when = F.struct(*order).cast("struct<ts: long, is_alert: boolean, id: long>")
         return rows.select(*RUN_AND_ROBOT, when.alias("when"), F.lit(event).alias("event"))
 
-    at_start = (F.lit(None), F.lit(False), F.lit(0))
-    at_alert = ("received_ts", F.lit(True), "msg_id")
+    at_start = (F.lit(-MAX_LONG), F.lit(False), F.lit(0))
+    at_message = ("event_ts", F.lit(True), "msg_id")
     at_action = ("action_ts", F.lit(False), "action_id")
     release = switch(
         "command",
         {Command.RETURN_TO_SERVICE: _Event.BECOMES_FREE, Command.DECOMMISSION: _Event.RETIRES},
     )
-    supply = (
-        events(reserves, _Event.BECOMES_FREE, *at_start)
-        .union(events(repairs, _Event.ENTERS_REPAIR, *at_alert))
-        .union(events(releases, release, *at_action))
-        .join(reserves.select(*RUN_AND_ROBOT, "list_pos"), RUN_AND_ROBOT)
-    )
-    demand = events(requests, _Event.IS_NEEDED, *at_alert).withColumn("list_pos", F.lit(-1))
+    supply = [
+        events(reserves, _Event.BECOMES_FREE, *at_start),
+        events(repairs, _Event.ENTERS_REPAIR, *at_message),
+        events(releases, release, *at_action),
+    ]
+    needs_reports = reports is not None
+    if needs_reports:
+        health = F.when(F.col("is_healthy"), _Event.REPORTS_HEALTHY)
+        telling = _reports_before_requests(reports, reserves, requests)
+        supply.append(events(telling, health.otherwise(_Event.REPORTS_UNHEALTHY), *at_message))
+    demand = events(requests, _Event.IS_NEEDED, *at_message).withColumn("list_pos", F.lit(-1))
     return (
-        supply.unionByName(demand)
+        union_all(supply)
+        .join(reserves.select(*RUN_AND_ROBOT, "list_pos"), RUN_AND_ROBOT)
+        .unionByName(demand)
         .repartition("run_id")
         .sortWithinPartitions("run_id", "when")
-        .select("run_id", "event", "when.id", "list_pos", "robot_id")
-        .mapInPandas(_play_events, "msg_id long, reserve_id string")
+        .select("run_id", "event", "when.ts", "when.id", "list_pos", "robot_id")
+        .mapInArrow(
+            lambda batches: _play_events(batches, needs_reports),
+            "msg_id long, reserve_id string, reserve_msg_id long",
+        )
     )
 
 
+def _reports_before_requests(
+    reports: DataFrame, reserves: DataFrame, requests: DataFrame
+) -> DataFrame:
+    """Per run, its reserves' messages from the periods in which one could still be fresh."""
+    period = floor_to("event_ts", STALE_AFTER_MS)
+    either = F.explode(F.array(period, period - STALE_AFTER_MS)).alias("period")
+    watched = requests.select("run_id", either).distinct().join(reserves, "run_id")
+    timed = reports.select("robot_id", "event_ts", "msg_id", "is_healthy", period.alias("period"))
+    return timed.join(watched, ["robot_id", "period"])
+
+
 class _ReservePool:
     """The reserves of one run, each known as (position in the fleet, robot id)."""
 
-    def __init__(self):
-        self._queue, self._free, self._gone = [], set(), set()
-
-    def record(self, event: _Event, reserve: tuple[int, str]) -> None:
-        if event == _Event.RETIRES:
-            self._gone.add(reserve)
-        if event != _Event.BECOMES_FREE:
-            self._free.discard(reserve)
-        elif reserve not in self._free and reserve not in self._gone:
-            self._free.add(reserve)
+    def __init__(self, needs_reports: bool):
+        self._needs_reports = needs_reports
+        self._queue, self._queued, self._free, self._gone = [], set(), set(), set()
+        self._healthy_reports = {}
+
+    def record(self, event: _Event, reserve: tuple[int, str], ts: int, msg_id: int) -> None:
+        match event:
+            case _Event.BECOMES_FREE:
+                self._free.add(reserve)
+            case _Event.ENTERS_REPAIR:
+                self._free.discard(reserve)
+            case _Event.RETIRES:
+                self._gone.add(reserve)
+            case _Event.REPORTS_HEALTHY:
+                self._healthy_reports[reserve] = ts, msg_id
+            case _Event.REPORTS_UNHEALTHY:
+                self._healthy_reports.pop(reserve, None)
+        if reserve not in self._queued:
+            self._queued.add(reserve)
             heapq.heappush(self._queue, reserve)
 
-    def dispatch(self) -> str | None:
+    def dispatch(self, now: int) -> tuple[str, int | None] | None:
+        """The first fit reserve and its last message. The unfit queue again on their next event."""
         while self._queue:
             reserve = heapq.heappop(self._queue)
-            if reserve in self._free:
-                self.record(_Event.RETIRES, reserve)
-                return reserve[1]
+            self._queued.remove(reserve)
+            reported_at, msg_id = self._healthy_reports.get(reserve, (-MAX_LONG, None))
+            is_fit = not self._needs_reports or now - reported_at <= STALE_AFTER_MS
+            if is_fit and reserve in self._free and reserve not in self._gone:
+                self._gone.add(reserve)
+                return reserve[1], msg_id
         return None
 
 
-def _play_events(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _play_events(
+    batches: Iterator[pa.RecordBatch], needs_reports: bool
+) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema({"msg_id": "int64", "reserve_id": "string", "reserve_msg_id": "int64"})
     current_run, pool = None, None
     for batch in batches:
         dispatched = []
-        for run_id, event, msg_id, *reserve in batch.itertuples(index=False):
+        for run_id, event, ts, msg_id, *reserve in zip(*batch.to_pydict().values()):
             if run_id != current_run:
-                current_run, pool = run_id, _ReservePool()
+                current_run, pool = run_id, _ReservePool(needs_reports)
             if event != _Event.IS_NEEDED:
-                pool.record(event, tuple(reserve))
-            elif reserve_id := pool.dispatch():
-                dispatched.append((msg_id, reserve_id))
+                pool.record(event, tuple(reserve), ts, msg_id)
+            elif chosen := pool.dispatch(ts):
+                dispatched.append((msg_id, *chosen))
         if dispatched:
-            yield pd.DataFrame(dispatched, columns=["msg_id", "reserve_id"])
+            yield pa.record_batch(list(zip(*dispatched)), schema=schema)

@@ -1,5 +1,7 @@
 """The site map: where robots are on it, and how far they have to go."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from aislewatch.functions.geometry import (
 from aislewatch.functions.numeric import is_finite, snap_to_zero
 from aislewatch.primitives.nearest import NearestIndex
 from aislewatch.primitives.shortest_paths import shortest_distances
-from aislewatch.primitives.staging import as_lookup
+from aislewatch.primitives.staging import as_lookup, materialize
 from aislewatch.session import concurrently
 from aislewatch.vocabulary import NodeKind
 
@@ -22,7 +24,7 @@ class Site:
     """Nodes, and edges that can be travelled both ways.
 
     The lookups derived from the map are built on first use and then shared by all plans that use
-    this instance. `with_dist_to_goal` only joins, so it also works on streams.
+    this instance.
     """
 
     def __init__(self, nodes: DataFrame, edges: DataFrame):
@@ -39,9 +41,15 @@ class Site:
         """The edges that can be travelled: both ends are known and the length makes sense."""
         return self._edges_with_segments().where(is_finite("length_m") & (F.col("length_m") >= 0))
 
-    def distances(self) -> DataFrame:
-        """The shortest way along the lanes between every ordered pair of connected nodes."""
-        return shortest_distances(self.nodes, _both_ways(self.lanes))
+    def distances(self, starts: DataFrame | None = None) -> DataFrame:
+        """The shortest way along the lanes to every node that can be reached.
+
+        Searches begin at the known nodes among `starts`, a column of ids, or else at all nodes.
+        """
+        sources = self.nodes.select("node_id")
+        if starts is not None:
+            sources = sources.join(starts.toDF("node_id").distinct(), "node_id")
+        return shortest_distances(sources, _both_ways(self.lanes))
 
     def routable_adjacency(self) -> DataFrame:
         """The moves open to working robots, which stay out of repair and reserve bays."""
@@ -68,29 +76,30 @@ class Site:
         )
         return NearestIndex(features, distance_to_segment)
 
-    def prepared(self) -> "Site":
-        """This site, with the lookups of `with_dist_to_goal` built if they weren't yet."""
-        if self._lookups is None:
-            lane = F.struct("from_node", "to_node", "length_m", "segment")
-            lanes = self.lanes.select(F.col("edge_id").alias("current_edge"), lane.alias("lane"))
-            self._lookups = concurrently(
-                self.nodes.sparkSession,
-                [lambda: as_lookup(lanes), lambda: as_lookup(self.distances()), self.node_index],
-            )
-        return self
+    def frozen(self) -> "Site":
+        """A copy that no later change of the map's files affects, with its lookups built."""
+        copies = [partial(materialize, table) for table in (self.nodes, self.edges)]
+        *tables, lookups = concurrently(self.nodes.sparkSession, [*copies, self._placing_lookups])
+        site = Site(*tables)
+        site._lookups = lookups
+        return site
 
     def with_dist_to_goal(self, telemetry: DataFrame) -> DataFrame:
         """Add `dist_to_goal`, the way left along the lanes; null if it can't be told.
 
         A robot on a known lane leaves it by whichever end is better. Any other robot counts as
-        standing on its nearest node.
+        standing on its nearest node. Routes are searched only from the goals that occur.
         """
-        lanes, routes, node_index = self.prepared()._lookups
+        goals = telemetry.select("goal_node")
+        (lanes, node_index), routes = concurrently(
+            self.nodes.sparkSession,
+            [self._placing_lookups, lambda: as_lookup(self.distances(goals))],
+        )
         lane = F.col("lane")
         needs_node = lane.isNull() & F.col("goal_node").isNotNull()
         placed = node_index.with_nearest(telemetry.join(lanes, "current_edge", "left"), needs_node)
         for end in ("from_node", "to_node"):
-            onward = routes.toDF(end, "goal_node", f"beyond_{end}")
+            onward = routes.toDF("goal_node", end, f"beyond_{end}")
             placed = placed.withColumn(end, F.coalesce(lane[end], "nearest.id"))
             placed = placed.join(onward, [end, "goal_node"], "left")
 
@@ -103,6 +112,15 @@ class Site:
         distance = F.when(_has_position(), snap_to_zero(shortest))
         return placed.select(*telemetry.columns, distance.alias("dist_to_goal"))
 
+    def _placing_lookups(self) -> list:
+        """The lanes by id and the index of nodes, built on first use."""
+        if self._lookups is None:
+            lane = F.struct("from_node", "to_node", "length_m", "segment")
+            lanes = self.lanes.select(F.col("edge_id").alias("current_edge"), lane.alias("lane"))
+            builders = [partial(as_lookup, lanes), self.node_index]
+            self._lookups = concurrently(self.nodes.sparkSession, builders)
+        return self._lookups
+
     def _edges_with_segments(self) -> DataFrame:
         """The edges whose ends are both known, each with the straight `segment` between them."""
         positions = self.nodes.select("node_id", "x", "y")

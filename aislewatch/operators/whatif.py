@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislewatch import schemas
-from aislewatch.channels import CHANNEL_NAMES, CHANNELS
+from aislewatch.channels import CHANNEL_NAMES, CHANNELS, Channel
 from aislewatch.functions.columns import switch
 from aislewatch.functions.draws import DEFAULT_SEED, Draws
 from aislewatch.functions.numeric import MAX_EPOCH_MS, clamp, finite, is_finite, round_half_up
@@ -19,21 +19,23 @@ from aislewatch.primitives.staging import as_lookup, materialize
 from aislewatch.vocabulary import FaultType
 
 DEFAULT_DURATION_S = 60.0
+DEFAULT_CHANNEL = "motor_current"
 ANY_ROBOT = "random"
 NOMINAL_DRAIN_PCT_PER_MIN = 0.5
 
-# The shape of each signature, unless a request's own `params` say otherwise.
+# The parameters of each signature, with the values they have unless a request says otherwise.
 DEFAULT_PARAMS = {
-    "ramp_rate_c_per_s": 0.15,
-    "plateau_temp_c": 85.0,
-    "peak_a": 4.5,
-    "rise_time_s": 5.0,
-    "drain_rate_multiplier": 8.0,
-    "frozen_channel": "min_obstacle_dist",
-    "channel": "motor_current",
-    "burst_delta": 0.7,
-    "burst_duration_s": 3.0,
-    "burst_interval_s": 15.0,
+    FaultType.HEAT_RAMP: {"ramp_rate_c_per_s": 0.15, "plateau_temp_c": 85, "ramp_duration_s": 300},
+    FaultType.CURRENT_SPIKE: {"peak_a": 4.5, "rise_time_s": 5, "hold_duration_s": 55},
+    FaultType.FAST_DRAIN: {"drain_rate_multiplier": 8, "trigger_pct": 60},
+    FaultType.FROZEN_SENSOR: {"frozen_channel": "min_obstacle_dist", "freeze_duration_s": 60},
+    FaultType.BURSTS: {
+        "channel": DEFAULT_CHANNEL,
+        "burst_delta": 0.7,
+        "burst_duration_s": 3,
+        "burst_interval_s": 15,
+    },
+    FaultType.SENSOR_NOISE: {"channel": DEFAULT_CHANNEL},
 }
 
 # Noise only provokes false alarms; every other type is a failure that detectors should find.
@@ -78,27 +80,66 @@ def resolve_requests(
     )
 
 
+def with_used_params(requests: DataFrame) -> DataFrame:
+    """Set `params` to the values that each request's type uses; those of other types are null.
+
+    A value that is missing, isn't finite or names no known channel takes its default.
+    """
+    stated = F.col("params") if "params" in requests.columns else F.lit(None)
+    stated = stated.cast(schemas.FAULT_PARAMS)
+    choices = {"channel": CHANNEL_NAMES, "frozen_channel": SENSORS}
+
+    def used(name: str) -> Column:
+        value = stated[name]
+        own = F.when(value.isin(*choices[name]), value) if name in choices else finite(value)
+        kinds = {kind: known[name] for kind, known in DEFAULT_PARAMS.items() if name in known}
+        return switch("fault_type", {kind: F.coalesce(own, F.lit(kinds[kind])) for kind in kinds})
+
+    params = [used(name).alias(name) for name in schemas.FAULT_PARAMS.names]
+    return requests.withColumn("params", F.struct(*params))
+
+
 def apply_faults(telemetry: DataFrame, requests: DataFrame, experiments: DataFrame) -> DataFrame:
-    """All telemetry with the requested failures applied in order of request, and `n_applied`."""
+    """`lay_over` without noise, and with every reading that isn't finite turned into null."""
     readings = telemetry.withColumns({name: finite(name) for name in SENSORS})
-    schedule = _with_frozen_values(_schedule(requests, experiments, FAILURE_TYPES), readings)
+    return lay_over(readings, requests, experiments, FAILURE_TYPES)
+
+
+def lay_over(
+    telemetry: DataFrame,
+    requests: DataFrame,
+    experiments: DataFrame,
+    types: Iterable[FaultType] = FaultType,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """All telemetry with the requested failures applied in order of request, and then the noise.
+
+    `n_applied` counts the requests that cover a message. One that none covers stays exactly as it
+    is and isn't shuffled. The others are dealt out evenly, since requests may pile up on a few
+    minutes of one robot, which are stored side by side.
+    """
+    schedule = _with_frozen_values(_schedule(requests, experiments, types), telemetry)
     details = ("fault_type", "sensor", "run_start_ts", "start_time_s", "params", "frozen_value")
-    return (
-        with_covering(readings, _windows(schedule, *details), RUN_AND_ROBOT)
+    windows = _windows(schedule, *details)
+    marked = _with_is_covered(telemetry, windows)
+    covered = marked.where("is_covered").select(telemetry.columns).repartition("msg_id")
+    altered = (
+        with_covering(covered, windows, RUN_AND_ROBOT)
         .withColumns({name: _after_faults(name) for name in SENSORS})
+        .withColumns({channel.name: _after_noise(channel, seed) for channel in CHANNELS})
         .select(*telemetry.columns, F.size("covering").alias("n_applied"))
     )
+    return altered.union(marked.where(~F.col("is_covered")).select(*telemetry.columns, F.lit(0)))
 
 
 def apply_sensor_noise(
     telemetry: DataFrame,
     requests: DataFrame,
     experiments: DataFrame,
-    channel: str = DEFAULT_PARAMS["channel"],
+    channel: str = DEFAULT_CHANNEL,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """The channel's readings under noise requests, with `n_requests` and the `noisy_value`."""
-    deviation = {known.name: known.noise_deviation for known in CHANNELS}[channel]
     schedule = _schedule(requests, experiments, [FaultType.SENSOR_NOISE])
     windows = _windows(schedule.where(F.col("sensor") == channel))
     readings = telemetry.where(is_finite(channel)).select("msg_id", *RUN_AND_ROBOT, "ts", channel)
@@ -110,8 +151,7 @@ def apply_sensor_noise(
         fact_time="edge_ts",
         depth=(F.sum, "step"),
     )
-    # The independent Gaussians of overlapping requests add up to a single wider one.
-    noise = Draws(seed, "msg_id").normal(channel, 0.0, deviation * F.sqrt("depth"))
+    noise = _noise({known.name: known for known in CHANNELS}[channel], F.col("depth"), seed)
     return counted.select(
         "msg_id",
         F.col("depth").cast("int").alias("n_requests"),
@@ -167,10 +207,6 @@ def _with_default_times(requests: DataFrame) -> DataFrame:
 
 def _schedule(requests: DataFrame, experiments: DataFrame, types: Iterable[FaultType]) -> DataFrame:
     """The requests of these types with their `params`, `sensor` and first and last millisecond."""
-    stated = F.col("params") if "params" in requests.columns else F.lit(None)
-    stated = stated.cast(schemas.FAULT_PARAMS)
-    params = [F.coalesce(stated[k], F.lit(value)).alias(k) for k, value in DEFAULT_PARAMS.items()]
-
     start_s, duration_s = F.col("start_time_s"), F.col("duration_s")
     first, last = (
         round_half_up(clamp(seconds * 1000, -MAX_EPOCH_MS, MAX_EPOCH_MS))
@@ -184,7 +220,7 @@ def _schedule(requests: DataFrame, experiments: DataFrame, types: Iterable[Fault
         .where(F.col("fault_type").isin(*types) & is_finite(start_s) & (duration_s <= math.inf))
         .join(experiments.select("run_id", F.col("start_ts").alias("run_start_ts")), "run_id")
         .withColumns({"start_ts": run_start + first, "end_ts": run_start + last})
-        .withColumn("params", F.struct(*params))
+        .transform(with_used_params)
         .withColumn("sensor", _affected_sensor())
     )
 
@@ -202,10 +238,14 @@ def _edges(windows: DataFrame) -> DataFrame:
     return windows.withColumn("step", F.explode(F.lit([1, -1]))).withColumn("edge_ts", edge_ts)
 
 
-def _inside_any(rows: DataFrame, windows: DataFrame) -> DataFrame:
+def _with_is_covered(rows: DataFrame, windows: DataFrame) -> DataFrame:
     spans = windows.select(*RUN_AND_ROBOT, "start_ts", "end_ts")
-    covered = with_covering(rows, spans, RUN_AND_ROBOT, merge=True)
-    return covered.where(F.size("covering") > 0).drop("covering")
+    matched = with_covering(rows, spans, RUN_AND_ROBOT, merge=True)
+    return matched.select(*rows.columns, (F.size("covering") > 0).alias("is_covered"))
+
+
+def _inside_any(rows: DataFrame, windows: DataFrame) -> DataFrame:
+    return _with_is_covered(rows, windows).where("is_covered").drop("is_covered")
 
 
 def _affected_sensor() -> Column:
@@ -231,24 +271,42 @@ def _with_frozen_values(schedule: DataFrame, readings: DataFrame) -> DataFrame:
         fact_time="ts",
         last=(F.max, F.struct("ts", "msg_id", *SENSORS)),
     )
-    value = switch("sensor", {name: F.col("last")[name] for name in SENSORS})
+    value = switch("sensor", {name: finite(F.col("last")[name]) for name in SENSORS})
     frozen = with_last_message.withColumn("frozen_value", value)
     return frozen.unionByName(schedule.where(~is_freeze), allowMissingColumns=True)
 
 
 def _after_faults(sensor: str) -> Column:
     faults = F.filter("covering", lambda fault: fault.sensor == sensor)
-    return F.aggregate(faults, F.col(sensor), _apply_signature)
+    failures = F.filter(faults, lambda fault: fault.fault_type != FaultType.SENSOR_NOISE)
+    return F.aggregate(failures, finite(sensor), _apply_signature)
+
+
+def _after_noise(channel: Channel, seed: int) -> Column:
+    def is_noise(fault: Column) -> Column:
+        return (fault.fault_type == FaultType.SENSOR_NOISE) & (fault.sensor == channel.name)
+
+    return F.col(channel.name) + _noise(channel, F.size(F.filter("covering", is_noise)), seed)
+
+
+def _noise(channel: Channel, n_requests: Column, seed: int) -> Column:
+    """The independent Gaussians of overlapping requests add up to a single wider one."""
+    deviation = channel.noise_deviation * F.sqrt(n_requests)
+    return Draws(seed, "msg_id").normal(channel.name, 0.0, deviation)
 
 
 def _apply_signature(reading: Column, fault: Column) -> Column:
-    """The reading after one fault. A missing reading stays missing unless it is frozen."""
+    """The reading after one fault. A missing reading stays missing unless it is frozen.
+
+    A spike without a positive rise time is at its peak at once. Bursts need a positive interval.
+    """
     params = fault.params
     elapsed_s = (F.col("ts") - fault.run_start_ts) / 1000 - fault.start_time_s
     heated = reading + params.ramp_rate_c_per_s * elapsed_s
-    risen = F.least(F.lit(1.0), F.try_divide(elapsed_s, params.rise_time_s))
+    risen = F.when(elapsed_s < params.rise_time_s, elapsed_s / params.rise_time_s).otherwise(1.0)
     extra_drain_per_min = NOMINAL_DRAIN_PCT_PER_MIN * (params.drain_rate_multiplier - 1)
-    in_burst = F.try_mod(elapsed_s, params.burst_interval_s) < params.burst_duration_s
+    interval_s = F.when(params.burst_interval_s > 0, params.burst_interval_s)
+    in_burst = elapsed_s % interval_s < params.burst_duration_s
     signatures = {
         FaultType.HEAT_RAMP: F.least(heated, params.plateau_temp_c),
         FaultType.CURRENT_SPIKE: reading + (params.peak_a - reading) * risen,

@@ -1,6 +1,7 @@
-"""The four detectors, over the stored telemetry and over its replay as a stream."""
+"""The four detectors, over the stored telemetry and over it as a stream."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +15,17 @@ from aislewatch.jobs.rebuilds import backfill_anomalies
 from aislewatch.jobs.site_setup import load_site
 from aislewatch.operators import congestion, health, livelock, prealert
 from aislewatch.primitives.staging import scratch_folder
-from aislewatch.sources.tables import read_parquet, read_table, read_tables, stream_table
-from aislewatch.sources.topics import FolderTopics
+from aislewatch.sources.tables import (
+    append_batch,
+    read_parquet,
+    read_table,
+    read_tables,
+    stream_table,
+)
+from aislewatch.sources.topics import FolderTopics, recorded_topics
 from aislewatch.streaming import detectors
-from aislewatch.streaming.replay import Replay, catch_up
+from aislewatch.streaming.runner import Write, run_to_end
+from aislewatch.streaming.time_order import Follower, follow_in_time_order
 from aislewatch.vocabulary import AlertType, Topic
 
 
@@ -59,36 +67,32 @@ def anomaly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def health_fanout_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fleet state that the stream yields while it also feeds the health alerts."""
     telemetry, folder = stream_table(spark, data_dir, "telemetry"), scratch_folder(spark, "health")
-    catch_up(spark, lambda runner: [start_health_fanout(telemetry, folder, runner)])
+    run_to_end(spark, lambda runner: [start_health_fanout(telemetry, folder, runner)])
     schema = schemas.record(schemas.record(msg_id=schemas.LONG), schemas.FLEET_STATE)
     return read_parquet(spark, f"{folder}/fleet_state", schema)
 
 
 def deadlock_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deadlock alerts of the live stream, which waits 20 seconds for late messages."""
-    replay = Replay(_message_log(spark, data_dir, detectors.DEADLOCK_FIELDS))
-    return replay.output_of(detectors.deadlock_stream(replay.stream(), replay.runner))
+    return _streamed(spark, data_dir, detectors.DEADLOCK_COLUMNS, detectors.deadlock_detector)
 
 
 def livelock_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The livelock alerts of the live stream, which waits 30 seconds for late messages."""
-    replay = Replay(_message_log(spark, data_dir, detectors.LIVELOCK_FIELDS), "robot_id")
-    site = load_site(spark, data_dir)
-    return replay.output_of(detectors.livelock_stream(replay.stream(), replay.runner, site))
+    detector = partial(detectors.livelock_detector, site=load_site(spark, data_dir))
+    return _streamed(spark, data_dir, detectors.LIVELOCK_COLUMNS, detector)
 
 
 def prealert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pre-alerts of the live stream, which waits 30 seconds for late messages."""
-    replay = Replay(_message_log(spark, data_dir, detectors.PREALERT_FIELDS), "robot_id")
-    return replay.output_of(detectors.prealert_stream(replay.stream(), replay.runner))
+    return _streamed(spark, data_dir, detectors.PREALERT_COLUMNS, detectors.prealert_detector)
 
 
 def detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the live job publishes for the raw telemetry, less the alerts of the forest alone."""
     job = DetectionJob.load(spark, data_dir, scratch_folder(spark, "model"))
-    log = read_table(spark, data_dir, "topic_messages").where(F.col("topic") == Topic.TELEMETRY)
-    replay, output = Replay(log, "msg_key"), FolderTopics(scratch_folder(spark, "topics"))
-    replay.play(lambda runner: job.start(spark, replay.topics(), output, runner))
+    source, output = recorded_topics(spark, data_dir), FolderTopics(scratch_folder(spark, "topics"))
+    run_to_end(spark, partial(job.start, spark, source, output))
 
     published = parse_json("payload", schemas.record(schemas.ALERT, raised_by=schemas.LONG))
     alerts = with_fixed(output.read(spark, Topic.ANOMALIES), alert=published).select("alert.*")
@@ -107,5 +111,15 @@ def detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _message_log(spark: SparkSession, data_dir: str, fields: Sequence[str]) -> DataFrame:
-    return read_table(spark, data_dir, "telemetry").select("msg_id", "received_ts", *fields)
+def _streamed(
+    spark: SparkSession,
+    data_dir: str,
+    columns: Sequence[str],
+    detector: Callable[[Write], Follower],
+) -> DataFrame:
+    """All that a detector publishes while it follows the stored telemetry as a stream."""
+    telemetry = partial(stream_table, spark, data_dir, "telemetry")
+    folder = scratch_folder(spark, "alerts")
+    follower = detector(partial(append_batch, table_dir=folder))
+    run_to_end(spark, partial(follow_in_time_order, telemetry, columns, [follower]))
+    return spark.read.parquet(folder, recursiveFileLookup=True)

@@ -1,23 +1,33 @@
 """Running the fleet: its current state, its alerts and the repair decisions they lead to."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewatch.jobs.consumers import start_alert_routing
 from aislewatch.jobs.fleet_store import FleetStateStore
+from aislewatch.jobs.live_repair import start_repair_loop
 from aislewatch.jobs.rebuilds import decide_repairs
 from aislewatch.jobs.site_setup import load_site
 from aislewatch.operators import alerts, fleet, missions, motion, repair
 from aislewatch.primitives.staging import scratch_folder
 from aislewatch.session import union_all
-from aislewatch.sources.tables import read_parquet, read_table, read_tables, stream_table
+from aislewatch.sources.tables import (
+    read_parquet,
+    read_recent_telemetry,
+    read_table,
+    read_tables,
+    stream_table,
+)
 from aislewatch.sources.topics import recorded_topics
-from aislewatch.streaming.replay import catch_up
+from aislewatch.streaming.runner import run_to_end
 
 
 def fleet_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest state of every robot that is still reporting."""
-    return fleet.fleet_snapshot(*read_tables(spark, data_dir, "telemetry", "operator_actions"))
+    recent = read_recent_telemetry(spark, data_dir, fleet.STALE_AFTER_MS)
+    return fleet.fleet_snapshot(recent, read_table(spark, data_dir, "operator_actions"))
 
 
 def fleet_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +44,7 @@ def fleet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def fleet_state_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of current robot states after following the fleet_state stream."""
     store = FleetStateStore(scratch_folder(spark, "fleet"), actions_dir=data_dir)
-    catch_up(spark, lambda runner: [store.start(spark, recorded_topics(spark, data_dir), runner)])
+    run_to_end(spark, lambda runner: [store.start(spark, recorded_topics(spark, data_dir), runner)])
     return store.read(spark)
 
 
@@ -67,7 +77,7 @@ def recent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which alerts of the stream were delivered to which consumer."""
     stream, folder = stream_table(spark, data_dir, "anomalies"), scratch_folder(spark, "routes")
-    catch_up(spark, lambda runner: start_alert_routing(stream, folder, runner))
+    run_to_end(spark, lambda runner: start_alert_routing(stream, folder, runner))
     delivered = union_all(
         read_parquet(spark, f"{folder}/{route}", stream.schema).withColumn("route", F.lit(route))
         for route in alerts.Route
@@ -80,6 +90,14 @@ def repair_control_loop(spark: SparkSession, data_dir: str) -> DataFrame:
     return decide_repairs(spark, data_dir, scratch_folder(spark, "commands"))
 
 
+def live_repair_loop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The commands issued as the telemetry comes in, to reserves that report and are healthy."""
+    telemetry = partial(stream_table, spark, data_dir, "telemetry")
+    folder = scratch_folder(spark, "commands")
+    run_to_end(spark, partial(start_repair_loop, telemetry, data_dir, data_dir, folder))
+    return read_parquet(spark, folder, repair.DECISION)
+
+
 def return_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each robot that an operator returns to service is sent."""
     return repair.return_commands(*read_tables(spark, data_dir, "operator_actions", "experiments"))

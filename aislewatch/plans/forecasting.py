@@ -1,13 +1,15 @@
 """Trends in the health channels and the failures they point to."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewatch import schemas
-from aislewatch.jobs.forecasting import LOOP_COLUMNS, run_failure_forecast, start_forecast_loop
+from aislewatch.jobs.forecasting import run_failure_forecast, start_forecast_loop
 from aislewatch.operators import forecast, risk, trends
 from aislewatch.primitives.staging import scratch_folder
-from aislewatch.sources.tables import read_parquet, read_table, read_tables
-from aislewatch.streaming.replay import Replay
+from aislewatch.sources.tables import read_parquet, read_table, read_tables, stream_table
+from aislewatch.streaming.runner import run_to_end
 
 
 def resample_5s(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,9 +29,9 @@ def failure_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_loop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions that forecasting every 20 seconds builds up as the telemetry comes in."""
-    replay = Replay(read_table(spark, data_dir, "telemetry").select(*LOOP_COLUMNS))
+    telemetry = partial(stream_table, spark, data_dir, "telemetry")
     folder = scratch_folder(spark, "predictions")
-    replay.play(lambda runner: [start_forecast_loop(replay.stream(), folder, runner)])
+    run_to_end(spark, partial(start_forecast_loop, telemetry, folder))
     return read_parquet(spark, folder, schemas.TABLES["predictions"])
 
 

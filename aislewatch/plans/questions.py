@@ -1,12 +1,15 @@
 """Questions put to a language model, and the SQL it wrote for them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from aislewatch.jobs.exam import run_exam
 from aislewatch.jobs.guarded_sql import SqlConsole
-from aislewatch.jobs.language_models import RecordedModel
+from aislewatch.jobs.language_models import recorded_model
 from aislewatch.jobs.questions import answer_questions
 from aislewatch.operators import answers
 from aislewatch.primitives.staging import scratch_folder
+from aislewatch.sources.reports import Report
 from aislewatch.sources.tables import read_table
 
 
@@ -22,16 +25,27 @@ def sql_guard_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def guarded_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What comes of running each logged statement over the history tables."""
-    console = SqlConsole(spark, data_dir)
-    outcomes = console.run_all(extract_sql(spark, data_dir), scratch_folder(spark, "results"))
+    outcomes = _console(spark, data_dir).run_all(extract_sql(spark, data_dir))
     return outcomes.select("ask_id", "status", "column_names", "n_rows")
 
 
 def natural_language_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every logged question answered anew from today's history, with the model's logged replies."""
-    log = _log(spark, data_dir)
-    console, folder = SqlConsole(spark, data_dir), scratch_folder(spark, "results")
-    return answer_questions(log, RecordedModel(log), console, folder).drop("rows")
+    """Every recorded question answered anew from today's history, with its own recorded replies.
+
+    A dialog has a reply for each attempt. The question log has only one, so no correction.
+    """
+    dialogs = read_table(spark, data_dir, "question_dialogs", missing_ok=True)
+    logged = _log(spark, data_dir).select("ask_id", "question", F.array("reply"))
+    asks = dialogs.select("ask_id", "question", "replies").union(logged)
+    return answer_questions(asks, recorded_model, _console(spark, data_dir))
+
+
+def question_exam_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdict on each recorded exam question, beside the accuracy of its evaluation."""
+    asks = read_table(spark, data_dir, "question_dialogs").where(F.col("eval_id").isNotNull())
+    report = Report(spark, scratch_folder(spark, "reports"), "recorded-exams", "exam")
+    judged = run_exam(asks, data_dir, recorded_model, report)
+    return judged.select("ask_id", "eval_id", "verdict", "n_expected", "n_matched", "eval_accuracy")
 
 
 def answer_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,3 +61,7 @@ def answer_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "question_log")
+
+
+def _console(spark: SparkSession, data_dir: str) -> SqlConsole:
+    return SqlConsole(spark, data_dir, scratch_folder(spark, "results"))

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewatch.channels import CHANNEL_NAMES
+from aislewatch.jobs.fault_injection import inject_faults
 from aislewatch.operators import evaluation, whatif
 from aislewatch.operators.missions import RUN_AND_ROBOT
-from aislewatch.primitives.staging import materialize
+from aislewatch.primitives.staging import as_lookup, materialize, scratch_folder
 from aislewatch.sources.tables import read_tables
 
 
@@ -33,10 +34,21 @@ def fault_truth_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def whatif_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether and how soon hard limits and pre-alerts would catch each requested failure."""
-    inputs = _inputs(spark, data_dir)
+    telemetry, requests, experiments = _inputs(spark, data_dir)
+    affected = as_lookup(requests.select("robot_id").distinct())
+    inputs = telemetry.join(affected, "robot_id", "left_semi"), requests, experiments
     altered = whatif.apply_faults(*inputs).select("msg_id", "ts", *RUN_AND_ROBOT, *CHANNEL_NAMES)
     return evaluation.reaction_to_faults(materialize(altered), whatif.truth_windows(*inputs))
 
 
+def fault_injection_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accepted custom fault requests, as laid into a what-if history, with their parameters."""
+    inputs = read_tables(spark, data_dir, "custom_fault_requests", "experiments")
+    accepted = inject_faults(data_dir, *inputs, scratch_folder(spark, "whatif"))
+    times = ["start_time_s", "end_time_s", "start_ts", "end_ts"]
+    request = ["request_id", "fault_id", *RUN_AND_ROBOT, "drawn", "fault_type"]
+    return accepted.select(*request, *times, "params.*")
+
+
 def _inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "telemetry", "fault_requests", "experiments")

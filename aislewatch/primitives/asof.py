@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewatch.functions.columns import ColumnOrName, as_column
-from aislewatch.functions.numeric import is_time
 from aislewatch.primitives.timeline import RunningAggregate, Timeline
 
 
@@ -27,7 +26,7 @@ def look_back(
     **aggregates: RunningAggregate,
 ) -> DataFrame:
     """For each probe, aggregate its key's facts at or before the probe's time."""
-    timed_facts = facts.where(is_time(fact_time)).select(
+    timed_facts = facts.where(F.isnotnull(fact_time)).select(
         *keys,
         as_column(fact_time).alias("asof_time"),
         F.lit(False).alias("is_probe"),
@@ -51,5 +50,6 @@ def look_ahead(
     **aggregates: RunningAggregate,
 ) -> DataFrame:
     """For each probe, aggregate its key's facts at or after the probe's time."""
-    probe_time, fact_time = -as_column(probe_time), F.try_subtract(F.lit(0), fact_time)
+    # Inverting the bits reverses time, and unlike negation it can't overflow.
+    probe_time, fact_time = F.bitwise_not(probe_time), F.bitwise_not(fact_time)
     return look_back(probes, facts, keys, probe_time=probe_time, fact_time=fact_time, **aggregates)

@@ -14,7 +14,6 @@ from aislewatch.primitives.staging import broadcast_if_small, materialize
 from aislewatch.primitives.timeline import before_here, up_to_here
 
 MAX_BUCKETS = 64
-CROWDED_BUCKET = 16
 
 # From one minute up to a width at which a few dozen buckets span the range of a long.
 BUCKET_WIDTHS_MS = tuple(60_000 * MAX_BUCKETS**level for level in range(8))
@@ -38,14 +37,10 @@ def with_covering(
         .agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("nearby"))
     )
     # One row for each of the `BUCKET_WIDTHS_MS` in use; as a rule that is only the first.
-    listed = F.size("nearby")
-    levels = buckets.groupBy("width").agg(F.sum(listed), F.max(listed)).collect()
+    levels = buckets.groupBy("width").agg(F.sum(F.size("nearby"))).collect()
 
     matched = rows.withColumn("covering", F.array())
-    if any(longest_list > CROWDED_BUCKET for _, _, longest_list in levels):
-        # The rows of one bucket are stored side by side, so one task would get all their work.
-        matched = matched.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-    for width, size, _ in sorted(levels) or [(BUCKET_WIDTHS_MS[0], 0, 0)]:
+    for width, size in sorted(levels) or [(BUCKET_WIDTHS_MS[0], 0)]:
         level = buckets.where(F.col("width") == width).drop("width")
         hits = F.filter("nearby", lambda near: F.col("ts").between(near.start_ts, near.end_ts))
         matched = (

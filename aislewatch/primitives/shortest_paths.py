@@ -1,4 +1,4 @@
-"""Shortest distances between all connected pairs of nodes."""
+"""Shortest distances from chosen nodes of a map."""
 
 import heapq
 from collections import defaultdict
@@ -8,41 +8,44 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewatch.primitives.staging import MAX_BROADCAST_ROWS, materialize
+# Each task gets a copy of the map, so more tasks than this would cost more than they save.
+MAX_SEARCH_TASKS = 64
 
-_PAIR = ["from_node", "to_node"]
+_DISTANCES = "from_node string, to_node string, distance_m double"
 
 
-def shortest_distances(nodes: DataFrame, moves: DataFrame) -> DataFrame:
+def shortest_distances(sources: DataFrame, moves: DataFrame) -> DataFrame:
     """`from_node`, `to_node` and `distance_m` for each `node_id` and every node it can reach.
 
     `moves` holds one row per direction of travel: `node_id`, `neighbor_id` and a non-negative
-    `length_m`. If they are few enough to broadcast, the sources are spread over the tasks and each
-    is searched on its own. Otherwise all sources advance together, one join per hop.
+    `length_m`. The sources are dealt out to tasks, the shuffle brings each task the map, and it
+    runs one search per source. The map must fit in a task, but never passes through the driver.
     """
-    moves = moves.select("node_id", "neighbor_id", "length_m")
-    first_moves = moves.take(MAX_BROADCAST_ROWS + 1)
-    if len(first_moves) > MAX_BROADCAST_ROWS:
-        return _relax_hop_by_hop(nodes, materialize(moves))
-    neighbors = defaultdict(list)
-    for node, neighbor, length in first_moves:
-        neighbors[node].append((neighbor, length))
-    return _search_each_source(nodes, dict(neighbors))
-
-
-def _search_each_source(nodes: DataFrame, neighbors: Mapping[str, list]) -> DataFrame:
-    context = nodes.sparkSession.sparkContext
-    shared = context.broadcast(neighbors)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for source in batch["node_id"].to_pylist():
-                reached = _dijkstra(source, shared.value)
-                columns = [[source] * len(reached), list(reached), list(reached.values())]
-                yield pa.record_batch(columns, names=[*_PAIR, "distance_m"])
-
-    sources = nodes.select("node_id").repartition(context.defaultParallelism)
-    return sources.mapInArrow(search, "from_node string, to_node string, distance_m double")
+    n_tasks = min(sources.sparkSession.sparkContext.defaultParallelism, MAX_SEARCH_TASKS)
+    every_task = F.explode(F.sequence(F.lit(0), F.lit(n_tasks - 1)))
+    maps = moves.select(every_task.alias("task"), "node_id", "neighbor_id", "length_m")
+    dealt = sources.select(F.pmod(F.hash("node_id"), F.lit(n_tasks)).alias("task"), "node_id")
+    return (
+        maps.unionByName(dealt, allowMissingColumns=True)
+        .repartition(n_tasks, "task")
+        .groupBy("task")
+        .applyInArrow(_search, _DISTANCES)
+    )
+
+
+def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sources, neighbors = set(), defaultdict(list)
+    for batch in batches:
+        columns = batch.select(["node_id", "neighbor_id", "length_m"]).to_pydict()
+        for node, neighbor, length in zip(*columns.values()):
+            if neighbor is None:
+                sources.add(node)
+            else:
+                neighbors[node].append((neighbor, length))
+    for source in sources:
+        reached = _dijkstra(source, neighbors)
+        columns = [[source] * len(reached), list(reached), list(reached.values())]
+        yield pa.record_batch(columns, names=["from_node", "to_node", "distance_m"])
 
 
 def _dijkstra(source: str, neighbors: Mapping[str, list]) -> dict[str, float]:
@@ -56,22 +59,3 @@ def _dijkstra(source: str, neighbors: Mapping[str, list]) -> dict[str, float]:
             if neighbor not in settled:
                 heapq.heappush(frontier, (distance + length, neighbor))
     return settled
-
-
-def _relax_hop_by_hop(nodes: DataFrame, moves: DataFrame) -> DataFrame:
-    """Bellman-Ford in which only the pairs that just improved are extended."""
-    node, distance = F.col("node_id"), F.col("distance_m")
-    known = nodes.select(node, node, F.lit(0.0), F.lit(True)).toDF(*_PAIR, "distance_m", "improved")
-    while not (frontier := known.where("improved")).isEmpty():
-        extended = frontier.join(moves, F.col("to_node") == node).select(
-            "from_node", "neighbor_id", distance + F.col("length_m"), "improved"
-        )
-        # On equal distances the settled row, whose flag is false, wins.
-        known = materialize(
-            known.withColumn("improved", F.lit(False))
-            .union(extended)
-            .groupBy(*_PAIR)
-            .agg(F.min(F.struct("distance_m", "improved")).alias("best"))
-            .select(*_PAIR, "best.*")
-        )
-    return known.drop("improved")

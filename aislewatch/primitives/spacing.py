@@ -12,9 +12,12 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aislewatch.functions.columns import any_of, is_true
+from aislewatch.functions.numeric import floor_to
+
 # A block holds at most one row per millisecond, which bounds its size.
 BLOCK_MS = 300_000
 BLOCK = "block"
@@ -22,31 +25,53 @@ BLOCK = "block"
 _EARLIEST, _LATEST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 
 
+def in_blocks(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Add each row's `BLOCK`. Rows that are already partitioned by it aren't shuffled again."""
+    placed = rows.withColumn(BLOCK, floor_to(time, BLOCK_MS))
+    # A join in `spaced` implies this filter. Stating it lets both its sides share a shuffle.
+    return placed.where(~any_of(map(F.isnull, [*keys, BLOCK])))
+
+
 def spaced(
-    rows: DataFrame, keys: Sequence[str], time: str, gap_ms: int, forced: Column | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    gap_ms: int,
+    forced: Column | None = None,
+    phases: tuple[Column, Column] | None = None,
 ) -> DataFrame:
     """The rows that the greedy walk over each key takes, each with its `BLOCK`.
 
     Keys and times must be non-null, and a key may have only one row per millisecond. A `forced`
-    row is taken however soon it comes, and the next gap is measured from it.
+    row is taken however soon it comes, and the next gap is measured from it. `phases` are what a
+    row begins and ends in; a row that doesn't begin as the one before ended is forced too.
     """
     if not 0 < gap_ms <= BLOCK_MS:
         raise ValueError(f"the gap must be between 1 and {BLOCK_MS} ms")
-    others = [name for name in rows.columns if name not in (*keys, time)]
+    placed = rows if BLOCK in rows.columns else in_blocks(rows, keys, time)
+    others = [name for name in placed.columns if name not in (*keys, time, BLOCK)]
     is_forced = F.lit(False) if forced is None else forced
-    packed = F.struct(time, is_forced.alias("is_forced"), *others)
-    placed = rows.withColumn(BLOCK, F.floor(F.col(time) / BLOCK_MS))
-    for name in (*keys, BLOCK):
-        # The join below implies this filter. Stating it lets both uses of `blocks` share a shuffle.
-        placed = placed.where(F.col(name).isNotNull())
-    blocks = placed.groupBy(*keys, BLOCK).agg(F.sort_array(F.collect_list(packed)).alias("rows"))
+    begins, ends = phases or (F.lit(0), F.lit(0))
+    if phases:
+        in_block = Window.partitionBy(*keys, BLOCK).orderBy(time)
+        is_forced |= is_true(begins != F.lag(ends).over(in_block))
+    packed = F.struct(time, "is_forced", begins.alias("begins"), ends.alias("ends"), *others)
+    blocks = (
+        placed.withColumn("is_forced", is_forced)
+        .groupBy(*keys, BLOCK)
+        .agg(F.sort_array(F.collect_list(packed)).alias("rows"))
+    )
     layout = F.col("rows")[time], F.col("rows.is_forced"), F.lit(gap_ms)
 
     tables = F.pandas_udf(_entry_tables, "open_until array<long>, ready_after array<long>")
+    first, last = F.element_at("rows", 1), F.element_at("rows", -1)
+    edges = F.struct(first.begins.alias("begins"), last.ends.alias("ends"))
+    ended_before = F.lag("edges.ends").over(Window.partitionBy(*keys).orderBy(BLOCK))
+    new_phase = is_true(F.col("edges.begins") != ended_before).alias("new_phase")
     entries = (
-        blocks.select(*keys, BLOCK, tables(*layout).alias("table"))
-        .select(*keys, BLOCK, "table.*")
+        blocks.select(*keys, BLOCK, tables(*layout).alias("table"), edges.alias("edges"))
         .repartition(*keys)
+        .select(*keys, BLOCK, "table.*", new_phase)
         .sortWithinPartitions(*keys, BLOCK)
         .mapInPandas(
             lambda batches: _chain_blocks(batches, list(keys)),
@@ -59,11 +84,11 @@ def spaced(
         blocks.join(entries, [*keys, BLOCK])
         .withColumn("taken", walks(*layout, F.col("entry")))
         .select(*keys, BLOCK, F.inline(F.transform("taken", lambda index: F.get("rows", index))))
-        .select(*rows.columns, BLOCK)
+        .select(placed.columns)
     )
 
 
-def walk(times: np.ndarray, forced: np.ndarray, gap: int, position: int) -> list[int]:
+def _walk(times: np.ndarray, forced: np.ndarray, gap: int, position: int) -> list[int]:
     """The positions that the walk takes among ascending `times`, starting with `position`."""
     successors = _successors(times, forced, gap).tolist()
     taken = []
@@ -76,7 +101,8 @@ def walk(times: np.ndarray, forced: np.ndarray, gap: int, position: int) -> list
 def _successors(times: np.ndarray, forced: np.ndarray, gap: int) -> np.ndarray:
     """For each row, the position of the one taken after it; `len(times)` if there is none."""
     stops = np.append(np.flatnonzero(forced), len(times))
-    return np.minimum(np.searchsorted(times, times + gap), stops[np.cumsum(forced)])
+    offsets = times - times[0]
+    return np.minimum(np.searchsorted(offsets, offsets + gap), stops[np.cumsum(forced)])
 
 
 def _entry_table(times: np.ndarray, forced: np.ndarray, gap: int) -> tuple[np.ndarray, np.ndarray]:
@@ -86,7 +112,8 @@ def _entry_table(times: np.ndarray, forced: np.ndarray, gap: int) -> tuple[np.nd
     for _ in range(len(times).bit_length()):
         last_taken = last_taken[last_taken]
     entries = slice(successors[0] + 1)
-    return np.where(forced[entries], _LATEST, times[entries]), times[last_taken[entries]] + gap
+    ready_after = np.minimum(times[last_taken[entries]], _LATEST - gap) + gap
+    return np.where(forced[entries], _LATEST, times[entries]), ready_after
 
 
 def _entry_tables(times: pd.Series, forced: pd.Series, gap: pd.Series) -> pd.DataFrame:
@@ -99,8 +126,9 @@ def _chain_blocks(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[
     for batch in batches:
         entries = []
         batch_keys = batch[keys].itertuples(index=False, name=None)
-        for key, open_until, ready_after in zip(batch_keys, batch.open_until, batch.ready_after):
-            if key != current_key:
+        blocks = zip(batch_keys, batch.new_phase, batch.open_until, batch.ready_after)
+        for key, new_phase, open_until, ready_after in blocks:
+            if key != current_key or new_phase:
                 current_key, ready = key, _EARLIEST
             entry = np.searchsorted(np.maximum.accumulate(open_until), ready)
             if entry < len(ready_after):
@@ -112,4 +140,4 @@ def _chain_blocks(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[
 def _walk_blocks(
     times: pd.Series, forced: pd.Series, gap: pd.Series, entry: pd.Series
 ) -> pd.Series:
-    return pd.Series(map(walk, times, forced, gap, entry))
+    return pd.Series(map(_walk, times, forced, gap, entry))

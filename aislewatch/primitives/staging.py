@@ -38,8 +38,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(lookup: DataFrame, n_rows: int) -> DataFrame:
-    """Hint a broadcast if the lookup, known to have at most `n_rows`, is small; else shuffle."""
-    return F.broadcast(lookup) if n_rows <= MAX_BROADCAST_ROWS else lookup.hint("merge")
+    """Hint a broadcast if the lookup, known to have at most `n_rows`, is small."""
+    return F.broadcast(lookup) if n_rows <= MAX_BROADCAST_ROWS else lookup
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:

@@ -81,7 +81,7 @@ class Timeline:
 
     def own_rows(self, sliced: DataFrame) -> DataFrame:
         """Leave out seeds and overlap."""
-        return sliced.where(self.offset.between(0, self.slice_width - 1))
+        return sliced.where(floor_to(self.time, self.slice_width) == F.col(SLICE))
 
     def running(self, rows: DataFrame, **aggregates: RunningAggregate) -> DataFrame:
         """Add, under each name, an aggregate over the key's rows up to and including this one.

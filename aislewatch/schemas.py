@@ -59,6 +59,10 @@ FAULT_PLAN = record(fault_type=STRING, start_time_s=DOUBLE, end_time_s=DOUBLE, p
 FAULT = record(
     record(fault_id=STRING, robot_id=STRING, run_id=STRING), FAULT_PLAN, start_ts=LONG, end_ts=LONG
 )
+FAULT_REQUEST = record(
+    record(request_id=LONG, run_id=STRING, robot_id=STRING),
+    record(fault_type=STRING, start_time_s=DOUBLE, duration_s=DOUBLE),
+)
 
 PAYLOADS = {
     Topic.TELEMETRY: TELEMETRY,
@@ -109,14 +113,8 @@ TABLES = {
         fleet=T.ArrayType(FLEET_ENTRY),
         tasks=T.ArrayType(TASK),
     ),
-    "fault_requests": record(
-        request_id=LONG,
-        run_id=STRING,
-        robot_id=STRING,
-        fault_type=STRING,
-        start_time_s=DOUBLE,
-        duration_s=DOUBLE,
-    ),
+    "fault_requests": FAULT_REQUEST,
+    "custom_fault_requests": record(FAULT_REQUEST, params=FAULT_PARAMS),
     "operator_actions": record(
         action_id=LONG, action_ts=LONG, run_id=STRING, robot_id=STRING, command=STRING
     ),
@@ -131,5 +129,9 @@ TABLES = {
         expected_rows=STRING,
         returned_rows=STRING,
     ),
+    "question_dialogs": record(
+        record(ask_id=LONG, eval_id=STRING, asked_at=TIMESTAMP),
+        record(question=STRING, reference_sql=STRING, replies=STRINGS),
+    ),
     "config_files": record(file_id=LONG, kind=STRING, saved_at=TIMESTAMP, body=STRING),
 }

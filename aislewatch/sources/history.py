@@ -1,9 +1,9 @@
 """The history tables as ad-hoc SQL sees them: with whatever columns their files have."""
 
 import logging
-from collections.abc import Iterable
 from dataclasses import dataclass
 from enum import StrEnum
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewatch.schemas import INT, LONG, STRING, record
-from aislewatch.session import small_frame, union_all
+from aislewatch.session import concurrently, small_frame, union_all
 from aislewatch.sources.storage import Storage
 from aislewatch.sources.tables import PARTITION_COLUMNS, data_files, table_path
 
@@ -38,11 +38,9 @@ class HistoryTable:
     rows: DataFrame | None = None
 
 
-def open_history(
-    spark: SparkSession, folder: str, names: Iterable[str] = HISTORY_TABLES
-) -> list[HistoryTable]:
+def open_history(spark: SparkSession, folder: str) -> list[HistoryTable]:
     """Offer each readable table, as it stands now, as a temporary view of the same name."""
-    tables = [_open_table(spark, folder, name) for name in names]
+    tables = concurrently(spark, [partial(_open_table, spark, folder, n) for n in HISTORY_TABLES])
     for table in tables:
         if table.rows is None:
             spark.catalog.dropTempView(table.name)

@@ -6,19 +6,25 @@ lack as null, and passes over the zero-byte files that interrupted writes leave
 
 import logging
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aislewatch import schemas
+from aislewatch.functions.numeric import HOUR_MS, MAX_LONG, floor_to
 from aislewatch.session import small_frame
 from aislewatch.sources.storage import Storage
 
 # Tables whose subfolders hold the values of a column. Subfolders of other tables carry no meaning.
 PARTITION_COLUMNS = {"anomalies": ["type"]}
 
+# Telemetry is stored in a folder per hour of `ts`, named by the hour's start in epoch milliseconds.
+HOUR_COLUMN = "ts_hour"
+_NO_HOUR = "__HIVE_DEFAULT_PARTITION__"
+
 STREAM_BYTES_PER_CORE = 64 * 2**20
 
 log = logging.getLogger(__name__)
@@ -52,6 +58,30 @@ def read_tables(
     return [read_table(spark, folder, name, missing_ok=missing_ok) for name in names]
 
 
+def read_recent_telemetry(
+    spark: SparkSession, folder: str, span_ms: int, until_ts: int | None = None
+) -> DataFrame:
+    """At least the telemetry of the `span_ms` up to `until_ts`, or up to its newest message.
+
+    Of a table that is stored by the hour, only those hours are listed and read. Any other table is
+    returned whole, and the caller's filter is left to Parquet's statistics.
+    """
+    path = table_path(spark, folder, "telemetry")
+    names = [name.partition("=") for name in Storage(spark).names_in(path)]
+    if {column for column, _, _ in names} != {HOUR_COLUMN}:
+        return read_table(spark, folder, "telemetry", missing_ok=True)
+    hours = [int(value) for _, _, value in names if value != _NO_HOUR]
+    last = max(hours, default=0) if until_ts is None else until_ts
+    first = max(last - span_ms - HOUR_MS + 1, -MAX_LONG)
+    folders = [f"{path}/{HOUR_COLUMN}={hour}" for hour in hours if first <= hour <= last]
+    schema = schemas.TABLES["telemetry"]
+    if not folders:
+        return small_frame(spark, [], schema)
+    reader = spark.read.schema(schemas.record(schema, **{HOUR_COLUMN: schemas.LONG}))
+    rows = reader.option("basePath", path).parquet(*folders)
+    return rows.where(F.col(HOUR_COLUMN).between(first, last)).select(schema.names)
+
+
 def read_parquet(
     spark: SparkSession,
     path: str,
@@ -84,10 +114,11 @@ def data_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
 
 
-def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str, *, bounded: bool = True) -> DataFrame:
     """A stored table as a stream, oldest files first."""
-    path = table_path(spark, folder, name)
-    return stream_parquet(spark, path, schemas.TABLES[name], partitioned=name in PARTITION_COLUMNS)
+    path, schema = table_path(spark, folder, name), schemas.TABLES[name]
+    partitioned = name in PARTITION_COLUMNS
+    return stream_parquet(spark, path, schema, partitioned=partitioned, bounded=bounded)
 
 
 def stream_parquet(
@@ -96,34 +127,52 @@ def stream_parquet(
     schema: StructType,
     *,
     partitioned: bool = False,
+    bounded: bool = True,
     max_batch_bytes: int | None = None,
 ) -> DataFrame:
-    """The Parquet files at or below `path`, by default in batches sized to the cluster."""
-    if max_batch_bytes is None:
-        max_batch_bytes = STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    """The Parquet files at or below `path`. By default, `bounded` batches suit the cluster."""
     if Storage(spark).is_file(path):
         # A file stream takes a folder or a pattern, but not a single file.
         parent, name = posixpath.split(path)
         path = posixpath.join(parent, f"{{{name}}}")
-    return (
-        spark.readStream.schema(schema)
-        .option("recursiveFileLookup", not partitioned)
-        .option("maxBytesPerTrigger", max_batch_bytes)
-        .parquet(path)
-        .select(schema.names)
-    )
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", not partitioned)
+    if bounded:
+        cluster_bytes = STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", max_batch_bytes or cluster_bytes)
+    return reader.parquet(path).select(schema.names)
+
+
+def append_batch(rows: DataFrame, label: str, table_dir: str) -> None:
+    """Add a labelled micro-batch to a table as a subfolder, whole and at most once."""
+    write_once(rows, f"{table_dir}/{label}")
+
+
+def history_appender(folder: str, name: str) -> Callable[[DataFrame, str], None]:
+    """Adds labelled micro-batches to a history table, at most once, in that table's partitions.
+
+    A batch is written to a hidden folder, from which its files are moved into place. That folder
+    stays until the next batch, to tell a retry that only the moving may be left to do.
+    """
+    emptied = []
 
+    def append(rows: DataFrame, label: str) -> None:
+        storage, columns = Storage(rows.sparkSession), PARTITION_COLUMNS.get(name, [])
+        table_dir, staged = f"{folder}/{name}", f"{folder}/{name}/_batches/{label}"
+        if storage.exists(f"{table_dir}/_spark_metadata"):
+            raise ValueError(f"readers of {table_dir} see only the files in its _spark_metadata")
+        if name == "telemetry":
+            rows, columns = rows.withColumn(HOUR_COLUMN, floor_to("ts", HOUR_MS)), [HOUR_COLUMN]
+        is_new = write_once(rows, staged, columns)
+        storage.move_files(staged, table_dir)
+        if is_new:
+            emptied.append(staged)
+        if len(emptied) > 1:
+            storage.remove(emptied.pop(0))
 
-def append_batch(rows: DataFrame, table_dir: str, batch_id: int, writer: str = "batch") -> None:
-    """Add one micro-batch to a table, whole and at most once. Each writer numbers its own."""
-    write_once(rows, f"{table_dir}/{writer}-{batch_id:010d}")
+    return append
 
 
 def write_once(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> bool:
     """Write the rows to `folder` unless an earlier attempt has; say whether this one did."""
     writer = rows.write.partitionBy(*partition_by)
-    written = Storage(rows.sparkSession).create_once(folder, writer.parquet)
-    if not written:
-        # Stateful operators only commit their state once a micro-batch has been read to its end.
-        rows.write.format("noop").mode("append").save()
-    return written
+    return Storage(rows.sparkSession).create_once(folder, writer.parquet)

@@ -1,5 +1,6 @@
 """A table that is rewritten as a whole, again and again, while others read it."""
 
+import re
 from collections import deque
 from collections.abc import Callable, Sequence
 
@@ -13,7 +14,7 @@ from aislewatch.sources.tables import read_parquet, write_once
 # Older versions stay for a while, since a reader may still be scanning them.
 KEPT_VERSIONS = 10
 
-_PREFIX = "version-"
+_VERSION = re.compile(r"version-(?P<number>\d{10})(?:-(?P<label>.+))?")
 
 
 class VersionedTable:
@@ -32,35 +33,38 @@ class VersionedTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current version; no rows before the first."""
-        number = self._current_number(spark)
-        if number < 0:
+        current = self._current(spark)
+        if current is None:
             return small_frame(spark, [], self._schema)
-        partitioned = bool(self._partition_by)
-        return read_parquet(spark, self._path(number), self._schema, partitioned=partitioned)
+        path = f"{self._folder}/{current.string}"
+        return read_parquet(spark, path, self._schema, partitioned=bool(self._partition_by))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make the rows the next version, and return them as stored."""
-        spark = rows.sparkSession
-        self.update(spark, self._current_number(spark) + 1, lambda _: rows)
-        return self.read(spark)
+        self._add_version(rows, suffix="")
+        return self.read(rows.sparkSession)
 
     def update(
-        self, spark: SparkSession, number: int, change: Callable[[DataFrame], DataFrame]
+        self, spark: SparkSession, label: str, change: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Store `change(current rows)` as this version, unless it exists.
+        """Store `change(current rows)` as the next version, under the label of a micro-batch.
 
-        A micro-batch that passes its id as the number thus finds its work done when it is replayed.
+        A batch that is retried finds its label on the current version, and changes nothing.
         """
-        changed = change(self.read(spark)).select(self._schema.names)
-        if write_once(changed, self._path(number), self._partition_by):
-            self._written.append(self._path(number))
-        if len(self._written) > KEPT_VERSIONS:
-            Storage(spark).remove(self._written.popleft())
+        current = self._current(spark)
+        if current is None or current["label"] != label:
+            self._add_version(change(self.read(spark)), suffix=f"-{label}")
 
-    def _path(self, number: int) -> str:
-        return f"{self._folder}/{_PREFIX}{number:010d}"
+    def _add_version(self, rows: DataFrame, suffix: str) -> None:
+        current = self._current(rows.sparkSession)
+        number = int(current["number"]) + 1 if current else 0
+        path = f"{self._folder}/version-{number:010d}{suffix}"
+        if not write_once(rows.select(self._schema.names), path, self._partition_by):
+            raise FileExistsError(f"another job has written {path} in the meantime")
+        self._written.append(path)
+        if len(self._written) > KEPT_VERSIONS:
+            Storage(rows.sparkSession).remove(self._written.popleft())
 
-    def _current_number(self, spark: SparkSession) -> int:
-        names = Storage(spark).names_in(self._folder)
-        numbers = [int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX)]
-        return max(numbers, default=-1)
+    def _current(self, spark: SparkSession) -> re.Match | None:
+        newest_first = reversed(Storage(spark).names_in(self._folder))
+        return next(filter(None, map(_VERSION.fullmatch, newest_first)), None)

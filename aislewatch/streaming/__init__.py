@@ -1 +1 @@
-"""The live forms of the detectors, and the machinery that runs and replays streams."""
+"""Running streams, and feeding them to the detectors in order of time."""

@@ -1,129 +1,73 @@
-"""The stateful detectors on a live telemetry stream.
+"""The stateful detectors on a live stream: their batch forms, run over one span after the other.
 
-Each raises the same alerts as its batch form would over the messages that arrived on time, however
-the stream is batched or interrupted.
+Together the spans give the alerts that the batch form would raise over all messages that arrived
+on time. Each detector remembers a few rows per robot, and nothing of robots that fell silent.
 """
 
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, replace
+from collections.abc import Callable
 
-import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql.types import MapType
+from pyspark.sql import functions as F
 
 from aislewatch.channels import CHANNEL_NAMES, DEFAULT_LIMITS, Limits
-from aislewatch.functions.numeric import MAX_EPOCH_MS
+from aislewatch.functions.numeric import floor_to
 from aislewatch.operators import congestion, livelock, prealert
-from aislewatch.operators.livelock import CHECK_INTERVAL_MS, MIN_PROGRESS_M, MIN_STALL_MS
-from aislewatch.operators.prealert import MIN_CROSSINGS, WINDOW_MS
+from aislewatch.operators.congestion import DEADLOCK_SLIDE_MS, DEADLOCK_WINDOW_MS
 from aislewatch.operators.site import Site
-from aislewatch.primitives.spacing import walk
-from aislewatch.schemas import BOOLEAN, DOUBLE, LONG, LONGS, STRING, record
-from aislewatch.streaming.ordered_state import track_robots
-from aislewatch.streaming.runner import StreamRunner
+from aislewatch.streaming.runner import Write
+from aislewatch.streaming.time_order import Follower, Span
 
 MAX_DEADLOCK_LATENESS_MS = 20_000
 
-# The telemetry fields that each detector reads.
-_SENDER = ("ts", "robot_id", "run_id")
-DEADLOCK_FIELDS = (*_SENDER, "task_state", "current_edge")
-LIVELOCK_FIELDS = (*DEADLOCK_FIELDS, "goal_node", "x", "y")
-PREALERT_FIELDS = (*_SENDER, *CHANNEL_NAMES)
-
-
-def deadlock_stream(telemetry: DataFrame, runner: StreamRunner) -> DataFrame:
-    """Each window is emitted and forgotten once no further message can be on time for it."""
-    messages = telemetry.select("received_ts", *DEADLOCK_FIELDS)
-    hurried = replace(runner, lateness_ms=min(runner.lateness_ms, MAX_DEADLOCK_LATENESS_MS))
-    return congestion.deadlock_windows(hurried.on_time(messages, congestion.is_blocked()))
-
-
-def livelock_stream(telemetry: DataFrame, runner: StreamRunner, site: Site) -> DataFrame:
-    stalls = track_robots(livelock.with_progress(telemetry, site), StallTracker, runner)
-    return livelock.describe_livelocks(stalls)
-
-
-def prealert_stream(
-    telemetry: DataFrame, runner: StreamRunner, limits: Limits = DEFAULT_LIMITS
-) -> DataFrame:
-    raised = track_robots(prealert.with_crossings_only(telemetry, limits), EpisodeTracker, runner)
-    return prealert.describe_prealerts(raised, limits)
-
-
-@dataclass
-class StallTracker:
-    """A robot's baseline and its stall, which is open while `n_checks` is positive."""
-
-    INPUTS = record(goal_node=STRING, dist_to_goal=DOUBLE, is_moving=BOOLEAN)
-    FINDING = record(stall_start_ts=LONG, min_dist=DOUBLE, max_dist=DOUBLE, n_msgs=LONG)
-    MEMORY = record(FINDING, alerted=BOOLEAN, goal=STRING, baseline_ts=LONG, baseline_dist=DOUBLE)
-
-    stall_start_ts: int = 0
-    min_dist: float = 0.0
-    max_dist: float = 0.0
-    n_checks: int = 0
-    alerted: bool = False
-    goal: str | None = None
-    baseline_ts: int = -MAX_EPOCH_MS
-    baseline_dist: float = 0.0
-
-    def observe(
-        self, ts: np.ndarray, goals: np.ndarray, dists: np.ndarray, is_moving: np.ndarray
-    ) -> Iterator[tuple]:
-        """A distance is NaN for a message that has none."""
-        measured = np.flatnonzero(~np.isnan(dists))
-        for at in measured[self._baselines(ts[measured], goals[measured])]:
-            now, dist = ts.item(at), dists.item(at)
-            if goals[at] == self.goal and self._confirms_stall(now, dist, is_moving[at]):
-                yield at, self.stall_start_ts, self.min_dist, self.max_dist, self.n_checks
-            self.goal, self.baseline_ts, self.baseline_dist = goals[at], now, dist
-
-    def memory(self) -> tuple:
-        return tuple(vars(self).values())
-
-    def _baselines(self, ts: np.ndarray, goals: np.ndarray) -> list[int]:
-        """The positions of the messages that become the baseline, one after the other."""
-        has_new_goal = goals != np.append(self.goal, goals)[:-1]
-        times, forced = np.append(self.baseline_ts, ts), np.append(True, has_new_goal)
-        return [position - 1 for position in walk(times, forced, CHECK_INTERVAL_MS, 0)[1:]]
-
-    def _confirms_stall(self, ts: int, dist: float, is_moving: bool) -> bool:
-        """Record a check, and tell whether it is the one that raises the alert."""
-        if not (is_moving and self.baseline_dist - dist < MIN_PROGRESS_M):
-            self.n_checks, self.alerted = 0, False
-            return False
-        if self.n_checks == 0:
-            self.stall_start_ts, self.min_dist, self.max_dist = self.baseline_ts, dist, dist
-        self.min_dist, self.max_dist = min(self.min_dist, dist), max(self.max_dist, dist)
-        self.n_checks += 1
-        had_alerted, self.alerted = self.alerted, ts - self.stall_start_ts >= MIN_STALL_MS
-        return self.alerted and not had_alerted
-
-
-class EpisodeTracker:
-    """Per channel, the last few crossings of the open episode and whether it has alerted."""
-
-    INPUTS = record(**dict.fromkeys(CHANNEL_NAMES, DOUBLE))
-    FINDING = record(channel=STRING, current_value=DOUBLE)
-    MEMORY = record(episodes=MapType(STRING, record(crossings=LONGS, alerted=BOOLEAN)))
-
-    def __init__(self, episodes: Mapping[str, tuple] | None = None):
-        self._episodes = dict(episodes or {})
-
-    def observe(self, ts: np.ndarray, *channels: np.ndarray) -> Iterator[tuple]:
-        """Each channel holds its reading where that is a crossing, and NaN elsewhere."""
-        for name, readings in zip(CHANNEL_NAMES, channels):
-            recent, alerted = self._episodes.pop(name, ([], False))
-            for at in np.flatnonzero(~np.isnan(readings)).tolist():
-                if at and recent and ts.item(at - 1) - recent[-1] > WINDOW_MS:
-                    alerted = False
-                recent = [*recent, ts.item(at)][-MIN_CROSSINGS:]
-                is_frequent = len(recent) == MIN_CROSSINGS and recent[-1] - recent[0] <= WINDOW_MS
-                if is_frequent and not alerted:
-                    alerted = True
-                    yield at, name, readings[at]
-            if recent and ts[-1] - recent[-1] <= WINDOW_MS:
-                self._episodes[name] = (recent, alerted)
-
-    def memory(self) -> tuple:
-        return (self._episodes,)
+# The columns that each detector reads.
+_SENDER = ("msg_id", "received_ts", "ts", "robot_id", "run_id")
+DEADLOCK_COLUMNS = (*_SENDER, "task_state", "current_edge")
+LIVELOCK_COLUMNS = (*DEADLOCK_COLUMNS, "goal_node", "x", "y")
+PREALERT_COLUMNS = (*_SENDER, *CHANNEL_NAMES)
+
+
+def deadlock_detector(publish: Write) -> Follower:
+    handle = _publishing(deadlocks_in, publish)
+    return Follower("deadlock", handle, max_lateness_ms=MAX_DEADLOCK_LATENESS_MS)
+
+
+def livelock_detector(publish: Write, site: Site) -> Follower:
+    return Follower("livelock", _publishing(lambda span: livelocks_in(span, site), publish))
+
+
+def prealert_detector(publish: Write, limits: Limits = DEFAULT_LIMITS) -> Follower:
+    return Follower("prealert", _publishing(lambda span: prealerts_in(span, limits), publish))
+
+
+def deadlocks_in(span: Span) -> DataFrame:
+    """The deadlocks of the windows that end in the span. Who was in the others is remembered."""
+    step = floor_to("ts", DEADLOCK_SLIDE_MS).alias("ts")
+    blocked = span.on_time.where(congestion.is_blocked())
+    blocked = blocked.select(step, "robot_id", "run_id", "task_state", "current_edge")
+    if (earlier := span.recall("blocked", blocked.schema)) is not None:
+        blocked = blocked.union(earlier)
+    span.remember("blocked", blocked.where(F.col("ts") > span.end - DEADLOCK_WINDOW_MS).distinct())
+    window_end = F.unix_millis("window_end")
+    return congestion.deadlocks(blocked).where((window_end > span.start) & (window_end <= span.end))
+
+
+def livelocks_in(span: Span, site: Site) -> DataFrame:
+    memory = span.recall("sessions", livelock.MEMORY)
+    if span.is_last:
+        return livelock.livelocks(span.on_time, site, memory)
+    alerts, memory = livelock.livelocks_and_memory(span.on_time, site, memory, span.end)
+    span.remember("sessions", memory)
+    return alerts
+
+
+def prealerts_in(span: Span, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    memory = span.recall("episodes", prealert.MEMORY)
+    if span.is_last:
+        return prealert.prealerts(span.on_time, limits, memory)
+    alerts, memory = prealert.prealerts_and_memory(span.on_time, limits, memory, span.end)
+    span.remember("episodes", memory)
+    return alerts
+
+
+def _publishing(detect: Callable[[Span], DataFrame], publish: Write) -> Callable[[Span], None]:
+    return lambda span: publish(detect(span), span.label)

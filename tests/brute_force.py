@@ -3,7 +3,7 @@
 import math
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 
 
@@ -83,7 +83,12 @@ def livelocks(rows: list[dict], distances: dict[int, float | None]) -> Iterator[
             baseline = row
 
 
-def repair_decisions(alerts: list[dict], actions: list[dict], runs: list[dict]) -> Iterator[dict]:
+def repair_decisions(
+    alerts: list[dict],
+    actions: list[dict],
+    runs: list[dict],
+    is_fit: Callable[[str, dict], bool] = lambda reserve, alert: True,
+) -> Iterator[dict]:
     events = defaultdict(list)
     for action in actions:
         events[action["run_id"]].append((action["action_ts"], 0, action["action_id"], action))
@@ -106,6 +111,7 @@ def repair_decisions(alerts: list[dict], actions: list[dict], runs: list[dict])
             in_repair.add(robot)
             fleet = [entry["robot_id"] for entry in run["fleet"] or []]
             free = [r for r in fleet if _is_real(r) and r not in in_repair | unavailable]
+            free = [reserve for reserve in free if is_fit(reserve, event)]
             reserve = free[0] if free and repair and robot in goals else None
             unavailable.add(reserve)
             yield {
@@ -117,6 +123,40 @@ def repair_decisions(alerts: list[dict], actions: list[dict], runs: list[dict])
             }
 
 
+def live_repair_decisions(rows: list[dict], actions: list[dict], runs: list[dict]) -> list[dict]:
+    def is_unhealthy(row: dict) -> bool:
+        limits = {"motor_temp": (55, 1), "motor_current": (2.5, 1), "battery_pct": (20, -1)}
+        return any(
+            is_finite(row.get(name)) and row[name] * sign > limit * sign
+            for name, (limit, sign) in limits.items()
+        )
+
+    punctual, reports = on_time(rows, 30_000), defaultdict(list)
+    event_ts = {row["msg_id"]: row["received_ts"] for row in rows}
+    event_ts |= {row["msg_id"]: row["ts"] for row in punctual}
+    for row in rows:
+        reports[row.get("robot_id")].append((event_ts[row["msg_id"]], row["msg_id"], row))
+
+    def last_report(robot_id: str, alert: dict) -> tuple:
+        moment = alert["received_ts"], alert["msg_id"]
+        return max((r for r in reports[robot_id] if r[:2] < moment), default=(-math.inf, None, {}))
+
+    def is_fit(robot_id: str, alert: dict) -> bool:
+        reported_at, _, row = last_report(robot_id, alert)
+        return alert["received_ts"] - reported_at <= 15_000 and not is_unhealthy(row)
+
+    freeze = {"type": "salute", "threshold_reasons": ["some channel"]}
+    alerts = [alert | {"type": "previsione"} for alert in prealerts(punctual)]
+    alerts += [row | freeze for row in rows if is_unhealthy(row)]
+    timed = [alert | {"received_ts": event_ts[alert["msg_id"]]} for alert in alerts]
+    decisions = list(repair_decisions(timed, actions, runs, is_fit))
+    for decision in decisions:
+        reserve = decision["reserve_id"]
+        decision["reserve_msg_id"] = reserve and last_report(reserve, decision)[1]
+        decision["event_ts"] = decision.pop("received_ts")
+    return decisions
+
+
 def _is_real(robot_id: str | None) -> bool:
     return bool(re.fullmatch("R[0-9]+", robot_id or ""))
 

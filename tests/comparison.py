@@ -1,9 +1,7 @@
 """Comparing query results, whatever their row order and floating-point residue."""
 
-import io
 import math
 from collections.abc import Iterable, Mapping
-from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from enum import Enum
 
@@ -18,9 +16,9 @@ def rows_of(frame: DataFrame) -> list[dict]:
 
 
 def plan_of(frame: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        frame.explain("formatted")
-    return printed.getvalue()
+    """What `explain("formatted")` prints. Jobs plan in several threads, so stdout won't do."""
+    explain = frame.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(frame._jdf.queryExecution(), "formatted")
 
 
 def open_tables(data_dir: str) -> duckdb.DuckDBPyConnection:

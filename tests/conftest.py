@@ -8,12 +8,14 @@ from aislewatch import schemas
 from aislewatch.operators.site import Site
 from aislewatch.session import small_frame
 from tests import builders
+from tests.comparison import plan_of
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     session = (
         SparkSession.builder.master("local[*]")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -29,13 +31,35 @@ def spark() -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def data_root() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder with the stored test tables")
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def small_data_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def data_dir(data_root) -> str:
+    return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def small_data_dir(data_root) -> str:
+    return f"{data_root}/sf0.001"
+
+
+@pytest.fixture
+def stored_plans(spark, monkeypatch) -> list[str]:
+    """Fills with the plan of each batch that a job writes or checkpoints on its way."""
+    plans, frame_type = [], type(spark.range(0))
+    write, checkpoint = frame_type.write.fget, frame_type.checkpoint
+
+    def noted(rows: DataFrame) -> DataFrame:
+        plans.append(plan_of(rows))
+        return rows
+
+    monkeypatch.setattr(frame_type, "write", property(lambda rows: write(noted(rows))))
+    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: checkpoint(noted(rows)))
+    return plans
 
 
 @pytest.fixture(scope="session")

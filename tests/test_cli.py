@@ -28,7 +28,7 @@ RUN = {
 }
 
 
-def eventful_shift() -> list[dict]:
+def eventful_shift(start_s: int = 0) -> list[dict]:
     """R1 overheats, R2 gets nowhere, and R3 and R4 briefly block each other."""
     rows = []
     for second in range(0, 100, 2):
@@ -38,6 +38,7 @@ def eventful_shift() -> list[dict]:
     rows.append(reading(95, robot_id="R4", task_state="blocked"))
     odd = {"motor_temp": 44.0, "motor_current": 0.2, "v_lin": 2.0, "min_obstacle_dist": 0.1}
     rows.append(reading(96, robot_id="R5", **odd))
+    rows = [row | dict.fromkeys(["ts", "received_ts"], row["ts"] + start_s * 1000) for row in rows]
     fault = {"robot_id": "R1", "run_id": "run", "start_ts": at(0), "end_ts": at(99)}
     return numbered([*[raw("telemetry", row) for row in rows], raw("injected_faults", fault)])
 
@@ -157,10 +158,46 @@ def test_questions_are_put_to_the_named_endpoint(site, monkeypatch, capsys):
     run(site, "ask", "How many robots?", *chat, history="history", output="asked")
     assert "|ok " in capsys.readouterr().out
 
-    (site / "exam.json").write_text('{"question": "How many robots?", "statement": "SELECT 5"}')
-    paths = {"history": "history", "output": "examined", "exam": "exam.json"}
+    (site / "exam.json").write_text('{"question": "How many?", "reference_sql": "SELECT 5"}')
+    paths = {"history": "history", "reports": "examined", "exam": "exam.json"}
     run(site, "examine", *chat, "--evaluation-id=trial", **paths)
-    assert "|1.0 " in capsys.readouterr().out
+    assert "|correct|1.0 " in capsys.readouterr().out
+
+
+def test_a_whatif_history_can_be_calibrated_and_queried(site, capsys):
+    request = {"request_id": 1, "run_id": "run", "robot_id": "R1", "fault_type": "spike_corrente"}
+    write_rows(site / "requests.parquet", "fault_requests", [request])
+    run(site, "inject-faults", history="history", requests="requests.parquet", output="whatif")
+    run(site, "calibrate", history="whatif", output="whatif-thresholds.json")
+    peaks = "SELECT max(motor_current) a, max(params.peak_a) b FROM telemetry, injected_faults"
+    run(site, "sql", peaks, history="whatif", output="whatif-sql")
+    assert '[{"a":4.5,"b":4.5}]' in capsys.readouterr().out
+
+
+def test_new_checkpoints_add_to_old_outputs_at_any_batch_size(spark, site, tmp_path):
+    """Two equal shifts an hour apart: the first in one file, the second in a file per robot."""
+    write_rows(tmp_path / "early/shift.parquet", "topic_messages", eventful_shift())
+    for robot_id in ("R1", "R2", "R3", "R4", "R5"):
+        own = [row for row in eventful_shift(3600) if f'"{robot_id}"' in row["payload"]]
+        write_rows(tmp_path / f"late/{robot_id}.parquet", "topic_messages", own)
+    config = {"config": site / "config"}
+    jobs = {
+        "detect": {"output": "topics", "model": site / "model", **config},
+        "forecast-loop": {"output": "looped"},
+        "repair-loop": {"output": "commands", "history": site / "history", **config},
+        "validate": {"output": "checked"},
+        "persist": {"history": "history"},
+    }
+    tables = ["topics/anomalies", "topics/fleet_state", "looped", "commands", "checked", "history"]
+
+    def sizes_after(shift: str, *options: str) -> list[int]:
+        for command, paths in jobs.items():
+            stream = {"source": shift, "checkpoints": f"progress/{shift}/{command}"}
+            run(tmp_path, command, "--until=end", *options, **stream, **paths)
+        return [read_parquet(spark, f"{tmp_path}/{n}", schemas.ARRIVAL).count() for n in tables]
+
+    first = sizes_after("early")
+    assert all(first) and sizes_after("late", "--max-batch=1") == [2 * size for size in first]
 
 
 def test_a_named_query_can_be_saved(spark, small_data_dir, tmp_path):

@@ -1,6 +1,7 @@
 """The batch detectors on hand-made cases and against their brute-force versions."""
 
 import math
+import re
 
 import pytest
 
@@ -9,9 +10,10 @@ from aislewatch.operators.congestion import deadlocks
 from aislewatch.operators.health import fleet_state, health_alerts
 from aislewatch.operators.livelock import livelocks
 from aislewatch.operators.prealert import prealerts
+from aislewatch.operators.site import Site
 from tests import brute_force
 from tests.builders import at, numbered, reading, unruly_telemetry
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, plan_of, rows_of
 
 
 def test_only_finite_readings_strictly_past_a_limit_alert(table):
@@ -104,3 +106,20 @@ def test_prealerts_match_the_sequential_walk(table, seed):
     expected = list(brute_force.prealerts(rows))
     assert len(expected) > 50
     assert_same_rows(prealerts(table("telemetry", rows)), expected)
+
+
+def test_a_large_map_is_searched_only_from_the_goals_in_use(table):
+    nodes = [{"node_id": str(n), "x": n, "y": 0, "list_pos": n} for n in range(5_000)]
+    edges = [{"from_node": str(n), "to_node": str(n + 1), "length_m": 2} for n in range(4_999)]
+    site = Site(table("graph_nodes", nodes), table("graph_edges", edges))
+    goals = table("telemetry", [{"goal_node": goal} for goal in ("0", "0", "nowhere", None)])
+    routes = site.distances(goals.select("goal_node")).collect()
+    assert sorted(route.distance_m for route in routes) == list(range(0, 10_000, 2))
+
+
+def test_livelocks_measure_and_shuffle_the_messages_once_by_robot_and_block(table, corridor):
+    alerts = livelocks(table("telemetry", numbered(map(reading, range(0, 900, 5)))), corridor)
+    assert len(alerts.collect()) == 1
+    plan = plan_of(alerts)
+    assert plan.partition("== Initial Plan ==")[0].count("BroadcastHashJoin LeftOuter") == 5
+    assert re.search(r"hashpartitioning\(robot_id#\d+, block#", plan)

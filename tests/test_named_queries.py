@@ -25,6 +25,8 @@ ORDER_SENSITIVE = [
     "telemetry_overview",
 ]
 
+EXTREME_TIMES = [builders.T0, -(2**63), 1 - 2**63, -(2**62), 2**62, 2**63 - 1, 2**63 - 1]
+
 # Their results have a fixed shape, or their jobs take decisions on the way that need some input.
 SURVIVING_EMPTY_TABLES = [
     "anomaly_backfill",
@@ -54,17 +56,29 @@ def unruly_dir(tmp_path_factory):
     )
 
 
+@pytest.fixture(scope="module")
+def extreme_dir(tmp_path_factory):
+    rows = [builders.reading(0, ts=ts, motor_current=2.2) for ts in EXTREME_TIMES]
+    return builders.write_tables(
+        tmp_path_factory.mktemp("extreme"),
+        telemetry=builders.numbered(rows),
+        graph_nodes=builders.NODES,
+        graph_edges=builders.EDGES,
+    )
+
+
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory):
     return builders.write_tables(tmp_path_factory.mktemp("empty"))
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_its_sql_with_a_scalable_plan(spark, data_dir, name):
+def test_matches_its_sql_with_a_scalable_plan(spark, data_dir, name, stored_plans):
     result = QUERIES[name](spark, data_dir)
     assert_same_rows(result, sql_rows(data_dir, plain_sql(name)))
+    stored_plans.append(plan_of(result))
     for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert unscalable not in plan_of(result)
+        assert not any(unscalable in plan for plan in stored_plans)
 
 
 @pytest.mark.parametrize("name", ORDER_SENSITIVE)
@@ -77,6 +91,23 @@ def test_matches_its_sql_on_empty_tables(spark, empty_dir, name):
     assert_same_rows(QUERIES[name](spark, empty_dir), sql_rows(empty_dir, plain_sql(name)))
 
 
+@pytest.mark.parametrize("name", ["crossing_counts", "pose_extrapolation", "task_state_audit"])
+def test_messages_with_placeholder_times_keep_their_rows(spark, extreme_dir, name):
+    rows = QUERIES[name](spark, extreme_dir).collect()
+    assert sorted(row.msg_id for row in rows) == list(range(len(EXTREME_TIMES)))
+
+
+def test_placeholder_times_are_counted_and_bring_no_job_down(spark, extreme_dir):
+    def run(name: str) -> list:
+        return QUERIES[name](spark, extreme_dir).collect()
+
+    assert [row.n_current for row in sorted(run("crossing_counts"))] == [1, 1, 2, 1, 1, 1, 2]
+    assert [row[1:3] for row in run("late_message_audit")] == [(7, 3)]
+    assert [row.n_msgs for row in run("approx_distinct_robots") if not row.hour_start] == [7]
+    for name in ("anomaly_backfill", "lead_time_error", "channel_trends", "prealert_stream"):
+        assert run(name) == []
+
+
 def test_health_limits_and_columns_reach_the_scan(spark, data_dir):
     plan = plan_of(QUERIES["health_alerts"](spark, data_dir))
     assert "GreaterThan(motor_temp,55.0)" in plan

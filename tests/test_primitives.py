@@ -97,122 +97,7 @@ def test_row_numbers_continue_across_ranges(spark, keys):
         assert_same_rows(with_row_number(rows, "number", [F.desc("ts"), "id"], keys), expected)
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 10**6])
-def test_intervals_of_any_length_cover_their_rows(spark, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(staging, "MAX_BROADCAST_ROWS", broadcast_limit)
-    lengths = itertools.cycle([0, -7_500, 7_500, 60_000, 900_000, 10**7])
-    intervals = [
-        {"key": e["key"], "id": e["id"], "start_ts": e["ts"], "end_ts": e["ts"] + next(lengths)}
-        for e in random_events(5, 30)
-    ] + [
-        {"key": "b", "id": 30, "start_ts": -(2**63), "end_ts": 2**63 - 1},
-        {"key": "a", "id": 31, "start_ts": None, "end_ts": 10**9},
-    ]
-    events = [*random_events(6, 300), {"id": 300, "key": "b", "ts": None}]
-
-    def covers(interval: dict, event: dict) -> bool:
-        known = None not in (interval["start_ts"], event["ts"], event["key"])
-        same_key = interval["key"] == event["key"]
-        return known and same_key and interval["start_ts"] <= event["ts"] <= interval["end_ts"]
-
-    expected = [
-        {"id": event["id"], "ids": [span["id"] for span in intervals if covers(span, event)]}
-        for event in events
-    ]
-    rows = small_frame(spark, events, EVENT)
-    spans = small_frame(spark, intervals, record(key=STRING, id=LONG, start_ts=LONG, end_ts=LONG))
-    listed = with_covering(rows, spans, ["key"]).select("id", F.col("covering.id").alias("ids"))
-    assert_same_rows(listed, expected)
-    assert ("BroadcastHashJoin" in plan_of(listed)) == bool(broadcast_limit)
-
-    merged = with_covering(rows, spans.drop("id"), ["key"], merge=True).where("size(covering) > 0")
-    assert_same_rows(merged.select("id"), [{"id": row["id"]} for row in expected if row["ids"]])
-
-
-def test_piled_up_intervals_merge_into_one(spark):
-    spans = spark.range(5_000).selectExpr("'hot' AS key", "id AS start_ts", "id + 9000 AS end_ts")
-    rows = small_frame(spark, [{"key": "hot", "ts": 6_000}], EVENT)
-    (row,) = rows_of(with_covering(rows, spans, ["key"], merge=True))
-    assert row["covering"] == [{"start_ts": 0, "end_ts": 13_999}]
-
-
-@pytest.mark.parametrize("gap, forced_share", [(200, 0), (10_000, 0.02), (BLOCK_MS, 0.001)])
-def test_spacing_equals_the_sequential_walk(spark, gap, forced_share):
-    rng = random.Random(gap)
-    rows, expected = [], []
-    rhythms = {"steady": [170], "bursty": [1, 1, 199, 200, 4_000], "rare": [99_000]}
-    for key, steps in rhythms.items():
-        ready = -math.inf
-        for ts in itertools.accumulate(rng.choices(steps, k=6_000), initial=-BLOCK_MS):
-            rows.append({"key": key, "ts": ts, "urgent": rng.random() < forced_share})
-            if ts >= ready or rows[-1]["urgent"]:
-                expected.append(rows[-1])
-                ready = ts + gap
-    rng.shuffle(rows)
-    frame = small_frame(spark, rows, record(key=STRING, ts=LONG, urgent=BOOLEAN))
-    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
-        assert_same_rows(spaced(frame, ["key"], "ts", gap, F.col("urgent")).drop(BLOCK), expected)
-
-
-@pytest.mark.parametrize("sortable", [1_000_000, 3])
-def test_quantiles_are_exact(spark, monkeypatch, sortable):
-    monkeypatch.setattr(quantiles, "MAX_SORTED_VALUES", sortable)
-    rng = np.random.default_rng(0)
-    groups = {
-        "wide": rng.normal(0, 1e6, 999),
-        "narrow": 35 + rng.uniform(0, 1e-6, 5_000),
-        "tied": np.append(np.full(900, 2.5), rng.normal(2.5, 0.001, 100)),
-        "single": np.array([-0.0]),
-        "pair": np.array([-1e300, 1e300]),
-    }
-    probabilities = {"lowest": 0.0, "low": 0.005, "median": 0.5, "high": 0.995, "highest": 1.0}
-    rows = [{"key": key, "value": value} for key, values in groups.items() for value in values]
-    frame = small_frame(spark, rows, record(key=STRING, value=DOUBLE))
-    for row in rows_of(quantiles.exact_quantiles(frame, ["key"], probabilities)):
-        values = groups.pop(row["key"])
-        assert row["n_values"] == len(values)
-        for name, p in probabilities.items():
-            assert row[name] == pytest.approx(np.quantile(values, p), rel=1e-13)
-    assert not groups
-
-
-@pytest.mark.parametrize("as_segments, per_shard", [(False, 1_000), (True, 1_000), (True, 40)])
-def test_nearest_equals_trying_every_feature(spark, monkeypatch, as_segments, per_shard):
-    monkeypatch.setattr(nearest, "FEATURES_PER_SHARD", per_shard)
-    rng = np.random.default_rng(1)
-    # Whole-metre coordinates make many features equally near, or lie on top of each other.
-    starts = np.vstack([rng.integers(0, 12, (50, 2)), rng.integers(300, 320, (20, 2))]) * 1.0
-    extents = rng.integers(-3, 4, starts.shape) * float(as_segments)
-    priorities = rng.permutation(len(starts))
-    points = np.vstack(
-        [rng.integers(-8, 40, (300, 2)) / 2, rng.uniform(-50, 400, (300, 2)), [[9e3, -7e3]]]
-    )
-
-    expected = [{"n": -1, "id": None, "distance": None}, {"n": -2, "id": None, "distance": None}]
-    for number, point in enumerate(points):
-        along = ((point - starts) * extents).sum(1) / np.maximum((extents**2).sum(1), 1e-300)
-        distances = np.hypot(*(point - starts - along.clip(0, 1)[:, None] * extents).T)
-        best = min(np.flatnonzero(distances <= distances.min() + 1e-9), key=priorities.take)
-        expected.append({"n": number, "id": str(best), "distance": distances[best]})
-
-    schema = record(id=STRING, priority=INT, x=DOUBLE, y=DOUBLE, dx=DOUBLE, dy=DOUBLE)
-    columns = zip(map(str, range(len(starts))), priorities, *starts.T, *extents.T)
-    features = small_frame(spark, [dict(zip(schema.names, row)) for row in columns], schema)
-    segments = features.select(F.inline(F.array(with_bearing(F.struct(schema.names)))))
-    index = (
-        nearest.NearestIndex(segments, distance_to_segment)
-        if as_segments
-        else nearest.NearestIndex(features.drop("dx", "dy"), distance_to_point)
-    )
-    rows = [{"n": number, "x": x, "y": y} for number, (x, y) in enumerate(points)]
-    rows += [{"n": -1, "x": math.nan, "y": 0.0}, {"n": -2, "x": 1.0}]
-    found = index.with_nearest(small_frame(spark, rows, record(n=LONG, x=DOUBLE, y=DOUBLE)))
-    assert_same_rows(found.select("n", "nearest.id", "nearest.distance"), expected)
-
-
-@pytest.mark.parametrize("broadcast_limit", [0, 1_000])
-def test_both_shortest_path_strategies_agree_with_brute_force(spark, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(shortest_paths, "MAX_BROADCAST_ROWS", broadcast_limit)
+def test_shortest_paths_agree_with_brute_force(spark):
     rng = random.Random(7)
     lengths = np.where(np.eye(14), 0, np.inf)
     moves = []

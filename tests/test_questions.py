@@ -1,20 +1,26 @@
 """All questions, model replies and keys in these tests are made up."""
 
+import csv
 import io
 import json
+import math
 import urllib.request
 from functools import cache
 
 import duckdb
 import pytest
 
+from aislewatch import schemas
+from aislewatch.jobs.exam import EXAM, examine_model
 from aislewatch.jobs.guarded_sql import SqlConsole
-from aislewatch.jobs.language_models import ChatEndpoint, ChatModel
-from aislewatch.jobs.questions import EXAM, answer_questions, examine_model
+from aislewatch.jobs.language_models import ChatEndpoint, ChatModel, recorded_model
+from aislewatch.jobs.prompts import DEFAULT_EXAM, EXAMPLES
+from aislewatch.jobs.questions import answer_questions
 from aislewatch.operators import answers
 from aislewatch.plans import questions as queries
 from aislewatch.plans.sql import plain_sql
 from aislewatch.session import small_frame
+from aislewatch.sources.reports import read_index
 from aislewatch.sources.tables import read_table
 from tests.builders import numbered, reading, stored_rows, write_rows
 from tests.comparison import assert_same_rows, open_tables, sql_rows
@@ -49,15 +55,25 @@ def logged(table, **columns: list):
     return table("question_log", numbered(rows, "ask_id"))
 
 
+def run_all(spark, history_dir, output_dir, statements) -> list:
+    rows = [{"statement": text} for text in statements]
+    frame = small_frame(spark, rows, schemas.record(statement=schemas.STRING))
+    return SqlConsole(spark, str(history_dir), str(output_dir)).run_all(frame).collect()
+
+
 @cache
-def outcome_in_duckdb(data_dir: str, statement: str) -> tuple:
+def result_in_duckdb(data_dir: str, statement: str):
     with open_tables(data_dir) as connection:
         connection.execute("CREATE MACRO size(items) AS len(items)")
         try:
-            result = connection.sql(statement).to_arrow_table()
+            return connection.sql(statement).to_arrow_table()[:500]
         except duckdb.Error:
-            return "failed", None, None
-    return "ok", result.column_names, min(result.num_rows, 500)
+            return None
+
+
+def outcome_in_duckdb(data_dir: str, statement: str) -> tuple:
+    result = result_in_duckdb(data_dir, statement)
+    return ("failed", None, None) if result is None else ("ok", result.column_names, len(result))
 
 
 def test_statements_are_taken_from_the_first_closed_fence(table):
@@ -95,6 +111,9 @@ def test_results_match_by_value_within_the_tolerance(table):
         ('[{"a": "7"}, {"a": "8"}]', '[{"a": 7, "b": 8.0}]', (2, 1, False)),
         ('[{"a": null}, {"a": true}]', '[{"a": null, "b": "true"}]', (2, 1, False)),
         ("[]", None, (0, 0, True)),
+        (f'[{{"a": "{10**19}"}}, {{"a": "{-(7**60)}"}}]', f'[{{"a": {10**19}}}]', (2, 1, False)),
+        (f'[{{"a": "{-(7**60)}", "b": 1}}]', f'[{{}}, {{"a": {-(7**60)}, "b": 1}}]', (1, 1, True)),
+        ('[{"a": 1}],"b": 2', '[{"a": 1}]', (None, None, False)),
         ('[{"a": 1}]', '[{"a": 1}, 2]', (1, 0, False)),
         ('[{"a": 1}, null]', '[{"a": 1}]', (None, None, False)),
         ('{"a": 1}', '[{"a": 1}]', (None, None, False)),
@@ -118,26 +137,35 @@ def test_the_console_caps_refuses_and_carries_on(spark, history_dir, tmp_path):
         "SELECT (SELECT TRANSFORM (1) USING 'cat' AS line)": ("failed", None, None),
         "SELECT ts FROM telemetry JOIN telemetry b USING (ts) LIMIT 7": ("ok", ["ts"], 7),
         "DELETE FROM telemetry": ("rejected", None, None),
+        "SELECT * FROM global_temp.telemetry": ("failed", None, None),
+        "SELECT 1 WHERE EXISTS (SELECT * FROM global_temp.telemetry)": ("failed", None, None),
+        "WITH t AS (SELECT * FROM global_temp.telemetry) SELECT * FROM t": ("failed", None, None),
+        "SELECT ts FROM IDENTIFIER('tele' || 'metry') LIMIT 2": ("ok", ["ts"], 2),
+        "WITH t(n) AS (VALUES 1, 2) SELECT n FROM t, range(3)": ("ok", ["n"], 6),
     }
-    statements = small_frame(spark, [{"statement": text} for text in cases] * 2, EXAM)
-    outcomes = SqlConsole(spark, str(history_dir)).run_all(statements, str(tmp_path / "out"))
-    for row in outcomes.collect():
+    spark.range(3).createOrReplaceGlobalTempView("telemetry")
+    for row in run_all(spark, history_dir, tmp_path / "out", [*cases] * 2):
         assert (row.status, row.column_names, row.n_rows) == cases[row.statement]
         assert (row.error is None) == (row.status == "ok")
 
-    files = (tmp_path / "out").glob("*.json")
+    files = (tmp_path / "out").rglob("*.json")
     delivered = [json.loads(line) for file in files for line in file.read_text().splitlines()]
     assert len(delivered) == len(cases) - 1
     (capped,) = [json.loads(line["rows"]) for line in delivered if line.get("n_rows") == 500]
     assert (capped[0], capped[-1]) == ({"msg_id": 599}, {"msg_id": 100})
 
 
-def test_each_statement_sees_the_history_as_it_stands(spark, history_dir, tmp_path):
-    console = SqlConsole(spark, str(history_dir))
-    count = small_frame(spark, [{"statement": "SELECT count(*) AS n FROM telemetry"}], EXAM)
-    assert console.run_all(count, str(tmp_path / "before")).first().rows == '[{"n":600}]'
+def test_statements_see_the_history_as_it_stands(spark, history_dir, tmp_path):
+    count = ["SELECT count(*) AS n FROM telemetry"]
+    assert run_all(spark, history_dir, tmp_path / "before", count)[0].rows == '[{"n":600}]'
     write_rows(history_dir / "telemetry/second.parquet", "telemetry", [reading(601)])
-    assert console.run_all(count, str(tmp_path / "after")).first().rows == '[{"n":601}]'
+    assert run_all(spark, history_dir, tmp_path / "after", count)[0].rows == '[{"n":601}]'
+
+
+def test_the_built_in_examples_and_exam_statements_all_run(spark, small_data_dir, tmp_path):
+    statements = [*EXAMPLES.values(), *DEFAULT_EXAM.values()]
+    outcomes = run_all(spark, small_data_dir, tmp_path / "out", statements)
+    assert [row.error for row in outcomes] == [None] * len(statements)
 
 
 def test_logged_statements_fare_as_they_do_in_duckdb(spark, data_dir):
@@ -155,35 +183,106 @@ def test_logged_statements_fare_as_they_do_in_duckdb(spark, data_dir):
 def test_failed_sql_gets_one_correction(table, spark, scripted_model, history_dir, tmp_path):
     questions = ["How many messages?", "How many robots?", "Tidy up, please."]
     asks = logged(table, question=questions * 2)
-    console = SqlConsole(spark, str(history_dir))
-    answered = answer_questions(asks, scripted_model, console, str(tmp_path / "out"))
+    console = SqlConsole(spark, str(history_dir), str(tmp_path / "out"))
+    answered = answer_questions(asks.select("ask_id", "question"), scripted_model, console)
     assert [(row.attempts, row.status, row.answer) for row in sorted(answered.collect())] == [
-        (1, "ok", 'In short: {"n":600}'),
-        (2, "ok", 'In short: {"n":2}'),
-        (2, "rejected", None),
+        (1, "ok", 'In short: [{"n":600}]'),
+        (2, "ok", 'In short: [{"n":2}]'),
+        (2, "no_reply", None),
     ] * 2
 
 
-def test_an_exam_is_scored_and_logged(spark, scripted_model, history_dir, tmp_path):
-    truths = {
-        "How many messages?": "SELECT count(msg_id) FROM telemetry",
-        "How many robots?": "SELECT 3",
-        "Tidy up, please.": "SELECT 1",
+def test_results_come_whole_and_are_worded_whole(spark, table, history_dir, tmp_path):
+    cases = {
+        ("SELECT 1 WHERE false",): "Nothing in the history matches.",
+        ("SELECT (", "SELECT count(*) AS n_msgs FROM telemetry"): "The n msgs is 600.",
+        ("SELECT 'R1' id, 2 / 3 load, NULL goal",): (
+            "There is one result: id is R1, load is 0.667 and goal is unknown."
+        ),
+        ("SELECT robot_id, min(msg_id) AS opener FROM telemetry GROUP BY 1 ORDER BY 1",): (
+            "There are 2 results. In the first, robot id is R0 and opener is 0. "
+            "The opener ranges from 0 to 1."
+        ),
+        (None, "SELECT 1"): None,
+        ("SELECT msg_id FROM telemetry ORDER BY 1 DESC",): (
+            "These are the first 500 results, and there may be more. In the first, msg id is 599. "
+            "The msg id ranges from 100 to 599."
+        ),
     }
-    exam = small_frame(spark, [dict(zip(EXAM.names, pair)) for pair in truths.items()], EXAM)
-    accuracy = examine_model(exam, scripted_model, str(history_dir), str(tmp_path / "out"), "trial")
-    assert accuracy.collect() == [("trial", 3, 1, 1, 1 / 3)]
-    assert read_table(spark, str(history_dir), "question_log").count() == 3
-
-
-def test_every_logged_question_ends_with_an_answer_or_an_error(spark, data_dir):
-    first_try = dict(queries.guarded_sql_job(spark, data_dir).select("ask_id", "status").collect())
-    answered = queries.natural_language_answers(spark, data_dir).collect()
-    assert len(answered) == len(stored_rows(data_dir, "question_log"))
-    for row in answered:
-        assert row.attempts == (1 if first_try[row.ask_id] == "ok" else 2)
+    asks = [{"question": " "}, *({"question": "Well?", "replies": replies} for replies in cases)]
+    console = SqlConsole(spark, str(history_dir), str(tmp_path / "out"))
+    dialogs = table("question_dialogs", numbered(asks, "ask_id"))
+    blank, *answered = sorted(answer_questions(dialogs, recorded_model, console).collect())
+    assert (blank.status, blank.attempts) == ("no_question", 0)
+    assert [row.answer for row in answered] == list(cases.values())
+    assert [row["msg_id"] for row in json.loads(answered[-1].result_rows)] == [*range(599, 99, -1)]
+
+
+def test_an_exam_is_scored_filed_and_logged(spark, scripted_model, history_dir, tmp_path):
+    cases = [
+        ("How many messages?", " SELECT count(msg_id) FROM telemetry\n", ("correct", 1, 1)),
+        ("How many messages?", "SELECT 600;", ("no_truth", None, None)),
+        ("How many messages?", None, ("no_truth", None, None)),
+        ("How many robots?", "SELECT 3", ("wrong", 1, 0)),
+        ("Tidy up, please.", "SELECT 1", ("no_answer", 1, None)),
+    ]
+    exam = small_frame(spark, [dict(zip(EXAM.names, case)) for case in cases], EXAM)
+    reports = tmp_path / "reports"
+    judged = examine_model(spark, str(history_dir), scripted_model, str(reports), "trial", exam)
+    verdicts = judged.selectExpr(*EXAM.names, "(verdict, n_expected, n_matched)").collect()
+    assert set(verdicts) == set(cases)
+
+    (entry,) = read_index(spark, str(reports))
+    assert entry["summary"] == {"trial": {"total": 5, "correct": 1, "accuracy": 0.2}}
+    lines = [row for file in reports.rglob("*.csv") for row in csv.DictReader(file.open())]
+    assert sorted(row["correct"] for row in lines) == ["false"] * 4 + ["true"]
+    log = read_table(spark, str(history_dir), "question_log")
+    assert answers.answer_accuracy(log).collect() == [("trial", 5, 1, 3, 0.2)]
+
+
+@pytest.fixture(scope="module")
+def recorded_answers(spark, data_dir) -> dict:
+    return {row.ask_id: row for row in queries.natural_language_answers(spark, data_dir).collect()}
+
+
+def test_every_recorded_question_ends_with_an_answer_or_an_error(data_dir, recorded_answers):
+    asks = [*stored_rows(data_dir, "question_log"), *stored_rows(data_dir, "question_dialogs")]
+    assert recorded_answers.keys() == {ask["ask_id"] for ask in asks}
+    for row in recorded_answers.values():
         assert (row.status == "ok") == (row.answer is not None) == (row.error is None)
-    assert any(row.attempts == 2 and row.answer for row in answered)
+        if row.status == "ok":
+            in_duckdb = outcome_in_duckdb(data_dir, row.statement)
+            assert len(json.loads(row.result_rows)) == row.n_rows == in_duckdb[2]
+    assert any(row.attempts == 2 and row.answer for row in recorded_answers.values())
+
+
+def test_recorded_exams_are_judged_as_by_hand(spark, data_dir, recorded_answers):
+    def matches(wanted: object, got: object) -> bool:
+        if type(wanted) in (int, float) and math.isfinite(wanted):
+            return type(got) in (int, float) and abs(wanted - got) <= 0.5
+        wanted = None if type(wanted) is float else wanted
+        return (type(got), got) == (type(wanted), wanted) or type(got) is int and str(got) == wanted
+
+    def judge(ask: dict) -> tuple:
+        reference, answer = (ask["reference_sql"] or "").strip(), recorded_answers[ask["ask_id"]]
+        is_allowed = reference.startswith(("SELECT", "WITH")) and ";" not in reference
+        truth = result_in_duckdb(data_dir, reference) if is_allowed else None
+        if truth is None or answer.status != "ok":
+            return ("no_truth", None, None) if truth is None else ("no_answer", len(truth), None)
+        expected = json.loads(json.dumps(truth.to_pylist(), default=float))
+        returned = [row.values() for row in json.loads(answer.result_rows)]
+        n_matched = sum(
+            any(all(any(matches(v, w) for w in got) for v in row.values()) for got in returned)
+            for row in expected
+        )
+        return "correct" if n_matched == len(truth) else "wrong", len(truth), n_matched
+
+    asks = [ask for ask in stored_rows(data_dir, "question_dialogs") if ask["eval_id"] is not None]
+    judged = queries.question_exam_job(spark, data_dir).collect()
+    assert {row.ask_id: row[2:5] for row in judged} == {ask["ask_id"]: judge(ask) for ask in asks}
+    for row in judged:
+        peers = [other.verdict == "correct" for other in judged if other.eval_id == row.eval_id]
+        assert row.eval_accuracy == pytest.approx(sum(peers) / len(peers))
 
 
 def test_the_endpoint_retries_and_then_gives_up_quietly(monkeypatch):

@@ -1,7 +1,7 @@
 import random
 
 from aislewatch.operators.repair import repair_decisions
-from aislewatch.plans.fleet import repair_control_loop
+from aislewatch.plans.fleet import live_repair_loop, repair_control_loop
 from aislewatch.session import overridden
 from tests import brute_force
 from tests.builders import at, stored_rows
@@ -15,6 +15,11 @@ def test_stored_alerts_lead_to_the_commands_of_a_sequential_replay(spark, data_d
     assert_same_rows(repair_control_loop(spark, data_dir), expected)
 
 
+def test_stored_telemetry_leads_to_the_live_commands_of_a_sequential_replay(spark, data_dir):
+    tables = [stored_rows(data_dir, name) for name in ("telemetry", *TABLES[1:])]
+    assert_same_rows(live_repair_loop(spark, data_dir), brute_force.live_repair_decisions(*tables))
+
+
 def test_crowded_runs_lead_to_the_commands_of_a_sequential_replay(spark, table):
     """Few robots and few distinct instants, so that reserves run short and events tie."""
     rng = random.Random(3)

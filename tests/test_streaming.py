@@ -1,7 +1,11 @@
 """Streams give their batch form's results however they are cut, stopped or retried."""
 
+import random
+import time
 from collections import Counter
 from dataclasses import replace
+from functools import partial
+from itertools import batched
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,40 +13,67 @@ from pyspark.errors import StreamingQueryException
 from aislewatch import schemas
 from aislewatch.jobs import consumers
 from aislewatch.jobs.fleet_store import FleetStateStore
-from aislewatch.jobs.forecasting import start_forecast_loop
+from aislewatch.jobs.forecasting import run_failure_forecast, start_forecast_loop
+from aislewatch.jobs.live_repair import start_repair_loop
 from aislewatch.jobs.persistence import start_persistence, stored_totals
 from aislewatch.operators import forecast
 from aislewatch.operators.congestion import deadlocks
 from aislewatch.operators.messages import decode
-from aislewatch.session import ROCKSDB_STATE_STORE, overridden
+from aislewatch.plans.fleet import fleet_snapshot
+from aislewatch.session import overridden
 from aislewatch.sources import versioned
-from aislewatch.sources.tables import append_batch, read_parquet, stream_parquet
+from aislewatch.sources.storage import Storage
+from aislewatch.sources.tables import append_batch, history_appender, read_parquet, stream_parquet
 from aislewatch.sources.topics import FolderTopics
 from aislewatch.streaming import detectors
-from aislewatch.streaming.replay import Replay
-from aislewatch.streaming.runner import StreamRunner, await_all, parquet_sink
+from aislewatch.streaming.runner import StreamRunner, Until, await_all
+from aislewatch.streaming.time_order import follow_in_time_order
+from aislewatch.streaming.waiting_room import StragglerError
 from aislewatch.vocabulary import Topic
 from tests import brute_force
-from tests.builders import at, numbered, raw, reading, unruly_telemetry, write_rows
-from tests.comparison import assert_same_rows, rows_of
+from tests.builders import at, numbered, raw, reading, unruly_telemetry, write_rows, write_tables
+from tests.comparison import assert_same_rows, plan_of, rows_of
 
 ROWS = unruly_telemetry(seed=4, n_rows=600)
+TELEMETRY = schemas.TABLES["telemetry"]
 
 
 class LiveTelemetry:
-    """A telemetry stream that the test feeds file by file."""
+    """A telemetry stream that the test feeds file by file, and an output for what follows it."""
 
     def __init__(self, spark, folder):
+        self._spark = spark
         self._inbox = folder / "inbox"
         self._inbox.mkdir()
         self._n_sent = 0
-        self.stream = stream_parquet(spark, str(self._inbox), schemas.TABLES["telemetry"])
-        self.runner = StreamRunner(str(folder / "checkpoints"), continuous=False)
+        self.source = partial(stream_parquet, spark, str(self._inbox), TELEMETRY, max_batch_bytes=1)
+        self.checkpoints, self.output = folder / "checkpoints", str(folder / "output")
+        self.runner = StreamRunner(str(self.checkpoints), Until.CAUGHT_UP)
+        self.publish = partial(append_batch, table_dir=self.output)
 
     def send(self, *rows: dict) -> None:
         messages = [{"msg_id": self._n_sent + n, **row} for n, row in enumerate(rows)]
         self._n_sent += len(rows)
-        write_rows(self._inbox / f"{self._n_sent}.parquet", "telemetry", messages)
+        write_rows(self._inbox / "_draft", "telemetry", messages)
+        (self._inbox / "_draft").rename(self._inbox / f"{self._n_sent}.parquet")
+
+    def following(self, follower):
+        return partial(follow_in_time_order, self.source, TELEMETRY.names, [follower])
+
+    def play(self, rows: list[dict], n_parts: int, start) -> list[dict]:
+        """Send the rows in parts, restarting the job for each, and end its input with the last."""
+        parts = list(batched(rows, -(-len(rows) // n_parts)))
+        for part in parts:
+            self.send(*part)
+            start(replace(self.runner, until=Until.END) if part is parts[-1] else self.runner)
+        return self.published()
+
+    def published(self) -> list[dict]:
+        return rows_of(self._spark.read.parquet(self.output, recursiveFileLookup=True))
+
+
+def spikes(*seconds: float, **fields) -> list[dict]:
+    return [reading(second, motor_current=2.2, **fields) for second in seconds]
 
 
 @pytest.fixture
@@ -51,105 +82,212 @@ def live(spark, tmp_path):
         yield LiveTelemetry(spark, tmp_path)
 
 
-def test_deadlock_stream_equals_the_batch_form(table):
-    replay = Replay(table("telemetry", ROWS), min_parts=5)
-    expected = rows_of(deadlocks(table("telemetry", brute_force.on_time(ROWS, 20_000))))
-    assert expected
-    alerts = detectors.deadlock_stream(replay.stream(), replay.runner)
-    assert_same_rows(replay.output_of(alerts), expected)
+def test_deadlock_stream_equals_the_batch_form(table, live):
+    rows = [row | {"task_state": "blocked"} if row["msg_id"] % 4 == 0 else row for row in ROWS]
+    expected = rows_of(deadlocks(table("telemetry", brute_force.on_time(rows, 20_000))))
+    assert len(expected) > 100
+    start = live.following(detectors.deadlock_detector(live.publish))
+    assert_same_rows(live.play(rows, 5, start), expected)
 
 
 @pytest.mark.parametrize("n_parts", [1, 7])
-def test_prealert_stream_equals_the_sequential_walk(table, n_parts):
-    replay = Replay(table("telemetry", ROWS), "robot_id", n_parts)
-    alerts = detectors.prealert_stream(replay.stream(), replay.runner)
+def test_prealert_stream_equals_the_sequential_walk(live, n_parts):
     expected = brute_force.prealerts(brute_force.on_time(ROWS, 30_000))
-    assert_same_rows(replay.output_of(alerts), expected)
+    start = live.following(detectors.prealert_detector(live.publish))
+    assert_same_rows(live.play(ROWS, n_parts, start), expected)
 
 
-def test_livelock_stream_equals_the_sequential_walk_on_rocksdb(spark, table, corridor):
-    telemetry = table("telemetry", ROWS)
-    measured = corridor.with_dist_to_goal(telemetry).select("msg_id", "dist_to_goal")
+def test_livelock_stream_equals_the_sequential_walk(table, corridor, live):
+    measured = corridor.with_dist_to_goal(table("telemetry", ROWS)).select("msg_id", "dist_to_goal")
     expected = brute_force.livelocks(brute_force.on_time(ROWS, 30_000), dict(measured.collect()))
-    replay = Replay(telemetry, "robot_id", min_parts=6)
-    alerts = detectors.livelock_stream(replay.stream(), replay.runner, corridor)
-    with overridden(spark, {"spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE}):
-        assert_same_rows(replay.output_of(alerts), expected)
-
+    start = live.following(detectors.livelock_detector(live.publish, corridor))
+    assert_same_rows(live.play(ROWS, 6, start), expected)
 
-def test_a_replay_is_cut_finer_when_one_robot_dominates(table, monkeypatch):
-    monkeypatch.setattr("aislewatch.streaming.replay.PART_ROWS_PER_KEY", 25)
-    starts = []
-    replay = Replay(table("telemetry", numbered(map(reading, range(100)))), "robot_id")
-    replay.play(lambda runner: starts.append(runner) or [])
-    assert len(starts) == 4
-
-
-def test_forecast_loop_equals_the_backtest(spark, table, tmp_path):
-    replay = Replay(table("telemetry", ROWS), min_parts=4)
-    replay.play(lambda runner: [start_forecast_loop(replay.stream(), str(tmp_path), runner)])
-    stored = read_parquet(spark, str(tmp_path), schemas.TABLES["predictions"])
 
+def test_forecast_loop_equals_the_backtest(table, live):
+    looped = live.play(ROWS, 4, partial(start_forecast_loop, live.source, live.output))
     backtest = forecast.backtest_forecasts(table("telemetry", brute_force.on_time(ROWS, 30_000)))
     expected = backtest.drop("actual_lead_time_s", "error_s")
-    looped = stored.withColumnRenamed("lead_time_s", "predicted_lead_time_s")
-    assert looped.count() > 100
-    assert_same_rows(looped.select(expected.columns), rows_of(expected))
-
-
-@pytest.mark.parametrize("detector", [detectors.deadlock_stream, detectors.prealert_stream])
-def test_alerts_come_out_and_state_is_freed_as_time_passes(spark, live, tmp_path, detector):
-    alerts, output = detector(live.stream, live.runner), str(tmp_path / "alerts")
-
+    expected = expected.withColumnRenamed("predicted_lead_time_s", "lead_time_s")
+    assert len(looped) > 100
+    assert_same_rows(expected, [{name: row[name] for name in expected.columns} for row in looped])
+
+
+def test_the_repair_loop_equals_a_sequential_replay_across_restarts(live, tmp_path):
+    rng, robots = random.Random(5), [f"R{number}" for number in range(40)]
+    rows = [
+        row | {"motor_temp": 35.0} if row["msg_id"] % 9 else row
+        for row in unruly_telemetry(seed=5, n_robots=len(robots), n_rows=150)
+    ]
+    runs = [
+        {
+            "run_id": run_id,
+            "repair_node": "A",
+            "fleet": [{"robot_id": robot} for robot in rng.sample(robots, len(robots))],
+            "tasks": [{"robot_id": r, "goal_sequence": [r]} for r in rng.sample(robots, 20)],
+        }
+        for run_id in ("run", "other run")
+    ]
+    actions = [
+        {
+            "action_id": number,
+            "action_ts": rng.choice(rows)["received_ts"],
+            "run_id": rng.choice(runs)["run_id"],
+            "robot_id": rng.choice(robots),
+            "command": rng.choice(["return_to_service"] * 80 + ["decommission"]),
+        }
+        for number in range(800)
+    ]
+    expected = brute_force.live_repair_decisions(rows, actions, runs)
+    assert sum(row["reserve_id"] is not None for row in expected) > 5
+    folder = write_tables(tmp_path / "tables", operator_actions=actions, experiments=runs)
+    start = partial(start_repair_loop, live.source, folder, folder, live.output)
+    assert_same_rows(live.play(rows, 4, start), expected)
+
+
+def test_the_repair_loop_passes_over_silent_and_unhealthy_reserves(live, tmp_path):
+    fleet = [{"robot_id": f"R{number}"} for number in range(1, 5)]
+    run = {"run_id": "run", "fleet": fleet, "tasks": [{"robot_id": "R1", "goal_sequence": ["B"]}]}
+    folder = write_tables(tmp_path / "tables", experiments=[run])
+    reserves = [
+        reading(4.999, robot_id="R2"),
+        reading(6, robot_id="R3", run_id=None, battery_pct=5.0),
+        reading(5, robot_id="R4", run_id=None),
+    ]
+    start = partial(start_repair_loop, live.source, folder, folder, live.output)
+    rows = [*reserves, {"received_ts": at(40)}, *spikes(18, 19, 20, received_ts=at(41))]
+    (command,) = live.play(rows, 2, start)
+    assert (command["msg_id"], command["reserve_id"], command["reserve_msg_id"]) == (6, "R4", 2)
+
+
+@pytest.mark.parametrize("detector", [detectors.deadlock_detector, detectors.prealert_detector])
+def test_alerts_come_out_and_state_is_freed_as_time_passes(spark, live, detector):
     def alerts_and_state_after(*rows: dict) -> tuple[int, int]:
         live.send(*rows)
-        query = live.runner.start("alerts", parquet_sink(alerts, output))
-        await_all([query])
-        (state,) = query.lastProgress.stateOperators
-        return read_parquet(spark, output, alerts.schema).count(), state.numRowsTotal
+        live.following(detector(live.publish))(live.runner)
+        memory = str(max(live.checkpoints.glob("*/memory/*/*")))
+        return len(live.published()), spark.read.parquet(memory).count()
 
-    trouble = [reading(second, task_state="blocked", motor_current=2.2) for second in (1, 2, 3)]
     other_robot = reading(15, robot_id="R2", task_state="blocked")
-    n_alerts, n_states = alerts_and_state_after(*trouble, other_robot)
-    assert n_alerts == 0 and n_states > 0
+    n_alerts, n_states = alerts_and_state_after(*spikes(1, 2, 3, task_state="blocked"), other_robot)
+    assert n_alerts == 0
 
     # Blank messages concern no detector, yet they tell the time.
-    assert alerts_and_state_after({"received_ts": at(45)})[0] == 1
+    n_alerts, n_states = alerts_and_state_after({"received_ts": at(45)})
+    assert n_alerts == 1 and n_states > 0
     assert alerts_and_state_after({"received_ts": at(140)}) == (1, 0)
 
 
-def test_a_shorter_lateness_warns_sooner_and_drops_more(spark, live, tmp_path):
-    runner, output = replace(live.runner, lateness_ms=2_000), str(tmp_path / "alerts")
-    alerts = detectors.prealert_stream(live.stream, runner)
-    late = reading(0, motor_current=2.2, received_ts=at(2.001))
-    live.send(late, *[reading(second, motor_current=2.2) for second in (1, 2, 3, 7)])
-    await_all([runner.start("alerts", parquet_sink(alerts, output))])
-    assert [row.ts for row in read_parquet(spark, output, alerts.schema).collect()] == [at(3)]
+def test_a_shorter_lateness_warns_sooner_and_drops_more(live):
+    live.send(*spikes(0, received_ts=at(2.001)), *spikes(1, 2, 3, 7))
+    start = live.following(detectors.prealert_detector(live.publish))
+    start(replace(live.runner, lateness_ms=2_000))
+    assert [row["ts"] for row in live.published()] == [at(3)]
 
 
-def test_a_stateful_batch_that_is_retried_after_its_write_repeats_nothing(spark, live, tmp_path):
-    alerts, output = detectors.prealert_stream(live.stream, live.runner), str(tmp_path / "alerts")
+def test_a_span_that_is_retried_after_its_write_repeats_nothing(live):
     failures = [RuntimeError("lost before the commit")]
 
-    def write(batch, batch_id):
-        append_batch(batch, output, batch_id)
+    def publish(alerts, label):
+        live.publish(alerts, label)
         if failures:
             raise failures.pop()
 
-    def run():
-        await_all([live.runner.start("alerts", alerts.writeStream.foreachBatch(write))])
+    start = live.following(detectors.prealert_detector(publish))
+    live.send(*spikes(1, 2, 3, 50))
+    with pytest.raises(RuntimeError, match="lost"):
+        start(live.runner)
+    live.send(*spikes(51, 52, 53, 100))
+    start(live.runner)
+    assert [row["ts"] for row in live.published()] == [at(3)]
 
-    live.send(*[reading(second, motor_current=2.2) for second in (1, 2, 3, 50)])
-    with pytest.raises(StreamingQueryException):
-        run()
-    live.send(*[reading(second, motor_current=2.2) for second in (51, 52, 53, 100)])
-    run()
-    assert [row.ts for row in read_parquet(spark, output, alerts.schema).collect()] == [at(3)]
+
+def test_a_backlog_of_overlapping_files_loses_nothing_and_stragglers_fail_loudly(live):
+    start = live.following(detectors.prealert_detector(live.publish))
+    for robot_id in ("R1", "R2", "R3"):
+        live.send(*spikes(1, 2, 3, 500, robot_id=robot_id))
+    start(live.runner)
+    assert sorted(row["robot_id"] for row in live.published()) == ["R1", "R2", "R3"]
+
+    live.send(*spikes(4, robot_id="R4"), *spikes(501, 502, 600))
+    with pytest.raises(StreamingQueryException, match=StragglerError.__name__):
+        start(live.runner)
+    start(replace(live.runner, skip_stragglers=True))
+    assert sorted(row["robot_id"] for row in live.published()) == ["R1", "R1", "R2", "R3"]
+
+
+def test_messages_of_a_fast_clock_wait_unread_until_they_are_due(live):
+    year, files_read = 365 * 86_400, []
+
+    def handle(span):
+        files_read.append(span.messages.inputFiles())
+        live.publish(detectors.prealerts_in(span), span.label)
+
+    start = live.following(replace(detectors.prealert_detector(live.publish), handle=handle))
+    early = spikes(year, year + 1, year + 2, received_ts=at(0))
+    for rows in (early, [reading(500)], [reading(999)]):
+        live.send(*rows)
+        start(live.runner)
+    assert len(files_read[-1]) == 2 and live.published() == []
+    live.send({"received_ts": at(year + 60)})
+    start(live.runner)
+    assert [row["ts"] for row in live.published()] == [at(year + 2)]
+
+
+def test_a_live_job_publishes_while_it_runs_and_clears_up_behind_itself(spark, live):
+    def wait_for(condition) -> None:
+        deadline = time.monotonic() + 120
+        while not condition():
+            assert time.monotonic() < deadline and all(query.isActive for query in queries)
+            time.sleep(0.3)
+
+    def n_alerts() -> int:
+        return read_parquet(spark, live.output, schemas.ARRIVAL).count()
+
+    follower = replace(detectors.prealert_detector(live.publish), interval="200 milliseconds")
+    queries = live.following(follower)(replace(live.runner, until=Until.STOPPED))
+    try:
+        for number, second in enumerate((0, 500), 1):
+            live.send(*spikes(second, second + 1, second + 2), reading(second + 40))
+            wait_for(lambda: n_alerts() == number)
+        (oldest, _) = sorted(live.checkpoints.glob("waiting/batches/*"))
+        wait_for(lambda: len(list(live.checkpoints.glob("prealert/memory/*"))) == 1)
+        live.send(reading(541))
+        wait_for(lambda: not oldest.exists())
+    finally:
+        for query in queries:
+            query.stop()
+
+
+def test_a_history_batch_that_fails_halfway_is_completed_once(spark, table, tmp_path, monkeypatch):
+    rows = table("telemetry", numbered([reading(0), reading(4000), reading(1, ts=None)]))
+    move, n_moves = Storage.move, iter(range(2))
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(Storage, "move", lambda *paths: (next(n_moves), move(*paths)))
+        history_appender(str(tmp_path), "telemetry")(rows, "first")
+    for _ in range(2):
+        history_appender(str(tmp_path), "telemetry")(rows, "first")
+    assert_same_rows(read_parquet(spark, f"{tmp_path}/telemetry", TELEMETRY), rows_of(rows))
+
+
+def test_snapshot_and_forecast_read_only_the_last_hours(spark, table, tmp_path, stored_plans):
+    old = [reading(hour * 3600, robot_id="R2") for hour in range(5)]
+    ramp = [reading(35_800 + step, motor_temp=60 + step / 20) for step in range(0, 210, 2)]
+    rows = numbered([*old, *ramp, reading(35_999, robot_id="R3"), reading(0, ts=None)])
+    history_appender(str(tmp_path), "telemetry")(table("telemetry", rows), "all")
+    write_rows(tmp_path / "operator_actions.parquet", "operator_actions", [])
+
+    snapshot = fleet_snapshot(spark, str(tmp_path))
+    assert {row.robot_id for row in snapshot.collect()} == {"R1", "R3"}
+    assert f"ts_hour={at(0)}" not in str(snapshot.inputFiles())
+    assert run_failure_forecast(spark, str(tmp_path), f"{tmp_path}/out").first().n_points == 42
+    for plan in (plan_of(snapshot), "".join(stored_plans)):
+        assert "PartitionFilters: [isnotnull(ts_hour" in plan
 
 
 def test_fanout_resumes_between_its_two_writes(spark, live, tmp_path, monkeypatch):
     def run():
-        await_all([consumers.start_health_fanout(live.stream, str(tmp_path), live.runner)])
+        await_all([consumers.start_health_fanout(live.source(), str(tmp_path), live.runner)])
 
     def stored(name: str) -> list[int]:
         rows = read_parquet(spark, str(tmp_path / name), schemas.ARRIVAL).collect()
@@ -164,6 +302,10 @@ def test_fanout_resumes_between_its_two_writes(spark, live, tmp_path, monkeypatc
     run()
     assert (stored("fleet_state"), stored("health_alerts")) == ([0, 1, 2], [1, 2])
 
+    live.runner = replace(live.runner, checkpoint_dir=str(tmp_path / "new checkpoint"))
+    run()
+    assert stored("health_alerts") == [1, 1, 2, 2]
+
 
 def test_persistence_stores_every_message_once_in_bounded_batches(spark, tmp_path):
     alert_types = ["salute", "Salute", "bumper/front", "", None, "17"]
@@ -177,7 +319,7 @@ def test_persistence_stores_every_message_once_in_bounded_batches(spark, tmp_pat
         ]
     )
     source = FolderTopics(str(tmp_path / "topics"), max_batch_bytes=1)
-    runner, history = StreamRunner(str(tmp_path / "progress"), False), str(tmp_path / "history")
+    runner, history = StreamRunner(f"{tmp_path}/progress", Until.CAUGHT_UP), f"{tmp_path}/history"
     for files in ((0, 1), (2,)):
         for number in files:
             write_rows(tmp_path / f"topics/{number}.parquet", "topic_messages", messages[number::3])
@@ -207,7 +349,7 @@ def test_fleet_store_upserts_prunes_and_ignores_replays(spark, table, tmp_path,
             for second, robot_id, fields in states
         ]
         batch = decode(table("topic_messages", numbered(messages)), Topic.FLEET_STATE)
-        store.upsert(batch, batch_id)
+        store.upsert(batch, f"batch-{batch_id}")
         return {row.robot_id: row.x for row in store.read(spark).collect()}
 
     first = [(0, "R1", {"x": 1}), (0, "R2", {"x": 2}), (9, "R3", {"run_id": "old"})]

@@ -7,15 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from aislewatch import schemas
+from aislewatch.jobs.fault_injection import inject_faults
 from aislewatch.operators import whatif
 from aislewatch.plans import whatif as queries
 from aislewatch.plans.sql import plain_sql
-from aislewatch.primitives.intervals import CROWDED_BUCKET
 from aislewatch.session import small_frame
+from aislewatch.sources.tables import read_table
 from aislewatch.vocabulary import FaultType
 from tests import brute_force
-from tests.builders import T0, numbered, reading, stored_rows, unruly_telemetry
-from tests.comparison import assert_same_rows, rows_of, sql_rows
+from tests.builders import T0, at, numbered, reading, stored_rows, unruly_telemetry, write_tables
+from tests.comparison import assert_same_rows, plan_of, rows_of, sql_rows
 
 TABLES = ("telemetry", "fault_requests", "experiments")
 RUN = {"run_id": "run", "start_ts": T0}
@@ -59,7 +60,7 @@ def pile_up() -> list[list[dict]]:
 
 def test_piled_up_requests_are_applied_in_order(table, pile_up):
     expected = brute_force.apply_faults(*pile_up)
-    assert max(row["n_applied"] for row in expected) > CROWDED_BUCKET
+    assert max(row["n_applied"] for row in expected) > 16
     altered = whatif.apply_faults(*map(table, TABLES, pile_up))
     assert_same_rows(altered.select(list(expected[0])), expected)
 
@@ -165,3 +166,62 @@ def test_detection_of_whatif_faults_equals_detecting_by_hand(spark, data_dir):
             ]
             fault[f"{name}_latency_s"] = min(delays, default=None)
     assert_same_rows(queries.whatif_detection(spark, data_dir), expected)
+
+
+def test_only_covered_messages_are_shuffled(table):
+    request = {"request_id": 1, "run_id": "run", "robot_id": "R1", "fault_type": "deriva_termica"}
+    inputs = numbered([reading(1), reading(1, robot_id="R2"), reading(99)]), [request], [RUN]
+    altered = whatif.apply_faults(*map(table, TABLES, inputs))
+    assert sorted(altered.select("msg_id", "n_applied").collect()) == [(0, 1), (1, 0), (2, 0)]
+    outline = plan_of(altered).partition("\n\n")[0]
+    covered, untouched = outline.partition("Union")[2].split("\n   +- ")
+    assert (covered.count("- Exchange"), untouched.count("- Exchange")) == (1, 0)
+
+
+def test_a_random_request_becomes_altered_telemetry_and_its_ground_truth(spark, table, tmp_path):
+    rows = [reading(second, robot_id=robot) for second in (0, 6, 9, 99) for robot in ("R1", "R2")]
+    rows[-1]["motor_temp"] = math.nan
+    history = write_tables(tmp_path / "history", telemetry=numbered(rows))
+    request = {"run_id": "run", "robot_id": "R1", "start_time_s": 5.0}
+    ramp = {"ramp_rate_c_per_s": 2.0, "plateau_temp_c": math.inf, "peak_a": 9.0}
+    requests = [
+        {**request, "fault_type": FaultType.HEAT_RAMP, "robot_id": "random", "params": ramp},
+        {**request, "fault_type": FaultType.SENSOR_NOISE, "params": {"channel": "wheel_rpm"}},
+        {**request, "fault_type": FaultType.FAST_DRAIN, "start_time_s": 500.0},
+        {**request, "fault_type": "wheel_slip"},
+    ]
+    runs = table("experiments", [{**RUN, "fleet": [{"robot_id": "R1"}, {"robot_id": "R2"}]}])
+    output = str(tmp_path / "whatif")
+    inputs = history, table("custom_fault_requests", numbered(requests, "request_id")), runs, output
+    heat, noise, idle = sorted(inject_faults(*inputs).collect())
+
+    assert (heat.drawn, heat.start_ts, heat.end_ts) == (True, at(6), at(9))
+    assert heat.params[:4] == (2.0, 85.0, 300.0, None)
+    assert (noise.params.channel, noise.start_ts, idle.start_ts) == ("motor_current", None, None)
+    (truth,) = read_table(spark, output, "injected_faults").collect()
+    assert truth == tuple(heat[name] for name in schemas.FAULT.names)
+    assert spark.read.parquet(f"{output}/refused_requests").first().status == "unknown_type"
+
+    altered = sorted(read_table(spark, output, "telemetry").collect())
+    assert len(altered) == len(rows) and math.isnan(altered.pop().motor_temp)
+    heated = [(row.robot_id, row.motor_temp) for row in altered if row.motor_temp != 35]
+    assert heated == [(heat.robot_id, 37), (heat.robot_id, 43)]
+    assert [row.msg_id for row in altered if row.motor_current != 1.5] == [2, 4]
+    with pytest.raises(FileExistsError):
+        inject_faults(*inputs)
+
+
+def test_stored_custom_requests_get_the_windows_of_their_resolved_robots(spark, data_dir):
+    result = queries.fault_injection_job(spark, data_dir)
+    accepted = {row.request_id: row for row in result.collect()}
+    requests = [
+        request | {"robot_id": accepted[request["request_id"]].robot_id}
+        for request in stored_rows(data_dir, "custom_fault_requests")
+        if request["request_id"] in accepted
+    ]
+    rows, _, runs = stored_inputs(data_dir)
+    for request, _, covered in brute_force.elapsed_in_requests(rows, requests, runs):
+        times = [row["ts"] for row, _ in covered if request["fault_type"] != "rumore_sensore"]
+        row = accepted[request["request_id"]]
+        assert (row.start_ts, row.end_ts) == (min(times, default=None), max(times, default=None))
+    assert any(row.drawn and row.start_ts for row in accepted.values())
