@@ -122,7 +122,7 @@ def _baselines(measured: DataFrame, slices: DataFrame) -> DataFrame:
     # Within a millisecond only the first message can be a check, and only the last new goal lasts.
     details = F.struct("msg_id", "session", "run_id", goal, "dist_to_goal", "is_moving")
     moments = (
-        in_blocks(seeded, ["robot_id"], SLICE)
+        in_blocks(seeded, SLICE)
         .repartition("robot_id", BLOCK)
         .withColumn("session", F.first("session", ignorenulls=True).over(up_to_here(ordered)))
         .withColumn("run_id", F.last("run_id", ignorenulls=True).over(up_to_here(ordered)))
@@ -135,7 +135,7 @@ def _baselines(measured: DataFrame, slices: DataFrame) -> DataFrame:
         )
     )
     last = F.coalesce("turn", "first")
-    phases = [F.struct(session, m.goal_node.alias("goal")) for m in (F.col("first"), last)]
+    phases = tuple(F.struct(session, m.goal_node.alias("goal")) for m in (F.col("first"), last))
     taken = spaced(
         moments.drop(SLICE), ["robot_id"], "ts", CHECK_INTERVAL_MS, F.isnotnull("turn"), phases
     )

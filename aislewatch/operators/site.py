@@ -64,10 +64,10 @@ class Site:
             F.count("*").over(Window.partitionBy("node_id")).alias("degree"),
         )
 
-    def node_index(self, kind: NodeKind | None = None) -> NearestIndex:
+    def node_index(self, kind: NodeKind | None = None, *, few_points: bool = False) -> NearestIndex:
         nodes = self.located_nodes.where(F.col("kind") == kind) if kind else self.located_nodes
         features = nodes.select("node_id", "list_pos", "x", "y").toDF("id", "priority", "x", "y")
-        return NearestIndex(features, distance_to_point)
+        return NearestIndex(features, distance_to_point, few_points=few_points)
 
     def edge_index(self) -> NearestIndex:
         edges = Site(self.located_nodes, self.edges)._edges_with_segments()
@@ -117,7 +117,7 @@ class Site:
         if self._lookups is None:
             lane = F.struct("from_node", "to_node", "length_m", "segment")
             lanes = self.lanes.select(F.col("edge_id").alias("current_edge"), lane.alias("lane"))
-            builders = [partial(as_lookup, lanes), self.node_index]
+            builders = [partial(as_lookup, lanes), partial(self.node_index, few_points=True)]
             self._lookups = concurrently(self.nodes.sparkSession, builders)
         return self._lookups
 

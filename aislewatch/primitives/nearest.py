@@ -74,10 +74,12 @@ class NearestIndex:
 
     `features` has the columns `id`, `priority`, `x` and `y`, for segments `dx` and `dy`, and any
     others that the metric reads. Of equally near features the smallest priority wins, then id.
+    An index that serves `few_points` goes without the fine grid, which wouldn't repay its cost.
     """
 
-    def __init__(self, features: DataFrame, metric: Metric):
+    def __init__(self, features: DataFrame, metric: Metric, *, few_points: bool = False):
         self._metric = metric
+        self._fine_splits = () if few_points else _FINE_SPLITS
         ends = {
             axis: F.col(axis) + (F.col(f"d{axis}") if f"d{axis}" in features.columns else 0)
             for axis in "xy"
@@ -108,11 +110,12 @@ class NearestIndex:
 
         joined, lists = points, []
         for number, cells in enumerate(self._shards):
-            fine, coarse = f"fine_{number}", f"coarse_{number}"
-            joined = look_up(joined, cells, F.when(located, self._fine.cell_at(x, y)), fine)
-            unlisted = located & F.isnull(fine)
-            joined = look_up(joined, cells, F.when(unlisted, self._coarse.cell_at(x, y)), coarse)
-            lists.append(F.coalesce(fine, coarse))
+            unlisted, names = located, []
+            for grid in [self._fine, self._coarse] if self._fine_splits else [self._coarse]:
+                names.append(f"candidates_{number}_{grid.size}")
+                joined = look_up(joined, cells, F.when(unlisted, grid.cell_at(x, y)), names[-1])
+                unlisted &= F.isnull(names[-1])
+            lists.append(F.coalesce(*names))
 
         def measure(feature: Column) -> Column:
             return F.struct(
@@ -134,17 +137,15 @@ class NearestIndex:
         cells, grid = root, self._area
         for parts in _COARSE_SPLITS:
             cells, grid = self._refine(cells, grid, parts)
-        cells = coarse = cells.repartition(features.sparkSession.sparkContext.defaultParallelism)
-        for parts in _FINE_SPLITS:
-            near_features = cells.where(F.col("clearance") <= grid.diagonal)
-            cells, grid = self._refine(near_features, grid, parts)
-
         position = F.col("column").cast("long"), F.col("row")
-        index = materialize(
-            cells.select(self._fine.cell_id(*position).alias("cell"), "candidates")
-            .union(coarse.select(self._coarse.cell_id(*position), "candidates"))
-            .union(root.select(F.lit(_OFF_GRID), "candidates"))
-        )
+        index = cells.select(self._coarse.cell_id(*position).alias("cell"), "candidates")
+        if self._fine_splits:
+            cells = cells.repartition(features.sparkSession.sparkContext.defaultParallelism)
+            for parts in self._fine_splits:
+                near_features = cells.where(F.col("clearance") <= grid.diagonal)
+                cells, grid = self._refine(near_features, grid, parts)
+            index = index.union(cells.select(self._fine.cell_id(*position), "candidates"))
+        index = materialize(index.union(root.select(F.lit(_OFF_GRID), "candidates")))
         (n_entries,) = index.select(F.sum(F.size("candidates"))).first()
         return broadcast_if_small(index, n_entries)
 

@@ -15,8 +15,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aislewatch.functions.columns import any_of, is_true
+from aislewatch.functions.columns import is_true
 from aislewatch.functions.numeric import floor_to
+from aislewatch.primitives.staging import as_lookup, materialize
 
 # A block holds at most one row per millisecond, which bounds its size.
 BLOCK_MS = 300_000
@@ -25,11 +26,9 @@ BLOCK = "block"
 _EARLIEST, _LATEST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 
 
-def in_blocks(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """Add each row's `BLOCK`. Rows that are already partitioned by it aren't shuffled again."""
-    placed = rows.withColumn(BLOCK, floor_to(time, BLOCK_MS))
-    # A join in `spaced` implies this filter. Stating it lets both its sides share a shuffle.
-    return placed.where(~any_of(map(F.isnull, [*keys, BLOCK])))
+def in_blocks(rows: DataFrame, time: str) -> DataFrame:
+    """Add each row's `BLOCK`. `spaced` doesn't shuffle rows that are partitioned by it already."""
+    return rows.withColumn(BLOCK, floor_to(time, BLOCK_MS))
 
 
 def spaced(
@@ -48,30 +47,19 @@ def spaced(
     """
     if not 0 < gap_ms <= BLOCK_MS:
         raise ValueError(f"the gap must be between 1 and {BLOCK_MS} ms")
-    placed = rows if BLOCK in rows.columns else in_blocks(rows, keys, time)
-    others = [name for name in placed.columns if name not in (*keys, time, BLOCK)]
-    is_forced = F.lit(False) if forced is None else forced
-    begins, ends = phases or (F.lit(0), F.lit(0))
-    if phases:
-        in_block = Window.partitionBy(*keys, BLOCK).orderBy(time)
-        is_forced |= is_true(begins != F.lag(ends).over(in_block))
-    packed = F.struct(time, "is_forced", begins.alias("begins"), ends.alias("ends"), *others)
-    blocks = (
-        placed.withColumn("is_forced", is_forced)
-        .groupBy(*keys, BLOCK)
-        .agg(F.sort_array(F.collect_list(packed)).alias("rows"))
-    )
+    placed = rows if BLOCK in rows.columns else in_blocks(rows, time)
+    blocks = _packed_blocks(placed, keys, time, forced, phases)
     layout = F.col("rows")[time], F.col("rows.is_forced"), F.lit(gap_ms)
-
     tables = F.pandas_udf(_entry_tables, "open_until array<long>, ready_after array<long>")
-    first, last = F.element_at("rows", 1), F.element_at("rows", -1)
-    edges = F.struct(first.begins.alias("begins"), last.ends.alias("ends"))
-    ended_before = F.lag("edges.ends").over(Window.partitionBy(*keys).orderBy(BLOCK))
-    new_phase = is_true(F.col("edges.begins") != ended_before).alias("new_phase")
+    # The blocks are used twice, and whatever it took to make the rows should be done only once.
+    blocks = materialize(blocks.withColumn("table", tables(*layout)))
+
+    ended_before = F.lag("ends").over(Window.partitionBy(*keys).orderBy(BLOCK))
+    new_phase = is_true(F.col("begins") != ended_before).alias("new_phase")
     entries = (
-        blocks.select(*keys, BLOCK, tables(*layout).alias("table"), edges.alias("edges"))
+        blocks.select(*keys, BLOCK, "table.*", "begins", "ends")
         .repartition(*keys)
-        .select(*keys, BLOCK, "table.*", new_phase)
+        .select(*keys, BLOCK, "open_until", "ready_after", new_phase)
         .sortWithinPartitions(*keys, BLOCK)
         .mapInPandas(
             lambda batches: _chain_blocks(batches, list(keys)),
@@ -81,13 +69,38 @@ def spaced(
 
     walks = F.pandas_udf(_walk_blocks, "array<int>")
     return (
-        blocks.join(entries, [*keys, BLOCK])
+        blocks.join(as_lookup(entries), [*keys, BLOCK])
         .withColumn("taken", walks(*layout, F.col("entry")))
         .select(*keys, BLOCK, F.inline(F.transform("taken", lambda index: F.get("rows", index))))
         .select(placed.columns)
     )
 
 
+def _packed_blocks(
+    placed: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    forced: Column | None,
+    phases: tuple[Column, Column] | None,
+) -> DataFrame:
+    """Each block's `rows` in order, and the phases that it `begins` and `ends` in."""
+    is_forced = F.lit(False) if forced is None else forced
+    begins, ends = phases or (F.lit(0), F.lit(0))
+    if phases:
+        in_block = Window.partitionBy(*keys, BLOCK).orderBy(time)
+        is_forced |= is_true(begins != F.lag(ends).over(in_block))
+    others = [name for name in placed.columns if name not in (*keys, time, BLOCK)]
+    return (
+        placed.withColumn("is_forced", is_forced)
+        .groupBy(*keys, BLOCK)
+        .agg(
+            F.sort_array(F.collect_list(F.struct(time, "is_forced", *others))).alias("rows"),
+            F.min_by(begins, time).alias("begins"),
+            F.max_by(ends, time).alias("ends"),
+        )
+    )
+
+
 def _walk(times: np.ndarray, forced: np.ndarray, gap: int, position: int) -> list[int]:
     """The positions that the walk takes among ascending `times`, starting with `position`."""
     successors = _successors(times, forced, gap).tolist()

@@ -117,9 +117,9 @@ def test_a_large_map_is_searched_only_from_the_goals_in_use(table):
     assert sorted(route.distance_m for route in routes) == list(range(0, 10_000, 2))
 
 
-def test_livelocks_measure_and_shuffle_the_messages_once_by_robot_and_block(table, corridor):
+def test_livelocks_measure_distances_once_and_split_a_robot_by_block(table, corridor, stored_plans):
     alerts = livelocks(table("telemetry", numbered(map(reading, range(0, 900, 5)))), corridor)
     assert len(alerts.collect()) == 1
-    plan = plan_of(alerts)
-    assert plan.partition("== Initial Plan ==")[0].count("BroadcastHashJoin LeftOuter") == 5
-    assert re.search(r"hashpartitioning\(robot_id#\d+, block#", plan)
+    (measuring,) = [plan for plan in [*stored_plans, plan_of(alerts)] if "beyond_to_node" in plan]
+    assert measuring.partition("\n\n")[0].count("BroadcastHashJoin") == 4
+    assert re.search(r"hashpartitioning\(robot_id#\d+, block#", measuring)
