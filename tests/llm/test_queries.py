@@ -23,15 +23,18 @@ WITH_SQL = [
 ]
 
 
-@pytest.mark.parametrize("query", WITH_SQL, ids=lambda query: query.__name__)
-def test_matches_its_sql_in_the_columns_that_sql_can_state(spark, small_data_dir, query):
+def assert_matches_sql(spark, folder: str, query) -> None:
     statement = (resources.files("aislewatch.llm") / f"sql/{query.__name__}.sql").read_text()
     with duckdb.connect() as connection:
         for name in ("documents", "benchmark", "conversations"):
-            connection.read_parquet(f"{small_data_dir}/{name}.parquet").create_view(name)
+            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         expected = connection.sql(statement).to_arrow_table()
-    result = query(spark, small_data_dir).select(expected.column_names)
-    assert_same_rows(result, expected.to_pylist())
+    assert_same_rows(query(spark, folder).select(expected.column_names), expected.to_pylist())
+
+
+@pytest.mark.parametrize("query", WITH_SQL, ids=lambda query: query.__name__)
+def test_matches_its_sql_in_the_columns_that_sql_can_state(spark, small_data_dir, query):
+    assert_matches_sql(spark, small_data_dir, query)
 
 
 def test_checksums_are_those_of_the_tokenizers_ids(spark, small_data_dir):
