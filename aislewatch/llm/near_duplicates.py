@@ -153,9 +153,8 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _link(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The `component` of every `node` that is linked to a smaller one."""
     members = materialize(_bucket_members(nodes))
-    involved = materialize(
-        nodes.drop("bands", "fingerprint").join(members.select("node").distinct(), "node")
-    )
+    centralities = members.groupBy("node").agg(F.sum("n_agreements").alias("centrality"))
+    involved = materialize(nodes.drop("bands", "fingerprint").join(centralities, "node"))
     n_involved = involved.count()
     sketches = broadcast_if_small(involved.drop(*_ROW_KEY), n_involved)
     row_keys = broadcast_if_small(involved.select("node", *_ROW_KEY), n_involved)
@@ -165,13 +164,13 @@ def _link(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
     refuted = labels.toDF("a", "b")
     allowance, is_complete = 1, n_involved == 0
     while not is_complete:
-        labelled = _with_components(members, labels)
+        labelled = _with_components(members, labels).join(sketches, "node")
         buckets = materialize(_open_buckets(labelled))
         n_buckets, most_outsiders = buckets.agg(F.count("*"), F.max("n_outsiders")).first()
         if not n_buckets:
             break
         in_open = labelled.join(broadcast_if_small(buckets, n_buckets), "bucket")
-        candidates = _candidates(in_open.join(sketches, "node"), allowance, similarity)
+        candidates = _candidates(in_open, allowance, similarity)
         untested = candidates.join(refuted, ["a", "b"], "left_anti")
         closest = materialize(_closest(untested, allowance))
         n_pairs, n_put_off = closest.agg(F.count("*"), F.count_if("is_put_off")).first()
@@ -187,15 +186,20 @@ def _link(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """`bucket` and `node` for buckets of two or more. Of those with the same members, one stays."""
+    """`bucket` and `node` for buckets of two or more. Of those with the same members, one stays.
+
+    `n_agreements` is in how many bands of how many nodes the bucket's members find themselves.
+    """
     entries = nodes.select(F.explode("bands").alias("bucket"), "node")
     shared = (
         entries.groupBy("bucket")
         .agg(F.count("*").alias("size"), F.min("node"), F.bit_xor(F.xxhash64("node")))
         .where(F.col("size") > 1)
     )
-    unlike = shared.groupBy(shared.columns[1:]).agg(F.min("bucket").alias("bucket"))
-    return entries.join(as_lookup(unlike.select("bucket")), "bucket")
+    unlike = shared.groupBy(shared.columns[1:]).agg(
+        F.min("bucket").alias("bucket"), F.sum("size").alias("n_agreements")
+    )
+    return entries.join(as_lookup(unlike.select("bucket", "n_agreements")), "bucket")
 
 
 def _with_components(nodes: DataFrame, labels: DataFrame) -> DataFrame:
@@ -205,12 +209,14 @@ def _with_components(nodes: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _open_buckets(members: DataFrame) -> DataFrame:
     """The buckets with several components. Outsiders are not in the `main`, largest one."""
-    shares = members.groupBy("bucket", "component").count()
+    shares = members.groupBy("bucket", "component").agg(
+        F.count("*").alias("count"), F.max("centrality").alias("centrality")
+    )
     size = F.sum("count")
     return (
         shares.groupBy("bucket")
         .agg(
-            F.min_by("component", F.struct(-F.col("count"), "component")).alias("main"),
+            F.max_by("component", F.struct("count", "centrality", "component")).alias("main"),
             (size - F.max("count")).alias("n_outsiders"),
             F.ceil(size / MEMBERS_PER_SLICE).alias("n_slices"),
         )
@@ -222,8 +228,11 @@ def _candidates(members: DataFrame, n_anchors: int, similarity: Similarity) -> D
     """Pairs `a` < `b` of an anchor and a member of another component whose sketches are close.
 
     A bucket's anchors are about `n_anchors` outsiders, or all if it has no more. At first, when all
-    components are single nodes, it is the smallest node. Members are salted into slices, and
-    anchors visit each. A pair is put down to the `seeker`, a component that isn't the main one.
+    components are single nodes, it is the most central one: near copies are closer to their
+    original than to each other, so that joins most of them at once.
+
+    Members are salted into slices, and anchors visit each. A pair is put down to the `seeker`, a
+    component that isn't the main one.
     """
     if n_anchors == 1:
         is_anchor = F.col("node") == F.col("main")
