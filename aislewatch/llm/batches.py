@@ -29,6 +29,8 @@ def chunks(
             end = max(np.searchsorted(bounds, bounds[start] + max_bytes, "right") - 1, start + 1)
             yield batch.slice(start, end - start)
             start = end
+        # Workers outlive their tasks, and Arrow would keep what it once needed.
+        pa.default_memory_pool().release_unused()
 
 
 def arrow_schema(columns: str) -> pa.Schema:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislewatch.llm.arrays import bounds_of, owners_of
-from aislewatch.llm.batches import MEGABYTE, arrow_schema, chunks
+from aislewatch.llm.batches import arrow_schema, chunks
 from aislewatch.llm.tokens import ID_TYPE, Segments, broadcast_encoder
 from aislewatch.llm.words import pieces
 from aislewatch.primitives.staging import as_lookup, materialize
@@ -54,7 +54,7 @@ def decompose(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n_earlier = np.zeros(len(sizes), np.int64)
-        for chunk in chunks(batches, 4 * MEGABYTE):
+        for chunk in chunks(batches):
             ids, bounds = Segments(chunk["text"], encoder.value).ids()
             ids, doc_tokens = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
             digits = doc_tokens[:, None] // sizes

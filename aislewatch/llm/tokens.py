@@ -22,9 +22,9 @@ from aislewatch.llm.words import flatten, hash_slices, pieces
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 ID_TYPE = np.dtype("<u4")
 
-# A worker's cache takes at most 96 MB: 16 bytes a slot and 4 bytes an id.
-CACHE_SLOTS = 2**22
-CACHE_IDS = 2**23
+# A worker's cache takes at most 48 MB: 16 bytes a slot and 4 bytes an id.
+CACHE_SLOTS = 2**21
+CACHE_IDS = 2**22
 SEGMENTS_PER_CALL = 512
 
 _PROBE = "It's  a test,\n\n of 12 wörds in the\tmiddle.\r\nThe end!? "
@@ -37,12 +37,6 @@ def default_tokenizer_path() -> str:
 def broadcast_encoder(spark: SparkSession, tokenizer_path: str | None) -> Broadcast:
     """A `SegmentEncoder` for a `tokenizers` file. Each worker keeps its own from task to task."""
     definition = Path(tokenizer_path or default_tokenizer_path()).read_text(encoding="utf-8")
-    tokenizer = _load_tokenizer(definition)
-    probe = _PROBE.join(["", *map(str, tokenizer.get_added_tokens_decoder().values()), ""])
-    data, bounds = flatten(pa.array([probe]))
-    by_segment, _ = _tokenize(tokenizer, pieces(data, segment_cuts(data, bounds)))
-    if by_segment.tolist() != tokenizer.encode(probe, add_special_tokens=False).ids:
-        raise ValueError("this tokenizer merges across the ends of words")
     return spark.sparkContext.broadcast(SegmentEncoder(definition))
 
 
@@ -122,6 +116,11 @@ def _load_tokenizer(definition: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    probe = _PROBE.join(["", *map(str, tokenizer.get_added_tokens_decoder().values()), ""])
+    data, bounds = flatten(pa.array([probe]))
+    by_segment, _ = _tokenize(tokenizer, pieces(data, segment_cuts(data, bounds)))
+    if by_segment.tolist() != tokenizer.encode(probe, add_special_tokens=False).ids:
+        raise ValueError("this tokenizer merges across the ends of words")
     return tokenizer
 
 
