@@ -38,8 +38,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(lookup: DataFrame, n_rows: int) -> DataFrame:
-    """Hint a broadcast if the lookup, known to have at most `n_rows`, is small."""
-    return F.broadcast(lookup) if n_rows <= MAX_BROADCAST_ROWS else lookup
+    """Hint a broadcast if the lookup, known to have at most `n_rows`, is small; else forbid one.
+
+    Spark's own estimate of a derived table can be far too low, so it mustn't decide.
+    """
+    return F.broadcast(lookup) if n_rows <= MAX_BROADCAST_ROWS else lookup.hint("merge")
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:

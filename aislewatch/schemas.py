@@ -8,7 +8,6 @@ BOOLEAN = T.BooleanType()
 DOUBLE = T.DoubleType()
 INT = T.IntegerType()
 LONG = T.LongType()
-LONGS = T.ArrayType(LONG)
 STRING = T.StringType()
 STRINGS = T.ArrayType(STRING)
 TIMESTAMP = T.TimestampType()

@@ -23,7 +23,7 @@ from aislewatch.sources.tables import write_once
 from aislewatch.streaming.runner import DEFAULT_INTERVAL, StreamRunner, Until, Write, await_all
 from aislewatch.streaming.waiting_room import WaitingRoom, is_on_time
 
-# Opens a stream of messages. Unless it is called with `bounded=True`, each batch takes all there is.
+# Opens a stream of messages. With `bounded=False`, each batch takes all there is.
 Source = Callable[..., DataFrame]
 
 

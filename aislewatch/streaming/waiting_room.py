@@ -70,7 +70,7 @@ class WaitingRoom:
 
     @property
     def read_until(self) -> int | None:
-        """All messages that arrived before this time are in. `MAX_LONG` once the input has ended."""
+        """All messages that arrived before this time are in; `MAX_LONG` after the input's end."""
         return self._ledger.read_until
 
     def admit(self, batch: DataFrame, label: str) -> None:
