@@ -17,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewatch.llm.arrays import bounds_of, distinct, mix, ranges, scale_down, sums
+from aislewatch.llm.arrays import bounds_of, distinct, factorize, mix, ranges, scale_down, sums
 from aislewatch.llm.batches import MEGABYTE, arrow_schema, chunks, text_bytes
 from aislewatch.llm.bloom import MAX_LEVEL, LogFrequencyFilter, build_block, typical_count
-from aislewatch.llm.packets import PACKETS, Packets, buckets_for
+from aislewatch.llm.packets import PACKETS, Packets, Records, buckets_for
 from aislewatch.llm.shipping import Shippable
 from aislewatch.llm.words import Words
 from aislewatch.primitives.staging import materialize
@@ -64,7 +64,7 @@ def train_ngram_model(docs: DataFrame, order: int = 2) -> NgramModel:
     """
     texts = docs.select(F.col("text").cast("string"))
     n_buckets = buckets_for(texts.agg(text_bytes()).first()[0] * max(order - 1, 1))
-    counted = Packets({"key": "u8", "count": "u4", "is_word": "?"}, n_buckets)
+    counted = Packets({"key": "u8", "count": "i8", "is_word": "?"}, n_buckets, _add_up)
     schema = arrow_schema(_BLOCKS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,7 +76,7 @@ def train_ngram_model(docs: DataFrame, order: int = 2) -> NgramModel:
                 yield from counted.pack(scale_down(keys, n_buckets), **fields).to_batches()
 
     def fill(bucket: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist([_block_of(counted.unpack(bucket))], schema)
+        return pa.Table.from_pylist([_block_of(_add_up(counted.unpack(bucket)))], schema)
 
     by_key = counted.by_bucket(texts.mapInArrow(count, PACKETS))
     blocks = materialize(by_key.applyInArrow(fill, _BLOCKS))
@@ -144,17 +144,22 @@ class Counts(Shippable):
         return _look_up(keys, self._words, self._counts)
 
 
-def _block_of(partial: dict[str, np.ndarray]) -> dict:
-    keys, kinds = np.unique(partial["key"], return_inverse=True)
-    counts = np.bincount(kinds, partial["count"]).astype(np.int64)
-    words = distinct(kinds[partial["is_word"]])
+def _add_up(partial: Records) -> Records:
+    """One record per key, in order of key."""
+    _, examples, kinds = factorize(partial["key"])
+    totals = np.bincount(kinds, partial["count"]).astype(np.int64)
+    return {name: values[examples] for name, values in partial.items()} | {"count": totals}
+
+
+def _block_of(totals: Records) -> dict:
+    keys, counts, is_word = totals["key"], totals["count"], totals["is_word"]
     return {
-        "bucket": partial["bucket"][0],
+        "bucket": totals["bucket"][0],
         "bits": build_block(keys, counts),
-        "words": keys[words].tobytes(),
-        "word_counts": counts[words].tobytes(),
-        "n_words": len(words),
-        "n_tokens": counts[words].sum(),
+        "words": keys[is_word].tobytes(),
+        "word_counts": counts[is_word].tobytes(),
+        "n_words": is_word.sum(),
+        "n_tokens": counts[is_word].sum(),
     }
 
 

@@ -5,6 +5,7 @@ a bucket as one compressed binary value, a packet, and Spark groups the packets.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +20,10 @@ PACKETS = "bucket long, n_records long, packet binary"
 
 BUCKET_TEXT_BYTES = 4 * MEGABYTE
 MIN_BUCKETS = 32
+FAN_OUT = 8192
+
+# One array per field, and one with each record's `bucket`.
+Records = dict[str, np.ndarray]
 
 _ARROW_PACKETS = pa.schema({"bucket": pa.int64(), "n_records": pa.int64(), "packet": pa.binary()})
 
@@ -32,13 +37,14 @@ def buckets_for(n_text_bytes: int) -> int:
 class Packets:
     """Records with the given `fields` (name and NumPy type), each bound for one of `n_buckets`.
 
-    Packets must stay large to pay off, so a task writes at most `fan_out` at a time. If there are
-    more buckets, records first travel to a range of buckets and are packed again there.
+    Packets must stay large to pay off, so a task writes at most `FAN_OUT` at a time. If there are
+    more buckets, records first travel to a range of buckets and are packed again there. On that
+    occasion they pass through `combine`, so that a key which every task sends can't swamp a bucket.
     """
 
     fields: dict[str, str]
     n_buckets: int
-    fan_out: int = 8192
+    combine: Callable[[Records], Records] = dict
 
     def pack(self, buckets: np.ndarray, **columns: np.ndarray) -> pa.Table:
         """Rows of `PACKETS`."""
@@ -51,7 +57,7 @@ class Packets:
             packets = self._repack(packets, wide, narrow)
         return packets.groupBy("bucket")
 
-    def unpack(self, packets: pa.Table) -> dict[str, np.ndarray]:
+    def unpack(self, packets: pa.Table) -> Records:
         """The records of the packets, as one array per field."""
         types = self._types()
         record_bytes = sum(dtype.itemsize for dtype in types.values())
@@ -69,12 +75,12 @@ class Packets:
         """Split ranges of `wide` buckets, in as many groups so that each holds a bucket's worth."""
         lanes = packets.withColumn("lane", F.pmod(F.xxhash64("packet"), F.lit(wide)))
         return lanes.groupBy("bucket", "lane").applyInArrow(
-            lambda group: self._pack(self.unpack(group), narrow), PACKETS
+            lambda group: self._pack(self.combine(self.unpack(group)), narrow), PACKETS
         )
 
-    def _pack(self, columns: dict[str, np.ndarray], width: int) -> pa.Table:
+    def _pack(self, columns: Records, width: int) -> pa.Table:
         targets = columns["bucket"] // width
-        order = np.argsort((targets % self.fan_out).astype(np.uint16), kind="stable")
+        order = np.argsort((targets % FAN_OUT).astype(np.uint16), kind="stable")
         targets = targets[order]
         fields = [columns[name].astype(dtype)[order] for name, dtype in self._types().items()]
         # The n-th bytes of a field resemble each other, so they compress best side by side.
@@ -94,6 +100,6 @@ class Packets:
     def _widths(self) -> list[int]:
         """How many buckets a packet serves on each leg of its way."""
         widths = [1]
-        while widths[0] * self.fan_out < self.n_buckets:
-            widths.insert(0, widths[0] * self.fan_out)
+        while widths[0] * FAN_OUT < self.n_buckets:
+            widths.insert(0, widths[0] * FAN_OUT)
         return widths

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from aislewatch.llm.arrays import covered, mix, ranges, repeated, run_heads, scale_down, sums
 from aislewatch.llm.batches import MEGABYTE, annotate, arrow_schema, chunks, text_bytes, unused_name
-from aislewatch.llm.packets import PACKETS, Packets, buckets_for
+from aislewatch.llm.packets import PACKETS, Packets, Records, buckets_for
 from aislewatch.llm.words import SPANS, Words, rolling_hashes
 from aislewatch.primitives.staging import broadcast_if_small, materialize
 
@@ -68,19 +68,17 @@ def _repeated_runs(texts: DataFrame, width: int, n_buckets: int) -> DataFrame:
 
     Of a window that a text has several times, only one occurrence is listed.
     """
-    windows = Packets({"hash": "u8", "is_repeat": "?", **_PLACE}, n_buckets)
+    windows = Packets({"hash": "u8", "is_repeat": "?", **_PLACE}, n_buckets, _mark_repeats)
     repeats = Packets(_PLACE, n_buckets)
     schema = arrow_schema(_RUNS)
 
     def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, 4 * MEGABYTE):
-            yield from _window_packets(chunk, width, windows).to_batches()
+            seen = _mark_repeats(_windows_of(chunk, width, n_buckets))
+            yield from windows.pack(seen.pop("bucket"), **seen).to_batches()
 
     def find_repeats(bucket: pa.Table) -> pa.Table:
-        seen = windows.unpack(bucket)
-        undecided = np.flatnonzero(~seen["is_repeat"])
-        shared, is_later = _later_occurrences(seen["hash"][undecided], seen["doc_id"][undecided])
-        seen["is_repeat"][undecided[shared[is_later]]] = True
+        seen = _mark_repeats(windows.unpack(bucket))
         places = {name: seen[name][seen["is_repeat"]] for name in _PLACE}
         return repeats.pack(scale_down(mix(places["doc_id"]), n_buckets), **places)
 
@@ -92,47 +90,44 @@ def _repeated_runs(texts: DataFrame, width: int, n_buckets: int) -> DataFrame:
     return repeats.by_bucket(found).applyInArrow(merge_into_runs, _RUNS)
 
 
-def _window_packets(chunk: pa.RecordBatch, width: int, windows: Packets) -> pa.Table:
-    """A chunk's windows. It sends each hash to its bucket once, so no passage makes a hot key.
-
-    The chunk's later occurrences are repeats already. They need no hash and take any bucket.
-    """
+def _windows_of(chunk: pa.RecordBatch, width: int, n_buckets: int) -> Records:
     words = Words(chunk["text"])
     word_hashes = words.hashes()
     rows, firsts = words.windows(width)
-    hashes = rolling_hashes(word_hashes, width)[firsts]
-    routes = rolling_hashes(word_hashes, width, BUCKET_BASE)[firsts]
-    doc_ids, variants = chunk["doc_id"].to_numpy()[rows], chunk["variant"].to_numpy()[rows]
-
-    shared, is_later = _later_occurrences(hashes, doc_ids, variants)
-    is_sent, is_repeat = np.ones(len(rows), bool), np.zeros(len(rows), bool)
-    is_sent[shared] = run_heads(hashes[shared], doc_ids[shared], variants[shared])
-    later = shared[is_later]
-    is_repeat[later] = True
-    routes[later] += mix(doc_ids[later])
-    hashes[later] = 0
-    return windows.pack(
-        scale_down(routes[is_sent], windows.n_buckets),
-        hash=hashes[is_sent],
-        is_repeat=is_repeat[is_sent],
-        doc_id=doc_ids[is_sent],
-        variant=variants[is_sent],
-        start=(firsts - words.bounds[rows])[is_sent],
-    )
-
+    return {
+        "bucket": scale_down(rolling_hashes(word_hashes, width, BUCKET_BASE)[firsts], n_buckets),
+        "hash": rolling_hashes(word_hashes, width)[firsts],
+        "is_repeat": np.zeros(len(rows), bool),
+        "doc_id": chunk["doc_id"].to_numpy()[rows],
+        "variant": chunk["variant"].to_numpy()[rows],
+        "start": firsts - words.bounds[rows],
+    }
 
-def _later_occurrences(
-    hashes: np.ndarray, doc_ids: np.ndarray, *tie_breaks: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The records whose hash is counted more than once, by hash and document; and which of them
-    are not in the first document with that hash."""
-    shared = repeated(hashes)
-    shared = shared[np.lexsort([key[shared] for key in (*tie_breaks, doc_ids, hashes)])]
-    heads, owners = run_heads(hashes[shared]), doc_ids[shared]
-    return shared, owners > owners[heads][np.cumsum(heads) - 1]
 
+def _mark_repeats(seen: Records) -> Records:
+    """Mark the windows that come after their first document among these records.
 
-def _runs_by_text(places: dict[str, np.ndarray]) -> list:
+    That is final, whatever other records there are. So a marked window gives up its hash and takes
+    any bucket, and of a passage that very many documents share, only one copy travels on by hash.
+    """
+    undecided = np.flatnonzero(~seen["is_repeat"])
+    shared = undecided[repeated(seen["hash"][undecided])]
+    names = ("hash", "bucket", "doc_id", "variant")
+    shared = shared[np.lexsort([seen[name][shared] for name in reversed(names)])]
+    hashes, buckets, doc_ids, variants = (seen[name][shared] for name in names)
+    heads = run_heads(hashes, buckets)
+    later = shared[doc_ids > doc_ids[heads][np.cumsum(heads) - 1]]
+    if len(later):
+        low, high = seen["bucket"].min(), seen["bucket"].max()
+        seen["bucket"][later] = low + scale_down(mix(seen["doc_id"][later]), high - low + 1)
+        seen["is_repeat"][later], seen["hash"][later] = True, 0
+
+    is_kept = np.ones(len(seen["hash"]), bool)
+    is_kept[shared] = run_heads(hashes, buckets, doc_ids, variants)
+    return {name: values[is_kept] for name, values in seen.items()}
+
+
+def _runs_by_text(places: Records) -> list:
     order = np.lexsort([places[name] for name in reversed(_PLACE)])
     doc_ids, variants, starts = (places[name][order].astype(np.int64) for name in _PLACE)
     opens_run = run_heads(doc_ids, variants, starts - np.arange(len(starts)))

@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from aislewatch.llm import bloom
+from aislewatch.llm import bloom, packets
 from aislewatch.llm.arrays import mix
 from aislewatch.llm.ngram_model import (
     BACKOFF_WEIGHT,
@@ -76,6 +76,7 @@ def test_the_filter_never_understates_and_rarely_overstates():
 @pytest.mark.parametrize("order", [2, 3])
 def test_a_roomy_filter_scores_like_a_table_of_quantised_counts(spark, monkeypatch, order):
     monkeypatch.setattr(bloom, "BITS_PER_ENTRY", 2000)
+    monkeypatch.setattr(packets, "FAN_OUT", 8)
     rng = random.Random(4)
     training = [*ODD_TEXTS, *ODD_TEXTS[:5], *(" ".join(chain(rng, 80)) for _ in range(30))]
     rows = [*enumerate([*training, "unseen words", " ".join(chain(rng, 5000))]), (None, "a")]

@@ -11,8 +11,9 @@ def windows_of(text: str | None, width: int) -> list[tuple]:
     return [words[start : start + width] for start in range(len(words) - width + 1)]
 
 
-@pytest.mark.parametrize(("width", "has_odd_ids"), [(50, False), (3, True)])
-def test_removals_equal_those_of_a_table_of_all_windows(spark, width, has_odd_ids):
+@pytest.mark.parametrize(("width", "has_odd_ids", "fan_out"), [(50, False, 8192), (3, True, 8)])
+def test_removals_match_a_table_of_all_windows(spark, monkeypatch, width, has_odd_ids, fan_out):
+    monkeypatch.setattr("aislewatch.llm.packets.FAN_OUT", fan_out)
     rng = random.Random(11)
     passages = [prose(rng, n) for n in (width - 1, width, width + 1, 3 * width, 3 * width)]
     passages += [["la"] * 2 * width, [word.upper() for word in passages[3]]]

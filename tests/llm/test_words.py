@@ -59,8 +59,9 @@ def test_chunks_are_bounded_but_never_split_a_text():
 
 
 @pytest.mark.parametrize("fan_out", [3, 8192])
-def test_every_record_reaches_its_bucket_however_many_legs_it_takes(spark, fan_out):
-    packets = Packets({"value": "i8"}, n_buckets=20, fan_out=fan_out)
+def test_every_record_reaches_its_bucket_however_many_legs_it_takes(spark, monkeypatch, fan_out):
+    monkeypatch.setattr("aislewatch.llm.packets.FAN_OUT", fan_out)
+    packets = Packets({"value": "i8"}, n_buckets=20)
 
     def send(batches):
         for batch in batches:
