@@ -49,11 +49,12 @@ def fit_log_ratios(
     """For each bucket, the log of its probability in target text over that in raw text.
 
     The raw model counts every row of `docs`, repeats included. The target model counts those whose
-    `doc_id` is in `targets`, or in a sample of `max_target_documents` ids if there are more.
+    `doc_id` is in `targets`, or in a sample of at most `max_target_documents` if there are more.
     Without any target text, all ratios are one.
     """
-    ids = targets.select("doc_id").dropna().distinct()
-    sample = ids.orderBy(F.xxhash64("doc_id")).limit(max_target_documents)
+    ids, draw = targets.select("doc_id").dropna(), F.xxhash64("doc_id")
+    drawn = ids.where(F.pmod(draw, F.lit(max(ids.count(), 1))) < max_target_documents)
+    sample = drawn.distinct().orderBy(draw).limit(max_target_documents)
     marked = docs.select("doc_id", F.col("text").cast("string")).join(
         F.broadcast(sample.withColumn("is_target", F.lit(True))), "doc_id", "left"
     )

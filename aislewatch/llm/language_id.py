@@ -9,6 +9,7 @@ one ridge regression per language tells that language from the rest.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +18,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislewatch.llm.arrays import distinct, owners_of, run_heads
-from aislewatch.llm.batches import annotate, chunks
+from aislewatch.llm.batches import MEGABYTE, annotate, chunks
 from aislewatch.llm.shipping import Shippable
 from aislewatch.llm.words import at_every_byte, flatten
+from aislewatch.primitives.staging import materialize
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
@@ -27,6 +29,7 @@ LETTER = r"\p{L}"
 LONGEST_NGRAM = 4
 N_LANDMARKS = 256
 MAX_EXAMPLES = 20_000
+MAX_TRAINING_TASKS = 16
 RIDGE = 1e-3
 
 # Shorter texts are preferred as landmarks, which keeps the model small.
@@ -46,14 +49,8 @@ class Spectra:
 
     def __init__(self, texts: pa.Array):
         padded = pc.binary_join_element_wise(" ", pc.utf8_lower(texts).cast(pa.string()), " ", "")
-        data, bounds = flatten(padded)
-        owners = owners_of(np.diff(bounds))
-        keys = owners << _NGRAM_BITS | at_every_byte(data.replace(b"\0", b" "), ">u4")[:-1]
-        ends = bounds[1:][np.diff(bounds) > 0]
-        for n_left in range(LONGEST_NGRAM - 1, 0, -1):
-            keys[np.maximum(ends - n_left, 0)] &= -1 << _NGRAM_BITS - 8 * n_left
-        # One sort serves all lengths, since an n-gram's prefixes are in order too.
-        keys.sort()
+        # One sort serves all lengths, since the prefixes of sorted n-grams are in order too.
+        keys = reduce(lambda a, b: distinct(np.append(a, b)), _longest_ngrams(*flatten(padded)))
         owners, ngrams = [], []
         for n_bits in range(_NGRAM_BITS, 0, -8):
             keys = keys[run_heads(keys)]
@@ -132,15 +129,15 @@ def fit_language_model(
     if not languages:
         return LanguageModel([UNDETERMINED], np.zeros(1, np.uint32), np.zeros((1, 1), np.float32))
 
-    preference = F.greatest(F.octet_length("text"), F.lit(LANDMARK_BYTES)), "draw"
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(*preference))
-    chosen = labelled.withColumn("rank", rank).where(F.col("rank") <= n_landmarks // len(languages))
-    texts = pa.array(sorted({row["text"] for row in chosen.collect()}))
-    landmarks = Landmarks(texts)
-
     size = F.lit([sizes[lang] for lang in languages])[F.col("label")]
     examples = labelled.withColumn("label", F.array_position(F.lit(languages), F.col("lang")) - 1)
-    sample = examples.where(F.pmod("draw", size) < math.ceil(max_examples / len(languages)))
+    drawn = examples.where(F.pmod("draw", size) < math.ceil(max_examples / len(languages)))
+    # The sample is gathered into a few tasks, so that only a few matrices have to be added up.
+    n_tasks = min(docs.sparkSession.sparkContext.defaultParallelism, MAX_TRAINING_TASKS)
+    sample = materialize(drawn.repartition(n_tasks))
+
+    texts = _choose_landmarks(sample, n_landmarks // len(languages))
+    landmarks = Landmarks(texts)
     gram, correlations = _normal_equations(sample, landmarks, len(languages))
     in_chunks = chunks([pa.record_batch({"text": texts})], CHUNK_BYTES)
     among_landmarks = np.vstack([landmarks.kernel(chunk["text"]) for chunk in in_chunks])
@@ -176,6 +173,28 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return annotate(docs, "lang_pred string, score double", predict, chunk_bytes=CHUNK_BYTES)
 
 
+def _choose_landmarks(sample: DataFrame, per_language: int) -> pa.Array:
+    preference = F.greatest(F.octet_length("text"), F.lit(LANDMARK_BYTES)), "draw"
+    rank = F.row_number().over(Window.partitionBy("label").orderBy(*preference))
+    chosen = sample.withColumn("rank", rank).where(F.col("rank") <= per_language)
+    return pa.array(sorted({row["text"] for row in chosen.collect()}))
+
+
+def _longest_ngrams(data: bytes, bounds: np.ndarray) -> Iterator[np.ndarray]:
+    """Sorted keys of a text's number and an n-gram, a megabyte at a time so that any length fits.
+
+    Where a text ends, its last n-grams are filled up with zeros.
+    """
+    windows = at_every_byte(data.replace(b"\0", b" "), ">u4")
+    for start in range(0, len(data) + 1, MEGABYTE):
+        within = np.clip(bounds, start, start + MEGABYTE)
+        keys = owners_of(np.diff(within)) << _NGRAM_BITS | windows[start : within[-1]]
+        for n_left in range(1, LONGEST_NGRAM):
+            tails = bounds - n_left - start
+            keys[tails[(tails >= 0) & (tails < len(keys))]] &= -1 << _NGRAM_BITS - 8 * n_left
+        yield distinct(keys)
+
+
 def _normal_equations(
     examples: DataFrame, landmarks: Landmarks, n_languages: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -191,10 +210,7 @@ def _normal_equations(
         cells = np.flatnonzero(total)
         yield pa.record_batch({"cell": cells, "value": total.ravel()[cells]})
 
-    # The sample is gathered into a few tasks, so that only a few matrices have to be added up.
-    n_tasks = min(examples.sparkSession.sparkContext.defaultParallelism, 16)
-    gathered = examples.select("text", "label").repartition(n_tasks)
-    partial = gathered.mapInArrow(accumulate, "cell long, value double")
+    partial = examples.select("text", "label").mapInArrow(accumulate, "cell long, value double")
     cells = partial.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
     total = np.bincount(cells["cell"].to_numpy(), cells["value"].to_numpy(), math.prod(shape))
     return np.hsplit(total.reshape(shape), [len(landmarks)])
