@@ -1,7 +1,6 @@
 """The named queries on the stored corpus, against plain SQL, the tokenizer and the labels."""
 
 import zlib
-from importlib import resources
 
 import duckdb
 import numpy as np
@@ -9,6 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from aislewatch.llm import queries
+from aislewatch.llm.sql import corpus_sql
 from aislewatch.llm.tables import read_corpus_table
 from aislewatch.llm.tokens import default_tokenizer_path
 from tests.builders import stored_rows
@@ -24,11 +24,10 @@ WITH_SQL = [
 
 
 def assert_matches_sql(spark, folder: str, query) -> None:
-    statement = (resources.files("aislewatch.llm") / f"sql/{query.__name__}.sql").read_text()
     with duckdb.connect() as connection:
         for name in ("documents", "benchmark", "conversations"):
             connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
-        expected = connection.sql(statement).to_arrow_table()
+        expected = connection.sql(corpus_sql(query.__name__)).to_arrow_table()
     assert_same_rows(query(spark, folder).select(expected.column_names), expected.to_pylist())
 
 
