@@ -70,6 +70,9 @@ class Storage:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
+        # A plain rename replaces a local file in one step, whereas the overwriting one takes two.
+        if system.rename(draft, self._hadoop.Path(path)):
+            return
         overwrite = self._gateway.new_array(self._hadoop.Options.Rename, 1)
         overwrite[0] = self._hadoop.Options.Rename.OVERWRITE
         context = self._hadoop.FileContext.getFileContext(system.getUri(), self._settings)

@@ -8,7 +8,6 @@ So the work is that of the batch operators, which spread a busy robot over many
 depends on how the source is cut into batches, or in which order a backlog is read.
 """
 
-import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -20,6 +19,7 @@ from aislewatch.functions.numeric import MAX_LONG
 from aislewatch.session import concurrently
 from aislewatch.sources.storage import Storage
 from aislewatch.sources.tables import write_once
+from aislewatch.streaming.journal import Journal
 from aislewatch.streaming.runner import DEFAULT_INTERVAL, StreamRunner, Until, Write, await_all
 from aislewatch.streaming.waiting_room import WaitingRoom, is_on_time
 
@@ -133,11 +133,10 @@ class _Cursor:
         self._label = runner.labeller(spark, follower.name)
         self._storage = Storage(spark)
         self._folder = f"{runner.checkpoint_dir}/{follower.name}"
+        self._journal = Journal(spark, f"{self._folder}/cursor")
         self._made = set()
         # The number and end of each span still in memory, and the end of one that was begun.
-        self._done, self._begun = [], None
-        if self._storage.exists(self._path):
-            self._done, self._begun = json.loads(self._storage.read_text(self._path))
+        self._done, self._begun = self._journal.read(default=[[], None])
 
     @property
     def position(self) -> int:
@@ -172,16 +171,12 @@ class _Cursor:
             self._made.remove(forgotten)
 
     def _save(self, done: list, begun: int | None) -> None:
-        self._storage.write_text(self._path, json.dumps([done, begun]))
+        self._journal.write([done, begun])
         self._done, self._begun = done, begun
 
     @property
     def _next_number(self) -> int:
         return self._done[-1][0] + 1 if self._done else 0
 
-    @property
-    def _path(self) -> str:
-        return f"{self._folder}/cursor.json"
-
     def _memory_dir(self, number: int) -> str:
         return f"{self._folder}/memory/{number:010d}"

@@ -1,6 +1,5 @@
 """Where messages wait, on shared storage, until nothing earlier can still arrive on time."""
 
-import json
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -15,6 +14,7 @@ from aislewatch.schemas import LONG, record
 from aislewatch.session import small_frame, union_all
 from aislewatch.sources.storage import Storage
 from aislewatch.sources.tables import write_once
+from aislewatch.streaming.journal import Journal
 from aislewatch.streaming.runner import StreamRunner
 
 # A message is early if its robot's clock is further ahead than this.
@@ -64,9 +64,8 @@ class WaitingRoom:
         self._storage = Storage(spark)
         self._folder = f"{runner.checkpoint_dir}/waiting"
         self._written = set()
-        self._ledger = _Ledger()
-        if self._storage.exists(self._ledger_path):
-            self._ledger = _Ledger(**json.loads(self._storage.read_text(self._ledger_path)))
+        self._journal = Journal(spark, f"{self._folder}/ledger")
+        self._ledger = _Ledger(**self._journal.read(default={}))
 
     @property
     def read_until(self) -> int | None:
@@ -156,13 +155,9 @@ class WaitingRoom:
     def _save(self, **changes: object) -> None:
         """Readers in other threads see the ledger change only once it is stored."""
         ledger = replace(self._ledger, **changes)
-        self._storage.write_text(self._ledger_path, json.dumps(asdict(ledger)))
+        self._journal.write(asdict(ledger))
         self._ledger = ledger
 
-    @property
-    def _ledger_path(self) -> str:
-        return f"{self._folder}/ledger.json"
-
     def _batch_path(self, label: str) -> str:
         return f"{self._folder}/batches/{label}"
 

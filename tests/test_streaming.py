@@ -26,6 +26,7 @@ from aislewatch.sources.storage import Storage
 from aislewatch.sources.tables import append_batch, history_appender, read_parquet, stream_parquet
 from aislewatch.sources.topics import FolderTopics
 from aislewatch.streaming import detectors
+from aislewatch.streaming.journal import Journal
 from aislewatch.streaming.runner import StreamRunner, Until, await_all
 from aislewatch.streaming.time_order import follow_in_time_order
 from aislewatch.streaming.waiting_room import StragglerError
@@ -169,8 +170,7 @@ def test_alerts_come_out_and_state_is_freed_as_time_passes(spark, live, detector
         return len(live.published()), spark.read.parquet(memory).count()
 
     other_robot = reading(15, robot_id="R2", task_state="blocked")
-    n_alerts, n_states = alerts_and_state_after(*spikes(1, 2, 3, task_state="blocked"), other_robot)
-    assert n_alerts == 0
+    assert alerts_and_state_after(*spikes(1, 2, 3, task_state="blocked"), other_robot)[0] == 0
 
     # Blank messages concern no detector, yet they tell the time.
     n_alerts, n_states = alerts_and_state_after({"received_ts": at(45)})
@@ -259,6 +259,16 @@ def test_a_live_job_publishes_while_it_runs_and_clears_up_behind_itself(spark, l
             query.stop()
 
 
+@pytest.mark.parametrize(("failing_step", "survivor"), [("write_text", "old"), ("remove", "new")])
+def test_a_journal_survives_a_crash(spark, tmp_path, monkeypatch, failing_step, survivor):
+    journal = Journal(spark, str(tmp_path))
+    journal.write("old")
+    monkeypatch.setattr(Storage, failing_step, None)
+    with pytest.raises(TypeError):
+        journal.write("new")
+    assert Journal(spark, str(tmp_path)).read(default=None) == survivor
+
+
 def test_a_history_batch_that_fails_halfway_is_completed_once(spark, table, tmp_path, monkeypatch):
     rows = table("telemetry", numbered([reading(0), reading(4000), reading(1, ts=None)]))
     move, n_moves = Storage.move, iter(range(2))
