@@ -11,7 +11,7 @@ from aislewatch.operators import whatif
 from aislewatch.primitives.staging import materialize
 from aislewatch.session import concurrently
 from aislewatch.sources.storage import Storage
-from aislewatch.sources.tables import history_appender, read_table
+from aislewatch.sources.tables import read_table, write_table
 
 
 def inject_faults(
@@ -38,7 +38,7 @@ def inject_faults(
     accepted = whatif.with_used_params(resolved.where(is_ok))
 
     def write(name: str, rows: DataFrame) -> None:
-        history_appender(output_dir, name)(rows, "what-if")
+        write_table(rows, name, f"{output_dir}/{name}")
 
     def write_telemetry() -> None:
         altered = whatif.lay_over(telemetry, accepted, experiments, seed=seed)

@@ -10,7 +10,15 @@ from aislewatch import schemas
 from aislewatch.channels import CHANNEL_NAMES, CHANNELS, Channel
 from aislewatch.functions.columns import switch
 from aislewatch.functions.draws import DEFAULT_SEED, Draws
-from aislewatch.functions.numeric import MAX_EPOCH_MS, clamp, finite, is_finite, round_half_up
+from aislewatch.functions.numeric import (
+    HOUR_MS,
+    MAX_EPOCH_MS,
+    clamp,
+    finite,
+    floor_to,
+    is_finite,
+    round_half_up,
+)
 from aislewatch.operators.missions import RUN_AND_ROBOT, fleet_members
 from aislewatch.primitives.asof import look_ahead, look_back
 from aislewatch.primitives.intervals import with_covering
@@ -23,6 +31,9 @@ DEFAULT_CHANNEL = "motor_current"
 ANY_ROBOT = "random"
 NOMINAL_DRAIN_PCT_PER_MIN = 0.5
 
+# The covered messages of an hour go to this many tasks at most, and so to as many files.
+LANES_PER_HOUR = 64
+
 # The parameters of each signature, with the values they have unless a request says otherwise.
 DEFAULT_PARAMS = {
     FaultType.HEAT_RAMP: {"ramp_rate_c_per_s": 0.15, "plateau_temp_c": 85, "ramp_duration_s": 300},
@@ -115,14 +126,15 @@ def lay_over(
     """All telemetry with the requested failures applied in order of request, and then the noise.
 
     `n_applied` counts the requests that cover a message. One that none covers stays exactly as it
-    is and isn't shuffled. The others are dealt out evenly, since requests may pile up on a few
+    is and isn't shuffled. The others are dealt out anew, since requests may pile up on a few
     minutes of one robot, which are stored side by side.
     """
     schedule = _with_frozen_values(_schedule(requests, experiments, types), telemetry)
     details = ("fault_type", "sensor", "run_start_ts", "start_time_s", "params", "frozen_value")
     windows = _windows(schedule, *details)
     marked = _with_is_covered(telemetry, windows)
-    covered = marked.where("is_covered").select(telemetry.columns).repartition("msg_id")
+    lanes = floor_to("ts", HOUR_MS), F.pmod(F.hash("msg_id"), F.lit(LANES_PER_HOUR))
+    covered = marked.where("is_covered").select(telemetry.columns).repartition(*lanes)
     altered = (
         with_covering(covered, windows, RUN_AND_ROBOT)
         .withColumns({name: _after_faults(name) for name in SENSORS})

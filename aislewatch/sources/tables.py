@@ -156,13 +156,11 @@ def history_appender(folder: str, name: str) -> Callable[[DataFrame, str], None]
     emptied = []
 
     def append(rows: DataFrame, label: str) -> None:
-        storage, columns = Storage(rows.sparkSession), PARTITION_COLUMNS.get(name, [])
+        storage = Storage(rows.sparkSession)
         table_dir, staged = f"{folder}/{name}", f"{folder}/{name}/_batches/{label}"
         if storage.exists(f"{table_dir}/_spark_metadata"):
             raise ValueError(f"readers of {table_dir} see only the files in its _spark_metadata")
-        if name == "telemetry":
-            rows, columns = rows.withColumn(HOUR_COLUMN, floor_to("ts", HOUR_MS)), [HOUR_COLUMN]
-        is_new = write_once(rows, staged, columns)
+        is_new = write_table(rows, name, staged)
         storage.move_files(staged, table_dir)
         if is_new:
             emptied.append(staged)
@@ -172,6 +170,14 @@ def history_appender(folder: str, name: str) -> Callable[[DataFrame, str], None]
     return append
 
 
+def write_table(rows: DataFrame, name: str, path: str) -> bool:
+    """`write_once`, in the partitions that the history table of that name has."""
+    if name == "telemetry":
+        by_hour = rows.withColumn(HOUR_COLUMN, floor_to("ts", HOUR_MS))
+        return write_once(by_hour, path, [HOUR_COLUMN])
+    return write_once(rows, path, PARTITION_COLUMNS.get(name, []))
+
+
 def write_once(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> bool:
     """Write the rows to `folder` unless an earlier attempt has; say whether this one did."""
     writer = rows.write.partitionBy(*partition_by)
