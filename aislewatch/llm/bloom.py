@@ -5,11 +5,11 @@ level after level until one is absent. The error is one-sided: a level is never
 one probe in two hundred finds a level that isn't there.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 
 import numpy as np
 
-from aislewatch.llm.arrays import GOLDEN, bounds_of, mix, scale_down
+from aislewatch.llm.arrays import GOLDEN, mix, scale_down
 from aislewatch.llm.shipping import Shippable
 
 BITS_PER_ENTRY = 12
@@ -45,16 +45,21 @@ def build_block(keys: np.ndarray, counts: np.ndarray) -> bytes:
 class LogFrequencyFilter(Shippable):
     """Blocks side by side. A key belongs to block `scale_down(key, n_blocks)`."""
 
-    def __init__(self, blocks: Mapping[int, bytes], n_blocks: int):
-        in_order = [blocks.get(number, bytes(8)) for number in range(n_blocks)]
-        self._bits = b"".join(in_order)
-        self._n_cells = np.array([len(block) // 8 for block in in_order])
+    def __init__(self, n_blocks: int):
+        """Until it is added, a block is one empty cell."""
+        self._bits = bytearray(8)
+        self._first_cells = np.zeros(n_blocks, np.int64)
+        self._n_cells = np.ones(n_blocks, np.int64)
+
+    def add_block(self, number: int, bits: bytes) -> None:
+        self._first_cells[number], self._n_cells[number] = len(self._bits) // 8, len(bits) // 8
+        self._bits += bits
 
     def levels(self, keys: np.ndarray, ceilings: np.ndarray | int = MAX_LEVEL) -> np.ndarray:
         """Each key's level. Probing stops at its ceiling, which is a level it can't be above."""
         cells = np.frombuffer(self._bits, np.uint64)
         blocks = scale_down(keys, len(self._n_cells))
-        first_cells, n_cells = bounds_of(self._n_cells)[blocks], self._n_cells[blocks]
+        first_cells, n_cells = self._first_cells[blocks], self._n_cells[blocks]
         ceilings = np.broadcast_to(ceilings, keys.shape)
         levels = np.zeros(len(keys), np.int64)
         rising, level = np.flatnonzero(ceilings), 1

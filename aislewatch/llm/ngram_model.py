@@ -9,7 +9,7 @@ longer context `h`. This is Witten-Bell smoothing with `m` estimated from `c(h)`
 the filter needs nothing but counts.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -101,8 +101,8 @@ def score_documents(
     if model.shape.n_bytes > max_broadcast_bytes:
         return _score_by_messages(texts, model)
     shape, schema = model.shape, arrow_schema(SCORES)
-    blocks = [row.asDict() for row in model.blocks.toLocalIterator(prefetchPartitions=True)]
-    shared = docs.sparkSession.sparkContext.broadcast(Counts(blocks, shape.n_buckets))
+    context = docs.sparkSession.sparkContext
+    shared = context.broadcast(Counts(model.blocks.toLocalIterator(), shape.n_buckets))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, 2 * MEGABYTE):
@@ -134,11 +134,14 @@ class Ngrams:
 class Counts(Shippable):
     """Some or all blocks of a model, in memory."""
 
-    def __init__(self, blocks: list[dict], n_buckets: int):
-        blocks = sorted(blocks, key=lambda block: block["bucket"])
-        self.filter = LogFrequencyFilter({b["bucket"]: b["bits"] for b in blocks}, n_buckets)
-        self._words = np.frombuffer(b"".join(b["words"] for b in blocks), np.uint64)
-        self._counts = np.frombuffer(b"".join(b["word_counts"] for b in blocks), np.int64)
+    def __init__(self, blocks: Iterable[Mapping], n_buckets: int):
+        self.filter, vocabularies = LogFrequencyFilter(n_buckets), []
+        for block in blocks:
+            self.filter.add_block(block["bucket"], block["bits"])
+            vocabularies.append((block["bucket"], block["words"], block["word_counts"]))
+        vocabularies.sort()
+        self._words = np.frombuffer(b"".join(words for _, words, _ in vocabularies), np.uint64)
+        self._counts = np.frombuffer(b"".join(counts for _, _, counts in vocabularies), np.int64)
 
     def of_words(self, keys: np.ndarray) -> np.ndarray:
         return _look_up(keys, self._words, self._counts)

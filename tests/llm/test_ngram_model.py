@@ -67,7 +67,9 @@ def expected_scores(training: list, rows: list[tuple], order: int) -> list[dict]
 def test_the_filter_never_understates_and_rarely_overstates():
     keys = mix(np.arange(100_000))
     counts = np.random.default_rng(0).zipf(1.8, 50_000)
-    levels = bloom.LogFrequencyFilter({0: bloom.build_block(keys[:50_000], counts)}, 1).levels(keys)
+    stored = bloom.LogFrequencyFilter(n_blocks=1)
+    stored.add_block(0, bloom.build_block(keys[:50_000], counts))
+    levels = stored.levels(keys)
     true_levels = [int(count).bit_length() for count in counts] + [0] * 50_000
     assert (levels >= true_levels).all()
     assert (levels > true_levels).mean() < 0.008
