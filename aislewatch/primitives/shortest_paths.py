@@ -19,7 +19,7 @@ def shortest_distances(sources: DataFrame, moves: DataFrame) -> DataFrame:
 
     `moves` holds one row per direction of travel: `node_id`, `neighbor_id` and a non-negative
     `length_m`. The sources are dealt out to tasks, the shuffle brings each task the map, and it
-    runs one search per source. The map must fit in a task, but never passes through the driver.
+    runs one search per source. The map must fit in a task, but it is never collected.
     """
     n_tasks = min(sources.sparkSession.sparkContext.defaultParallelism, MAX_SEARCH_TASKS)
     every_task = F.explode(F.sequence(F.lit(0), F.lit(n_tasks - 1)))
