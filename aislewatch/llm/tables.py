@@ -13,7 +13,7 @@ ROW_GROUP_BYTES = 128 * 2**20
 
 COLUMNS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "labels": "doc_id long, quality int, toxic int",
+    "labels": "doc_id long, quality long, toxic long",
     "conversations": "conv_id long, turn long, role string, text string",
 }
 
