@@ -203,28 +203,34 @@ def _score(
 
 
 def _score_by_messages(texts: DataFrame, model: NgramModel) -> DataFrame:
-    """Deal the texts into sheaves. Each asks the blocks once for every n-gram it has."""
+    """Deal the texts into sheaves. Each asks the blocks once for every n-gram it has.
+
+    An answer names its question by `place` in the sheaf's sorted keys, which costs next to nothing.
+    """
     shape, schema = model.shape, arrow_schema(SCORES)
     n_sheaves = buckets_for(texts.agg(text_bytes()).first()[0])
-    questions = Packets({"key": "u8", "sheaf": "u4"}, shape.n_buckets)
-    answers = Packets({"key": "u8", "level": "u1", "count": "i8"}, n_sheaves)
+    questions = Packets({"key": "u8", "sheaf": "u4", "place": "u4"}, shape.n_buckets)
+    answers = Packets({"place": "u4", "level": "u1", "count": "i8"}, n_sheaves)
+
+    def keys_of(sheaf: pa.Table) -> np.ndarray:
+        return distinct(np.concatenate(Ngrams(sheaf["text"].combine_chunks(), shape.order).keys))
 
     def ask(sheaf: pa.Table) -> pa.Table:
-        keys = distinct(np.concatenate(Ngrams(sheaf["text"].combine_chunks(), shape.order).keys))
-        sender = np.full(len(keys), sheaf["bucket"][0].as_py())
-        return questions.pack(scale_down(keys, shape.n_buckets), key=keys, sheaf=sender)
+        keys = keys_of(sheaf)
+        sender, places = np.full(len(keys), sheaf["bucket"][0].as_py()), np.arange(len(keys))
+        buckets = scale_down(keys, shape.n_buckets)
+        return questions.pack(buckets, key=keys, sheaf=sender, place=places)
 
     def answer(bucket: pa.Table, block: pa.Table) -> pa.Table:
         asked = questions.unpack(bucket)
         counts = Counts([row | {"bucket": 0} for row in block.to_pylist()], n_buckets=1)
-        levels = counts.filter.levels(asked["key"])
-        keys, senders, levels = (c[levels > 0] for c in (asked["key"], asked["sheaf"], levels))
-        return answers.pack(senders, key=keys, level=levels, count=counts.of_words(keys))
+        levels, exact = counts.filter.levels(asked["key"]), counts.of_words(asked["key"])
+        return answers.pack(asked["sheaf"], place=asked["place"], level=levels, count=exact)
 
     def score(bucket: pa.Table, sheaf: pa.Table) -> pa.Table:
         told = answers.unpack(bucket)
-        order = np.argsort(told["key"])
-        known, levels, counts = told["key"][order], told["level"][order], told["count"][order]
+        order = np.argsort(told["place"])
+        known, levels, counts = keys_of(sheaf), told["level"][order], told["count"][order]
 
         def levels_of(keys: np.ndarray, ceilings: np.ndarray | int) -> np.ndarray:
             return np.minimum(_look_up(keys, known, levels), ceilings)
