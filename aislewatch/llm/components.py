@@ -1,4 +1,4 @@
-"""Connected components of a graph with long ids, without bringing its links to the driver."""
+"""Connected components of a graph with long ids, without ever collecting its links."""
 
 import math
 
@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewatch.primitives.staging import materialize
+from aislewatch.primitives.staging import as_lookup, materialize
 
 LINKS_PER_TASK = 1_000_000
 
@@ -18,7 +18,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     """`node` and `component`, the smallest id it reaches, for each node that isn't that id itself.
 
     `links` has two columns of ids. They are dealt out by their larger end, so a hub's links spread
-    over all tasks. Each task contracts its share to stars, and every star's centre then passes its
+    over all tasks. Each task reduces its share to stars, and every star's centre then passes its
     nodes on to its own centre, until the stars no longer touch.
     """
     links = links.toDF("a", "b").select(
@@ -28,12 +28,12 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     while True:
         n_shares = max(math.ceil(n_links / links_per_task), 1)
         shares = links.withColumn("share", F.pmod(dealt_by, F.lit(n_shares))).groupBy("share")
-        stars = materialize(shares.applyInArrow(_contract, _LABELS))
+        stars = materialize(shares.applyInArrow(_as_stars, _LABELS))
         if n_shares == 1:
             return stars
         centres = stars.groupBy(F.col("node").alias("centre")).agg(F.min("component").alias("up"))
         links = materialize(
-            stars.join(centres, F.col("component") == F.col("centre"), "left")
+            stars.join(as_lookup(centres), F.col("component") == F.col("centre"), "left")
             .groupBy("node", F.coalesce("up", "component").alias("component"))
             .agg(F.count("up").alias("n_moved"))
         )
@@ -44,7 +44,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
             return links
 
 
-def _contract(links: pa.Table) -> pa.Table:
+def _as_stars(links: pa.Table) -> pa.Table:
     """Union-find over all links at once: hook roots to smaller roots, then flatten the trees."""
     ids, ends = np.unique([links["node"], links["component"]], return_inverse=True)
     roots = np.arange(len(ids))

@@ -5,9 +5,9 @@
 3. Two nodes of a bucket are a candidate if the XOR of their odd sketches has few enough ones.
 4. Candidates are confirmed on their full shingle sets, and the links form components.
 
-Only the components matter, so a bucket's pairs are never listed. Each round compares a few anchors
+Only the components matter, so a bucket's pairs are never listed. Each pass compares a few anchors
 with the members of other components, and each component confirms only its closest candidates. Both
-allowances grow from round to round until no candidate between two components is left. A group of a
+allowances grow from pass to pass until no candidate between two components is left. A group of a
 million near copies thus costs about a million comparisons per band, and loses no link.
 """
 
@@ -89,7 +89,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     )
     labelled = _with_components(nodes, _link(nodes, texts, similarity))
     firsts = labelled.groupBy("component").agg(F.min(F.struct(*_ROW_KEY)).alias("first"))
-    by_set = labelled.join(firsts, "component").select("fingerprint", "first")
+    # Spark can split a giant component over tasks only if the other side is no fresh aggregate.
+    by_set = labelled.join(as_lookup(firsts), "component").select("fingerprint", "first")
     grouped = rows.where(takes_part).join(by_set, "fingerprint")
     alone = rows.where(~takes_part).withColumn("first", F.struct(*_ROW_KEY))
     return grouped.unionByName(alone).select(
