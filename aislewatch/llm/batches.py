@@ -1,5 +1,7 @@
 """Running array code over texts in Spark tasks, a bounded number of bytes at a time."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
@@ -29,8 +31,7 @@ def chunks(
             end = max(np.searchsorted(bounds, bounds[start] + max_bytes, "right") - 1, start + 1)
             yield batch.slice(start, end - start)
             start = end
-        # Workers outlive their tasks, and Arrow would keep what it once needed.
-        pa.default_memory_pool().release_unused()
+        _release_freed_memory()
 
 
 def arrow_schema(columns: str) -> pa.Schema:
@@ -79,3 +80,10 @@ def text_bytes() -> Column:
     """An aggregate: the weight of the rows as `chunks` reckons it."""
     each = F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES
     return F.coalesce(F.sum(each), F.lit(0))
+
+
+def _release_freed_memory() -> None:
+    """Workers outlive their tasks, and both Arrow and glibc would keep what they once needed."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewatch.llm.arrays import covered, mix, ranges, repeated, run_heads, scale_down, sums
-from aislewatch.llm.batches import MEGABYTE, annotate, arrow_schema, chunks, text_bytes, unused_name
+from aislewatch.llm.batches import annotate, arrow_schema, chunks, text_bytes, unused_name
 from aislewatch.llm.packets import PACKETS, Packets, Records, buckets_for
 from aislewatch.llm.words import SPANS, Words, rolling_hashes
 from aislewatch.primitives.staging import broadcast_if_small, materialize
@@ -73,7 +73,7 @@ def _repeated_runs(texts: DataFrame, width: int, n_buckets: int) -> DataFrame:
     schema = arrow_schema(_RUNS)
 
     def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, 4 * MEGABYTE):
+        for chunk in chunks(batches):
             seen = _mark_repeats(_windows_of(chunk, width, n_buckets))
             yield from windows.pack(seen.pop("bucket"), **seen).to_batches()
 
