@@ -67,19 +67,19 @@ def train_ngram_model(docs: DataFrame, order: int = 2) -> NgramModel:
     counted = Packets({"key": "u8", "count": "i8", "is_word": "?"}, n_buckets, _add_up)
     schema = arrow_schema(_BLOCKS)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
         for chunk in chunks(batches, 4 * MEGABYTE):
             ngrams = Ngrams(chunk["text"], order)
             for n, (keys, usable) in enumerate(zip(ngrams.keys, ngrams.usable), 1):
                 keys, counts = np.unique(keys[usable], return_counts=True)
                 fields = {"key": keys, "count": counts, "is_word": np.full(len(keys), n == 1)}
-                yield from counted.pack(scale_down(keys, n_buckets), **fields).to_batches()
+                yield {"bucket": scale_down(keys, n_buckets), **fields}
 
     def fill(bucket: pa.Table) -> pa.Table:
         return pa.Table.from_pylist([_block_of(_add_up(counted.unpack(bucket)))], schema)
 
-    by_key = counted.by_bucket(texts.mapInArrow(count, PACKETS))
-    blocks = materialize(by_key.applyInArrow(fill, _BLOCKS))
+    packets = texts.mapInArrow(lambda batches: counted.pack_all(count(batches)), PACKETS)
+    blocks = materialize(counted.by_bucket(packets).applyInArrow(fill, _BLOCKS))
     n_bytes = F.octet_length("bits") + F.octet_length("words") + F.octet_length("word_counts")
     totals = blocks.agg(F.sum("n_tokens"), F.sum("n_words"), F.sum(n_bytes)).first()
     return NgramModel(blocks, ModelShape(order, n_buckets, *(total or 0 for total in totals)))

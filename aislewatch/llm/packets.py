@@ -5,7 +5,7 @@ a bucket as one compressed binary value, a packet, and Spark groups the packets.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +22,9 @@ BUCKET_TEXT_BYTES = 4 * MEGABYTE
 MIN_BUCKETS = 32
 FAN_OUT = 8192
 
+# Smaller packets hardly compress. A task gathers at most `FAN_OUT` times as many records.
+PACKET_RECORDS = 96
+
 # One array per field, and one with each record's `bucket`.
 Records = dict[str, np.ndarray]
 
@@ -50,6 +53,20 @@ class Packets:
         """Rows of `PACKETS`."""
         return self._pack({"bucket": buckets, **columns}, self._widths()[0])
 
+    def pack_all(self, parts: Iterable[Records]) -> Iterator[pa.RecordBatch]:
+        """Rows of `PACKETS` for records that come in parts.
+
+        Parts are gathered until they fill the packets, which would otherwise shrink as the corpus,
+        and with it the number of buckets, grows.
+        """
+        types, width = self._types(), self._widths()[0]
+        n_wanted = PACKET_RECORDS * math.ceil(self.n_buckets / width)
+        narrowed = ({name: np.asarray(part[name], types[name]) for name in types} for part in parts)
+        for some in _gathered(narrowed, n_wanted):
+            columns = {name: np.concatenate([part.pop(name) for part in some]) for name in types}
+            yield from self._pack(columns, width).to_batches()
+            columns.clear()
+
     def by_bucket(self, packets: DataFrame) -> GroupedData:
         """One group per bucket, to be read with `unpack`."""
         widths = self._widths()
@@ -103,3 +120,16 @@ class Packets:
         while widths[0] * FAN_OUT < self.n_buckets:
             widths.insert(0, widths[0] * FAN_OUT)
         return widths
+
+
+def _gathered(parts: Iterable[Records], n_wanted: int) -> Iterator[list[Records]]:
+    """Successive parts in lists of at least `n_wanted` records; the last may have fewer."""
+    waiting, n_waiting = [], 0
+    for part in parts:
+        waiting.append(part)
+        n_waiting += len(part["bucket"])
+        if n_waiting >= n_wanted:
+            yield waiting
+            waiting, n_waiting = [], 0
+    if waiting:
+        yield waiting

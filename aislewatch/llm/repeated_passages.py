@@ -73,9 +73,8 @@ def _repeated_runs(texts: DataFrame, width: int, n_buckets: int) -> DataFrame:
     schema = arrow_schema(_RUNS)
 
     def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            seen = _mark_repeats(_windows_of(chunk, width, n_buckets))
-            yield from windows.pack(seen.pop("bucket"), **seen).to_batches()
+        seen = (_windows_of(chunk, width, n_buckets) for chunk in chunks(batches))
+        return windows.pack_all(map(_mark_repeats, seen))
 
     def find_repeats(bucket: pa.Table) -> pa.Table:
         seen = _mark_repeats(windows.unpack(bucket))
