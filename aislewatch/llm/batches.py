@@ -19,13 +19,17 @@ MEGABYTE = 2**20
 # What a row weighs besides its text, which bounds the number of short texts in a chunk.
 ROW_BYTES = 256
 
+_STRING_TYPES = (pa.string(), pa.large_string(), pa.binary(), pa.large_binary())
+
 
 def chunks(
     batches: Iterable[pa.RecordBatch], max_bytes: int = MEGABYTE
 ) -> Iterator[pa.RecordBatch]:
-    """The rows in slices with at most `max_bytes` of `text`. A longer text is a slice by itself."""
+    """The rows in slices with at most `max_bytes` of strings. A longer row is a slice by itself."""
     for batch in batches:
-        bounds = bounds_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy() + ROW_BYTES)
+        strings = [column for column in batch.columns if column.type in _STRING_TYPES]
+        n_bytes = sum(pc.binary_length(column).fill_null(0).to_numpy() for column in strings)
+        bounds = bounds_of(n_bytes + ROW_BYTES)
         start = 0
         while start < batch.num_rows:
             end = max(np.searchsorted(bounds, bounds[start] + max_bytes, "right") - 1, start + 1)
