@@ -10,6 +10,7 @@ that repeats the one before is a ditto token, so stutter shows in one bucket, no
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewatch.functions.draws import DEFAULT_SEED, Draws
-from aislewatch.llm.arrays import GOLDEN, scale_down, sums
+from aislewatch.llm.arrays import GOLDEN, factorize, owners_of, scale_down, sums
 from aislewatch.llm.batches import annotate, chunks
 from aislewatch.llm.words import WORDS_AND_MARKS, Words
 from aislewatch.primitives.quantiles import exact_quantiles
-from aislewatch.primitives.staging import materialize
+from aislewatch.primitives.staging import as_lookup, materialize
 
 N_BUCKETS = 2**14
 MAX_TARGET_DOCUMENTS = 500_000
@@ -33,12 +34,26 @@ PRIOR_COUNT = 8.0
 # Weights compare passages of equal length, so a longer text counts as its average passage.
 PASSAGE_TOKENS = 128
 
-# By default k is the number of documents that are not over e**10 times likelier as raw text.
-MIN_LOG_WEIGHT = -10.0
+# k is the number of documents that weigh at most e**10 times less than this quantile of the target
+# texts. Without the margin, that share of all text like the target would be lost.
+TARGET_QUANTILE = 0.01
+LOG_WEIGHT_MARGIN = 10.0
 
 _DITTO = 0x2545F4914F6CDD1D
 
 
+def select_like(docs: DataFrame, targets: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Fit as `fit_log_ratios` does, and `resample` with room for all text resembling the target.
+
+    That is text whose log weight is at most `LOG_WEIGHT_MARGIN` below the `TARGET_QUANTILE` of the
+    distinct texts in the target model. Without any target text, all rows are kept.
+    """
+    sample = _sample(targets, MAX_TARGET_DOCUMENTS)
+    counts = _count_ngrams(docs, sample, N_BUCKETS)
+    min_log_weight = _low_target_weight(docs, sample, counts) - LOG_WEIGHT_MARGIN
+    return resample(docs, counts.log_ratios(), min_log_weight=min_log_weight, seed=seed)
+
+
 def fit_log_ratios(
     docs: DataFrame,
     targets: DataFrame,
@@ -48,37 +63,13 @@ def fit_log_ratios(
 ) -> np.ndarray:
     """For each bucket, the log of its probability in target text over that in raw text.
 
-    The raw model counts every row of `docs`, repeats included. The target model counts those whose
-    `doc_id` is in `targets`, or in a sample of at most `max_target_documents` if there are more.
-    Without any target text, all ratios are one.
-    """
-    ids, draw = targets.select("doc_id").dropna(), F.xxhash64("doc_id")
-    drawn = ids.where(F.pmod(draw, F.lit(max(ids.count(), 1))) < max_target_documents)
-    sample = drawn.distinct().orderBy(draw).limit(max_target_documents)
-    marked = docs.select("doc_id", F.col("text").cast("string")).join(
-        F.broadcast(sample.withColumn("is_target", F.lit(True))), "doc_id", "left"
-    )
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(2 * n_buckets, np.int64)
-        for chunk in chunks(batches):
-            words = Words(chunk["text"], WORDS_AND_MARKS, lower=True)
-            is_target = chunk["is_target"].is_valid().to_numpy(zero_copy_only=False)
-            half = np.repeat(n_buckets * is_target, words.counts)
-            for buckets in _hashed_ngrams(words, n_buckets):
-                counts += np.bincount(half + buckets, minlength=len(counts))
-        cells = np.flatnonzero(counts)
-        yield pa.record_batch({"cell": cells, "n": counts[cells]})
+    Both models count a text once, however many rows have it. The raw model counts every text of
+    `docs`. The target model counts those with a `doc_id` in `targets`, or in a sample of at most
+    `max_target_documents` if there are more. Without any target text, all ratios are one.
 
-    partial = marked.drop("doc_id").mapInArrow(count, "cell long, n long")
-    totals = partial.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.bincount(totals["cell"].to_numpy(), totals["n"].to_numpy(), 2 * n_buckets)
-    raw, target = counts[:n_buckets] + counts[n_buckets:], counts[n_buckets:]
-    if not target.any():
-        return np.zeros(n_buckets)
-    # The occurrence being weighed is itself in the raw counts, and is left out.
-    expected = np.maximum(raw - 1, 0) * target.sum() / raw.sum()
-    return np.log((target + PRIOR_COUNT) / (expected + PRIOR_COUNT))
+    Texts are shuffled only if too many of them have copies for their hashes to be broadcast.
+    """
+    return _count_ngrams(docs, _sample(targets, max_target_documents), n_buckets).log_ratios()
 
 
 def weigh(docs: DataFrame, log_ratios: np.ndarray, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -91,8 +82,7 @@ def weigh(docs: DataFrame, log_ratios: np.ndarray, seed: int = DEFAULT_SEED) ->
     def log_weights(chunk: pa.RecordBatch) -> dict:
         words = Words(chunk["text"], WORDS_AND_MARKS, lower=True)
         unigrams, bigrams = _hashed_ngrams(words, len(log_ratios))
-        totals = sums(log_ratios[unigrams] + log_ratios[bigrams], words.bounds, float)
-        return {"log_weight": totals / np.maximum(words.counts / PASSAGE_TOKENS, 1)}
+        return {"log_weight": _per_passage(log_ratios[unigrams] + log_ratios[bigrams], words)}
 
     gumbel = -F.log(-F.log(Draws(seed, "doc_id", F.round("log_weight")).uniform("gumbel")))
     weighed = annotate(docs, "log_weight double", log_weights)
@@ -100,21 +90,115 @@ def weigh(docs: DataFrame, log_ratios: np.ndarray, seed: int = DEFAULT_SEED) ->
 
 
 def resample(
-    docs: DataFrame, log_ratios: np.ndarray, *, k: int | None = None, seed: int = DEFAULT_SEED
+    docs: DataFrame,
+    log_ratios: np.ndarray,
+    *,
+    k: int | None = None,
+    min_log_weight: float = -LOG_WEIGHT_MARGIN,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Add the columns of `weigh`, and `kept` for the `k` rows with the largest `sample_key`.
 
-    By default `k` is the number of rows with a `log_weight` of at least `MIN_LOG_WEIGHT`, which
-    makes this a filter that has room for all text resembling the target. Repeated rows tie, and
-    rows that tie for the last place are all kept. Texts are neither shuffled nor stored: they are
-    weighed once to find the k-th key, and again to be compared with it.
+    By default `k` is the number of rows with a `log_weight` of at least `min_log_weight`, which
+    `select_like` takes from the target texts. Repeated rows tie, and rows that tie for the last
+    place are all kept. Texts are neither shuffled nor stored: they are weighed once to find the
+    k-th key, and again to be compared with it.
     """
     weighed = weigh(docs, log_ratios, seed)
     keys = materialize(weighed.select("log_weight", "sample_key"))
-    n_rows, n_alike = keys.agg(F.count("*"), F.count_if(keys.log_weight >= MIN_LOG_WEIGHT)).first()
+    n_rows, n_alike = keys.agg(F.count("*"), F.count_if(keys.log_weight >= min_log_weight)).first()
     return weighed.withColumn("kept", _in_top(keys, n_alike if k is None else k, n_rows))
 
 
+@dataclass(frozen=True)
+class _Counts:
+    """How often each bucket occurs in all distinct texts, and in those of the target."""
+
+    raw: np.ndarray
+    target: np.ndarray
+
+    def log_ratios(self) -> np.ndarray:
+        return self._log_ratios(self.raw, self.target, self.target.sum())
+
+    def held_out_weights(self, words: Words) -> np.ndarray:
+        """The log weight that each target text would have if it alone weren't in the target.
+
+        Its own counts would make it heavier than like text that the target model hasn't seen.
+        """
+        buckets = np.concatenate(_hashed_ngrams(words, len(self.raw)))
+        texts = np.tile(owners_of(words.counts), 2)
+        _, _, cells = factorize(texts * len(self.raw) + buckets)
+        in_others = self.target[buckets] - np.bincount(cells)[cells]
+        n_others = self.target.sum() - 2 * words.counts[texts]
+        log_ratios = self._log_ratios(self.raw[buckets], in_others, n_others)
+        return _per_passage(log_ratios[: len(words)] + log_ratios[len(words) :], words)
+
+    def _log_ratios(
+        self, raw: np.ndarray, target: np.ndarray, n_target: float | np.ndarray
+    ) -> np.ndarray:
+        # The occurrence being weighed is itself in the raw counts, and is left out.
+        expected = np.maximum(raw - 1, 0) * n_target / max(self.raw.sum(), 1)
+        return np.log((target + PRIOR_COUNT) / (expected + PRIOR_COUNT))
+
+
+def _sample(targets: DataFrame, max_documents: int) -> DataFrame:
+    ids, draw = targets.select("doc_id").dropna(), F.xxhash64("doc_id")
+    drawn = ids.where(F.pmod(draw, F.lit(max(ids.count(), 1))) < max_documents)
+    return drawn.distinct().orderBy(draw).limit(max_documents)
+
+
+def _count_ngrams(docs: DataFrame, sample: DataFrame, n_buckets: int) -> _Counts:
+    """Each row counts as one over the number of rows with its text."""
+    marked = docs.select("doc_id", F.col("text").cast("string"), _text_hash()).join(
+        F.broadcast(sample.withColumn("is_target", F.lit(True))), "doc_id", "left"
+    )
+    groups = marked.groupBy("text_hash").agg(
+        F.count("*").alias("n_copies"), F.max("is_target").alias("has_target")
+    )
+    shared = marked.join(as_lookup(groups.where("n_copies > 1")), "text_hash", "left").select(
+        "text",
+        F.coalesce("has_target", "is_target").alias("is_target"),
+        (1 / F.coalesce("n_copies", F.lit(1))).alias("share"),
+    )
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(2 * n_buckets)
+        for chunk in chunks(batches):
+            words = Words(chunk["text"], WORDS_AND_MARKS, lower=True)
+            is_target = chunk["is_target"].is_valid().to_numpy(zero_copy_only=False)
+            half = np.repeat(n_buckets * is_target, words.counts)
+            shares = np.repeat(chunk["share"].to_numpy(), words.counts)
+            for buckets in _hashed_ngrams(words, n_buckets):
+                counts += np.bincount(half + buckets, shares, len(counts))
+        cells = np.flatnonzero(counts)
+        yield pa.record_batch({"cell": cells, "n": counts[cells]})
+
+    partial = shared.mapInArrow(count, "cell long, n double")
+    totals = partial.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    # The shares of a text add up to one, so rounding gives exact counts in any order of summing.
+    counts = np.rint(np.bincount(totals["cell"].to_numpy(), totals["n"].to_numpy(), 2 * n_buckets))
+    return _Counts(raw=counts[:n_buckets] + counts[n_buckets:], target=counts[n_buckets:])
+
+
+def _low_target_weight(docs: DataFrame, sample: DataFrame, counts: _Counts) -> float:
+    """The `TARGET_QUANTILE` of the held-out weights of the distinct target texts; 0 without any."""
+
+    def held_out(chunk: pa.RecordBatch) -> dict:
+        return {"value": counts.held_out_weights(Words(chunk["text"], WORDS_AND_MARKS, lower=True))}
+
+    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id", "semi")
+    weighed = annotate(texts.select("text", _text_hash()), "value double", held_out)
+    values = weighed.groupBy("text_hash").agg(F.min("value").alias("value"))
+    values = materialize(values.select(F.lit(0).alias("corpus"), "value"))
+    found = exact_quantiles(values, ["corpus"], {"low": TARGET_QUANTILE}).first()
+    return found["low"] if found else 0.0
+
+
+def _per_passage(log_ratios: np.ndarray, words: Words) -> np.ndarray:
+    """Each text's sum over its tokens, scaled to one passage if it is longer."""
+    return sums(log_ratios, words.bounds, float) / np.maximum(words.counts / PASSAGE_TOKENS, 1)
+
+
 def _in_top(keys: DataFrame, k: int, n_rows: int) -> Column:
     """Whether `sample_key` is among the k largest, by a cutoff that is found without a sort."""
     if not 0 < k < n_rows:
@@ -125,6 +209,10 @@ def _in_top(keys: DataFrame, k: int, n_rows: int) -> Column:
     return F.col("sample_key") >= found.first()["cutoff"]
 
 
+def _text_hash() -> Column:
+    return F.xxhash64(F.col("text").cast("string")).alias("text_hash")
+
+
 def _hashed_ngrams(words: Words, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """For each token, the bucket of itself and that of the pair which it ends."""
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from aislewatch.llm.chat import format_chats
 from aislewatch.llm.decontamination import find_contamination
-from aislewatch.llm.importance import fit_log_ratios, resample
+from aislewatch.llm.importance import select_like
 from aislewatch.llm.language_id import fit_language_model, predict_language
 from aislewatch.llm.near_duplicates import Similarity, near_duplicate_groups
 from aislewatch.llm.ngram_model import score_documents, train_ngram_model
@@ -107,7 +107,7 @@ def select_like_labelled(docs: DataFrame, data_dir: str) -> DataFrame:
     """Resample `docs` towards those of them that the folder's labels call good and not toxic."""
     labels = read_corpus_table(docs.sparkSession, data_dir, "labels")
     targets = labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1))
-    return resample(docs, fit_log_ratios(docs, targets))
+    return select_like(docs, targets)
 
 
 def _fold(n_folds: int) -> Column:

@@ -5,6 +5,9 @@ import numpy as np
 import pytest
 
 from aislewatch.llm.importance import fit_log_ratios, resample
+from aislewatch.llm.queries import select_like_labelled
+from aislewatch.llm.tables import COLUMNS
+from aislewatch.primitives import staging
 from tests.llm.corpus import ODD_TEXTS, documents, frame, prose, with_clashing
 
 
@@ -21,6 +24,42 @@ def test_text_like_the_target_stays_and_junk_goes(spark):
     assert sorted(row.doc_id for row in kept) == list(range(300))
 
 
+@pytest.mark.parametrize(
+    ("ending", "n_labelled"),
+    [("", 80), ("", 0), (" {}", 160)],
+    ids=["labelled copies", "unlabelled copies", "labelled near copies"],
+)
+def test_a_clean_group_with_a_third_of_the_rows_costs_no_clean_text(
+    spark, tmp_path, ending, n_labelled
+):
+    rng = random.Random(7)
+    vocabulary = prose(rng, 300)
+    clean = [" ".join(rng.choices(vocabulary, k=rng.randint(100, 300))) for _ in range(360)]
+    # Made up for the test: one text many times over, and junk with symbols after every word.
+    copied = " ".join(rng.choices(vocabulary, k=900))
+    group = [copied + ending.format(n) for n in range(200)]
+    junk = ["$$$ ".join(rng.choices(vocabulary, k=80)) for _ in range(40)]
+    labels = [(n, 1) for n in (*range(150), *range(360, 360 + n_labelled))]
+    frame(spark, COLUMNS["labels"], labels).write.parquet(f"{tmp_path}/labels")
+    docs = documents(spark, enumerate(clean + group + junk))
+    kept = select_like_labelled(docs, str(tmp_path)).where("kept").select("doc_id").collect()
+    assert sorted(row.doc_id for row in kept) == list(range(560))
+
+
+@pytest.mark.parametrize("max_broadcast_rows", [staging.MAX_BROADCAST_ROWS, 0])
+def test_a_text_counts_once_and_is_target_text_if_any_copy_is(
+    spark, monkeypatch, max_broadcast_rows
+):
+    monkeypatch.setattr(staging, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    rng = random.Random(8)
+    rows = [(n, " ".join(prose(rng, 40))) for n in range(20)]
+    once = documents(spark, rows)
+    copies = [*((n, rows[n % 7][1]) for n in range(20, 70)), rows[0], rows[9], (None, rows[1][1])]
+    often = documents(spark, rows + copies)
+    targets = once.where("doc_id < 4")
+    assert np.array_equal(fit_log_ratios(often, targets), fit_log_ratios(once, targets))
+
+
 def test_the_top_k_is_exact_and_drawn_in_proportion_to_weight(spark):
     docs = documents(spark, [(n, "a" if n % 2 else "") for n in range(20_000)])
     rows = resample(docs, np.full(16, math.log(3) / 2), k=1000).collect()
