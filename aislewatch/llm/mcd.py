@@ -77,16 +77,34 @@ def fit_mcd(
     return broadcast_if_small(estimates, n_strata)
 
 
-def squared_distance(n_dimensions: int) -> Column:
-    """The squared Mahalanobis distance of `vector` under the estimate that is joined to it."""
-    whitened = (
-        " + ".join(
-            f"whitening[{row * n_dimensions + n}] * (vector[{n}] - centre[{n}])"
-            for n in range(row + 1)
-        )
+def squared_distance(n_dimensions: int, noise: Sequence[Column] = ()) -> Column:
+    """The squared Mahalanobis distance of `vector` under the estimate that is joined to it.
+
+    `noise` has variances of the row's own, which are added to those of the last coordinates.
+    """
+    weights = [
+        [f"whitening[{row * n_dimensions + n}]" for n in range(row + 1)]
         for row in range(n_dimensions)
-    )
-    return F.expr(" + ".join(f"pow({coordinate}, 2)" for coordinate in whitened))
+    ]
+    whitened = [
+        F.expr(" + ".join(f"{w} * (vector[{n}] - centre[{n}])" for n, w in enumerate(row)))
+        for row in weights
+    ]
+    # The whitening is triangular, so the noise stays in the last coordinates. Those are whitened
+    # again, by elimination on the covariance that it gives them.
+    noisy = range(n_dimensions - len(noise), n_dimensions)
+    covariance = {(a, b): F.lit(float(a == b)) for a, b in combinations_with_replacement(noisy, 2)}
+    for n, variance in zip(noisy, noise):
+        for a, b in combinations_with_replacement(range(n, n_dimensions), 2):
+            covariance[a, b] += F.expr(f"{weights[a][n]} * {weights[b][n]}") * variance
+    for n in noisy:
+        for a in range(n + 1, n_dimensions):
+            slope = covariance[n, a] / covariance[n, n]
+            whitened[a] -= slope * whitened[n]
+            for b in range(a, n_dimensions):
+                covariance[a, b] -= slope * covariance[n, b]
+        whitened[n] /= F.sqrt(covariance[n, n])
+    return sum(F.pow(coordinate, 2) for coordinate in whitened)
 
 
 class Estimate:

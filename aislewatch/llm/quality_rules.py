@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewatch.llm.mcd import VECTORS_PER_TASK, chi_square_quantile, fit_mcd, squared_distance
-from aislewatch.llm.text_statistics import STATISTICS, with_text_statistics
+from aislewatch.llm.text_statistics import REPEAT_WORDS, STATISTICS, with_text_statistics
 from aislewatch.primitives.staging import as_lookup, materialize
 
 MIN_WORDS = 50
@@ -56,7 +56,7 @@ def judge_quality(
         vectors.select("stratum", "stratum_size", "vector", "draw"), floors, vectors_per_task
     )
     columns = ["doc_id", "lang", "source", *STATISTICS, "base_failed"]
-    distance = F.sqrt(squared_distance(len(floors)))
+    distance = F.sqrt(squared_distance(len(floors), _sampling_variances()))
     judged = vectors.join(estimates, "stratum").select(*columns, distance.alias("distance"))
     failed = measured.where("base_failed").select(columns)
     cutoff = chi_square_quantile(cutoff_deviations, len(floors)) ** 0.5
@@ -69,7 +69,8 @@ def _coordinates() -> list[tuple[Column, float]]:
     """Each coordinate with the floor of its standard deviation.
 
     Logarithms make sizes about Gaussian, and the arcsine of the root evens out the variance of
-    shares.
+    shares. The last two get each text's `_sampling_variances` on top of their floor, which is for
+    the repetition that even a very long text has by nature.
     """
 
     def share(part: str, whole: str) -> Column:
@@ -82,11 +83,20 @@ def _coordinates() -> list[tuple[Column, float]]:
         (share("n_punctuation", "word_chars"), 0.03),
         (share("n_capitals", "word_chars"), 0.06),
         (share("n_digits", "word_chars"), 0.10),
-        (share("n_dup_lines", "n_lines"), 0.20),
-        (share("n_repeat_words", "n_words"), 0.20),
+        (share("n_dup_lines", "n_lines"), 0.10),
+        (share("n_repeat_words", "n_words"), 0.10),
     ]
 
 
+def _sampling_variances() -> list[Column]:
+    """How much the shares of duplicate lines and of repeated words vary by chance in one text.
+
+    The arcsine of the root of a share of n trials has a variance of 1 / 4n, so a short text may
+    repeat more of itself than a long one. Words are repeated in runs, which count as one trial.
+    """
+    return [0.25 / F.col("n_lines"), 0.25 * REPEAT_WORDS / F.col("n_words")]
+
+
 def _strata(docs: DataFrame, min_documents: int) -> DataFrame:
     """The `stratum` and `stratum_size` of each `origin`."""
     origins = docs.groupBy("origin", "lang").count()

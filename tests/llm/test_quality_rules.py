@@ -3,6 +3,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from aislewatch.llm.mcd import fast_mcd, fit_mcd, squared_distance
 from aislewatch.llm.quality_rules import judge_quality
@@ -54,6 +55,37 @@ def test_what_is_an_outlier_depends_on_the_source(spark):
     assert {row.doc_id for row in rejected} == {*range(15), *range(100, 115), *range(200, 205)}
 
 
+def test_long_pages_of_mostly_duplicate_lines_go_and_short_ones_stay(spark):
+    rng = random.Random(15)
+
+    def lines(n_lines: int, n_words: int) -> list[str]:
+        return [" ".join(prose(rng, n_words)) for _ in range(n_lines)]
+
+    # Pages made up for the test: a short line over and over, and texts that repeat a part.
+    pages = [
+        lines(20, 18) + ["badge faced"] * 80,
+        lines(60, 18) + ["badge faced"] * 140,
+        lines(1, 200) + ["badge faced"] * 4,
+        lines(900, 18) + lines(50, 18) * 2,
+        *(lines(rng.randint(5, 40), 18) for _ in range(100)),
+    ]
+    docs = documents(spark, [(n, "\n".join(page)) for n, page in enumerate(pages)])
+    rejected = judge_quality(docs).where("not kept").collect()
+    assert {(row.doc_id, row.base_failed) for row in rejected} == {(0, False), (1, False)}
+
+
+def test_a_rows_own_noise_is_added_to_the_last_variances(spark):
+    generator = np.random.default_rng(16)
+    covariance = np.cov(generator.normal(size=(4, 6)))
+    (vector, centre), noise = generator.normal(size=(2, 4)), [0.5, 0.1, 2.0]
+    whitening = np.linalg.inv(np.linalg.cholesky(covariance)).ravel()
+    columns = "vector array<double>, centre array<double>, whitening array<double>"
+    row = frame(spark, columns, [(vector, centre, whitening)])
+    (found,) = row.select(squared_distance(4, [F.lit(variance) for variance in noise])).first()
+    inverse = np.linalg.inv(covariance + np.diag([0, *noise]))
+    assert found == pytest.approx((vector - centre) @ inverse @ (vector - centre))
+
+
 def test_distributed_c_steps_agree_with_those_in_one_task_and_ignore_a_fifth_of_outliers(spark):
     generator, covariance = np.random.default_rng(14), [[4.0, 1.8], [1.8, 1.0]]
     points = generator.multivariate_normal([10, -5], covariance, 6000)
