@@ -1,5 +1,7 @@
 """Failure forecasts: when will a channel's recent trend reach its critical level?"""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,10 @@ LOOKBACK_MS = 300_000
 HORIZON_S = 1800
 TICK_MS = 20_000
 
+# Points that one task fits lines to. It holds the sums of all of them, a kilobyte or two a point.
+MIN_POINTS_PER_TASK = 20_000
+MAX_POINTS_PER_TASK = 200_000
+
 # The method's name in the predictions table.
 MODEL_NAME = "regressione lineare (OLS)"
 
@@ -63,9 +69,11 @@ def rolling_forecasts(
     Each hour of a series is resampled once, together with the lookback before it. A point serves
     every tick whose lookback holds the readings it rests on. Points that serve the same ticks are
     summed up together, and each tick merges those sums, all without another shuffle.
+
+    The totals are scanned at once, to choose the number of tasks.
     """
     sliced = _TICKS.overlap(_TICKS.cut(totals), _TICKS.in_last(LOOKBACK_MS), step=1)
-    buckets = _buckets_as_seen_by_ticks(sliced.repartition(*_TICKS.keys, SLICE))
+    buckets = _buckets_as_seen_by_ticks(sliced.repartition(_n_tasks(totals), *_TICKS.keys, SLICE))
     rests_on = F.when(F.col("point_ts") == F.col("bucket_ts"), F.col("bucket_ts"))
     expiry = floor_to(rests_on.otherwise(F.col("previous_ts")) + LOOKBACK_MS, TICK_MS)
     last_tick_of_slice = F.col(SLICE) + (_TICKS.slice_width - TICK_MS)
@@ -124,6 +132,20 @@ def backtest_forecasts(telemetry: DataFrame) -> DataFrame:
     )
 
 
+def _n_tasks(totals: DataFrame) -> int:
+    """Enough tasks to keep each near `MAX_POINTS_PER_TASK` or below, and the cores busy.
+
+    Spark would size them by the shuffled bytes, which filling gaps and serving ticks multiply many
+    times over. So what counts is the time that a series covers, and the lookback that outlasts it.
+    """
+    covered_ms = (F.max("tick") - F.min("tick") + LOOKBACK_MS).alias("covered_ms")
+    slices = _TICKS.summarize(_TICKS.cut(totals), covered_ms)
+    n_points = (slices.select(F.sum("covered_ms")).first()[0] or 0) // trends.BUCKET_MS
+    n_cores = totals.sparkSession.sparkContext.defaultParallelism
+    n_worthwhile = min(n_cores, n_points // MIN_POINTS_PER_TASK)
+    return max(1, n_worthwhile, math.ceil(n_points / MAX_POINTS_PER_TASK))
+
+
 def _buckets_as_seen_by_ticks(totals: DataFrame) -> DataFrame:
     """Each bucket's mean `value` for the ticks from `first_tick` to `last_tick` (null: no end).
 

@@ -1,4 +1,5 @@
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 from aislewatch.jobs.forecasting import run_failure_forecast
 from aislewatch.operators.forecast import backtest_forecasts
 from aislewatch.operators.risk import lead_label, risk_board
+from aislewatch.plans.evaluation import effectiveness_report
 from aislewatch.plans.sql import plain_sql
 from aislewatch.sources.tables import read_table
 from tests.builders import at, numbered, reading, unruly_telemetry, write_rows, write_tables
@@ -17,6 +19,23 @@ def ramp(channel: str, start: float, rate_per_s: float, seconds: int, **fields)
     return [reading(second, **{channel: value}, **fields) for second, value in values.items()]
 
 
+def fitting_tasks(plans: list[str]) -> int:
+    """The fewest tasks that the plans can fit their lines in. Unless told, Spark may use one."""
+    fixed = re.findall(r"slice_start#\d+L, (\d+)\), REPARTITION_BY_NUM", "".join(plans))
+    return min(map(int, fixed), default=1)
+
+
+@pytest.fixture(scope="module")
+def sparse_fleet_dir(tmp_path_factory) -> str:
+    """Few bytes but many points: 300 robots report every four minutes, and one more overheats."""
+    quiet = {"motor_current": None, "battery_pct": None}
+    seconds = range(0, 3600, 240)
+    rows = [reading(second, robot_id=f"R{n}", **quiet) for n in range(300) for second in seconds]
+    rows += ramp("motor_temp", 60.0, 0.0517, 600, robot_id="overheating", **quiet)
+    rows.sort(key=lambda row: row["received_ts"])
+    return write_tables(tmp_path_factory.mktemp("sparse"), telemetry=numbered(rows))
+
+
 @pytest.fixture
 def forecast(spark, tmp_path):
     def run(rows: list[dict], without=(), **options) -> list:
@@ -74,6 +93,13 @@ def test_the_backtest_equals_forecasting_each_tick_from_scratch(table, tmp_path)
     assert_same_rows(backtest_forecasts(table("telemetry", rows)), expected)
 
 
+def test_the_report_spreads_a_sparse_fleet_over_tasks(spark, sparse_fleet_dir, stored_plans):
+    expected = sql_rows(sparse_fleet_dir, plain_sql("effectiveness_report"))
+    assert any(row["metric"] == "scenarios" and row["value"] > 20 for row in expected)
+    assert_same_rows(effectiveness_report(spark, sparse_fleet_dir), expected)
+    assert fitting_tasks(stored_plans) >= 2
+
+
 def test_lead_labels_round_halves_upwards(spark):
     labels = {-4.5: "-4s", -0.2: "0s", 59.5: "60s", 90.0: "2min", 3599.0: "60min", 5220.0: "1.5h"}
     row = spark.range(1).select([lead_label(F.lit(seconds)) for seconds in labels]).first()
