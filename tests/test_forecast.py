@@ -8,6 +8,7 @@ from aislewatch.jobs.forecasting import run_failure_forecast
 from aislewatch.operators.forecast import backtest_forecasts
 from aislewatch.operators.risk import lead_label, risk_board
 from aislewatch.plans.evaluation import effectiveness_report
+from aislewatch.plans.forecasting import forecast_loop
 from aislewatch.plans.sql import plain_sql
 from aislewatch.sources.tables import read_table
 from tests.builders import at, numbered, reading, unruly_telemetry, write_rows, write_tables
@@ -100,6 +101,13 @@ def test_the_report_spreads_a_sparse_fleet_over_tasks(spark, sparse_fleet_dir, s
     assert fitting_tasks(stored_plans) >= 2
 
 
+def test_the_loop_spreads_a_sparse_backlog_over_tasks(spark, sparse_fleet_dir, stored_plans):
+    expected = sql_rows(sparse_fleet_dir, plain_sql("forecast_loop"))
+    assert len(expected) > 20
+    assert_same_rows(forecast_loop(spark, sparse_fleet_dir), expected)
+    assert fitting_tasks(stored_plans) >= 2
+
+
 def test_lead_labels_round_halves_upwards(spark):
     labels = {-4.5: "-4s", -0.2: "0s", 59.5: "60s", 90.0: "2min", 3599.0: "60min", 5220.0: "1.5h"}
     row = spark.range(1).select([lead_label(F.lit(seconds)) for seconds in labels]).first()
