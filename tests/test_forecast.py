@@ -8,7 +8,7 @@ from aislewatch.jobs.forecasting import run_failure_forecast
 from aislewatch.operators.forecast import backtest_forecasts
 from aislewatch.operators.risk import lead_label, risk_board
 from aislewatch.plans.evaluation import effectiveness_report
-from aislewatch.plans.forecasting import forecast_loop
+from aislewatch.plans.forecasting import forecast_loop, lead_time_error
 from aislewatch.plans.sql import plain_sql
 from aislewatch.sources.tables import read_table
 from tests.builders import at, numbered, reading, unruly_telemetry, write_rows, write_tables
@@ -108,6 +108,16 @@ def test_the_loop_spreads_a_sparse_backlog_over_tasks(spark, sparse_fleet_dir, s
     assert fitting_tasks(stored_plans) >= 2
 
 
+def test_backtest_tasks_follow_the_points_beyond_the_shuffle_partitions(
+    spark, sparse_fleet_dir, stored_plans, monkeypatch
+):
+    monkeypatch.setattr("aislewatch.operators.forecast.MAX_POINTS_PER_TASK", 10_000)
+    expected = sql_rows(sparse_fleet_dir, plain_sql("lead_time_error"))
+    assert sum(row["error_s"] is not None for row in expected) > 20
+    assert_same_rows(lead_time_error(spark, sparse_fleet_dir), expected)
+    assert fitting_tasks(stored_plans) >= 300 * 720 / 10_000
+
+
 def test_lead_labels_round_halves_upwards(spark):
     labels = {-4.5: "-4s", -0.2: "0s", 59.5: "60s", 90.0: "2min", 3599.0: "60min", 5220.0: "1.5h"}
     row = spark.range(1).select([lead_label(F.lit(seconds)) for seconds in labels]).first()
