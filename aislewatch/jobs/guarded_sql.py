@@ -76,6 +76,11 @@ class SqlConsole:
             .drop("verdict")
         )
 
+    def with_rows(self, statements: DataFrame) -> DataFrame:
+        """Add the `rows` that each `statement` has given in this console, or null. Nothing runs."""
+        results = self._delivered(statements.sparkSession).select("statement", "rows")
+        return statements.join(results, "statement", "left")
+
     def _run_lot(self, spark: SparkSession, statements: list[str]) -> None:
         folder = f"{self._output_dir}/lot-{len(self._lots)}"
         attempts = [partial(self._deliver, s, f"{folder}/{n}") for n, s in enumerate(statements)]

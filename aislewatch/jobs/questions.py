@@ -12,7 +12,7 @@ from aislewatch.functions.wording import result_in_words
 from aislewatch.jobs.guarded_sql import FAILED, MAX_RESULT_ROWS, OK, REJECTED, SqlConsole
 from aislewatch.jobs.language_models import LanguageModel, Step
 from aislewatch.jobs.prompts import WORDING_INSTRUCTIONS, sql_instructions
-from aislewatch.primitives.staging import materialize
+from aislewatch.primitives.staging import as_text_lookup, materialize
 from aislewatch.session import union_all
 
 NO_QUESTION, NO_REPLY = "no_question", "no_reply"
@@ -23,15 +23,17 @@ def answer_questions(asks: DataFrame, model: LanguageModel, console: SqlConsole)
 
     The model words the answer. Where it doesn't, a plain sentence stands in.
     """
-    outcomes = run_model_sql(asks, model, console)
+    # Results are large and many asks share one, so they are added only after the asks' shuffles.
+    outcomes = run_model_sql(asks, model, console).drop("rows")
     same_result = ["question", "statement"]
-    results = outcomes.where(F.col("status") == OK).dropDuplicates(same_result)
+    results = console.with_rows(outcomes.where(F.col("status") == OK).dropDuplicates(same_result))
     briefing = F.format_string("Question: %s\nQuery: %s\nResult:\n%s", *same_result, "rows")
     turns = [_turn("system", WORDING_INSTRUCTIONS), _turn("user", briefing)]
     plain = result_in_words(F.col("rows"), F.col("column_names"), MAX_RESULT_ROWS)
     answer = F.coalesce(F.nullif(trimmed(F.col("reply")), F.lit("")), plain).alias("answer")
     answers = _ask(model, Step.WORD_ANSWER, results, turns).select(*same_result, answer)
-    return outcomes.join(answers, same_result, "left").select(
+    answered = outcomes.join(as_text_lookup(answers), same_result, "left")
+    return console.with_rows(answered).select(
         "ask_id",
         *same_result,
         "attempts",

@@ -4,6 +4,7 @@ import csv
 import io
 import json
 import math
+import re
 import urllib.request
 from functools import cache
 
@@ -19,11 +20,12 @@ from aislewatch.jobs.questions import answer_questions
 from aislewatch.operators import answers
 from aislewatch.plans import questions as queries
 from aislewatch.plans.sql import plain_sql
+from aislewatch.primitives import staging
 from aislewatch.session import small_frame
 from aislewatch.sources.reports import read_index
 from aislewatch.sources.tables import read_table
 from tests.builders import numbered, reading, stored_rows, write_rows
-from tests.comparison import assert_same_rows, open_tables, sql_rows
+from tests.comparison import assert_same_rows, open_tables, plan_of, sql_rows
 
 
 @pytest.fixture
@@ -218,6 +220,37 @@ def test_results_come_whole_and_are_worded_whole(spark, table, history_dir, tmp_
     assert [row["msg_id"] for row in json.loads(answered[-1].result_rows)] == [*range(599, 99, -1)]
 
 
+@pytest.mark.parametrize("max_broadcast_rows", [staging.MAX_BROADCAST_ROWS, 0])
+def test_a_popular_result_is_not_shuffled_once_per_ask(
+    spark, table, history_dir, tmp_path, stored_plans, monkeypatch, max_broadcast_rows
+):
+    monkeypatch.setattr(staging, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    popular = {"question": "Which?", "replies": ["SELECT msg_id FROM telemetry ORDER BY 1"]}
+    asks = [{"question": "Tidy up.", "replies": ["DROP TABLE telemetry"] * 2}, *[popular] * 50]
+    console = SqlConsole(spark, str(history_dir), str(tmp_path / "out"))
+    dialogs = table("question_dialogs", numbered(asks, "ask_id"))
+    answered = answer_questions(dialogs, recorded_model, console)
+
+    plans = "".join([*stored_plans, plan_of(answered)])
+    shuffled = [set(re.findall(r"(\w+)#", row)) for row in re.findall(r"\) Exchange\n(.*)", plans)]
+    assert any({"question", "statement"} <= columns for columns in shuffled)
+    assert not any({"ask_id", "rows"} <= columns for columns in shuffled)
+
+    refused, *served = sorted(answered.collect())
+    assert (refused.status, refused.result_rows, refused.answer) == ("rejected", None, None)
+    whole = [{"msg_id": number} for number in range(500)]
+    assert [json.loads(row.result_rows) for row in served] == [whole] * 50
+    assert all(row.answer.endswith("The msg id ranges from 0 to 499.") for row in served)
+
+
+def test_a_few_long_answers_are_too_large_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(staging, "MAX_BROADCAST_ROWS", 10)
+    asks = spark.range(3).selectExpr("string(id) AS question")
+    for length, join in ((10, "BroadcastHashJoin"), (10_000, "SortMergeJoin")):
+        worded = asks.selectExpr("question", f"repeat('a', {length}) AS answer")
+        assert join in plan_of(asks.join(staging.as_text_lookup(worded), "question", "left"))
+
+
 def test_an_exam_is_scored_filed_and_logged(spark, scripted_model, history_dir, tmp_path):
     cases = [
         ("How many messages?", " SELECT count(msg_id) FROM telemetry\n", ("correct", 1, 1)),
