@@ -102,7 +102,7 @@ def follow_in_time_order(
         room.forget_before(min(cursor.position for cursor in cursors))
 
     catching_up = replace(runner, until=Until.CAUGHT_UP)
-    await_all([catching_up.start("intake", backlog, room.admit, *on_arrival)])
+    await_all([catching_up.start("intake", backlog, *on_arrival, room.admit)])
     room.note_caught_up(for_good=runner.until == Until.END)
     if runner.until != Until.STOPPED:
         concurrently(spark, [lambda cursor=cursor: cursor.advance(room) for cursor in cursors])
@@ -120,7 +120,7 @@ def follow_in_time_order(
         name, interval = f"{cursor.follower.name}-ticks", cursor.follower.interval
         return runner.start(name, ticks, lambda *_: cursor.advance(room), interval=interval)
 
-    live = runner.start("intake", source(bounded=False), admit_all, *on_arrival, interval=interval)
+    live = runner.start("intake", source(bounded=False), *on_arrival, admit_all, interval=interval)
     return [live, *map(start_following, cursors)]
 
 

@@ -1,5 +1,6 @@
 """Streams give their batch form's results however they are cut, stopped or retried."""
 
+import math
 import random
 import time
 from collections import Counter
@@ -9,6 +10,7 @@ from itertools import batched
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from aislewatch import schemas
 from aislewatch.jobs import consumers
@@ -295,6 +297,47 @@ def test_snapshot_and_forecast_read_only_the_last_hours(spark, table, tmp_path,
         assert "PartitionFilters: [isnotnull(ts_hour" in plan
 
 
+def test_a_batch_is_computed_before_its_writes_run_side_by_side(spark, live):
+    n_computed, computed_at_start = spark.sparkContext.accumulator(0), []
+
+    @F.udf("long", useArrow=False)
+    def counted(msg_id: int) -> int:
+        n_computed.add(1)
+        return msg_id
+
+    def write(batch, _label: str) -> None:
+        computed_at_start.append(n_computed.value)
+        assert sorted(batch.collect()) == [(0,), (1,), (2,)]
+
+    live.send(reading(0), reading(1), reading(2))
+    rows = live.source().select(counted("msg_id"))
+    await_all([live.runner.start("thrice", rows, write, write, write)])
+    assert (computed_at_start, n_computed.value) == ([0, 3, 3], 3)
+
+
+def test_a_failing_write_does_not_hold_back_the_others(live):
+    def fail(*_) -> None:
+        raise OSError("the output is out of reach")
+
+    live.send(reading(0))
+    with pytest.raises(StreamingQueryException, match="out of reach"):
+        await_all([live.runner.start("both", live.source(), fail, live.publish)])
+    assert len(live.published()) == 1
+
+
+def test_fanout_keeps_blank_and_repeated_messages(spark, live, tmp_path):
+    hot = reading(1, msg_id=7, robot_id=None, motor_temp=90.0)
+    live.send({}, reading(0, motor_temp=math.inf), hot, hot)
+    await_all([consumers.start_health_fanout(live.source(), str(tmp_path), live.runner)])
+
+    def stored(name: str, *columns: str) -> list[tuple]:
+        rows = spark.read.parquet(str(tmp_path / name), recursiveFileLookup=True)
+        return sorted(rows.select("msg_id", *columns).collect())
+
+    assert stored("fleet_state", "health_anomaly") == [(0, False), (1, False), (7, True), (7, True)]
+    assert stored("health_alerts", "threshold_reasons") == [(7, ["motor_temp"])] * 2
+
+
 def test_fanout_resumes_between_its_two_writes(spark, live, tmp_path, monkeypatch):
     def run():
         await_all([consumers.start_health_fanout(live.source(), str(tmp_path), live.runner)])
