channel_trends: shuffle a bucket's three channels as one row

Symptom: Fitting trends shuffled 96 MB for 0.08 GB of telemetry.
Evidence: Each five-second bucket was split into a row per channel before the window that finds gaps, so that shuffle carried 2,864,919 rows and 66 MB, mostly repeated ids and times.
Fix: The three means now travel and are sorted side by side, each channel looks back to its own last reading, and the row is split only afterwards.
Effect: at 1 GB of input CPU 447 -> 311 s, shuffle 1.20 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 340 -> 207 MB; at 6 GB of input CPU 1414 -> 840 s, shuffle 7.42 -> 4.20 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.46 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 352 -> 382 MB; with hot keys, at 1 GB of input CPU 576 -> 381 s, shuffle 1.73 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 341 -> 281 MB.

@@ -1,7 +1,8 @@
 """Health readings as regular series, and the straight lines through them.
 
-Readings are averaged per bucket before anything is shuffled. From then on a series has one row per
-five seconds, whatever its robot's message rate, and is worked on in slices of an hour.
+Readings are averaged per bucket before anything is shuffled. From then on a robot has one row per
+five seconds, whatever its message rate, and is worked on in slices of an hour. That row is split
+into its channels only once the slices are in order.
 """
 
 from collections.abc import Sequence
@@ -10,16 +11,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislewatch.channels import CHANNEL_NAMES, stack_channels
+from aislewatch.functions.columns import switch
 from aislewatch.functions.numeric import finite, floor_to, seconds_between, snap_to_zero
 from aislewatch.functions.robots import has_robot_and_time
-from aislewatch.primitives.timeline import SLICE, Timeline
+from aislewatch.primitives.timeline import SLICE, Timeline, before_here
 
 BUCKET_MS = 5_000
 MAX_FILLED_GAP_MS = 300_000
 MIN_POINTS = 12
 SERIES_SLICE_MS = 3_600_000
 
-SERIES = ["run_id", "robot_id", "channel"]
+_SENDER = ["run_id", "robot_id"]
+SERIES = [*_SENDER, "channel"]
 
 
 def resample(telemetry: DataFrame) -> DataFrame:
@@ -44,16 +47,14 @@ def channel_trends(telemetry: DataFrame) -> DataFrame:
 
 def series_points(telemetry: DataFrame, max_gap_ms: int = MAX_FILLED_GAP_MS) -> DataFrame:
     """A `point_ts` and `value` for each bucket that has readings or lies in a short gap."""
-    timeline = Timeline(SERIES, "bucket_ts", slice_width=max(SERIES_SLICE_MS, max_gap_ms))
-    means = timeline.cut(
+    timeline = Timeline(_SENDER, "bucket_ts", slice_width=max(SERIES_SLICE_MS, max_gap_ms))
+    totals = timeline.cut(
         telemetry.where(has_robot_and_time())
-        .groupBy("run_id", "robot_id", bucket_start())
+        .groupBy(*_SENDER, bucket_start())
         .agg(*reading_totals())
-        .transform(by_channel)
-        .withColumn("value", F.col("total") / F.col("n_readings"))
     )
-    overlapping = timeline.overlap(means, timeline.in_last(max_gap_ms), step=1)
-    return fill_gaps(timeline.own_rows(with_previous_bucket(overlapping)), max_gap_ms)
+    overlapping = timeline.overlap(totals, timeline.in_last(max_gap_ms), step=1)
+    return fill_gaps(timeline.own_rows(_consecutive_means(overlapping)), max_gap_ms)
 
 
 def bucket_start() -> Column:
@@ -70,19 +71,27 @@ def reading_totals() -> list[Column]:
     ]
 
 
-def by_channel(totals: DataFrame) -> DataFrame:
-    """Turn the columns of `reading_totals` into one row per channel that has readings."""
-    stacked = stack_channels(totals, "readings")
-    return stacked.select("*", "readings.*").drop("readings").where(F.col("n_readings") > 0)
+def by_channel(buckets: DataFrame, required: str = "total") -> DataFrame:
+    """Turn a struct per channel into one row per channel whose `required` field is set."""
+    stacked = stack_channels(buckets, "readings")
+    return stacked.select("*", "readings.*").drop("readings").where(F.isnotnull(required))
 
 
-def with_previous_bucket(means: DataFrame) -> DataFrame:
-    """Add the `previous_ts` and `previous_value` of the bucket before, within the same slice."""
-    in_order = Window.partitionBy(*SERIES, SLICE).orderBy("bucket_ts")
-    return means.select(
-        "*",
-        F.lag("bucket_ts").over(in_order).alias("previous_ts"),
-        F.lag("value").over(in_order).alias("previous_value"),
+def with_previous_bucket(
+    means: DataFrame, keys: Sequence[str] = SERIES, prefixes: Sequence[str] = ("",)
+) -> DataFrame:
+    """Add the `previous_ts` and `previous_value` of the bucket before, within the same slice.
+
+    If several series share a row, each has one of the `prefixes` before these names and before its
+    own `bucket_ts` and `value`, which are null where it has no readings.
+    """
+    earlier = before_here(Window.partitionBy(*keys, SLICE).orderBy("bucket_ts"))
+    return means.withColumns(
+        {
+            prefix + name: F.last(prefix + source, ignorenulls=True).over(earlier)
+            for prefix in prefixes
+            for name, source in (("previous_ts", "bucket_ts"), ("previous_value", "value"))
+        }
     )
 
 
@@ -148,3 +157,28 @@ def fit_lines(sums: DataFrame, *, origin: str) -> DataFrame:
             "endpoint_slope_per_min": F.try_divide(rise, minutes),
         }
     )
+
+
+def _consecutive_means(totals: DataFrame) -> DataFrame:
+    """Each series' buckets with their `n_readings`, mean `value` and previous bucket.
+
+    The channels are shuffled and sorted side by side as plain columns, which take half the bytes
+    that structs or a row per channel would.
+    """
+    fields = ["value", "previous_ts", "previous_value"]
+    means, times, channels = {}, {}, {}
+    for name in CHANNEL_NAMES:
+        means[f"{name}_value"] = F.try_divide(f"{name}.total", f"{name}.n_readings")
+        means[f"{name}_n_readings"] = F.col(f"{name}.n_readings")
+        times[f"{name}_bucket_ts"] = F.when(F.isnotnull(f"{name}_value"), F.col("bucket_ts"))
+        channels[name] = F.struct(*[F.col(f"{name}_{field}").alias(field) for field in fields])
+    n_readings = switch("channel", {name: F.col(f"{name}_n_readings") for name in CHANNEL_NAMES})
+    return (
+        totals.withColumns(means)
+        .repartition(*_SENDER, SLICE)
+        .withColumns(times)
+        .transform(with_previous_bucket, _SENDER, [f"{name}_" for name in CHANNEL_NAMES])
+        .withColumns(channels)
+        .transform(by_channel, "value")
+        .select(*SERIES, SLICE, "bucket_ts", *fields, n_readings.alias("n_readings"))
+    )

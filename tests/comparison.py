@@ -1,6 +1,7 @@
 """Comparing query results, whatever their row order and floating-point residue."""
 
 import math
+import re
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime
 from enum import Enum
@@ -21,6 +22,12 @@ def plan_of(frame: DataFrame) -> str:
     return explain(frame._jdf.queryExecution(), "formatted")
 
 
+def shuffled_columns(frame: DataFrame) -> list[set[str]]:
+    """The names of the columns that each shuffle of the plan carries."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(frame))
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 def open_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of the folder."""
     connection = duckdb.connect()
