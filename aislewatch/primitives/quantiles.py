@@ -1,8 +1,9 @@
 """Exact quantiles of groups of any size.
 
 Spark's `percentile` gathers a group's distinct values in the memory of one task. Here a histogram
-shows which bin holds each wanted rank, and only those bins are looked at again, in finer detail,
-until the rank falls on a known value. Two passes over the data are the rule.
+shows which bin holds each wanted rank, and only those bins are looked at again. Sparse bins are
+simply sorted; others are counted in finer detail until the rank falls on a known value. Two passes
+over the data are the rule.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from aislewatch.primitives.staging import broadcast_if_small, materialize
+from aislewatch.primitives.staging import MAX_BROADCAST_ROWS, broadcast_if_small, materialize
 from aislewatch.primitives.timeline import entire, up_to_here
 
 # The first histogram has logarithmic bins about 1.5% wide; fewer than 100,000 cover all doubles.
@@ -20,6 +21,9 @@ FINE_BINS = 4096
 # A bin of up to this many values is resolved by sorting it in one task.
 MAX_SORTED_VALUES = 1_000_000
 
+# Bins of up to this mean size have too few equal values for counting them to shrink a shuffle.
+SPARSE_BIN_VALUES = 256
+
 
 def exact_quantiles(
     values: DataFrame, keys: Sequence[str], probabilities: Mapping[str, float]
@@ -40,11 +44,7 @@ def exact_quantiles(
         .withColumn("first_rank", _values_before(by_value))
         .withColumn("rank", F.explode(F.array_distinct(F.array(*ranks))))
     )
-    targets = materialize(_bins_holding_rank(bins, keys))
-    found = targets
-    while n_open := targets.where(F.isnull("found")).count():
-        targets = materialize(_narrow(values, targets.where(F.isnull("found")), n_open, keys))
-        found = found.unionByName(targets)
+    found = _resolve(values, materialize(_bins_holding_rank(bins, keys)), keys)
 
     def value_at(rank: Column) -> Column:
         return F.max(F.when(F.col("rank") == rank, F.col("found")))
@@ -58,6 +58,71 @@ def exact_quantiles(
     )
 
 
+def _resolve(values: DataFrame, targets: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The targets, and for each open one a further row with the value `found` at its rank."""
+    is_open, is_crowded = F.isnull("found"), F.col("size") > MAX_SORTED_VALUES
+    tallies = targets.where(is_open).agg(F.count("*"), F.count_if(is_crowded), F.avg("size"))
+    n_open, n_crowded, mean_size = tallies.first()
+    found = targets
+    # Narrowing shuffles its counts twice, and all values too if the targets can't be broadcast.
+    if n_open > n_crowded and (mean_size <= SPARSE_BIN_VALUES or n_open > MAX_BROADCAST_ROWS):
+        picked = materialize(_sort_and_pick(values, targets, is_open & ~is_crowded, keys))
+        found = found.unionByName(picked, allowMissingColumns=True)
+        targets, n_open = targets.where(is_open & is_crowded), n_crowded
+        values = _without_settled_keys(values, targets, keys) if n_open else values
+    while n_open:
+        targets = materialize(_narrow(values, targets.where(is_open), n_open, keys))
+        found = found.unionByName(targets)
+        n_open = targets.where(is_open).count()
+    return found
+
+
+def _sort_and_pick(
+    values: DataFrame, targets: DataFrame, wanted: Column, keys: Sequence[str]
+) -> DataFrame:
+    """The value `found` at the rank of each `wanted` target, with one shuffle of bare values."""
+    in_bin = Window.partitionBy(*keys, "bin").orderBy("value")
+    ranks = targets.where(wanted).select("*", _coarse_bin("low"))
+    return (
+        _candidates(values, targets, wanted, keys)
+        .withColumn("place", F.row_number().over(in_bin) - 1)
+        .join(ranks.hint("merge"), [*keys, "bin"])
+        .where(F.col("first_rank") + F.col("place") == F.col("rank"))
+        .select(*keys, "n_values", "rank", F.col("value").alias("found"))
+    )
+
+
+def _candidates(
+    values: DataFrame, targets: DataFrame, wanted: Column, keys: Sequence[str]
+) -> DataFrame:
+    """At least the values that share their `bin` with a `wanted` target.
+
+    Only keys with at least one in `MAX_BROADCAST_ROWS` of all values are looked up, so there are
+    never too many to broadcast. Smaller keys keep all their values.
+    """
+    wanted_bins = F.collect_set(F.when(wanted, _coarse_bin("low"))).alias("wanted_bins")
+    by_key = materialize(targets.groupBy(*keys, "n_values").agg(wanted_bins))
+    min_values = by_key.agg(F.sum("n_values")).first()[0] / MAX_BROADCAST_ROWS
+    largest = by_key.where(F.col("n_values") >= min_values)
+    return (
+        values.select("*", _coarse_bin("value"))
+        .join(F.broadcast(largest), list(keys), "left")
+        .where(F.isnull("wanted_bins") | F.array_contains("wanted_bins", F.col("bin")))
+        .select(*keys, "bin", "value")
+    )
+
+
+def _without_settled_keys(values: DataFrame, crowded: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Filter by the keys of the `crowded` targets, in a form that Spark pushes down to the scan.
+
+    They are few, since each has over `MAX_SORTED_VALUES` values in a single bin.
+    """
+    remaining = crowded.agg(*[F.collect_set(key).alias(key) for key in keys]).first()
+    for key in keys:
+        values = values.where(F.col(key).isin(remaining[key]))
+    return values
+
+
 def _narrow(
     values: DataFrame, targets: DataFrame, n_targets: int, keys: Sequence[str]
 ) -> DataFrame:

@@ -22,9 +22,9 @@ def plan_of(frame: DataFrame) -> str:
     return explain(frame._jdf.queryExecution(), "formatted")
 
 
-def shuffled_columns(frame: DataFrame) -> list[set[str]]:
+def shuffled_columns(plan: str) -> list[set[str]]:
     """The names of the columns that each shuffle of the plan carries."""
-    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(frame))
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
     return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
 
 

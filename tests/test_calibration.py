@@ -1,14 +1,70 @@
 import json
+import math
+import random
 from collections import defaultdict
 
 import numpy as np
+import pytest
 
 from aislewatch.jobs.calibration import run_calibration, try_thresholds
 from aislewatch.operators.overviews import approx_distinct_robots
-from aislewatch.plans.calibration import approx_nominal_quantiles
+from aislewatch.plans.calibration import approx_nominal_quantiles, nominal_quantiles
 from aislewatch.plans.sql import plain_sql
+from aislewatch.primitives import quantiles
 from tests.builders import at, numbered, reading, stored_rows, write_tables
-from tests.comparison import rows_of, sql_rows
+from tests.comparison import assert_same_rows, rows_of, shuffled_columns, sql_rows
+
+
+@pytest.fixture(scope="module")
+def uneven_fleet_dir(tmp_path_factory) -> str:
+    """Many robots with a few readings and one with most, among them odd and resent messages."""
+    rng = random.Random(3)
+    senders = ["busy"] * 3000 + [None, "", *[f"R{number}" for number in range(50)]] * 20
+    rows = [
+        reading(
+            rng.uniform(0, 100),
+            robot_id=robot_id,
+            motor_temp=round(rng.gauss(35, 0.5), 2),
+            motor_current=rng.choice([None, math.nan, math.inf, -0.0, rng.gauss(0, 0.01)]),
+            battery_pct=rng.choice([59.9, 60.0, 60.1]),
+        )
+        for robot_id in senders
+    ]
+    rows += [*rows[::7], reading(0, robot_id="timeless", ts=None), {"received_ts": at(0)}]
+    faults = [{"robot_id": name, "start_ts": at(20), "end_ts": at(40)} for name in ("R1", None)]
+    folder = tmp_path_factory.mktemp("uneven")
+    return write_tables(folder, telemetry=numbered(rows), injected_faults=faults * 2)
+
+
+@pytest.mark.parametrize(
+    "limits",
+    [{}, {"MAX_BROADCAST_ROWS": 10}, {"MAX_BROADCAST_ROWS": 1}, {"MAX_SORTED_VALUES": 100}],
+)
+def test_normal_ranges_are_exact_within_any_limits(spark, uneven_fleet_dir, monkeypatch, limits):
+    for name, limit in limits.items():
+        monkeypatch.setattr(quantiles, name, limit)
+    expected = sql_rows(uneven_fleet_dir, plain_sql("nominal_quantiles"))
+    assert_same_rows(nominal_quantiles(spark, uneven_fleet_dir), expected)
+
+
+def test_sparse_readings_are_shuffled_once_and_bare(spark, uneven_fleet_dir, stored_plans):
+    nominal_quantiles(spark, uneven_fleet_dir)
+    _histogram, second_pass = [plan for plan in stored_plans if "motor_temp:double" in plan]
+    readings, ranks = shuffled_columns(second_pass)
+    assert readings == {"robot_id", "channel", "bin", "value"}
+    assert "value" not in ranks
+
+
+def test_only_robots_with_crowded_bins_are_read_a_third_time(
+    spark, uneven_fleet_dir, stored_plans, monkeypatch
+):
+    monkeypatch.setattr(quantiles, "MAX_SORTED_VALUES", 100)
+    nominal_quantiles(spark, uneven_fleet_dir)
+    assert "EqualTo(robot_id,busy)" in stored_plans[-1]
+
+
+def test_an_empty_history_has_no_normal_ranges(spark, tmp_path):
+    assert nominal_quantiles(spark, write_tables(tmp_path)).collect() == []
 
 
 def test_only_false_alarms_loosen_a_limit_and_never_tighten_it(spark, tmp_path):

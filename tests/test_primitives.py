@@ -155,8 +155,10 @@ def test_spacing_equals_the_sequential_walk(spark, gap, forced_share):
 
 
 @pytest.mark.parametrize("sortable", [1_000_000, 3])
-def test_quantiles_are_exact(spark, monkeypatch, sortable):
+@pytest.mark.parametrize("broadcast_rows", [staging.MAX_BROADCAST_ROWS, 2])
+def test_quantiles_are_exact(spark, monkeypatch, sortable, broadcast_rows):
     monkeypatch.setattr(quantiles, "MAX_SORTED_VALUES", sortable)
+    monkeypatch.setattr(quantiles, "MAX_BROADCAST_ROWS", broadcast_rows)
     rng = np.random.default_rng(0)
     groups = {
         "wide": rng.normal(0, 1e6, 999),

@@ -6,12 +6,12 @@ from aislewatch.channels import CHANNEL_NAMES
 from aislewatch.operators.trends import channel_trends, resample
 from aislewatch.primitives.timeline import SLICE
 from tests.builders import T0, reading
-from tests.comparison import shuffled_columns
+from tests.comparison import plan_of, shuffled_columns
 
 
 def test_channels_share_a_row_until_only_their_sums_are_left(table):
     result = channel_trends(table("telemetry", [reading(second) for second in range(60)]))
-    _totals, means, _sums = shuffled_columns(result)
+    _totals, means, _sums = shuffled_columns(plan_of(result))
     values = [f"{name}_value" for name in CHANNEL_NAMES]
     assert means == {"run_id", "robot_id", SLICE, "bucket_ts", *values}
 
